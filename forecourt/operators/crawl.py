@@ -25,7 +25,7 @@ ALL_FUELS = (1, 2, 3, 6, 8, 11, 12)
 FIRST_YEAR_OF_ALL_FUELS = 2008
 PRICE_LIMITS = (25000, 50000, 75000, 100000, 150000, 200000, 300000, 500000, 1000000, 5000000)
 
-_PLAN_COLUMNS = ("combo_no", "year_from", "year_to", "fuel", "price_from", "price_to")
+_PLAN = "combo_no int, year_from int, year_to int, fuel int, price_from int, price_to int"
 COMBO = ["run_id", "combo_no"]
 
 
@@ -41,8 +41,8 @@ COMBINATION_COUNT = sum(1 for _ in _combinations())
 
 def crawl_plan(spark: SparkSession) -> DataFrame:
     """The ``COMBINATION_COUNT`` searches of a full crawl, each with the url of its first page."""
-    rows = (dict(zip(_PLAN_COLUMNS, (no, *combo))) for no, combo in enumerate(_combinations()))
-    plan = small_frame(spark, rows, ", ".join(f"{name} int" for name in _PLAN_COLUMNS))
+    rows = ((number, *combo) for number, combo in enumerate(_combinations()))
+    plan = small_frame(spark, rows, _PLAN)
     return plan.withColumn("url", filter_url("fuel", "price_from", "price_to", "year_from", "year_to"))
 
 

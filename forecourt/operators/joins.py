@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
@@ -18,12 +18,22 @@ HOT_KEY_SHARE = 0.001
 MAX_SALTS = 1024
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that bounds the uncompressed size of the rows."""
+    sizes = [str(16 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith(("array", "map", "struct")):
+            sizes.append(f"coalesce(4L * octet_length(to_json({quoted(name)})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """Materialised rows of a measured size, with only a few rows per key, to join to facts."""
 
     rows: DataFrame
-    row_bound: int
     byte_bound: int
 
     @classmethod
@@ -34,14 +44,11 @@ class LookupTable:
     @classmethod
     def of_stored(cls, rows: DataFrame) -> "LookupTable":
         """Measure rows that are cheap to read again."""
-        sizes = [str(16 * len(rows.columns))]
-        for name, kind in rows.dtypes:
-            if kind == "string":
-                sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
-            elif kind.startswith(("array", "map", "struct")):
-                sizes.append(f"coalesce(4L * octet_length(to_json({quoted(name)})), 0)")
-        count, size = rows.selectExpr("count(*)", f"sum({' + '.join(sizes)})").first()
-        return cls(rows, count, size or 0)
+        return cls(rows, rows.agg(total_bytes(rows)).first()[0])
+
+    @property
+    def is_empty(self) -> bool:
+        return self.byte_bound == 0
 
     @property
     def is_small(self) -> bool:
@@ -49,8 +56,8 @@ class LookupTable:
         return self.byte_bound <= int(limit or DEFAULT_BROADCAST_LIMIT)
 
     def subset(self, narrow: Callable[[DataFrame], DataFrame]) -> "LookupTable":
-        """Filter, project or rename. The result is no larger, so the bounds still hold."""
-        return LookupTable(narrow(self.rows), self.row_bound, self.byte_bound)
+        """Filter, project or rename. The result is no larger, so the bound still holds."""
+        return LookupTable(narrow(self.rows), self.byte_bound)
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Broadcast this table if it is small, so the facts stay put; else use a salted join."""

@@ -48,12 +48,16 @@ def check_columns(batch: DataFrame, schema: StructType, names: Sequence[str]) ->
         raise ValueError("; ".join(problems))
 
 
+def rows_for(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:
+    """The table's rows that may match the batch: a small batch filters them before any shuffle."""
+    if not batch.is_small:
+        return table
+    return batch.subset(lambda rows: rows.select(*keys)).join_to(table, keys, "left_semi")
+
+
 def stored_keys(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:
     """Distinct keys of the table, covering at least those that the batch has too."""
-    stored = table.select(*keys)
-    if batch.is_small:
-        stored = batch.subset(lambda rows: rows.select(*keys)).join_to(stored, keys, "left_semi")
-    return stored.distinct()
+    return rows_for(table.select(*keys), batch, keys).distinct()
 
 
 def absent_rows(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ PRICES = ["actual_price", "predicted_price"]
 PRICE_SEGMENTS = {"under_100k": 0, "100k_to_300k": 100_000, "300k_to_500k": 300_000, "over_500k": 500_000}
 
 ERROR_PERCENTILES = {"median_ae": 0.5, "percentile_90_error": 0.9}
-METRICS = ["mae", "rmse", "r2", "mape", *ERROR_PERCENTILES]
+METRICS = ["r2", "mae", "rmse", "mape", *ERROR_PERCENTILES]
 
 
 def is_scorable() -> Column:
@@ -57,6 +57,16 @@ def mean_errors() -> dict[str, Column]:
     }
 
 
+def split_scores(predicted: DataFrame) -> dict[str, float | None]:
+    """``mean_errors`` of rows with ``split`` and ``price``, as 'train_r2', 'test_size' and so on."""
+    scores = mean_errors()
+    scores["size"] = scores.pop("row_count")
+    scorable = predicted.withColumnRenamed("price", "actual_price").where(is_scorable())
+    found = {row["split"]: row for row in scorable.groupBy("split").agg(*named(scores)).collect()}
+    empty = {**dict.fromkeys(scores), "size": 0}
+    return {f"{split}_{name}": found.get(split, empty)[name] for split in ("train", "test") for name in scores}
+
+
 def segment_errors() -> dict[str, Column]:
     """Aggregates of the mean error per price segment; an empty segment takes the overall one."""
     error, segment = absolute_error(), price_segment()

@@ -108,6 +108,5 @@ def _summarise(cells: DataFrame, more: Mapping[str, Column]) -> DataFrame:
 
 def _by_name(summary: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     """Swap positions for names, with a row of nulls for a column that has no values."""
-    listed = [{label: name, "position": position} for position, name in enumerate(names)]
-    labels = small_frame(summary.sparkSession, listed, f"{label} string, position int")
+    labels = small_frame(summary.sparkSession, enumerate(names), f"position int, {label} string")
     return labels.join(summary, "position", "left").drop("position")

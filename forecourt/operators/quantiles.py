@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import LookupTable
+from forecourt.operators.joins import LookupTable, total_bytes
 from forecourt.sources.scratch import checkpoint
 
 # The first pass uses cells 1/256 wide on a logarithmic scale; later ones split a cell evenly.
@@ -59,12 +59,12 @@ def values_at(
     settled = []
     while True:
         cells = checkpoint(cells)
-        largest = cells.where(f"NOT ({_IS_SETTLED})").selectExpr("max(size)").first()[0]
+        unsettled = cells.where(f"NOT ({_IS_SETTLED})")
+        largest, size = unsettled.agg(F.max("size"), total_bytes(unsettled)).first()
         if largest is None:
             break
         settled.append(cells.where(_IS_SETTLED))
-        unsettled = LookupTable.of_stored(cells.where(f"NOT ({_IS_SETTLED})"))
-        cells = _split_cells(values, keys, unsettled, split_cells)
+        cells = _split_cells(values, keys, LookupTable(unsettled, size), split_cells)
         if largest <= split_cells:
             break
     return _interpolate(reduce(DataFrame.unionByName, settled, cells), keys, wanted)
@@ -90,16 +90,14 @@ def _split_cells(
     values: DataFrame, keys: Sequence[str], parents: LookupTable, split_cells: int
 ) -> DataFrame:
     """Split each parent evenly, or by value once it holds no more than ``split_cells`` rows."""
-    bounds = parents.subset(lambda cells: cells.select(*keys, "size", "low", "high", "before"))
-    inside = bounds.join_to(values, keys, "inner").where("value BETWEEN low AND high")
+    inside = parents.join_to(values, keys, "inner").where("value BETWEEN low AND high")
     even_split = f"floor((value - low) / (high - low) * {split_cells})"
     cell = F.expr(f"if(size <= {split_cells}, value, {even_split}) AS cell")
-    cells = inside.groupBy(*keys, "before", cell).agg(*map(F.expr, _CELL_SUMMARY))
+    inherited = ("present", "total", "before", "ranks")
+    cells = inside.groupBy(*keys, *inherited, cell).agg(*map(F.expr, _CELL_SUMMARY))
     siblings = Window.partitionBy(*keys, "before").orderBy("cell")
-    cells = cells.withColumn("offset", F.sum("size").over(siblings) - F.col("size"))
-    inherited = parents.subset(lambda parent: parent.drop("size", "low", "high"))
-    cells = inherited.join_to(cells, [*keys, "before"], "inner")
-    return _cells_with_ranks(cells.withColumn("before", F.expr("before + offset")), keys)
+    before = F.col("before") + F.sum("size").over(siblings) - F.col("size")
+    return _cells_with_ranks(cells.withColumn("before", before), keys)
 
 
 def _cells_with_ranks(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

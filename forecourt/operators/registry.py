@@ -121,7 +121,7 @@ def finish_run(runs: DataFrame, outcome: RunOutcome, now: datetime) -> DataFrame
     if open_run is not None:
         return _update_run(runs, open_run, {**outcome.columns(now), "action": F.lit("finished")})
     next_id = runs.agg(F.zeroifnull(F.max("id")) + 1).first()[0]
-    added = small_frame(runs.sparkSession, [{"id": next_id}], "id bigint").withColumns(
+    added = small_frame(runs.sparkSession, [(next_id,)], "id bigint").withColumns(
         {**outcome.columns(now), "created_at": timestamp(now), "action": F.lit("inserted")}
     )
     return runs.union(conform(added, runs.schema))

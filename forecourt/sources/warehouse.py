@@ -7,7 +7,7 @@ newest such file. A job that stops early leaves only folders that nothing points
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -128,11 +128,18 @@ class Transaction:
 
     def new_folder(self, name: str, append: bool = False) -> str:
         """An unused path that replaces the content of ``name``, or adds to it."""
-        path = f"{self._warehouse.output_dir}/{name}/{uuid.uuid4().hex}"
+        path = self._unused_path(name)
         earlier = self.folders.get(name, self._warehouse.folders(name)) if append else []
         self.folders[name] = [*earlier, path]
         return path
 
+    def save(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill an unused path, which replaces ``name`` only if that succeeds."""
+        path = self._unused_path(name)
+        write(path)
+        self.folders[name] = [path]
+        return path
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table anew. Returns the rows as written, so they are not computed again."""
         return self._write(rows, self.new_folder(name))
@@ -149,6 +156,9 @@ class Transaction:
         """Record how many rows meet each named condition."""
         self.record(**count_rows(rows, **conditions))
 
+    def _unused_path(self, name: str) -> str:
+        return f"{self._warehouse.output_dir}/{name}/{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path)
         return self._warehouse.spark.read.schema(rows.schema).parquet(path)
