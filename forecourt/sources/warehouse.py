@@ -9,7 +9,6 @@ newest such file. A job that stops early leaves only folders that nothing points
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,21 +34,23 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
         self.spark = spark
-        self._data_dir = str(data_dir)
-        self._requested_output = output_dir and str(output_dir)
+        self._data_dir = Folder(spark, data_dir).uri
+        self._output_dir = output_dir and Folder(spark, output_dir).uri
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the newest version."""
-        self._state = {"inputs": Folder(self.spark, self._data_dir).uri, "folders": {}, "batches": {}}
-        for root in filter(None, (self._requested_output, self._data_dir)):
+        self._state = {"inputs": self._data_dir, "folders": {}, "batches": {}}
+        for root in filter(None, (self._output_dir, self._data_dir)):
             if state := _newest_version(self._versions(root))[1]:
                 self._state = state
                 break
 
-    @cached_property
+    @property
     def output_dir(self) -> str:
-        return Folder(self.spark, self._requested_output or scratch_path(self.spark, "trial")).uri
+        if not self._output_dir:
+            self._output_dir = Folder(self.spark, scratch_path(self.spark, "trial")).uri
+        return self._output_dir
 
     def folders(self, name: str) -> list[str]:
         """Where the current content of a table or other output lies."""
