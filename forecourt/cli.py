@@ -57,7 +57,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forecourt", description="Used-car listing analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="forecourt", description="Used-car listing analytics on Spark."
+    )
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="number of result rows to print")
     parser.add_argument("--result-dir", help="new folder for the whole result, as Parquet")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import clip, flag, nan_as_null, plain_decimal
+from forecourt.functions.text import is_one_of
 
 Columns = dict[str, Column]
 Medians = Mapping[str, float | None]
@@ -32,7 +33,7 @@ def _age(current_year: int) -> Column:
 def age_mileage_brand(current_year: int) -> Columns:
     age, mileage = _age(current_year), F.col("mileage")
     mileage_log = F.log1p(mileage)
-    is_premium = flag(F.col("brand").isin(*PREMIUM_BRANDS))
+    is_premium = flag(is_one_of("brand", *PREMIUM_BRANDS))
     return {
         "year": F.col("year"),
         "mileage": mileage,
@@ -44,7 +45,7 @@ def age_mileage_brand(current_year: int) -> Columns:
         "high_mileage": flag(mileage > 150_000),
         "low_mileage": flag(mileage < 50_000),
         "is_premium": is_premium,
-        "is_economy": flag(F.col("brand").isin(*ECONOMY_BRANDS)),
+        "is_economy": flag(is_one_of("brand", *ECONOMY_BRANDS)),
         "age_mileage_interaction": age * mileage_log,
         "premium_age": is_premium * age,
         "premium_mileage": is_premium * mileage_log,
@@ -63,7 +64,7 @@ def category_flags() -> Columns:
         "is_wagon": body.isin("Station Wagon", "Van"),
         "is_hatchback": body == "Hatchback",
         "is_awd": F.col("drive_type").rlike("(?i)All-Wheel|AWD|4WD"),
-        "is_popular_color": F.col("color").isin(*POPULAR_COLORS),
+        "is_popular_color": is_one_of("color", *POPULAR_COLORS),
     }
     return {name: flag(condition) for name, condition in conditions.items()}
 
@@ -105,12 +106,18 @@ def gappy_inputs() -> Columns:
     """The inputs whose gaps are filled with their median, as numbers."""
     numbers = ("torque_nm", "engine_size", "acceleration", "top_speed", "weight")
     texts = ("fuel_consumption", "co2_emission", "periodic_tax")
-    return {name: nan_as_null(name) for name in numbers} | {name: plain_decimal(name) for name in texts}
+    return (
+        {name: nan_as_null(name) for name in numbers}
+        | {name: plain_decimal(name) for name in texts}
+    )
 
 
 def imputed(medians: Medians) -> Columns:
     return {
         "doors": clip(F.coalesce("doors", F.lit(4)), 2, 5),
         "seats": clip(F.coalesce("seats", F.lit(5)), 2, 9),
-        **{name: F.coalesce(value, F.lit(medians[name] or 0.0)) for name, value in gappy_inputs().items()},
+        **{
+            name: F.coalesce(value, F.lit(medians[name] or 0.0))
+            for name, value in gappy_inputs().items()
+        },
     }

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import is_one_of
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.ranking import number_rows
 
@@ -26,9 +27,16 @@ ONE_HOT_DEFAULTS = {
 MAX_ONE_HOT_COLUMNS = 4000
 
 
+class TooManyCategoriesError(ValueError):
+    """The categories would not fit a dense matrix. Standardising their words is the cure."""
+
+
 def _stacked(rows: DataFrame, fields: Mapping[str, Column], *keep: str) -> DataFrame:
     """One row of ``field`` and ``category`` per row and field, so one aggregate serves all."""
-    cells = [F.struct(F.lit(name).alias("field"), value.alias("category")) for name, value in fields.items()]
+    cells = [
+        F.struct(F.lit(name).alias("field"), value.alias("category"))
+        for name, value in fields.items()
+    ]
     return rows.select(*keep, F.inline(F.array(*cells)))
 
 
@@ -58,11 +66,17 @@ class TargetEncoder:
     def fit(cls, train: DataFrame, fields: Sequence[str] = ("brand", "model")) -> "TargetEncoder":
         stacked = _stacked(train, {field: _null_as_category(field) for field in fields}, "price")
         sums = LookupTable.of(
-            stacked.groupBy("field", "category").agg(F.sum("price").alias("total"), F.count("*").alias("cars"))
+            stacked.groupBy("field", "category").agg(
+                F.sum("price").alias("total"), F.count("*").alias("cars")
+            )
         )
         mean = sums.rows.agg(F.sum("total") / F.sum("cars")).first()[0]
         encoding = (F.col("total") + SMOOTHING * F.lit(mean)) / (F.col("cars") + SMOOTHING)
-        return cls(fields, mean, sums.subset(lambda rows: rows.select("field", "category", encoding.alias("encoding"))))
+        return cls(
+            fields,
+            mean,
+            sums.subset(lambda rows: rows.select("field", "category", encoding.alias("encoding"))),
+        )
 
     @property
     def names(self) -> list[str]:
@@ -72,7 +86,9 @@ class TargetEncoder:
         """Add ``<field>_encoded``; an unseen category gets the overall mean."""
         for field, name in zip(self.fields, self.names):
             rows = _look_up(rows, self.encodings, field, _null_as_category(field), "encoding", name)
-        return rows.withColumns({name: F.coalesce(name, F.lit(self.overall_mean)) for name in self.names})
+        return rows.withColumns(
+            {name: F.coalesce(name, F.lit(self.overall_mean)) for name in self.names}
+        )
 
 
 @dataclass(frozen=True)
@@ -84,10 +100,15 @@ class OneHotEncoder:
     @classmethod
     def fit(cls, train: DataFrame) -> "OneHotEncoder":
         most = MAX_ONE_HOT_COLUMNS + len(ONE_HOT_DEFAULTS)
-        seen = _stacked(train, cls._values()).distinct().orderBy("category").take(most + 1)
+        seen = _stacked(train, cls.values()).distinct().orderBy("category").take(most + 1)
         if len(seen) > most:
-            raise ValueError(f"over {MAX_ONE_HOT_COLUMNS} one-hot columns; standardise the categories first")
-        return cls({name: [row.category for row in seen if row.field == name][1:] for name in ONE_HOT_DEFAULTS})
+            raise TooManyCategoriesError(f"over {MAX_ONE_HOT_COLUMNS} one-hot columns")
+        return cls(
+            {
+                name: [row.category for row in seen if row.field == name][1:]
+                for name in ONE_HOT_DEFAULTS
+            }
+        )
 
     @property
     def names(self) -> list[str]:
@@ -95,20 +116,13 @@ class OneHotEncoder:
 
     def vector(self) -> Column:
         """All columns as one array of doubles, in the order of ``names``."""
-        values = self._values()
+        values = self.values()
         hot = [values[field] == word for field, words in self.categories.items() for word in words]
         return F.array(*hot).cast("array<double>")
 
-    def hot_names(self) -> Column:
-        """The names of a row's columns that are 1."""
-        names = [
-            F.when(value.isin(*self.categories[field]), F.concat(F.lit(f"{field}_"), value))
-            for field, value in self._values().items()
-        ]
-        return F.array_compact(F.array(*names))
-
     @staticmethod
-    def _values() -> dict[str, Column]:
+    def values() -> dict[str, Column]:
+        """Each field with its default in place of null."""
         return {field: F.coalesce(field, F.lit(word)) for field, word in ONE_HOT_DEFAULTS.items()}
 
 
@@ -138,5 +152,32 @@ class LabelEncoder:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``<field>_code``; an unseen category gets 0."""
         for (field, default), name in zip(self.defaults.items(), self.names):
-            rows = _look_up(rows, self.codes, field, F.coalesce(field, F.lit(default)), "code", name)
+            rows = _look_up(
+                rows, self.codes, field, F.coalesce(field, F.lit(default)), "code", name
+            )
         return rows.fillna(0, self.names)
+
+
+def with_hot_columns(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Add ``hot_columns``, the names of a row's one-hot columns that are 1, and ``column_count``.
+
+    Names need no dense matrix, so a vocabulary too large for ``OneHotEncoder`` is joined instead.
+    """
+    values = OneHotEncoder.values()
+    try:
+        encoder = OneHotEncoder.fit(train)
+        is_hot = {
+            field: is_one_of(values[field], *words) for field, words in encoder.categories.items()
+        }
+        count = len(encoder.names)
+    except TooManyCategoriesError:
+        labels = LabelEncoder.fit(train, ONE_HOT_DEFAULTS)
+        rows, count = labels.transform(rows), labels.codes.rows.where("code > 0").count()
+        is_hot = {field: F.col(name) > 0 for field, name in zip(values, labels.names)}
+    names = [
+        F.when(is_hot[field], F.concat(F.lit(f"{field}_"), value))
+        for field, value in values.items()
+    ]
+    return rows.withColumns(
+        {"hot_columns": F.array_compact(F.array(*names)), "column_count": F.lit(count)}
+    )

@@ -17,7 +17,9 @@ from forecourt.features.encoding import ONE_HOT_DEFAULTS, LabelEncoder, OneHotEn
 from forecourt.features.scaling import Scaler, fit_medians
 from forecourt.features.selection import IS_TEST, IS_TRAIN
 from forecourt.functions.numbers import flag, is_finite
+from forecourt.functions.text import is_one_of
 from forecourt.functions.vectors import as_vector
+from forecourt.operators.partitioning import use_all_cores
 from forecourt.reporting import count_rows
 from forecourt.sources.scratch import checkpoint
 
@@ -52,7 +54,9 @@ class FeatureMatrix:
 
     def require_finite(self) -> None:
         """Raise, with a count per feature, if any value is null, NaN or infinite."""
-        is_bad = {name: ~is_finite(value).eqNullSafe(True) for name, value in self.columns().items()}
+        is_bad = {
+            name: ~is_finite(value).eqNullSafe(True) for name, value in self.columns().items()
+        }
         if problems := {name: n for name, n in count_rows(self.rows, **is_bad).items() if n}:
             raise ValueError(f"null or infinite feature values: {problems}")
 
@@ -61,7 +65,9 @@ class FeatureMatrix:
 class CorePipeline:
     """The eight main numbers of a car, filled and scaled by training medians and quartiles."""
 
-    names: ClassVar = ("year", "mileage", "horsepower", "torque_nm", "acceleration", "top_speed", "weight", "seats")
+    names: ClassVar = (
+        "year", "mileage", "horsepower", "torque_nm", "acceleration", "top_speed", "weight", "seats"
+    )
     scaler: Scaler
 
     @classmethod
@@ -99,7 +105,7 @@ class FullPipeline:
             lambda: OneHotEncoder.fit(train),
         ]
         unscaled = cls(current_year, *run_together(cars.sparkSession, steps))
-        names, rows = unscaled._assemble(cars)
+        names, rows = unscaled._assemble(use_all_cores(cars))
         rows = checkpoint(rows.select(*MATRIX_COLUMNS))
         scaler = Scaler.robust(rows.where(IS_TRAIN), len(names))
         return FeatureMatrix(replace(unscaled, names=names, scaler=scaler), scaler.transform(rows))
@@ -123,9 +129,15 @@ class FullPipeline:
 
 @dataclass(frozen=True)
 class BasicPipeline:
-    """Seven label codes, doors, a premium flag and eight standardised numbers, fitted on all cars."""
-
-    DEFAULTS: ClassVar = {"brand": "", "model": "", **ONE_HOT_DEFAULTS, "drive_type": "FWD", "color": "Unknown"}
+    """Seven label codes, doors, a premium flag and eight scaled numbers, fitted on all cars."""
+
+    DEFAULTS: ClassVar = {
+        "brand": "",
+        "model": "",
+        **ONE_HOT_DEFAULTS,
+        "drive_type": "FWD",
+        "color": "Unknown",
+    }
     PREMIUM_BRANDS: ClassVar = (
         "BMW", "Mercedes-Benz", "Audi", "Tesla", "Porsche", "Volvo", "Polestar", "Lexus",
         "Land Rover", "Jaguar",
@@ -148,13 +160,15 @@ class BasicPipeline:
             lambda: Scaler.standard(cls._numbers(cars, current_year), len(cls.NUMBERS)),
         ]
         pipeline = cls(current_year, *run_together(cars.sparkSession, steps))
-        matrix = FeatureMatrix(pipeline, checkpoint(pipeline.transform(cars).select(*MATRIX_COLUMNS)))
+        matrix = FeatureMatrix(
+            pipeline, checkpoint(pipeline.transform(cars).select(*MATRIX_COLUMNS))
+        )
         matrix.require_finite()
         return matrix
 
     def transform(self, rows: DataFrame) -> DataFrame:
         coded = self.labels.transform(rows).fillna({"doors": 4})
-        flagged = coded.withColumn("is_premium", flag(F.col("brand").isin(*self.PREMIUM_BRANDS)))
+        flagged = coded.withColumn("is_premium", flag(is_one_of("brand", *self.PREMIUM_BRANDS)))
         scaled = self.scaler.transform(self._numbers(flagged, self.current_year))
         return scaled.withColumn("features", F.concat(as_vector(self.INTEGERS), "features"))
 

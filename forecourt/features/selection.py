@@ -14,7 +14,7 @@ PLAUSIBLE_PRICE = "price > 10000 AND price < 5000000"
 
 
 def eligible_cars(cars: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
-    """Cars with a brand and a plausible price, year and mileage; ``year`` prefers the model year."""
+    """Cars with a brand and a plausible price, year and mileage; the model year comes first."""
     dated = cars.withColumn("year", F.coalesce("model_year", "year"))
     return dated.where(
         f"{PLAUSIBLE_PRICE} AND brand IS NOT NULL AND mileage >= 0 AND mileage < 800000"

@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import SPACE, ColumnOrName, column, strip, without
+from forecourt.functions.text import SPACE, ColumnOrName, column, constant, strip, without
 
 # Spark's own cast also takes '5f', '1e3', 'NaN' and 'Infinity', so text is matched first.
 # The look-ahead refuses numbers that are too long for a double.
@@ -18,7 +18,7 @@ COMMON_UNITS = ("km/t", "km/h", "kmh", "kg", "cm")
 
 def first_match(text: ColumnOrName, pattern: str) -> Column:
     """The first match of a regular expression, or null."""
-    return F.regexp_substr(text, F.lit(pattern))
+    return F.regexp_substr(text, constant(pattern))
 
 
 def plain_decimal(text: ColumnOrName) -> Column:
@@ -37,7 +37,7 @@ def rounded_integer(text: ColumnOrName) -> Column:
 
 
 def comma_as_point(text: ColumnOrName) -> Column:
-    return F.replace(text, F.lit(","), F.lit("."))
+    return F.replace(text, constant(","), constant("."))
 
 
 def comma_decimal(text: ColumnOrName, *units: str) -> Column:

@@ -1,6 +1,7 @@
 """Trimming, missing-value markers and word lookups."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 from itertools import product
 
 from pyspark.sql import Column
@@ -32,26 +33,44 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+@cache
+def constant(text: str) -> Column:
+    """A text literal that is built once, since building any Column is a call into the JVM."""
+    return F.lit(text)
+
+
+@cache
+def word_array(*words: str) -> Column:
+    """A literal array of words, built in a single call."""
+    literals = ("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in words)
+    return F.expr(f"CAST(array({', '.join(literals)}) AS array<string>)")
+
+
+def is_one_of(text: ColumnOrName, *words: str) -> Column:
+    """Whether the text is exactly one of the words; null for null."""
+    return F.array_contains(word_array(*words), column(text))
+
+
 def strip(text: ColumnOrName) -> Column:
     """Trim all Unicode white space; Spark's ``trim`` removes ordinary spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, constant(WHITE_SPACE))
 
 
 def without(text: ColumnOrName, *pieces: str) -> Column:
     """Remove every occurrence of each piece, in the order given."""
     for piece in pieces:
-        text = F.replace(text, F.lit(piece))
+        text = F.replace(text, constant(piece))
     return column(text)
 
 
 def null_if(text: ColumnOrName, *markers: str) -> Column:
     """Null where the text is exactly one of the markers."""
     text = column(text)
-    return F.when(~text.isin(*markers), text)
+    return F.when(~is_one_of(text, *markers), text)
 
 
 def or_empty(text: ColumnOrName) -> Column:
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(text, constant(""))
 
 
 def present(text: ColumnOrName, *more_markers: str) -> Column:
@@ -66,7 +85,7 @@ def clean_text(text: ColumnOrName, *more_markers: str) -> Column:
 
 def word_map(words: Mapping[str, str]) -> Column:
     """A literal map column; indexing it with an unknown word gives null."""
-    return F.create_map(*[F.lit(word) for pair in words.items() for word in pair])
+    return F.map_from_arrays(word_array(*words), word_array(*words.values()))
 
 
 def standard_word(text: ColumnOrName, synonyms: Mapping[str, Iterable[str]]) -> Column:
@@ -82,5 +101,4 @@ def translated(text: ColumnOrName, synonyms: Mapping[str, Iterable[str]]) -> Col
 
 def yes_no(text: ColumnOrName, yes: Iterable[str], no: Iterable[str]) -> Column:
     """True or false for the listed words, null for any other."""
-    text = column(text)
-    return F.when(text.isin(*yes), True).when(text.isin(*no), False)
+    return F.when(is_one_of(text, *yes), True).when(is_one_of(text, *no), False)

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import ColumnOrName, strip
+from forecourt.functions.numbers import first_match
+from forecourt.functions.text import ColumnOrName, strip, without
 
-# Group 1 is the local date or date-time, group 2 the offset that may follow a time.
-_ISO_8601 = (
-    r"\A(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))"
-    r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?\z"
-)
+# A date or date-time. An offset may follow a time, but is not part of the match.
+_OFFSET = r"[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+_LOCAL_TIME = rf"\A\d{{4}}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?=(?:Z|{_OFFSET})?\z))"
 
 
 def timestamp(moment: datetime) -> Column:
@@ -21,13 +20,16 @@ def timestamp(moment: datetime) -> Column:
 
 def iso_local_time(text: ColumnOrName) -> Column:
     """The date or date-time as written, ignoring any offset; null for other text."""
-    return F.regexp_extract(strip(text), _ISO_8601, 1).try_cast("timestamp_ntz")
+    return first_match(strip(text), _LOCAL_TIME).try_cast("timestamp_ntz")
 
 
 def iso_utc_time(text: ColumnOrName) -> Column:
     """The date or date-time converted to UTC; text without an offset is taken as UTC."""
-    offset = F.nullif(F.regexp_extract(strip(text), _ISO_8601, 2), F.lit(""))
-    return F.convert_timezone(F.coalesce(offset, F.lit("Z")), F.lit("Z"), iso_local_time(text))
+    after_the_date = F.substr(strip(text), F.lit(11))
+    hhmm = F.zeroifnull(without(first_match(after_the_date, rf"{_OFFSET}\z"), ":").cast("int"))
+    return (
+        iso_local_time(text) - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    )
 
 
 def duration_text(seconds: Column) -> Column:

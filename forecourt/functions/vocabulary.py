@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import (
     ColumnOrName,
-    column,
+    is_one_of,
     null_if,
     standard_word,
     strip,
@@ -59,13 +59,13 @@ def recognised_fuel(text: ColumnOrName, single_fuels: Mapping[str, Iterable[str]
 def fuel_type(text: ColumnOrName) -> Column:
     """One of ``FUEL_TYPES``, taking unknown words for petrol; null when missing."""
     known_or_petrol = F.coalesce(recognised_fuel(text, SINGLE_FUELS), F.lit("Petrol"))
-    return F.when(~column(text).isin("", "nan"), known_or_petrol)
+    return F.when(~is_one_of(text, "", "nan"), known_or_petrol)
 
 
 def transmission(gearbox: Column, fuel: Column) -> Column:
     """'Automatic' or 'Manual'. Without a stated gearbox only electric cars are known."""
-    stated = F.when(F.lower(strip(gearbox)).isin(*AUTOMATIC_GEARBOXES), "Automatic")
-    return F.when(~gearbox.isin("", "nan", "-"), stated.otherwise("Manual")).when(
+    stated = F.when(is_one_of(F.lower(strip(gearbox)), *AUTOMATIC_GEARBOXES), "Automatic")
+    return F.when(~is_one_of(gearbox, "", "nan", "-"), stated.otherwise("Manual")).when(
         fuel == "Electricity", "Automatic"
     )
 

@@ -23,7 +23,8 @@ def student_t_quantile(spark: SparkSession, share: float, degrees_of_freedom: in
     if degrees_of_freedom < 1:
         return None
     distributions = spark._jvm.org.apache.commons.math3.distribution
-    return distributions.TDistribution(float(degrees_of_freedom)).inverseCumulativeProbability(share)
+    student_t = distributions.TDistribution(float(degrees_of_freedom))
+    return student_t.inverseCumulativeProbability(share)
 
 
 def with_intervals(model: LinearModel, rows: DataFrame, level: float = 0.95) -> DataFrame:
@@ -56,7 +57,9 @@ def resample_count(sample: int) -> Column:
     return F.expr(" + ".join(f"int({uniform} > {step!r}D)" for step in _POISSON_STEPS))
 
 
-def bootstrap_predictions(data: TrainingSet, rows: DataFrame, samples: int, alpha: float) -> DataFrame:
+def bootstrap_predictions(
+    data: TrainingSet, rows: DataFrame, samples: int, alpha: float
+) -> DataFrame:
     """The ``id`` and ``price`` of each row, with ``sample_prices`` from resampled ridge models.
 
     One pass over the training rows serves all the fits.

@@ -22,7 +22,7 @@ def log_spaced(low: float, high: float, count: int) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``coefficients`` apply to the features as given; the penalty saw them divided by ``scales``."""
+    """Coefficients apply to the features as given; the fit saw them divided by ``scales``."""
 
     intercept: float
     coefficients: Sequence[float]
@@ -84,7 +84,9 @@ class _Problem:
     def model(self, solution: np.ndarray, **settings: Any) -> LinearModel:
         intercept, coefficients = self.line(solution)
         residual_std = math.sqrt(self.moments.mean_squared_error(intercept, coefficients))
-        return LinearModel(intercept, coefficients.tolist(), self.scales.tolist(), residual_std, settings)
+        return LinearModel(
+            intercept, coefficients.tolist(), self.scales.tolist(), residual_std, settings
+        )
 
 
 def ridge_line(moments: Moments, alpha: float) -> tuple[float, np.ndarray]:
@@ -141,7 +143,9 @@ class ElasticNet:
     def fit(self, data: TrainingSet) -> LinearModel:
         problem = _Problem.of(data, self.standardize)
         # From strong to weak penalties each solution is a close starting point for the next.
-        candidates = [(alpha, ratio) for ratio in self.l1_ratios for alpha in sorted(self.alphas)[::-1]]
+        candidates = [
+            (alpha, ratio) for ratio in self.l1_ratios for alpha in sorted(self.alphas)[::-1]
+        ]
         errors = np.zeros(len(candidates))
         for fold in folds_of(data) if len(candidates) > 1 else ():
             rest, solution = _Problem(fold.rest, problem.scales), None
@@ -150,8 +154,14 @@ class ElasticNet:
                 errors[index] += fold.held_out.mean_squared_error(*rest.line(solution))
         alpha, ratio = candidates[int(np.argmin(errors))]
         solution = self._solve(problem, alpha, ratio)
-        return problem.model(solution, alpha=alpha, l1_ratio=ratio, nonzero_features=int(np.count_nonzero(solution)))
+        return problem.model(
+            solution, alpha=alpha, l1_ratio=ratio, nonzero_features=int(np.count_nonzero(solution))
+        )
 
     @staticmethod
-    def _solve(problem: _Problem, alpha: float, ratio: float, start: np.ndarray | None = None) -> np.ndarray:
-        return solvers.elastic_net(problem.gram, problem.target, alpha * ratio, alpha * (1 - ratio), start)
+    def _solve(
+        problem: _Problem, alpha: float, ratio: float, start: np.ndarray | None = None
+    ) -> np.ndarray:
+        return solvers.elastic_net(
+            problem.gram, problem.target, alpha * ratio, alpha * (1 - ratio), start
+        )

@@ -75,7 +75,9 @@ def weighted_moments(rows: DataFrame, width: int, weights: list[Column]) -> list
         yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
 
     weighted_rows = rows.select(
-        "features", "price", *[weight.cast("double").alias(f"w{i}") for i, weight in enumerate(weights)]
+        "features",
+        "price",
+        *[weight.cast("double").alias(f"w{i}") for i, weight in enumerate(weights)],
     )
     partials = weighted_rows.mapInArrow(partial_sums, "cell bigint, total double")
     cells, totals = partials.groupBy("cell").sum("total").toArrow().columns

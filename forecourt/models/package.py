@@ -11,7 +11,13 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.features.encoding import LabelEncoder, OneHotEncoder, TargetEncoder
-from forecourt.features.pipelines import BasicPipeline, CorePipeline, FeatureMatrix, FullPipeline, Pipeline
+from forecourt.features.pipelines import (
+    BasicPipeline,
+    CorePipeline,
+    FeatureMatrix,
+    FullPipeline,
+    Pipeline,
+)
 from forecourt.features.scaling import Scaler
 from forecourt.features.study import StudyEncoder, StudyPipeline
 from forecourt.models.linear import LinearModel
@@ -47,15 +53,17 @@ class PriceModel:
         """Each feature's share of the model's total feature weight."""
         weights = self.regressor.feature_weights()
         total = sum(weights) or 1.0
-        return {name: weight / total for name, weight in zip(self.pipeline.names, weights, strict=True)}
+        return {
+            name: weight / total for name, weight in zip(self.pipeline.names, weights, strict=True)
+        }
 
 
 _SAVED_TYPES = {
     kind.__name__: kind
     for kind in (
-        *(PriceModel, LinearModel, TreeModel),
-        *(BasicPipeline, CorePipeline, FullPipeline, StudyPipeline),
-        *(LabelEncoder, OneHotEncoder, Scaler, StudyEncoder, TargetEncoder),
+        PriceModel, LinearModel, TreeModel,
+        BasicPipeline, CorePipeline, FullPipeline, StudyPipeline,
+        LabelEncoder, OneHotEncoder, Scaler, StudyEncoder, TargetEncoder,
     )
 }
 
@@ -80,7 +88,10 @@ def _to_state(part: Any, path: str) -> dict[str, Any]:
         part.save(path)
         return {"trees": part.getNumTrees}
     if is_dataclass(part):
-        parts = {item.name: _to_state(getattr(part, item.name), f"{path}/{item.name}") for item in fields(part)}
+        parts = {
+            item.name: _to_state(getattr(part, item.name), f"{path}/{item.name}")
+            for item in fields(part)
+        }
         return {"type": type(part).__name__, "parts": parts}
     return {"value": part}
 
@@ -91,6 +102,9 @@ def _from_state(spark: SparkSession, state: dict[str, Any], path: str) -> Any:
     if "trees" in state:
         return GBTRegressionModel.load(path)
     if "type" in state:
-        parts = {name: _from_state(spark, part, f"{path}/{name}") for name, part in state["parts"].items()}
+        parts = {
+            name: _from_state(spark, part, f"{path}/{name}")
+            for name, part in state["parts"].items()
+        }
         return _SAVED_TYPES[state["type"]](**parts)
     return state["value"]

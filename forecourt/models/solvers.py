@@ -19,7 +19,8 @@ def _unit_diagonal(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def ridge(gram: np.ndarray, target: np.ndarray, l2: float) -> np.ndarray:
     """With the penalty l2/2·‖b‖², for l2 above 0."""
     matrix, scale = _unit_diagonal(gram + l2 * np.eye(len(target)))
-    return np.linalg.solve(matrix + np.finfo(float).eps * np.eye(len(target)), target / scale) / scale
+    matrix += np.finfo(float).eps * np.eye(len(target))
+    return np.linalg.solve(matrix, target / scale) / scale
 
 
 def minimum_norm(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -53,7 +54,9 @@ def elastic_net(
     for _ in range(100 * (size + 1)):
         active = np.flatnonzero(signs)
         goal = np.zeros(size)
-        goal[active] = np.linalg.solve(matrix[np.ix_(active, active)], (pull - threshold * signs)[active])
+        goal[active] = np.linalg.solve(
+            matrix[np.ix_(active, active)], (pull - threshold * signs)[active]
+        )
         crossing = np.flatnonzero(goal * signs < 0)
         if crossing.size:
             shares = solution[crossing] / (solution[crossing] - goal[crossing])

@@ -31,8 +31,12 @@ class TreeModel:
     settings: dict[str, Any]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        as_vectors = rows.withColumns({"_array": F.col("features"), "features": array_to_vector(F.col("features"))})
-        return self.predict_vectors(as_vectors).withColumn("features", F.col("_array")).drop("_array")
+        as_vectors = rows.withColumns(
+            {"_array": F.col("features"), "features": array_to_vector(F.col("features"))}
+        )
+        return (
+            self.predict_vectors(as_vectors).withColumn("features", F.col("_array")).drop("_array")
+        )
 
     def predict_vectors(self, rows: DataFrame) -> DataFrame:
         """Like ``predict``, for rows whose features are Spark ML vectors already."""
@@ -45,7 +49,9 @@ class TreeModel:
         return shares + [0.0] * (self.width - len(shares))
 
 
-def _weighted_sum(spark: SparkSession, trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
+def _weighted_sum(
+    spark: SparkSession, trees: Sequence[JavaObject], weight: float
+) -> GBTRegressionModel:
     """Spark ML's weighted tree ensemble; its public constructor has no Python wrapper."""
     gateway = spark.sparkContext._gateway
     regression = gateway.jvm.org.apache.spark.ml.regression
@@ -84,7 +90,9 @@ class Forest:
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return TreeModel(0.0, _weighted_sum(rows.sparkSession, trees, 1 / self.trees), width, asdict(self))
+        return TreeModel(
+            0.0, _weighted_sum(rows.sparkSession, trees, 1 / self.trees), width, asdict(self)
+        )
 
 
 @dataclass(frozen=True)
@@ -127,18 +135,25 @@ class Boosting:
         try:
             while len(trees) < self.rounds and not (stopping and stopping.has_stopped):
                 size = min(wave_size, self.rounds - len(trees))
-                wave = self._grow_wave(residuals.rows.where(~validates), size, self.seed + len(trees))
+                wave = self._grow_wave(
+                    residuals.rows.where(~validates), size, self.seed + len(trees)
+                )
                 trees += wave
                 correction = _weighted_sum(spark, wave, self.learning_rate)
                 if stopping:
-                    stopping.observe(correction.evaluateEachIteration(residuals.rows.where(validates), "squared"))
+                    stopping.observe(
+                        correction.evaluateEachIteration(residuals.rows.where(validates), "squared")
+                    )
                 residuals.subtract(correction)
         finally:
             residuals.release()
 
         outcome = {"rounds_per_wave": wave_size, "rounds_used": len(trees), "validation_rmse": None}
         if stopping:
-            outcome |= {"rounds_used": stopping.best_round, "validation_rmse": math.sqrt(stopping.best_error)}
+            outcome |= {
+                "rounds_used": stopping.best_round,
+                "validation_rmse": math.sqrt(stopping.best_error),
+            }
         kept = _weighted_sum(spark, trees[: outcome["rounds_used"]], self.learning_rate)
         return TreeModel(base_price, kept, width, asdict(self) | outcome)
 

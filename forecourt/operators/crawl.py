@@ -43,7 +43,9 @@ def crawl_plan(spark: SparkSession) -> DataFrame:
     """The ``COMBINATION_COUNT`` searches of a full crawl, each with the url of its first page."""
     rows = ((number, *combo) for number, combo in enumerate(_combinations()))
     plan = small_frame(spark, rows, _PLAN)
-    return plan.withColumn("url", filter_url("fuel", "price_from", "price_to", "year_from", "year_to"))
+    return plan.withColumn(
+        "url", filter_url("fuel", "price_from", "price_to", "year_from", "year_to")
+    )
 
 
 def latest_checkpoints(checkpoints: DataFrame, phase: str, *lists: str) -> DataFrame:
@@ -71,7 +73,9 @@ def walked_pages(search_pages: DataFrame, completed_combos: DataFrame) -> DataFr
         fetches.select(*COMBO, "page_no", "page_id", "links"), [*COMBO, "page_no"], ["page_id"]
     )
     is_full = F.size("links") >= LINKS_PER_PAGE
-    earlier = Window.partitionBy(*COMBO).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*COMBO).orderBy("page_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     return (
         pages.join(completed_combos, COMBO, "left_anti")
         .withColumn("reached", F.count_if(is_full).over(earlier) == F.col("page_no") - 1)
@@ -97,8 +101,13 @@ def progress(checkpoints: DataFrame, links: DataFrame) -> DataFrame:
         F.array_size("processed_ids")
     )
     steps = checkpoints.where(F.col("phase").isin("links", "details")).select(
-        "checkpoint_id", "run_id", "phase", "saved_at", F.zeroifnull(done).cast("long").alias("done")
+        "checkpoint_id",
+        "run_id",
+        "phase",
+        "saved_at",
+        F.zeroifnull(done).cast("long").alias("done"),
     )
+    total = F.when(is_link_phase, COMBINATION_COUNT).otherwise(F.zeroifnull("count"))
     baselines = (
         first_per_key(steps, ["run_id", "phase"], ["saved_at", "checkpoint_id"])
         .join(links.groupBy("run_id").count(), "run_id", "left")
@@ -107,7 +116,7 @@ def progress(checkpoints: DataFrame, links: DataFrame) -> DataFrame:
             "phase",
             F.col("saved_at").alias("started_at"),
             F.col("done").alias("done_at_start"),
-            F.when(is_link_phase, COMBINATION_COUNT).otherwise(F.zeroifnull("count")).alias("total"),
+            total.alias("total"),
         )
     )
     elapsed = (F.col("saved_at") - F.col("started_at")).cast("decimal(20,6)").cast("double")

@@ -32,7 +32,9 @@ def close_logs(logs: DataFrame, counters: DataFrame, now: datetime) -> DataFrame
     return closed.withColumnRenamed("matched", "closed_now").drop("changed_count")
 
 
-def count_fetched(runs: DataFrame, pages: DataFrame, cars: DataFrame, files: DataFrame) -> DataFrame:
+def count_fetched(
+    runs: DataFrame, pages: DataFrame, cars: DataFrame, files: DataFrame
+) -> DataFrame:
     """The counters of the runs with the given ``id``, from the listing pages that they fetched."""
     wanted = LookupTable.of(runs.select("id"))
     fetched = wanted.join_to(pages.select(F.col("run_id").alias("id"), "url"), ["id"], "left_semi")

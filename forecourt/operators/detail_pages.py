@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.embedded_json import parse_document
 from forecourt.functions.labels import attribute_key
-from forecourt.functions.text import named, null_if, or_empty, strip
+from forecourt.functions.text import is_one_of, named, null_if, or_empty, strip
 from forecourt.functions.urls import image_file_name
 from forecourt.operators.cleaning import UNREADABLE, Columns, rejection_reason
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.partitioning import use_all_cores, with_column_once
+from forecourt.operators.ranking import first_per_key
 from forecourt.sources.schemas import LISTING_COLUMNS
 
 ATTRIBUTE_COLUMNS = [name for name in LISTING_COLUMNS if name.startswith(("details_", "model_"))]
@@ -137,22 +138,29 @@ def with_attributes(parsed: DataFrame) -> DataFrame:
     return latest_first.withColumn("attributes", F.map_from_entries(winners))
 
 
+@cache
+def _export_columns() -> list[Column]:
+    fields = listing_fields()
+    return named(
+        {
+            **fields,
+            **tracking_fields(),
+            **{name: F.expr(f"attributes['{name}']") for name in ATTRIBUTE_COLUMNS},
+            "image_filename": or_empty(image_file_name(null_if(fields["external_id"], ""))),
+            "other_attributes": F.map_filter(
+                "attributes", lambda name, _: ~is_one_of(name, *ATTRIBUTE_COLUMNS)
+            ),
+        }
+    )
+
+
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row per fetch, with the text columns of an export (all but the link's ``image_url``).
 
     Labels that have no column of their own stay in the map ``other_attributes``.
     """
-    fields = listing_fields()
-    image_filename = or_empty(image_file_name(null_if(fields["external_id"], "")))
-    other = F.map_filter("attributes", lambda name, _: ~name.isin(*ATTRIBUTE_COLUMNS))
     return with_attributes(parse_pages(pages)).select(
-        "page_id",
-        "page_url",
-        "status",
-        *named({**fields, **tracking_fields()}),
-        *[F.expr(f"attributes['{name}'] AS {name}") for name in ATTRIBUTE_COLUMNS],
-        image_filename.alias("image_filename"),
-        other.alias("other_attributes"),
+        "page_id", "page_url", "status", *_export_columns()
     )
 
 
@@ -165,7 +173,7 @@ def latest_listings(pages: DataFrame, links: DataFrame) -> DataFrame:
     chosen = latest.join(links.select("uri").distinct(), "uri", "left_semi").select("page_id")
     fetches = LookupTable.of(chosen).join_to(use_all_cores(pages), ["page_id"], "left_semi")
     listings = flatten_pages(fetches).where(is_readable()).drop("status")
-    return listings.dropDuplicates(["page_id"]).withColumnRenamed("page_url", "uri")
+    return first_per_key(listings.withColumnRenamed("page_url", "uri"), ["uri"], ["page_id"])
 
 
 def page_rejection() -> Column:

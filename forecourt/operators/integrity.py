@@ -9,7 +9,12 @@ from forecourt.operators.cleaning import ASSUMED_SEATS
 from forecourt.settings import CURRENT_YEAR
 
 # Plausible values, bounds included.
-PLAUSIBLE = {"doors": (2, 5), "seats": (2, 9), "battery_capacity": (0, 200), "acceleration": (0, 50)}
+PLAUSIBLE = {
+    "doors": (2, 5),
+    "seats": (2, 9),
+    "battery_capacity": (0, 200),
+    "acceleration": (0, 50),
+}
 EARLIEST_YEAR = 1900
 
 
@@ -55,7 +60,9 @@ def integrity_checks(cars: DataFrame, current_year: int = CURRENT_YEAR) -> DataF
 
 def table_summary(cars: DataFrame) -> DataFrame:
     """One row of sizes, coverage and value ranges, for checking the table after a load."""
-    number = F.when(F.col("external_id").rlike(r"\A[0-9]+\z"), F.col("external_id").try_cast("long"))
+    number = F.when(
+        F.col("external_id").rlike(r"\A[0-9]+\z"), F.col("external_id").try_cast("long")
+    )
     price = nan_as_null("price")
     return cars.agg(
         F.count("*").alias("total_cars"),

@@ -14,7 +14,8 @@ from forecourt.sources.scratch import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.forecourt.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-HOT_KEY_SHARE = 0.001
+# Keys with a smaller share of the rows are left to adaptive execution, which splits partitions.
+HOT_KEY_SHARE = 0.005
 MAX_SALTS = 1024
 
 

@@ -4,7 +4,7 @@ A batch has one row per key. The table may hold a key many times, and null keys
 While the batch is small the table is scanned but never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -48,11 +48,14 @@ def check_columns(batch: DataFrame, schema: StructType, names: Sequence[str]) ->
         raise ValueError("; ".join(problems))
 
 
+def matching(batch: LookupTable, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose keys are in the batch."""
+    return lambda rows: batch.subset(lambda own: own.select(*keys)).join_to(rows, keys, "left_semi")
+
+
 def rows_for(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:
     """The table's rows that may match the batch: a small batch filters them before any shuffle."""
-    if not batch.is_small:
-        return table
-    return batch.subset(lambda rows: rows.select(*keys)).join_to(table, keys, "left_semi")
+    return matching(batch, keys)(table) if batch.is_small else table
 
 
 def stored_keys(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,12 @@ PREDICTION_KEY = ["run_id", "model_name", "external_id"]
 PRICES = ["actual_price", "predicted_price"]
 
 # Price segments by the lowest price of each.
-PRICE_SEGMENTS = {"under_100k": 0, "100k_to_300k": 100_000, "300k_to_500k": 300_000, "over_500k": 500_000}
+PRICE_SEGMENTS = {
+    "under_100k": 0,
+    "100k_to_300k": 100_000,
+    "300k_to_500k": 300_000,
+    "over_500k": 500_000,
+}
 
 ERROR_PERCENTILES = {"median_ae": 0.5, "percentile_90_error": 0.9}
 METRICS = ["r2", "mae", "rmse", "mape", *ERROR_PERCENTILES]
@@ -35,7 +40,9 @@ def absolute_error() -> Column:
 def price_segment() -> Column:
     """The segment of the actual price; null for a negative one."""
     price = F.col("actual_price")
-    return F.coalesce(*[F.when(price >= low, name) for name, low in reversed(PRICE_SEGMENTS.items())])
+    return F.coalesce(
+        *[F.when(price >= low, name) for name, low in reversed(PRICE_SEGMENTS.items())]
+    )
 
 
 def mean_errors() -> dict[str, Column]:
@@ -58,13 +65,17 @@ def mean_errors() -> dict[str, Column]:
 
 
 def split_scores(predicted: DataFrame) -> dict[str, float | None]:
-    """``mean_errors`` of rows with ``split`` and ``price``, as 'train_r2', 'test_size' and so on."""
+    """``mean_errors`` of rows with ``split`` and ``price``, named like 'test_r2'."""
     scores = mean_errors()
     scores["size"] = scores.pop("row_count")
-    scorable = predicted.withColumnRenamed("price", "actual_price").where(is_scorable())
+    scorable = predicted.where(is_finite("price")).withColumnRenamed("price", "actual_price")
     found = {row["split"]: row for row in scorable.groupBy("split").agg(*named(scores)).collect()}
     empty = {**dict.fromkeys(scores), "size": 0}
-    return {f"{split}_{name}": found.get(split, empty)[name] for split in ("train", "test") for name in scores}
+    return {
+        f"{split}_{name}": found.get(split, empty)[name]
+        for split in ("train", "test")
+        for name in scores
+    }
 
 
 def segment_errors() -> dict[str, Column]:

@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle. Larger scans are not shuffled."""
+    """Spread a small scan that would leave most cores idle. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    busy_cores = scan.rdd.getNumPartitions()
+    if cores < 2 * busy_cores <= 2 * cores and (files := len(scan._jdf.inputFiles())):
+        # Spark cuts small files into more splits than they have row groups; the rest are empty.
+        source = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+        busy_cores = max(files, int(source.stats().sizeInBytes()) // ROW_GROUP_BYTES)
+    return scan.repartition(cores) if 2 * busy_cores <= cores else scan
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

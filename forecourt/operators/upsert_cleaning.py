@@ -63,7 +63,9 @@ def texts() -> Columns:
         "fuel_type": present("details_fuel_type"),
         "transmission": _first_text("details_geartype", "attr_gear_type"),
         "color": _first_text("details_color", "attr_color"),
-        "co2_emission": F.coalesce(F.concat(first_match(emission, "[0-9]+"), F.lit(" g/km")), emission),
+        "co2_emission": F.coalesce(
+            F.concat(first_match(emission, "[0-9]+"), F.lit(" g/km")), emission
+        ),
         "location": strip(F.concat_ws(" ", *address)),
         "image_path": F.concat(F.lit(IMAGE_FOLDER), present("image_filename")),
         **each(_boolean, "abs_brakes esp"),

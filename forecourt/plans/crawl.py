@@ -15,12 +15,12 @@ from forecourt.functions.text import or_empty
 from forecourt.functions.urls import page_url
 from forecourt.operators import crawl, detail_pages, loading
 from forecourt.operators.joins import LookupTable
+from forecourt.settings import JOB_TIME
 from forecourt.sources import crawl_state
 from forecourt.sources.csv_files import read_text_csv
 from forecourt.sources.schemas import LISTING_COLUMNS
 from forecourt.sources.scratch import checkpoint, stage
 from forecourt.sources.warehouse import Warehouse
-from forecourt.settings import JOB_TIME
 
 _AWAITING_LOAD = "detail_csv_awaiting_load"
 
@@ -74,7 +74,8 @@ def crawl_collect_links(
 
     Writes the link lists as CSV and a JSON checkpoint. Returns the added links.
     """
-    return _collect_links(Warehouse(spark, data_dir, output_dir), now)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    return _collect_links(warehouse, crawl_state.read_links(warehouse), now)
 
 
 def crawl_extract_details(
@@ -91,11 +92,14 @@ def crawl_extract_details(
     state. Writes the export and a checkpoint that counts failed links as processed too.
     Returns every handled link, with a few of its extracted fields.
     """
-    handled = _extract_details(Warehouse(spark, data_dir, output_dir), now, links_csv, checkpoint_json)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    handled = _extract_details(
+        warehouse, crawl_state.read_links(warehouse, links_csv), now, checkpoint_json
+    )
     return handled.select(
-        *("row_no", "run_id", "uri", "extracted", "external_id", "url", "title", "price"),
-        *("equipment", "details_mileage_km", "model_body_type", "attr_power_hp"),
-        *("image_url", "image_filename"),
+        "row_no", "run_id", "uri", "extracted", "external_id", "url", "title", "price",
+        "equipment", "details_mileage_km", "model_body_type", "attr_power_hp",
+        "image_url", "image_filename",
     )
 
 
@@ -111,24 +115,28 @@ def full_crawl_load(
     Returns what the last phase produced: the added links, handled links or inserted cars.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    links = crawl_state.read_links(warehouse)
     if phase == "links":
-        return _collect_links(warehouse, now)
+        return _collect_links(warehouse, links, now)
     if phase == "details":
-        return _extract_details(warehouse, now)
+        return _extract_details(warehouse, links, now)
     if phase != "all":
         raise ValueError(f"unknown crawl phase {phase!r}")
-    _collect_links(warehouse, now)
-    _extract_details(warehouse, now)
+    added = _collect_links(warehouse, links, now).select("run_id", *crawl_state.LINK_COLUMNS)
+    _extract_details(warehouse, links.unionByName(added, allowMissingColumns=True), now)
     return _load_details(warehouse, now).select(
-        "external_id", "page_id", "url", "brand", "model", "price", "mileage", "fuel_type", "horsepower"
+        "external_id", "page_id", "url", "brand", "model", "price", "mileage", "fuel_type",
+        "horsepower",
     )
 
 
 def _completed_combos(warehouse: Warehouse) -> DataFrame:
-    return crawl.members(crawl_state.read_checkpoint(warehouse, "links"), "completed_combos", "combo_no")
+    return crawl.members(
+        crawl_state.read_checkpoint(warehouse, "links"), "completed_combos", "combo_no"
+    )
 
 
-def _collect_links(warehouse: Warehouse, now: datetime) -> DataFrame:
+def _collect_links(warehouse: Warehouse, saved_links: DataFrame, now: datetime) -> DataFrame:
     completed = _completed_combos(warehouse)
     seen = crawl.members(crawl_state.read_checkpoint(warehouse, "links"), "seen_uris", "uri")
     walked = checkpoint(crawl.walked_pages(warehouse.read("search_pages"), completed))
@@ -138,25 +146,23 @@ def _collect_links(warehouse: Warehouse, now: datetime) -> DataFrame:
         "completed_combos": completed.union(walked.where("is_last").select(*crawl.COMBO)),
         "seen_uris": seen.union(added.select("run_id", "uri")),
     }
-    links = crawl_state.read_links(warehouse).unionByName(added, allowMissingColumns=True)
+    links = saved_links.unionByName(added, allowMissingColumns=True)
     old_rows_first = ["combo_no", "page_no", "link_no", "row_no"]
     with warehouse.transaction("crawl_collect_links") as change:
         crawl_state.write_links(links, old_rows_first, change.new_folder(crawl_state.LINK_LIST))
-        crawl_state.write_checkpoint(lists, change.new_folder(crawl_state.CHECKPOINTS["links"]), now)
+        crawl_state.write_checkpoint(
+            lists, change.new_folder(crawl_state.CHECKPOINTS["links"]), now
+        )
         change.record(new_links=added.count())
     return added
 
 
 def _extract_details(
-    warehouse: Warehouse,
-    now: datetime,
-    links_csv: str | None = None,
-    checkpoint_json: str | None = None,
+    warehouse: Warehouse, links: DataFrame, now: datetime, checkpoint_json: str | None = None
 ) -> DataFrame:
     listing = ["run_id", "external_id"]
     saved = crawl_state.read_checkpoint(warehouse, "details", checkpoint_json)
     processed = LookupTable.of(crawl.members(saved, "processed_ids", "external_id"))
-    links = crawl_state.read_links(warehouse, links_csv)
     pending = checkpoint(processed.join_to(links, listing, "left_anti"))
 
     pages = LookupTable.of(detail_pages.latest_listings(warehouse.read("detail_pages"), pending))
@@ -180,7 +186,9 @@ def _extract_details(
 
 def _load_details(warehouse: Warehouse, now: datetime) -> DataFrame:
     exports = [
-        read_text_csv(warehouse.spark, folder).select(F.col("page_id").cast("long"), *LISTING_COLUMNS)
+        read_text_csv(warehouse.spark, folder).select(
+            F.col("page_id").cast("long"), *LISTING_COLUMNS
+        )
         for folder in warehouse.folders(_AWAITING_LOAD)
     ]
     batch = loading.first_captures(reduce(DataFrame.union, exports), ["page_id"])

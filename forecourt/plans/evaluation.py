@@ -30,7 +30,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's test error per price segment, with percentiles estimated in a single pass."""
     tested = metrics.scorable_predictions(_predictions(spark, data_dir).where("split = 'test'"))
     error = metrics.absolute_error()
-    sketch = F.percentile_approx(error, list(metrics.ERROR_PERCENTILES.values()), PERCENTILE_ACCURACY)
+    sketch = F.percentile_approx(
+        error, list(metrics.ERROR_PERCENTILES.values()), PERCENTILE_ACCURACY
+    )
     return (
         tested.where("actual_price >= 0")
         .groupBy(*MODEL_KEY, metrics.price_segment().alias("segment"))
@@ -42,7 +44,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank each run's models by test R², show when a new best appeared, and save it as CSV."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     splits = (
@@ -77,7 +81,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def spread_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each test prediction by how far it lies from its model's other predictions."""
-    tested = _predictions(spark, data_dir).where((F.col("split") == "test") & is_finite("predicted_price"))
+    tested = _predictions(spark, data_dir).where(
+        (F.col("split") == "test") & is_finite("predicted_price")
+    )
     once = checkpoint(tested.select(*PREDICTION_KEY, "predicted_price").distinct())
     scored = confidence.with_spread_confidence(once, MODEL_KEY).drop("predicted_price")
     averages = scored.groupBy(*MODEL_KEY).agg(F.avg("confidence").alias("avg_confidence"))
@@ -85,7 +91,7 @@ def spread_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mean price, a confidence and a 95% interval from a model's repeated predictions of a car."""
+    """Mean price, confidence and 95% interval from a model's repeated predictions of a car."""
     sampled = _predictions(spark, data_dir).select(*PREDICTION_KEY, "sample_prices")
     summaries = confidence.summarise_samples(sampled, "sample_prices")
     return summaries.select(*PREDICTION_KEY, *confidence.SAMPLE_SUMMARY).distinct()
@@ -98,22 +104,28 @@ def register_models(
     warehouse = Warehouse(spark, data_dir, output_dir)
     scores = metrics.error_metrics(_latest_test_predictions(warehouse), ["model_name"])
     with warehouse.transaction("register_models") as change:
-        models = change.replace("ml_models", registry.register(warehouse.read("ml_models"), scores, now))
+        models = change.replace(
+            "ml_models", registry.register(warehouse.read("ml_models"), scores, now)
+        )
     return models.select(
         "name",
         "action",
         F.when(F.col("action") != "inserted", F.col("id")).alias("stored_id"),
-        *("version", "is_active", "mae", "rmse", "r2_score", "mape", *metrics.ERROR_PERCENTILES),
-        *("created_at", "updated_at"),
+        "version", "is_active", "mae", "rmse", "r2_score", "mape", *metrics.ERROR_PERCENTILES,
+        "created_at", "updated_at",
     )
 
 
-def store_comparison_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_comparison_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the registered models' latest test errors, overall and by price segment."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     tested = _latest_test_predictions(warehouse)
     scores = metrics.error_metrics(tested, ["model_name"], **metrics.segment_errors())
-    rows = registry.comparison_rows(scores, *map(warehouse.read, ("ml_models", "model_training_runs")))
+    rows = registry.comparison_rows(
+        scores, *map(warehouse.read, ("ml_models", "model_training_runs"))
+    )
     with warehouse.transaction("store_comparison_metrics") as change:
         appended = change.append("model_comparison_metrics", rows)
     return appended.select("model_name", *appended.drop("id", "model_name").columns)
@@ -129,13 +141,15 @@ def advance_training_runs(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with warehouse.transaction("start_training_run") as change:
-        runs = change.replace("model_training_runs", registry.start_run(warehouse.read("model_training_runs")))
+        runs = change.replace(
+            "model_training_runs", registry.start_run(warehouse.read("model_training_runs"))
+        )
     finished = registry.finish_run(runs, _latest_outcome(warehouse), now)
     with warehouse.transaction("finish_training_run") as change:
         runs = change.replace("model_training_runs", finished)
     return runs.select(
-        *("id", "action", "status", "run_date", "dataset_size", "train_size", "test_size"),
-        *("models_trained", "best_model_id"),
+        "id", "action", "status", "run_date", "dataset_size", "train_size", "test_size",
+        "models_trained", "best_model_id",
     )
 
 
@@ -158,13 +172,19 @@ def _latest_test_predictions(warehouse: Warehouse) -> DataFrame:
 def _latest_outcome(warehouse: Warehouse) -> registry.RunOutcome:
     run = _latest_run(warehouse)
     sizes = run.select("split", "external_id").distinct()
-    train_size, test_size = sizes.selectExpr("count_if(split = 'train')", "count_if(split = 'test')").first()
+    train_size, test_size = (
+        sizes.selectExpr("count_if(split = 'train')", "count_if(split = 'test')").first()
+    )
     tested = metrics.scorable_predictions(run.where("split = 'test'"))
     registered = warehouse.read("ml_models").select(F.col("name").alias("model_name"), "id")
     models = (
         run.groupBy("model_name")
         .agg(F.min("scored_at").alias("scored_at"))
-        .join(tested.groupBy("model_name").agg(metrics.mean_errors()["r2"].alias("r2")), "model_name", "left")
+        .join(
+            tested.groupBy("model_name").agg(metrics.mean_errors()["r2"].alias("r2")),
+            "model_name",
+            "left",
+        )
         .join(registered, "model_name", "left")
     )
     names, best_id = models.selectExpr(

@@ -26,7 +26,8 @@ REGRESSION_METRICS = f"{_METRICS} SELECT * FROM metrics"
 MODEL_LEADERBOARD = f"""{_METRICS}, models AS (
     SELECT run_id, model_name, test.r2 AS test_r2, test.mae AS test_mae, test.rmse AS test_rmse,
            test.mape AS test_mape, train.r2 AS train_r2, train.mae AS train_mae,
-           (row_number() OVER (PARTITION BY run_id ORDER BY first_scored, model_name))::INT AS position
+           (row_number() OVER (PARTITION BY run_id ORDER BY first_scored, model_name))::INT
+               AS position
     FROM (FROM metrics WHERE split = 'test') test
     LEFT JOIN (FROM metrics WHERE split = 'train') train USING (run_id, model_name)
     JOIN (SELECT run_id, model_name, min(scored_at) AS first_scored FROM scorable GROUP BY ALL)
@@ -73,7 +74,8 @@ FROM samples WHERE isfinite(price) GROUP BY run_id, model_name, external_id
 REGISTER_MODELS = f"""{_LATEST}
 SELECT model_name AS name, if(id IS NULL, 'inserted', 'updated') AS action, id AS stored_id,
        '3.0.0' AS version, true AS is_active, latest.* EXCLUDE (run_id, model_name),
-       coalesce(created_at, TIMESTAMP '2025-12-31') AS created_at, TIMESTAMP '2025-12-31' AS updated_at
+       coalesce(created_at, TIMESTAMP '2025-12-31') AS created_at,
+       TIMESTAMP '2025-12-31' AS updated_at
 FROM latest LEFT JOIN ml_models ON ml_models.name = model_name
 UNION ALL
 SELECT name, 'kept', id, version, is_active, mae, rmse, r2_score, mape, median_ae,
@@ -93,8 +95,10 @@ SELECT model_name, id AS model_id,
        (SELECT r.id FROM model_training_runs r ORDER BY r.created_at DESC, r.id DESC LIMIT 1)
            AS training_run_id,
        latest.* EXCLUDE (run_id, model_name),
-       coalesce(cheap, latest.mae) AS mae_under_100k, coalesce(middling, latest.mae) AS mae_100k_to_300k,
-       coalesce(dear, latest.mae) AS mae_300k_to_500k, coalesce(dearest, latest.mae) AS mae_over_500k
+       coalesce(cheap, latest.mae) AS mae_under_100k,
+       coalesce(middling, latest.mae) AS mae_100k_to_300k,
+       coalesce(dear, latest.mae) AS mae_300k_to_500k,
+       coalesce(dearest, latest.mae) AS mae_over_500k
 FROM latest JOIN segments USING (run_id, model_name) JOIN ml_models ON name = model_name
 WHERE EXISTS (FROM model_training_runs)
 """

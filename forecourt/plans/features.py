@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.features import derived
-from forecourt.features.encoding import LabelEncoder, OneHotEncoder, TargetEncoder
+from forecourt.features.encoding import LabelEncoder, TargetEncoder, with_hot_columns
 from forecourt.features.pipelines import BasicPipeline, CorePipeline, FeatureMatrix, FullPipeline
 from forecourt.features.scaling import fit_medians
-from forecourt.features.selection import IS_TRAIN, TEST_SHARE, complete_cars, eligible_cars, with_split
+from forecourt.features.selection import (
+    IS_TRAIN,
+    TEST_SHARE,
+    complete_cars,
+    eligible_cars,
+    with_split,
+)
 from forecourt.functions.text import named
 from forecourt.models import package
 from forecourt.operators import profiling
@@ -24,7 +30,9 @@ DESCRIBED_INPUTS = """
 """.split()
 
 
-def training_cars(warehouse: Warehouse, current_year: int, test_share: float = TEST_SHARE) -> DataFrame:
+def training_cars(
+    warehouse: Warehouse, current_year: int, test_share: float = TEST_SHARE
+) -> DataFrame:
     """The eligible cars with their split."""
     return with_split(eligible_cars(warehouse.read("cars"), current_year), test_share)
 
@@ -33,12 +41,18 @@ def core_matrix(warehouse: Warehouse, current_year: int) -> FeatureMatrix:
     return CorePipeline.fit(training_cars(warehouse, current_year))
 
 
-def full_matrix(warehouse: Warehouse, current_year: int, test_share: float = TEST_SHARE) -> FeatureMatrix:
+def full_matrix(
+    warehouse: Warehouse, current_year: int, test_share: float = TEST_SHARE
+) -> FeatureMatrix:
     return FullPipeline.fit(training_cars(warehouse, current_year, test_share), current_year)
 
 
-def basic_matrix(warehouse: Warehouse, current_year: int, test_share: float = TEST_SHARE) -> FeatureMatrix:
-    return BasicPipeline.fit(with_split(complete_cars(warehouse.read("cars")), test_share), current_year)
+def basic_matrix(
+    warehouse: Warehouse, current_year: int, test_share: float = TEST_SHARE
+) -> FeatureMatrix:
+    return BasicPipeline.fit(
+        with_split(complete_cars(warehouse.read("cars")), test_share), current_year
+    )
 
 
 def _cars(spark: SparkSession, data_dir: str, current_year: int) -> DataFrame:
@@ -49,58 +63,82 @@ def _per_car(cars: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return cars.select("id", *named(columns))
 
 
-def training_set_split(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def training_set_split(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """The cars fit for training, each with a repeatable split and validation fold."""
     cars = _cars(spark, data_dir, current_year)
     return cars.select("id", "brand", "price", "year", "mileage", "bucket", "split", "fold")
 
 
-def age_mileage_brand_features(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def age_mileage_brand_features(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """Age, mileage and brand tier of each eligible car, and their interactions."""
     return _per_car(_cars(spark, data_dir, current_year), derived.age_mileage_brand(current_year))
 
 
-def category_flag_features(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def category_flag_features(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """0/1 features from each eligible car's fuel, transmission, body, drive and colour."""
     return _per_car(_cars(spark, data_dir, current_year), derived.category_flags())
 
 
-def power_features(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def power_features(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """Horsepower, filled with its median and limited, and the features derived from it."""
     cars = _cars(spark, data_dir, current_year)
-    return _per_car(cars, derived.power(fit_medians(cars, {"horsepower": F.col("horsepower")}), current_year))
+    return _per_car(
+        cars, derived.power(fit_medians(cars, {"horsepower": F.col("horsepower")}), current_year)
+    )
 
 
-def depreciation_battery_features(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def depreciation_battery_features(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """The share of its new price that each eligible car retains, and its electric features."""
-    columns = {**derived.new_price_and_battery(), "depreciation_ratio": derived.depreciation_ratio()}
+    columns = {
+        **derived.new_price_and_battery(),
+        "depreciation_ratio": derived.depreciation_ratio(),
+    }
     return _per_car(_cars(spark, data_dir, current_year), columns).select(
-        "id", "has_new_price", "new_price", "depreciation_ratio", "battery_capacity", "range_km", "has_ev_data"
+        "id", "has_new_price", "new_price", "depreciation_ratio", "battery_capacity", "range_km",
+        "has_ev_data",
     )
 
 
-def impute_numeric_medians(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def impute_numeric_medians(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """Ten inputs of each eligible car as numbers, with gaps filled by medians or defaults."""
     cars = _cars(spark, data_dir, current_year)
     return _per_car(cars, derived.imputed(fit_medians(cars, derived.gappy_inputs())))
 
 
-def target_encode_brand_model(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def target_encode_brand_model(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """Brand and model as smoothed mean prices of the training cars."""
     cars = _cars(spark, data_dir, current_year)
     encoder = TargetEncoder.fit(cars.where(IS_TRAIN))
     return encoder.transform(cars).select("id", "split", *encoder.names)
 
 
-def one_hot_categories(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def one_hot_categories(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """Which of the one-hot columns fixed by the training cars are set for each car."""
     cars = _cars(spark, data_dir, current_year)
-    encoder = OneHotEncoder.fit(cars.where(IS_TRAIN))
-    columns = {"hot_columns": encoder.hot_names(), "column_count": F.lit(len(encoder.names))}
-    return cars.select("id", "split", *named(columns))
+    return with_hot_columns(cars, cars.where(IS_TRAIN)).select(
+        "id", "split", "hot_columns", "column_count"
+    )
 
 
-def robust_scale_features(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def robust_scale_features(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """The eight main numbers of each car, scaled by the training median and quartile range."""
     matrix = core_matrix(Warehouse(spark, data_dir), current_year)
     return matrix.rows.select("id", "split", *named(matrix.columns()))
@@ -112,7 +150,9 @@ def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return LabelEncoder.fit(cars, BasicPipeline.DEFAULTS).codes.rows
 
 
-def basic_feature_matrix(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def basic_feature_matrix(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """The basic models' 18 features of every complete car. Fails if one is null or infinite."""
     matrix = basic_matrix(Warehouse(spark, data_dir), current_year)
     columns = matrix.columns()
@@ -121,7 +161,10 @@ def basic_feature_matrix(spark: SparkSession, data_dir: str, current_year: int =
 
 
 def prepare_feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, current_year: int = CURRENT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    current_year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Fit the full preprocessing, and save it with the model-ready matrix.
 
@@ -130,7 +173,9 @@ def prepare_feature_matrix(
     warehouse = Warehouse(spark, data_dir, output_dir)
     matrix = full_matrix(warehouse, current_year)
     with warehouse.transaction("prepare_feature_matrix") as change:
-        written = change.replace("feature_matrix", matrix.rows.select("id", "split", "price", "features"))
+        written = change.replace(
+            "feature_matrix", matrix.rows.select("id", "split", "price", "features")
+        )
         package.save(spark, matrix.pipeline, change.new_folder("feature_pipeline"))
 
     cells = written.select("split", F.posexplode("features").alias("position", "value"))
@@ -141,21 +186,33 @@ def prepare_feature_matrix(
     }
     scaler = matrix.pipeline.scaler
     scaling = zip(itertools.count(), matrix.pipeline.names, scaler.centers, scaler.spreads)
-    features = small_frame(spark, scaling, "position int, feature string, center double, spread double")
-    return features.join(cells.groupBy("position").agg(*named(extremes)), "position", "left").drop("position")
+    features = small_frame(
+        spark, scaling, "position int, feature string, center double, spread double"
+    )
+    return (
+        features.join(cells.groupBy("position").agg(*named(extremes)), "position", "left")
+        .drop("position")
+    )
 
 
 def feature_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, current_year: int = CURRENT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    current_year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """The exact distribution of each numeric input, saved as JSON to check later data against."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    statistics = checkpoint(profiling.describe(training_cars(warehouse, current_year), DESCRIBED_INPUTS))
+    statistics = checkpoint(
+        profiling.describe(training_cars(warehouse, current_year), DESCRIBED_INPUTS)
+    )
     with warehouse.transaction("feature_statistics") as change:
         statistics.write.json(change.new_folder("feature_statistics_json"), ignoreNullFields=False)
     return statistics
 
 
-def approx_feature_quartiles(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def approx_feature_quartiles(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """Quartiles of each numeric input, estimated in one pass."""
     return profiling.sketch_quartiles(_cars(spark, data_dir, current_year), DESCRIBED_INPUTS)

@@ -77,7 +77,8 @@ IMPUTE_NUMERIC_MEDIANS = rf"""{_ELIGIBLE}, numbers AS (
     SELECT id, doors, seats,
            COLUMNS('^(torque_nm|engine_size|acceleration|top_speed|weight)$')::DOUBLE AS "\1",
            try_cast(regexp_extract(COLUMNS('^(fuel_consumption|co2_emission|periodic_tax)$'),
-                                   '^[\s\pZ]*([+-]?(\d+\.?\d*|\.\d+))[\s\pZ]*$', 1) AS DOUBLE) AS "\1"
+                                   '^[\s\pZ]*([+-]?(\d+\.?\d*|\.\d+))[\s\pZ]*$', 1)
+                    AS DOUBLE) AS "\1"
     FROM eligible
 )
 SELECT id, least(greatest(coalesce(doors, 4), 2), 5) AS doors,
@@ -128,8 +129,9 @@ _ROBUSTLY_SCALED = f"""{_ELIGIBLE}, cells AS (
                AS stated
     FROM eligible
 ), filled AS (
-    SELECT *, coalesce(stated, median(if(split = 'train', stated, NULL)) OVER (PARTITION BY input), 0)
-                  AS value
+    SELECT *,
+           coalesce(stated, median(if(split = 'train', stated, NULL)) OVER (PARTITION BY input), 0)
+               AS value
     FROM cells
 ), scaling AS (
     SELECT input, median(value) AS center,
@@ -147,7 +149,8 @@ FROM (SELECT id, split, list(value ORDER BY input) AS x FROM scaled GROUP BY id,
 """
 
 LEVERAGE_CONFIDENCE = f"""{_ROBUSTLY_SCALED}, offsets AS (
-    SELECT id, value - avg(value) OVER (PARTITION BY input) AS distance FROM scaled WHERE split = 'test'
+    SELECT id, value - avg(value) OVER (PARTITION BY input) AS distance
+    FROM scaled WHERE split = 'test'
 ), measured AS (
     SELECT id, sum(distance * distance) AS leverage FROM offsets GROUP BY id
 )
@@ -159,7 +162,8 @@ FROM measured
 LABEL_ENCODE_CATEGORIES = """
 WITH complete AS (
     SELECT brand, model, coalesce(fuel_type, 'Petrol') AS fuel_type,
-           coalesce(transmission, 'Manual') AS transmission, coalesce(body_type, 'Sedan') AS body_type,
+           coalesce(transmission, 'Manual') AS transmission,
+           coalesce(body_type, 'Sedan') AS body_type,
            coalesce(drive_type, 'FWD') AS drive_type, coalesce(color, 'Unknown') AS color
     FROM cars
     WHERE price IS NOT NULL AND brand IS NOT NULL AND model IS NOT NULL
@@ -172,8 +176,9 @@ GROUP BY field, category
 """
 
 FEATURE_STATISTICS = f"""{_ELIGIBLE}, cells AS (
-    SELECT unnest(['price', 'year', 'mileage', 'horsepower', 'torque_nm', 'acceleration', 'top_speed',
-                   'weight', 'doors', 'trunk_size', 'range_km', 'battery_capacity']) AS feature,
+    SELECT unnest(['price', 'year', 'mileage', 'horsepower', 'torque_nm', 'acceleration',
+                   'top_speed', 'weight', 'doors', 'trunk_size', 'range_km', 'battery_capacity'])
+               AS feature,
            unnest([price, year, mileage, horsepower, torque_nm, acceleration, top_speed,
                    weight, doors, trunk_size, range_km, battery_capacity]) AS value
     FROM eligible

@@ -14,7 +14,10 @@ from forecourt.sources.warehouse import Warehouse
 
 
 def repair_image_flags(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, image_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    image_folder: str | None = None,
 ) -> DataFrame:
     """Clear image flags that have no file behind them, and set those that do. Returns all cars."""
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -31,7 +34,10 @@ def repair_image_flags(
 
 
 def missing_image_worklist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, image_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    image_folder: str | None = None,
 ) -> DataFrame:
     """Write the exported listings whose image is still to be fetched as a CSV work list.
 

@@ -15,7 +15,8 @@ WITH checked AS (
 SELECT id,
        CASE WHEN found THEN 'images/' || external_id || '.jpg'
             WHEN cleared = 'no_path' THEN NULL ELSE path END AS image_path,
-       CASE WHEN found THEN true WHEN cleared IS NOT NULL THEN false ELSE flag END AS image_downloaded,
+       CASE WHEN found THEN true
+            WHEN cleared IS NOT NULL THEN false ELSE flag END AS image_downloaded,
        cleared, found
 FROM searched
 """

@@ -47,17 +47,19 @@ def legacy_bulk_load(
     with warehouse.transaction("legacy_bulk_load") as change:
         appended = change.append("cars", merge.conform(cars, CARS, keep=["row_no"]))
         repairs = count_rows(rows, appended=True, **integrity.implausible())
-        change.record(appended=repairs.pop("appended"), repairs=repairs, issues=dict(issues.collect()))
+        change.record(
+            appended=repairs.pop("appended"), repairs=repairs, issues=dict(issues.collect())
+        )
     return appended.select(
-        *("row_no", "url", "brand", "model", "price", "year", "mileage", "fuel_type"),
-        *("transmission", "doors", "seats", "battery_capacity", "acceleration"),
+        "row_no", "url", "brand", "model", "price", "year", "mileage", "fuel_type",
+        "transmission", "doors", "seats", "battery_capacity", "acceleration",
     )
 
 
 def legacy_update_by_url(
     spark: SparkSession, data_dir: str, csv_path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Overwrite every stored car whose url is in the export, inserting nothing. Returns all cars."""
+    """Overwrite the cars whose url is in the export, inserting nothing. Returns all cars."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     batch = _prepared_batch(warehouse, csv_path)
     updated = merge.update_rows(warehouse.read("cars"), batch, "url", _UPDATED_COLUMNS)
@@ -70,36 +72,39 @@ def legacy_update_by_url(
         )
         change.record(**counts.first().asDict())
     return written.select(
-        *("id", "matched", "external_id", "url", "brand", "price", "mileage", "fuel_type"),
-        *("horsepower", "seats", "location", "image_path"),
+        "id", "matched", "external_id", "url", "brand", "price", "mileage", "fuel_type",
+        "horsepower", "seats", "location", "image_path",
     )
 
 
 def legacy_update_changed_only(
     spark: SparkSession, data_dir: str, csv_path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare stored cars with the export by url, and write the table only if some differ.
+    """Compare stored cars with the export by url, and rewrite only the files where some differ.
 
     Returns each matched car with its number of differing columns and both prices.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     cars = warehouse.read("cars").withColumn("price_before", F.col("price"))
     updated = merge.update_rows(cars, _prepared_batch(warehouse, csv_path), "url", _UPDATED_COLUMNS)
-    compared = stage(
-        updated.where("matched").selectExpr(
-            *("id", "url", "changed_count > 0 AS changed", "changed_count"),
-            *("price_before", "price AS price_after"),
-        )
-    )
+    compared = stage(updated.where("matched").withColumn("changed", F.col("changed_count") > 0))
+    changes = LookupTable.of_stored(compared.where("changed"))
     with warehouse.transaction("legacy_update_changed_only") as change:
         change.count(compared, matched=True, changed=F.col("changed"), unchanged=~F.col("changed"))
-        if change.counters["changed"]:
-            change.replace("cars", merge.conform(updated, CARS))
-    return compared
+        if not changes.is_empty:
+            affected = change.take_out("cars", merge.matching(changes, ["id"]))
+            change.append("cars", merge.update_rows(affected, changes, "id", _UPDATED_COLUMNS))
+    return compared.selectExpr(
+        "id", "url", "changed", "changed_count", "price_before", "price AS price_after"
+    )
 
 
 def _loadable_rows(warehouse: Warehouse, csv_path: str | None) -> DataFrame:
-    export = read_legacy_csv(warehouse.spark, csv_path) if csv_path else warehouse.read("legacy_listings")
+    export = (
+        read_legacy_csv(warehouse.spark, csv_path)
+        if csv_path
+        else warehouse.read("legacy_listings")
+    )
     return loadable_rows(use_all_cores(export))
 
 

@@ -33,12 +33,14 @@ def import_listings_csv(
             inserted = change.append("cars", inserted)
         change.record(**batch.insert_counters(inserted.count()))
     return inserted.select(
-        *("external_id", "url", "brand", "model", "description"),
-        *("price", "mileage", "fuel_type", "transmission", "horsepower"),
+        "external_id", "url", "brand", "model", "description",
+        "price", "mileage", "fuel_type", "transmission", "horsepower",
     )
 
 
-def import_dry_run_counts(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+def import_dry_run_counts(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None
+) -> DataFrame:
     """What an import would skip and insert, and the table's size afterwards. Writes nothing."""
     warehouse = Warehouse(spark, data_dir)
     return loading.import_forecast(_export(warehouse, csv_path), warehouse.read("cars"))
@@ -83,8 +85,8 @@ def upsert_listings(
     report("verify_cars_table", **checks.asDict())
     return written.select(
         F.when(F.col("action") != "inserted", F.col("id")).alias("stored_id"),
-        *("external_id", "action", "brand", "model", "price", "mileage"),
-        *("image_downloaded", "updated_at"),
+        "external_id", "action", "brand", "model", "price", "mileage",
+        "image_downloaded", "updated_at",
     )
 
 
@@ -97,8 +99,8 @@ def backfill_car_fields(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return _backfill(warehouse, csv_path, "backfill_car_fields", merge.Overwrite.ALWAYS).select(
-        *("id", "matched", "price", "horsepower", "torque_nm", "engine_size", "gear_count"),
-        *("width", "tank_capacity", "co2_emission", "first_registration", "location"),
+        "id", "matched", "price", "horsepower", "torque_nm", "engine_size", "gear_count",
+        "width", "tank_capacity", "co2_emission", "first_registration", "location",
     )
 
 
@@ -115,7 +117,9 @@ def fill_missing_car_fields(
     return filled.select("id", "matched", filled_count, *cleaning.backfill_columns())
 
 
-def export_listings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_listings_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stack the current and the older export by column name into one wide CSV.
 
     Returns the rows as read back from the files, each with its number of filled fields.
@@ -132,8 +136,8 @@ def export_listings_csv(spark: SparkSession, data_dir: str, output_dir: str | No
         path = change.new_folder("listings_csv")
         csv_files.write_csv(use_all_cores(export), path)
     return csv_files.read_csv(spark, path, export.schema).selectExpr(
-        *("source", "row_no", "external_id", "url", "brand", "price", "description", "equipment"),
-        *("details_model_year", "details_geartype"),
+        "source", "row_no", "external_id", "url", "brand", "price", "description", "equipment",
+        "details_model_year", "details_geartype",
         " + ".join(f"int({name} IS NOT NULL)" for name in fields) + " AS filled_fields",
     )
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import named
+from forecourt.functions.text import is_one_of, named, word_array
 from forecourt.operators import detail_pages, search_pages
 from forecourt.operators.partitioning import use_all_cores
 from forecourt.operators.ranking import number_rows
 from forecourt.sources.schemas import LEADING_COLUMNS
-from forecourt.sources.scratch import checkpoint
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -27,18 +26,24 @@ def filter_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     links = search_pages.explode_links(
         pages.dropDuplicates(["page_id"]), "page_id", "run_id", "total_count"
     )
-    return links.select("page_id", "link_no", "run_id", "uri", "external_id", "image_url", "total_count")
+    return links.select(
+        "page_id", "link_no", "run_id", "uri", "external_id", "image_url", "total_count"
+    )
 
 
 def feed_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links on every fetch of a newest-first feed page, with their pictures."""
     pages = search_pages.parse_feed_pages(_pages(spark, data_dir, "search_pages"))
-    links = search_pages.explode_links(pages.dropDuplicates(["page_id"]), "page_id", "run_id", "page_no")
-    return links.select("page_id", "link_no", "run_id", "page_no", "uri", "external_id", "image_url")
+    links = search_pages.explode_links(
+        pages.dropDuplicates(["page_id"]), "page_id", "run_id", "page_no"
+    )
+    return links.select(
+        "page_id", "link_no", "run_id", "page_no", "uri", "external_id", "image_url"
+    )
 
 
 def detail_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identity, price, equipment and seller of every fetched listing page, or why it is unreadable."""
+    """Identity, price, equipment and seller of every listing page, or why it is unreadable."""
     parsed = detail_pages.parse_pages(_pages(spark, data_dir, "detail_pages"))
     return parsed.select("page_id", "status", *named(detail_pages.listing_fields())).distinct()
 
@@ -67,12 +72,12 @@ def detail_column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~F.col("display_value").isin("", "-")).alias("filled_count"),
         )
     )
-    leading = F.nullifzero(F.array_position(F.lit(LEADING_COLUMNS), name))
-    numbered = number_rows(checkpoint(usage), [], [leading.asc_nulls_last(), name], "column_no")
+    leading = F.nullifzero(F.array_position(word_array(*LEADING_COLUMNS), name))
+    numbered = number_rows(usage, [], [leading.asc_nulls_last(), name], "column_no")
     return numbered.select(
         name,
         F.col("column_no").cast("int"),
-        name.isin(*detail_pages.ATTRIBUTE_COLUMNS).alias("is_known"),
+        is_one_of(name, *detail_pages.ATTRIBUTE_COLUMNS).alias("is_known"),
         "page_count",
         "filled_count",
     )

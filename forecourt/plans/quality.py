@@ -27,7 +27,9 @@ PROFILED_COLUMNS = """
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's columns with missing cells, worst first."""
-    return profiling.missing_values(Warehouse(spark, data_dir).read("raw_listings"), LISTING_COLUMNS)
+    return profiling.missing_values(
+        Warehouse(spark, data_dir).read("raw_listings"), LISTING_COLUMNS
+    )
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of distinct listings, sellers and category words, from fixed-size sketches."""
+    """Numbers of distinct listings, sellers and category words, from fixed-size sketches."""
     export = Warehouse(spark, data_dir).read("raw_listings")
     return profiling.distinct_estimates(export, PROFILED_COLUMNS)
 
@@ -83,7 +85,9 @@ def fuel_vocabulary_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def integrity_report(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+def integrity_report(
+    spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR
+) -> DataFrame:
     """How many stored cars break each rule on mandatory fields, ranges and unique urls."""
     return integrity.integrity_checks(Warehouse(spark, data_dir).read("cars"), current_year)
 
@@ -93,7 +97,9 @@ def verify_cars_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.table_summary(Warehouse(spark, data_dir).read("cars"))
 
 
-def repair_out_of_range(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_out_of_range(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite ``cars`` without implausible doors, seats, battery sizes and accelerations."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     cars = warehouse.read("cars")

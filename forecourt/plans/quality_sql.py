@@ -45,8 +45,9 @@ FROM cars GROUP BY fuel_type ORDER BY fuel_rank LIMIT 5
 FUEL_VOCABULARY_GUARD = """
 WITH fuels AS (
     SELECT fuel_type,
-           fuel_type NOT IN ('Electricity', 'Petrol', 'Diesel', 'Hybrid - Petrol', 'Hybrid - Diesel',
-                             'Plug-in Hybrid - Petrol', 'Plug-in Hybrid - Diesel') AS offends
+           fuel_type NOT IN ('Electricity', 'Petrol', 'Diesel', 'Hybrid - Petrol',
+                             'Hybrid - Diesel', 'Plug-in Hybrid - Petrol',
+                             'Plug-in Hybrid - Diesel') AS offends
     FROM cars WHERE fuel_type IS NOT NULL
 )
 SELECT count(DISTINCT fuel_type) AS distinct_fuels, count(DISTINCT fuel_type) <= 7 AS passed,
@@ -101,6 +102,7 @@ SELECT id,
        if(battery BETWEEN 0 AND 200, battery, NULL) AS battery_capacity,
        if(sprint BETWEEN 0 AND 50, sprint, NULL) AS acceleration,
        if(door_count NOT BETWEEN 2 AND 5, 1, 0) + if(seat_count NOT BETWEEN 2 AND 9, 1, 0)
-         + if(battery NOT BETWEEN 0 AND 200, 1, 0) + if(sprint NOT BETWEEN 0 AND 50, 1, 0) AS repairs
+         + if(battery NOT BETWEEN 0 AND 200, 1, 0)
+         + if(sprint NOT BETWEEN 0 AND 50, 1, 0) AS repairs
 FROM stored
 """

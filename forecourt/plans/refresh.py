@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.urls import image_file_name
+from forecourt.functions.urls import feed_url, image_file_name, page_url
 from forecourt.operators import cleaning, crawl_logs, detail_pages, feed, images, loading
-from forecourt.operators.joins import LookupTable
 from forecourt.operators.ranking import first_per_key, top_per_key
 from forecourt.reporting import count_rows, report
 from forecourt.settings import JOB_TIME
@@ -24,6 +23,13 @@ def feed_scan_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.scan_horizon(warehouse.read("search_pages"), warehouse.read("cars"))
 
 
+def feed_fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page to fetch (again) for each scan that ran out of links before it caught up."""
+    stalled = feed_scan_horizon(spark, data_dir).where("reason = 'no_links'")
+    url = page_url(feed_url(), "stop_page")
+    return stalled.select("run_id", F.col("stop_page").alias("page_no"), url.alias("url"))
+
+
 def feed_new_listings(spark: SparkSession, data_dir: str, cap: int = TRIAL_CAP) -> DataFrame:
     """The unknown listings that each scan meets, in feed order, marking those within ``cap``."""
     warehouse = Warehouse(spark, data_dir)
@@ -74,7 +80,8 @@ def close_crawl_logs(
     warehouse = Warehouse(spark, data_dir, output_dir)
     logs = warehouse.read("scraping_logs")
     counters = crawl_logs.count_fetched(
-        crawl_logs.latest_open_logs(logs), *map(warehouse.read, ("detail_pages", "cars", "image_files"))
+        crawl_logs.latest_open_logs(logs),
+        *map(warehouse.read, ("detail_pages", "cars", "image_files")),
     )
     with warehouse.transaction("close_crawl_logs") as change:
         written = change.replace("scraping_logs", crawl_logs.close_logs(logs, counters, now))
@@ -84,9 +91,11 @@ def close_crawl_logs(
 def recent_crawl_logs(spark: SparkSession, data_dir: str, count: int = RECENT_LOGS) -> DataFrame:
     """The latest crawl runs of each source, and whether they are still open."""
     logs = Warehouse(spark, data_dir).read("scraping_logs")
-    recent = top_per_key(logs, ["source_name"], [F.desc("started_at"), F.desc("id")], count, "recency")
+    recent = top_per_key(
+        logs, ["source_name"], [F.desc("started_at"), F.desc("id")], count, "recency"
+    )
     return recent.select(
-        *("source_name", "recency", "id", "success", "started_at", "completed_at"),
+        "source_name", "recency", "id", "success", "started_at", "completed_at",
         crawl_logs.is_open().alias("is_open"),
     )
 

@@ -2,7 +2,8 @@
 
 RECENT_CRAWL_LOGS = """
 SELECT source_name,
-       (row_number() OVER (PARTITION BY source_name ORDER BY started_at DESC, id DESC))::INT AS recency,
+       (row_number() OVER (PARTITION BY source_name ORDER BY started_at DESC, id DESC))::INT
+           AS recency,
        id, success, started_at, completed_at, success IS TRUE AND completed_at IS NULL AS is_open
 FROM scraping_logs QUALIFY recency <= 3
 """

@@ -9,13 +9,15 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import named, quoted
 from forecourt.operators.crawl import latest_checkpoints
 from forecourt.operators.joins import LookupTable
+from forecourt.operators.merge import conform
 from forecourt.sources.csv_files import export_order, read_numbered_csv, write_csv
+from forecourt.sources.files import Folder
 from forecourt.sources.schemas import TABLES
 from forecourt.sources.scratch import small_frame
 from forecourt.sources.warehouse import Warehouse
@@ -35,18 +37,21 @@ _CHECKPOINT_LISTS = {
 
 
 def read_links(warehouse: Warehouse, path: str | None = None) -> DataFrame:
-    """The link lists of all runs, laid out like ``listing_links``."""
-    path = path or warehouse.location(LINK_LIST)
-    return read_link_csv(warehouse.spark, path) if path else warehouse.read("listing_links")
+    """The link lists of all runs, laid out like ``listing_links``.
 
-
-def read_link_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read link CSV files that have ``run_id`` as a column or as a partition folder."""
-    schema = TABLES["listing_links"]
-    if not spark.read.text(path).inputFiles():
-        return small_frame(spark, [], schema)
-    typed = {field.name: F.col(field.name).cast(field.dataType) for field in schema}
-    return read_numbered_csv(spark, path).select(*named(typed)).fillna("", ["uri", "external_id"])
+    ``path`` names CSV files to read instead, with ``run_id`` as a column or a partition folder.
+    """
+    saved, schema = warehouse.location(LINK_LIST), TABLES["listing_links"]
+    if not (path or saved):
+        return warehouse.read("listing_links")
+    try:
+        links = read_numbered_csv(warehouse.spark, path or saved)
+    except FileNotFoundError:
+        # A saved list without any link is a folder without files.
+        if path or not Folder(warehouse.spark, saved).exists():
+            raise
+        return small_frame(warehouse.spark, [], schema)
+    return conform(links, schema).fillna("", ["uri", "external_id"])
 
 
 def write_links(links: DataFrame, order: Sequence[str], path: str) -> None:
@@ -89,7 +94,9 @@ def write_checkpoint(
     lines.withColumn("timestamp", F.lit(now.isoformat())).write.json(path)
 
 
-def write_details(listings: DataFrame, path: str, max_discovered: int = MAX_DISCOVERED_COLUMNS) -> None:
+def write_details(
+    listings: DataFrame, path: str, max_discovered: int = MAX_DISCOVERED_COLUMNS
+) -> None:
     """Write flattened pages as a wide export, with a column for every label that they use.
 
     Should the pages use more unknown labels than a header can sensibly hold, the rarer ones are

@@ -6,6 +6,7 @@ exports should be folders of many files, which is also what the writer produces.
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,7 +15,6 @@ from forecourt.functions.labels import DANISH_HEADERS
 from forecourt.functions.text import null_if, quoted
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.merge import conform
-from forecourt.sources.files import Folder
 from forecourt.sources.schemas import ALTERNATE_COLUMNS, LEADING_COLUMNS, TABLES, TEXT
 from forecourt.sources.scratch import stage
 
@@ -89,14 +89,22 @@ def english_headers(rows: DataFrame) -> DataFrame:
 
 
 def _read_header(spark: SparkSession, path: str) -> list[str]:
-    files = spark.read.text(path).inputFiles() if Folder(spark, path).exists() else []
-    if not files:
-        raise FileNotFoundError(f"no CSV file at {path}")
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+    try:
+        header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        header = []
+    if not header:
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
+    return header
 
 
 def _with_positions(rows: DataFrame) -> DataFrame:
-    """Number rows from 1. One task reads a whole file, so ids are consecutive within a file."""
+    """Number rows from 1. One task reads a whole file, so ids are consecutive within a file.
+
+    The window runs over one row per file, a list that Spark holds in memory anyway.
+    """
     rows = stage(
         rows.withColumns({"_file": F.input_file_name(), "_id": F.monotonically_increasing_id()})
     )

@@ -8,7 +8,9 @@ from forecourt.functions.urls import base_name
 
 def list_images(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's files as ``image_files`` rows. No file is opened; Spark skips empty ones."""
-    modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    modified = F.convert_timezone(
+        None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
+    )
     return (
         spark.read.format("binaryFile")
         .load(str(folder))

@@ -9,10 +9,12 @@ newest such file. A job that stops early leaves only folders that nothing points
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from forecourt.reporting import count_rows, report
 from forecourt.sources.files import Folder
@@ -61,18 +63,13 @@ class Warehouse:
         """The folder of the latest export, report or model saved under a name."""
         return next(reversed(self.folders(name)), None)
 
-    def read(self, name: str, audit_columns: str | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table by its declared schema.
 
-        Jobs may write further columns that explain a change, such as the source row of an
-        inserted car. Name them in ``audit_columns`` (DDL) to read them; other rows have nulls.
+        Jobs may write further columns that explain a change, such as ``action``. These stay in
+        the files as an audit trail and are not part of the table.
         """
-        schema = TABLES[name]
-        if audit_columns:
-            schema = StructType(schema.fields + StructType.fromDDL(audit_columns).fields)
-        if folders := self.folders(name):
-            return self.spark.read.schema(schema).parquet(*folders)
-        return small_frame(self.spark, [], schema)
+        return _read(self.spark, name, self.folders(name))
 
     def last_batch(self, stream_id: str) -> int:
         """The last micro-batch that a stream has committed, or -1."""
@@ -110,7 +107,7 @@ class Warehouse:
         try:
             versions.create_json(f"{number + 1}.json", state)
         except FileExistsError as error:
-            raise ConcurrentChangeError(f"another job committed at the same time as {job}") from error
+            raise ConcurrentChangeError(f"another commit overtook {job}") from error
         self._state = state
 
     def _versions(self, root: str) -> Folder:
@@ -149,6 +146,27 @@ class Transaction:
         """Add rows to a table without touching its files. Returns the added rows as written."""
         return self._write(rows, self.new_folder(name, append=True))
 
+    def take_out(self, name: str, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Detach the table's files that hold a row kept by ``locate``, and return all their rows.
+
+        Appending a changed version of those rows completes an update that leaves every other
+        file as it is.
+        """
+        spark, folders = self._warehouse.spark, self._warehouse.folders(name)
+        located = locate(_read(spark, name, folders).withColumn("_file", F.input_file_name()))
+        touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}
+        affected = touched | {path.rpartition("/")[0] for path in touched}
+        opened = [folder for folder in folders if folder in affected]
+        files = set(map(_plain_path, _read(spark, name, opened).inputFiles()))
+        if not touched <= files:
+            # Nested folders, as in a partitioned table, cannot be listed file by file.
+            self.folders[name] = []
+            return _read(spark, name, folders)
+        self.folders[name] = (
+            [folder for folder in folders if folder not in affected] + sorted(files - touched)
+        )
+        return _read(spark, name, sorted(touched))
+
     def record(self, **counters: Any) -> None:
         """Keep counters with the commit, and report them once it has succeeded."""
         self.counters.update(counters)
@@ -165,6 +183,23 @@ class Transaction:
         return self._warehouse.spark.read.schema(rows.schema).parquet(path)
 
 
+def _read(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """The supplied table may be partitioned, so it is scanned apart from what jobs have added."""
+    schema = TABLES[name]
+    supplied = [path for path in paths if path.endswith(f"/{name}.parquet")]
+    groups = filter(None, (supplied, [path for path in paths if path not in supplied]))
+    scans = [spark.read.schema(schema).parquet(*group) for group in groups]
+    aligned = [
+        scan if scan.columns == schema.names else scan.select(schema.names) for scan in scans
+    ]
+    return reduce(DataFrame.union, aligned) if scans else small_frame(spark, [], schema)
+
+
+def _plain_path(uri: str) -> str:
+    """A file's URI in the spelling that Hadoop uses for paths."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _newest_version(versions: Folder) -> tuple[int, dict[str, Any] | None]:
     """Versions have no gaps, so galloping finds the newest without listing a long history."""
     number, step = 0, 1

@@ -20,7 +20,7 @@ from forecourt.plans.fitting import fit_and_save
 from forecourt.settings import CURRENT_YEAR, JOB_TIME
 from forecourt.sources.warehouse import Transaction, Warehouse
 from forecourt.streaming import runner
-from forecourt.streaming.runner import FILES_PER_BATCH, FileFormat
+from forecourt.streaming.runner import FileFormat
 
 CAPTURES = "listing_captures"
 BASELINE = "LeastSquares"
@@ -32,7 +32,7 @@ def stream_import_listings(
     landing_dir: str,
     output_dir: str | None = None,
     file_format: FileFormat = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     follow: bool = False,
     now: datetime = JOB_TIME,
 ) -> DataFrame:
@@ -44,7 +44,9 @@ def stream_import_listings(
 
     def insert(listings: DataFrame, change: Transaction) -> None:
         batch = loading.first_captures(listings, ["row_no"])
-        inserted = change.append("cars", loading.new_cars(batch, warehouse.read("cars"), now, keep=["row_no"]))
+        inserted = change.append(
+            "cars", loading.new_cars(batch, warehouse.read("cars"), now, keep=["row_no"])
+        )
         change.append("imported_listings", inserted.select(KEY, "row_no"))
         change.record(**batch.insert_counters(inserted.count()))
 
@@ -60,28 +62,32 @@ def stream_upsert_listings(
     landing_dir: str,
     output_dir: str | None = None,
     file_format: FileFormat = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     follow: bool = False,
     now: datetime = JOB_TIME,
 ) -> DataFrame:
     """Keep ``cars`` at each listing's highest ``row_no`` while export files land in any order.
 
     The applied captures are committed with the table, so an older one that arrives late is
-    recognised. Returns each listing that the stream has written, as it now stands.
+    recognised. A batch rewrites only the files that hold its listings. Returns each listing that
+    the stream has written, as it now stands.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def upsert(listings: DataFrame, change: Transaction) -> None:
-        cars, batch = warehouse.read("cars"), loading.latest_captures(listings, now)
+        batch = loading.latest_captures(listings, now)
         earlier = merge.rows_for(warehouse.read(CAPTURES), batch.listings, [KEY])
         applied = earlier.groupBy(KEY).agg(F.max("row_no").alias("applied"))
         compared = batch.listings.rows.join(applied, KEY, "left")
         newer = LookupTable.of(compared.where("applied IS NULL OR row_no > applied"))
         change.record(input_rows=batch.input_rows, dropped_rows=batch.rejected_rows)
         if not newer.is_empty:
+            cars = change.take_out("cars", merge.matching(newer, [KEY]))
             stored = merge.stored_keys(cars, newer, [KEY]).withColumn("was_stored", F.lit(True))
-            change.replace("cars", loading.upsert_cars(cars, newer))
-            change.append(CAPTURES, newer.rows.select(KEY, "row_no").join(stored, KEY, "left").fillna(False))
+            change.append("cars", loading.upsert_cars(cars, newer))
+            change.append(
+                CAPTURES, newer.rows.select(KEY, "row_no").join(stored, KEY, "left").fillna(False)
+            )
 
     stream = runner.read_landing(spark, landing_dir, "raw_listings", file_format, files_per_batch)
     runner.commit_each_batch(stream, warehouse, "stream_upsert_listings", upsert, follow)
@@ -99,7 +105,7 @@ def stream_score_listings(
     output_dir: str | None = None,
     model_dir: str | None = None,
     file_format: FileFormat = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     follow: bool = False,
     current_year: int = CURRENT_YEAR,
 ) -> DataFrame:
@@ -114,7 +120,9 @@ def stream_score_listings(
     model = package.load(spark, model_dir or warehouse.location(f"models/{BASELINE}"))
 
     stream = runner.read_landing(spark, landing_dir, "raw_listings", file_format, files_per_batch)
-    cars = stream.where(cleaning.rejection_reason().isNull()).select("row_no", *named(cleaning.car_columns()))
+    cars = stream.where(cleaning.rejection_reason().isNull()).select(
+        "row_no", *named(cleaning.car_columns())
+    )
     predictions = model.predict(cars).select("row_no", KEY, "price", "predicted_price")
     path = f"{warehouse.output_dir}/listing_predictions"
     writer = predictions.writeStream.format("parquet").option("path", path)

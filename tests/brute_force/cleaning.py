@@ -14,12 +14,12 @@ WHOLE_UNITS = "km/t|km/h|kmh|kg|cm"
 CHARGING = "home_charging_ac fast_charging_dc charging_time_dc fuel_consumption euro_norm"
 COPIED = f"brand model variant title description equipment category periodic_tax {CHARGING}".split()
 COPIED += ["first_registration", "production_date"]
-COUNTED = "model_year year gear_count cylinders airbags width length height trunk_size doors".split()
-COUNTED += ["load_capacity", "max_towing_weight", "energy_consumption"]
+COUNTED = "model_year year gear_count cylinders airbags width length height doors".split()
+COUNTED += ["trunk_size", "load_capacity", "max_towing_weight", "energy_consumption"]
 
 
 def number(text, drop=None, comma=False):
-    """The exact value of a plain decimal, after dropping a pattern and optionally reading ',' as '.'."""
+    """The exact value of a plain decimal, after dropping a pattern and perhaps a decimal comma."""
     text = re.sub(drop, "", text or "") if drop else text or ""
     text = (text.replace(",", ".") if comma else text).strip()
     is_plain = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", text)
@@ -74,7 +74,11 @@ def truth(word, yes, no):
 
 def moment(text):
     try:
-        return datetime.fromisoformat(text.strip()) if re.match(r"\s*\d{4}-\d\d-\d\d", text or "") else None
+        return (
+            datetime.fromisoformat(text.strip())
+            if re.match(r"\s*\d{4}-\d\d-\d\d", text or "")
+            else None
+        )
     except ValueError:
         return None
 
@@ -114,13 +118,21 @@ def imported(row):
     car |= {name: as_float(danish(own(name), r" kr\.")) for name in ("price", "new_price")}
     for name in ("abs_brakes", "esp"):
         car[name] = truth((own(name) or "").strip().lower(), "ja yes true 1", "nej no false 0")
-    car["fuel_type"] = None if own("fuel_type") in BLANK[:3] else fuel(own("fuel_type"), vocabulary.SINGLE_FUELS, "Petrol")
+    car["fuel_type"] = (
+        None
+        if own("fuel_type") in BLANK[:3]
+        else fuel(own("fuel_type"), vocabulary.SINGLE_FUELS, "Petrol")
+    )
     gearbox = get("details_geartype") or own("transmission")
     if gearbox in BLANK:
         car["transmission"] = {"Electricity": "Automatic"}.get(car["fuel_type"])
     else:
-        car["transmission"] = word_for(gearbox.strip().lower(), {"Automatic": vocabulary.AUTOMATIC_GEARBOXES}, "Manual")
-    city, zipcode, image = (tidy(get(name)) for name in ("seller_city", "seller_zipcode", "image_filename"))
+        car["transmission"] = word_for(
+            gearbox.strip().lower(), {"Automatic": vocabulary.AUTOMATIC_GEARBOXES}, "Manual"
+        )
+    city, zipcode, image = (
+        tidy(get(name)) for name in ("seller_city", "seller_zipcode", "image_filename")
+    )
     sprint = first(own("acceleration"), get("attr_acceleration_0_100"), skip=BLANK)
     if published and published.tzinfo:
         published = published.astimezone(UTC).replace(tzinfo=None)
@@ -135,7 +147,9 @@ def imported(row):
         "doors": car["doors"] if car["doors"] in (None, 0, 2, 3, 4, 5) else 4,
         "seats": 5,
         "weight": whole(first(own("weight"), get("attr_weight_kg"), skip=BLANK)),
-        "towing_capacity": whole(first(own("towing_capacity"), own("max_towing_weight"), skip=BLANK)),
+        "towing_capacity": whole(
+            first(own("towing_capacity"), own("max_towing_weight"), skip=BLANK)
+        ),
         "range_km": whole(own("range_km"), r"\(NEDC\)|\(WLTP\)|km"),
         "battery_capacity": as_float(number(own("battery_capacity"), "k[Ww]h", comma=True)),
         "tank_capacity": whole(own("tank_capacity") or get("model_tankkapacitet"), "[lL]"),
@@ -157,7 +171,9 @@ def upserted(row):
     def integer(*names):
         return first(*(exact_int(number(own(name))) for name in names))
 
-    power, emission, published = own("details_power_hp_nm"), own("details_co2_udledning"), moment(own("listing_date"))
+    power, emission, published = (
+        own("details_power_hp_nm"), own("details_co2_udledning"), moment(own("listing_date"))
+    )
     car = {name: own(name) for name in (*COPIED, "external_id", "url", "source_url", "dealer_name")}
     car |= {name: own(name) for name in ("fuel_type", "body_type", "drive_type")}
     car |= {name: integer(name) for name in (*COUNTED, "range_km")}
@@ -170,7 +186,9 @@ def upserted(row):
         "mileage": exact_int(number(mileage)),
         "horsepower": first(figure("HK", power), integer("attr_power_hp")),
         "torque_nm": figure("Nm", power),
-        "acceleration": as_float(first(danish(own("acceleration")), danish(own("attr_acceleration_0_100")))),
+        "acceleration": as_float(
+            first(danish(own("acceleration")), danish(own("attr_acceleration_0_100")))
+        ),
         "battery_capacity": as_float(danish(own("battery_capacity"))),
         "top_speed": integer("top_speed", "attr_top_speed_kmh"),
         "weight": integer("weight", "attr_weight_kg"),
@@ -215,7 +233,9 @@ def legacy(row):
     if car["fuel_type"] == "Electricity" and car["transmission"] in (None, "-"):
         car["transmission"] = "Automatic"
     for group, name in enumerate(("horsepower", "torque_nm"), start=1):
-        car[name] = as_int(find(r"([0-9]+)\s*hk[\s/]*([0-9]+)?\s*n", own("details_power_hp_nm"), group))
+        car[name] = as_int(
+            find(r"([0-9]+)\s*hk[\s/]*([0-9]+)?\s*n", own("details_power_hp_nm"), group)
+        )
     return car | {
         "url": row["url"] or None,
         "source_url": row["url"] or None,
@@ -238,7 +258,10 @@ def studied(row):
     car = {name: as_float(number(own(name), "[^0-9.,]", comma=True)) for name in measures}
     car |= {name: as_float(number(own(name), "[^0-9]")) for name in ("price", "new_price")}
     car |= {name: as_float(number(own(name))) for name in ("year", "doors")}
-    car |= {name: word_for(word(name), words, word(name)) for name, words in study_cleaning.VOCABULARIES.items()}
+    car |= {
+        name: word_for(word(name), words, word(name))
+        for name, words in study_cleaning.VOCABULARIES.items()
+    }
     return car | {
         "registration_year": as_int(find("([0-9]{4})", own("first_registration"))),
         "mileage": as_int(number(own("mileage"), "[^0-9]"), bits=64),

@@ -8,6 +8,10 @@ from tests.brute_force.cleaning import imported, rejection
 from tests.brute_force.loads import inserted_cars
 from tests.brute_force.pages import flatten, links_of, once
 
+SEARCH = (
+    "https://cars.example/search?fuel={fuel}&pricefrom={price_from}&priceto={price_to}"
+    "&yearfrom={year_from}&yearto={year_to}"
+)
 SAVE_ORDER = itemgetter("saved_at", "checkpoint_id")
 
 
@@ -16,7 +20,9 @@ def latest(pages, *key):
 
 
 def saved(tables, run_id, phase, name):
-    own = [row for row in tables.crawl_checkpoints if (row["run_id"], row["phase"]) == (run_id, phase)]
+    own = [
+        row for row in tables.crawl_checkpoints if (row["run_id"], row["phase"]) == (run_id, phase)
+    ]
     return set(own and max(own, key=SAVE_ORDER)[name] or [])
 
 
@@ -24,26 +30,36 @@ def plan():
     limits = [-1, 25000, 50000, 75000, 100000, 150000, 200000, 300000, 500000, 1000000, 5000000]
     rows = [
         {"year_from": year, "year_to": last, "fuel": fuel, "price_from": low + 1, "price_to": high}
-        | {"url": f"https://cars.example/search?fuel={fuel}&pricefrom={low + 1}&priceto={high}&yearfrom={year}&yearto={last}"}
         for year in (1980, 1985, 1990, 1995, *range(2000, 2026))
         for last in [year + 4 if year < 2000 else year]
         for fuel in (1, 2, 3, 6, 8, 11, 12)
         if fuel < 3 or year >= 2008
         for low, high in zip(limits, limits[1:])
     ]
-    return [row | {"combo_no": number} for number, row in enumerate(rows)]
+    return [
+        row | {"combo_no": number, "url": SEARCH.format(**row)} for number, row in enumerate(rows)
+    ]
 
 
 def plan_status(tables):
     runs = {row["run_id"] for row in tables.crawl_checkpoints}
-    done = Counter(combo for run in runs for combo in saved(tables, run, "links", "completed_combos"))
-    landed = Counter(page["combo_no"] for page in once(tables.search_pages) if page["kind"] == "filter")
-    return [row | {"runs_completed": done[row["combo_no"]], "pages_landed": landed[row["combo_no"]]} for row in plan()]
+    done = Counter(
+        combo for run in runs for combo in saved(tables, run, "links", "completed_combos")
+    )
+    landed = Counter(
+        page["combo_no"] for page in once(tables.search_pages) if page["kind"] == "filter"
+    )
+    return [
+        row | {"runs_completed": done[row["combo_no"]], "pages_landed": landed[row["combo_no"]]}
+        for row in plan()
+    ]
 
 
 def _walks(tables):
     """For each unfinished search of each run: its links, and the page it waits for, if any."""
-    pages = latest((p for p in tables.search_pages if p["kind"] == "filter"), "run_id", "combo_no", "page_no")
+    pages = latest(
+        (p for p in tables.search_pages if p["kind"] == "filter"), "run_id", "combo_no", "page_no"
+    )
     for run in {run for run, _, _ in pages}:
         for combo in sorted(set(range(1500)) - saved(tables, run, "links", "completed_combos")):
             links, awaited = [], 1
@@ -57,7 +73,12 @@ def _walks(tables):
 def fetch_worklist(tables):
     urls = [row["url"] for row in plan()]
     return [
-        {"run_id": run, "combo_no": combo, "page_no": page, "url": urls[combo] + (f"&page={page}" if page > 1 else "")}
+        {
+            "run_id": run,
+            "combo_no": combo,
+            "page_no": page,
+            "url": urls[combo] + (f"&page={page}" if page > 1 else ""),
+        }
         for run, combo, _, page in _walks(tables)
         if page
     ]
@@ -74,7 +95,10 @@ def collected_links(tables):
 
 
 def _unprocessed(tables, links):
-    done = {run: saved(tables, run, "details", "processed_ids") for run in {link["run_id"] for link in links}}
+    done = {
+        run: saved(tables, run, "details", "processed_ids")
+        for run in {link["run_id"] for link in links}
+    }
     return [link for link in links if link["external_id"] not in done[link["run_id"]]]
 
 
@@ -94,7 +118,9 @@ def extracted_details(tables):
 
 
 def crawled_cars(tables):
-    rows = map(_page_reader(tables), _unprocessed(tables, tables.listing_links + collected_links(tables)))
+    rows = map(
+        _page_reader(tables), _unprocessed(tables, tables.listing_links + collected_links(tables))
+    )
     return inserted_cars([row for row in rows if row["status"] == "ok"], tables.cars, "page_id")
 
 
@@ -104,31 +130,63 @@ def progress(tables):
     for row in sorted(tables.crawl_checkpoints, key=SAVE_ORDER):
         if row["phase"] not in ("links", "details"):
             continue
-        name, total = ("completed_combos", 1500) if row["phase"] == "links" else ("processed_ids", link_counts[row["run_id"]])
+        name, total = (
+            ("completed_combos", 1500)
+            if row["phase"] == "links"
+            else ("processed_ids", link_counts[row["run_id"]])
+        )
         done = len(row[name] or [])
-        started_at, done_at_start = baselines.setdefault((row["run_id"], row["phase"]), (row["saved_at"], done))
+        started_at, done_at_start = baselines.setdefault(
+            (row["run_id"], row["phase"]), (row["saved_at"], done)
+        )
         eta, text = None, "calculating..."
         if done > done_at_start:
-            eta = (row["saved_at"] - started_at).total_seconds() / (done - done_at_start) * (total - done)
-            unit, suffix, digits = (1, "s", 0) if eta < 60 else (60, "m", 1) if eta < 3600 else (3600, "h", 1)
+            eta = (
+                (row["saved_at"] - started_at)
+                .total_seconds() / (done - done_at_start) * (total - done)
+            )
+            unit, suffix, digits = (
+                (1, "s", 0) if eta < 60 else (60, "m", 1) if eta < 3600 else (3600, "h", 1)
+            )
             text = f"{eta / unit * (1 + 1e-12):.{digits}f}{suffix}"
         percent = 100 * done // total if total else None
-        rows.append(row | {"done": done, "total": total, "percent_done": percent, "eta_seconds": eta, "eta_text": text})
+        rows.append(
+            row
+            | {
+                "done": done,
+                "total": total,
+                "percent_done": percent,
+                "eta_seconds": eta,
+                "eta_text": text,
+            }
+        )
     return rows
 
 
 def feed_scans(tables):
     stored = {car["external_id"] for car in tables.cars}
-    pages = latest((page for page in tables.search_pages if page["kind"] == "feed"), "run_id", "page_no")
+    pages = latest(
+        (page for page in tables.search_pages if page["kind"] == "feed"), "run_id", "page_no"
+    )
     for run in sorted({run for run, _ in pages}):
         read, page_no, reasons = [], 0, []
         while not reasons:
             page_no += 1
             links = links_of(pages[run, page_no]) if (run, page_no) in pages else []
             read += links
-            streak = len(list(takewhile(lambda link: link["external_id"] in stored, reversed(read))))
-            tests = {"no_links": not links, "caught_up": streak >= 60, "short_page": len(links) < 30}
-            reasons = [reason for reason, holds in (tests | {"page_limit": page_no == 200}).items() if holds]
+            streak = len(
+                list(takewhile(lambda link: link["external_id"] in stored, reversed(read)))
+            )
+            tests = {
+                "no_links": not links,
+                "caught_up": streak >= 60,
+                "short_page": len(links) < 30,
+            }
+            reasons = [
+                reason
+                for reason, holds in (tests | {"page_limit": page_no == 200}).items()
+                if holds
+            ]
         new = [link for link in read if link["external_id"] not in stored]
         totals = {"links_read": len(read), "new_links": len(new), "known_streak": streak}
         yield {"run_id": run, "stop_page": page_no, "reason": reasons[0], **totals, "new": new}
@@ -155,7 +213,9 @@ def refresh_outcomes(tables):
         else:
             result = imported(row)
             result["outcome"] = "duplicate" if result["external_id"] in stored else "inserted"
-            result["image_downloaded"] = link["image_url"] != "" and link["external_id"] + ".jpg" in files
+            result["image_downloaded"] = (
+                link["image_url"] != "" and link["external_id"] + ".jpg" in files
+            )
             stored.add(result["external_id"])
         outcomes[link["uri"]] = link | result
     return list(outcomes.values())

@@ -20,13 +20,18 @@ def in_order(rows, order="row_no"):
 def inserted_cars(listings, cars, order="row_no"):
     stored, inserted = {car["external_id"] for car in cars}, {}
     for row in in_order(listings, order):
-        if not cleaning.rejection(row) and (car := cleaning.imported(row))["external_id"] not in stored:
+        if (
+            not cleaning.rejection(row)
+            and (car := cleaning.imported(row))["external_id"] not in stored
+        ):
             inserted.setdefault(car["external_id"], car | STAMPS | {"tax": None, order: row[order]})
     return list(inserted.values())
 
 
 def latest_captures(listings):
-    cleaned = (cleaning.upserted(row) | STAMPS | {"row_no": row["row_no"]} for row in in_order(listings))
+    cleaned = (
+        cleaning.upserted(row) | STAMPS | {"row_no": row["row_no"]} for row in in_order(listings)
+    )
     required = itemgetter("external_id", "brand", "model", "price")
     return {car["external_id"]: car for car in cleaned if None not in required(car)}
 
@@ -34,10 +39,17 @@ def latest_captures(listings):
 def upserted_cars(listings, cars):
     batch, stored = latest_captures(listings), {car["external_id"] for car in cars}
     return [
-        car | batch.get(key, {}) | {"stored_id": car["id"], "action": "updated" if key in batch else "kept"}
+        car | batch.get(key, {}) | {
+            "stored_id": car["id"],
+            "action": "updated" if key in batch else "kept",
+        }
         for car in cars
         for key in [car["external_id"]]
-    ] + [car | {"stored_id": None, "action": "inserted"} for key, car in batch.items() if key not in stored]
+    ] + [
+        car | {"stored_id": None, "action": "inserted"}
+        for key, car in batch.items()
+        if key not in stored
+    ]
 
 
 def backfilled_cars(listings, cars, only_gaps=False):
@@ -48,9 +60,13 @@ def backfilled_cars(listings, cars, only_gaps=False):
         if row := latest.get(car["external_id"]):
             cleaned = cleaning.imported(row) | {
                 "co2_emission": cleaning.tidy(row["details_co2_udledning"]),
-                "tank_capacity": cleaning.as_int(cleaning.danish(row["model_tankkapacitet"], cleaning.WHOLE_UNITS)),
+                "tank_capacity": cleaning.as_int(
+                    cleaning.danish(row["model_tankkapacitet"], cleaning.WHOLE_UNITS)
+                ),
+            }
+            values = {
+                name: cleaned[name] for name in BACKFILLED if not only_gaps or car[name] is None
             }
-            values = {name: cleaned[name] for name in BACKFILLED if not only_gaps or car[name] is None}
         filled = sum(value is not None for value in values.values())
         result.append(car | values | {"matched": row is not None, "filled_count": filled})
     return result
@@ -61,7 +77,11 @@ def legacy_batch(listings):
     for row in in_order(listings):
         car = cleaning.legacy(row)
         if car["brand"] and car["model"] and (car["price"] or 0) > 0:
-            for name, low, high in (("doors", 2, 5), ("battery_capacity", 0, 200), ("acceleration", 0, 50)):
+            for name, low, high in (
+                ("doors", 2, 5),
+                ("battery_capacity", 0, 200),
+                ("acceleration", 0, 50),
+            ):
                 if car[name] is not None and not low <= car[name] <= high:
                     car[name] = None
             batch.setdefault(car["url"], (row["row_no"], car))
@@ -75,5 +95,10 @@ def updated_by_url(listings, cars):
         values = batch.get(car["url"], {})
         differing = sum(car[name] != value for name, value in values.items())
         comparison = {"matched": bool(values), "changed": differing > 0, "changed_count": differing}
-        result.append(car | values | comparison | {"price_before": car["price"], "price_after": values.get("price")})
+        result.append(
+            car
+            | values
+            | comparison
+            | {"price_before": car["price"], "price_after": values.get("price")}
+        )
     return result

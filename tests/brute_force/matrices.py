@@ -17,7 +17,9 @@ class Matrix:
 
     def __init__(self, features, prices):
         self.x, self.y = features.astype(float), prices.loc[features.index].astype(float)
-        self.bucket = np.array([int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) % 100 for i in self.x.index])
+        self.bucket = np.array(
+            [int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) % 100 for i in self.x.index]
+        )
         self.test = self.bucket < 20
         self.train = ~self.test & np.isfinite(self.y.to_numpy())
         self.folds = [self.train & (self.bucket % 5 == fold) for fold in range(5)]
@@ -25,7 +27,9 @@ class Matrix:
     def scale_robustly(self):
         filled = self.x.fillna(self.x[self.train].median()).fillna(0)
         self.center = filled[self.train].median()
-        self.spread = (filled[self.train].quantile(0.75) - filled[self.train].quantile(0.25)).replace(0, 1)
+        self.spread = (
+            (filled[self.train].quantile(0.75) - filled[self.train].quantile(0.25)).replace(0, 1)
+        )
         self.x = (filled - self.center) / self.spread
         return self
 
@@ -34,7 +38,7 @@ class Matrix:
         return self
 
     def ridge(self, alpha, rows=None):
-        """Predictions for all rows, from least squares on the chosen rows stacked on the penalty."""
+        """All predictions of least squares on the chosen rows stacked on the penalty."""
         rows = self.train if rows is None else rows
         centered, width = self.x - self.x[rows].mean(), self.x.shape[1]
         design = np.vstack([centered[rows], np.sqrt(alpha) * np.eye(width)])
@@ -60,9 +64,9 @@ def core(tables):
 
 def full(tables):
     groups = (
-        *(features_sql.AGE_MILEAGE_BRAND_FEATURES, features_sql.CATEGORY_FLAG_FEATURES),
-        *(features_sql.POWER_FEATURES, features_sql.IMPUTE_NUMERIC_MEDIANS),
-        *(features_sql.DEPRECIATION_BATTERY_FEATURES, features_sql.TARGET_ENCODE_BRAND_MODEL),
+        features_sql.AGE_MILEAGE_BRAND_FEATURES, features_sql.CATEGORY_FLAG_FEATURES,
+        features_sql.POWER_FEATURES, features_sql.IMPUTE_NUMERIC_MEDIANS,
+        features_sql.DEPRECIATION_BATTERY_FEATURES, features_sql.TARGET_ENCODE_BRAND_MODEL,
     )
     numbers = reduce(pd.DataFrame.join, [_frame(tables, sql) for sql in groups])
     hot = _frame(tables, features_sql.ONE_HOT_CATEGORIES).hot_columns
@@ -73,8 +77,17 @@ def full(tables):
 
 def basic(tables):
     needed = ("price", "brand", "model", "year", "mileage")
-    cars = pd.DataFrame([car for car in tables.cars if None not in map(car.get, needed)]).set_index("id")
-    defaults = {"fuel_type": "Petrol", "transmission": "Manual", "body_type": "Sedan", "drive_type": "FWD", "color": "Unknown"}
+    cars = (
+        pd.DataFrame([car for car in tables.cars if None not in map(car.get, needed)])
+        .set_index("id")
+    )
+    defaults = {
+        "fuel_type": "Petrol",
+        "transmission": "Manual",
+        "body_type": "Sedan",
+        "drive_type": "FWD",
+        "color": "Unknown",
+    }
     codes = cars[["brand", "model", *defaults]].fillna(defaults).apply(_codes).add_suffix("_code")
     age = 2025 - cars.year
     numbers = cars[["year", "mileage", "horsepower"]].assign(
@@ -87,11 +100,16 @@ def basic(tables):
     numbers = numbers.where(np.isfinite(numbers))
     numbers = numbers.fillna(numbers.median())
     scaled = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0)
-    return Matrix(codes.assign(doors=cars.doors.fillna(4), is_premium=cars.brand.isin(PREMIUM)).join(scaled), cars.price)
+    return Matrix(
+        codes.assign(doors=cars.doors.fillna(4), is_premium=cars.brand.isin(PREMIUM)).join(scaled),
+        cars.price,
+    )
 
 
 def study_rows(tables):
-    rows = pd.DataFrame([studied(row) | {"row_no": row["row_no"]} for row in tables.legacy_listings])
+    rows = pd.DataFrame(
+        [studied(row) | {"row_no": row["row_no"]} for row in tables.legacy_listings]
+    )
     rows["brand_popularity"] = rows.groupby("brand").row_no.transform("size")
     rows = rows.query("10000 < price < 5000000 and 2000 <= year <= 2026 and mileage < 500000")
     fields = ["brand", "fuel_type", "transmission", "body_type", "drive_type", "color"]
@@ -100,13 +118,18 @@ def study_rows(tables):
     derived = rows.assign(
         age=age,
         mileage_per_year=rows.mileage / age.where(age != 0, 1),
-        depreciation=(100 - 100 * rows.price / rows.new_price.where(rows.new_price != 0)).clip(0, 100),
+        depreciation=(
+            100 - 100 * rows.price / rows.new_price.where(rows.new_price != 0)
+        ).clip(0, 100),
         power_to_weight=1000 * rows.horsepower / rows.weight.where(rows.weight != 0),
         is_premium=rows.brand.isin(PREMIUM[:7]).astype(int),
         brand_age=rows.brand_code * age,
         brand_mileage=rows.brand_code * rows.mileage / 10000,
     )
-    return derived.drop(columns=[*fields, "year", "registration_year", "new_price"]).set_index("row_no")
+    return (
+        derived.drop(columns=[*fields, "year", "registration_year", "new_price"])
+        .set_index("row_no")
+    )
 
 
 def study(tables):

@@ -37,23 +37,39 @@ def text_at(node, path, default=None):
 
 
 def _scripts(html, tag):
-    return [part.partition("</script>")[0] for part in (html or "").split(tag)[1:] if "</script>" in part]
+    return [
+        part.partition("</script>")[0]
+        for part in (html or "").split(tag)[1:]
+        if "</script>" in part
+    ]
 
 
 def _filter_entries(html):
     scripts = _scripts(html, '<script id="__NEXT_DATA__" type="application/json">')
     queries = items(loads(scripts[0]), "props.pageProps.dehydratedState.queries") if scripts else []
-    answer = next((query for query in queries if dig(query, "state.data.listings") is not None), None)
+    answer = next(
+        (query for query in queries if dig(query, "state.data.listings") is not None), None
+    )
     for entry in items(answer, "state.data.listings"):
-        pictures = [media.get("url") for media in items(entry, "media") if media.get("mediaType") == "Picture"]
+        pictures = [
+            media.get("url")
+            for media in items(entry, "media")
+            if media.get("mediaType") == "Picture"
+        ]
         yield entry.get("uri"), pictures, dig(answer, "state.data.pagination.totalCount") or 0
 
 
 def _feed_entries(html):
     scripts = _scripts(html, '<script type="application/ld+json">')
-    lists = [text for text in scripts if "<" not in text and re.search(r'"@type"\s*:\s*"ItemList"', text)]
+    lists = [
+        text for text in scripts if "<" not in text and re.search(r'"@type"\s*:\s*"ItemList"', text)
+    ]
     for entry in items(loads(lists[0]), "itemListElement") if lists else []:
-        yield entry.get("url"), [url for url in items(entry, "image") if "img.cars.example" in str(url)], None
+        yield (
+            entry.get("url"),
+            [url for url in items(entry, "image") if "img.cars.example" in str(url)],
+            None,
+        )
 
 
 def links_of(page):
@@ -62,7 +78,9 @@ def links_of(page):
         page
         | {"link_no": link_no, "uri": uri, "external_id": re.search("([^/]*)/*$", uri).group(1)}
         | {"image_url": (pictures and pictures[0]) or "", "total_count": total}
-        for link_no, (uri, pictures, total) in enumerate((entry for entry in entries if entry[0]), start=1)
+        for link_no, (uri, pictures, total) in enumerate(
+            (entry for entry in entries if entry[0]), start=1
+        )
     ]
 
 
@@ -86,7 +104,11 @@ def attributes_of(page):
     for prefix, field in (("details_", "details"), ("model_", "modelInformation")):
         for entry in items(_page_data(page)[1], f"listing.vehicle.{field}"):
             name = text_at(entry, "name", "").lower()
-            kept = (c for c in name.strip() if c.isspace() or c in "abcdefghijklmnopqrstuvwxyzæøå0123456789_-")
+            kept = (
+                c
+                for c in name.strip()
+                if c.isspace() or c in "abcdefghijklmnopqrstuvwxyzæøå0123456789_-"
+            )
             normal = "".join("_" if c in " -" else c for c in kept)
             key = PAGE_LABELS.get(normal) or PAGE_LABELS.get(name) or normal
             found[prefix + key] = text_at(entry, "displayValue", "")
@@ -116,8 +138,14 @@ def flatten(page):
     row = dict.fromkeys(LISTING_COLUMNS) | {"page_id": page["page_id"], "status": status}
     if status != "ok":
         return row
-    row |= {name: text_at(data, path, "" if name in _EMPTY_WHEN_ABSENT else None) for name, path in _FIELDS.items()}
-    extras = [e if isinstance(e, str) else text_at(e, "value") for e in items(data, "listing.vehicle.equipment")]
+    row |= {
+        name: text_at(data, path, "" if name in _EMPTY_WHEN_ABSENT else None)
+        for name, path in _FIELDS.items()
+    }
+    extras = [
+        e if isinstance(e, str) else text_at(e, "value")
+        for e in items(data, "listing.vehicle.equipment")
+    ]
     return row | attributes_of(page) | {
         "url": text_at(data, "listing.canonicalUrl", page["url"]),
         "title": " ".join(row[name] or "" for name in ("brand", "model", "variant")).strip(),
@@ -138,7 +166,10 @@ def column_inventory(pages):
     rows = attribute_rows(pages)
     used = Counter(row["column_name"] for row in rows)
     filled = Counter(row["column_name"] for row in rows if row["display_value"] not in ("", "-"))
-    names = [name for name in LEADING_COLUMNS if name in used] + sorted(set(used) - set(LEADING_COLUMNS))
+    names = (
+        [name for name in LEADING_COLUMNS if name in used]
+        + sorted(set(used) - set(LEADING_COLUMNS))
+    )
     return [
         {"column_name": name, "column_no": number, "is_known": name in LISTING_COLUMNS}
         | {"page_count": used[name], "filled_count": filled[name]}

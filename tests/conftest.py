@@ -11,8 +11,12 @@ from tests.support.tables import Tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", help="compare the jobs on this folder instead of the built-in odd tables")
-    parser.addoption("--no-broadcast", action="store_true", help="take the large-table path in every join")
+    parser.addoption(
+        "--tables", help="compare the jobs on this folder instead of the built-in odd tables"
+    )
+    parser.addoption(
+        "--no-broadcast", action="store_true", help="take the large-table path in every join"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +59,9 @@ def tables(data_root, tmp_path_factory, pytestconfig):
     """The smallest sample tables, plus hand-made odd rows and a hot key."""
     if folder := pytestconfig.getoption("--tables", None):
         return Tables(folder)
-    return Tables.write(tmp_path_factory.mktemp("odd"), **with_odd_rows(Tables(data_root / "sf0.001")))
+    return Tables.write(
+        tmp_path_factory.mktemp("odd"), **with_odd_rows(Tables(data_root / "sf0.001"))
+    )
 
 
 @pytest.fixture(scope="session")

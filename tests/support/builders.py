@@ -22,7 +22,13 @@ def listing(row_no, number, **texts):
 
 def car(number, **values):
     plausible = {"brand": "Kia", "model": "Rio", "price": 90_000.0, "year": 2020, "mileage": 60_000}
-    return {"id": f"car-{number}", "external_id": str(number), "url": ad_url(number), **plausible, **values}
+    return {
+        "id": f"car-{number}",
+        "external_id": str(number),
+        "url": ad_url(number),
+        **plausible,
+        **values,
+    }
 
 
 def feed_html(items):
@@ -34,7 +40,9 @@ def feed_html(items):
 
 def filter_html(*answers):
     """A search page; an answer is a sequence of listing numbers or a ready-made data object."""
-    data = [a if isinstance(a, dict) else {"listings": [{"uri": ad_url(n)} for n in a]} for a in answers]
+    data = [
+        a if isinstance(a, dict) else {"listings": [{"uri": ad_url(n)} for n in a]} for a in answers
+    ]
     state = {"dehydratedState": {"queries": [{"state": {"data": entry}} for entry in data]}}
     document = json.dumps({"props": {"pageProps": state}})
     return f'<script id="__NEXT_DATA__" type="application/json">{document}</script>'
@@ -43,7 +51,13 @@ def filter_html(*answers):
 def search_page(page_id, run_id, page_no, html, combo_no=None, kind=None):
     kind = kind or ("feed" if combo_no is None else "filter")
     position = {"run_id": run_id, "kind": kind, "combo_no": combo_no, "page_no": page_no}
-    return {"page_id": page_id, **position, "url": "https://cars.example/search", "fetched_at": at(0), "html": html}
+    return {
+        "page_id": page_id,
+        **position,
+        "url": "https://cars.example/search",
+        "fetched_at": at(0),
+        "html": html,
+    }
 
 
 def detail_html(number, price="84.900 kr.", **vehicle):
@@ -53,7 +67,13 @@ def detail_html(number, price="84.900 kr.", **vehicle):
 
 
 def detail_page(page_id, number, html, run_id=1):
-    return {"page_id": page_id, "run_id": run_id, "url": ad_url(number), "fetched_at": at(page_id % 100), "html": html}
+    return {
+        "page_id": page_id,
+        "run_id": run_id,
+        "url": ad_url(number),
+        "fetched_at": at(page_id % 100),
+        "html": html,
+    }
 
 
 def prediction(run_id, model_name, number, actual, predicted, split="test", **more):

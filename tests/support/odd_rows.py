@@ -18,20 +18,29 @@ from tests.support.builders import (
 )
 
 ODD_TEXTS = [
-    *(None, "", " ", "-", "-\xa0", "nan", " NAN\t", "None", "　x ", "🚗", "Ø"),
-    *('a "quoted", word\\', "line\r\nbreak\r", "semi;colon|bar|"),
-    *("0", "-5", "+7", "1", "6", ".5", "5.", ".", "2.5", "3.5", "7.25", "7.35", "2021.0", "1.2.3"),
-    *("1e3", "5f", "1.0d", "1_000", "inf", "Infinity", "0x1F", "٣", "12\n", "\xa012"),
-    *("2147483647", "2147483648", "-2147483649", "9" * 30, "9" * 400),
-    *("1.234,50 kr.", "38.900kr.", "38.900\xa0kr.", "-1 kr.", "115.000 km", "1.345 kg", "10,7"),
-    *("180 km/t", "441 km (WLTP)", "43 l", "14,0 kWh", "10.7 sec", "14,7 sek.", "380 liter", "A+"),
-    *("178 hk/230 nm", "50 hk/-", "0 hk/0 nm", "60 HK / 44 kW / 120 Nm", "1,6\xa0L 90\xa0hk n", "2.0l"),
-    *("99999999999 hk/99999999999 nm", "9/2024"),
-    *("El", " e-l ", "Elektricitet", "DIESEL", "Plug-in hybrid Diesel", "Hybrid Benzin", "Brint"),
-    *(" AUTO ", "Automatgear", "Manuelt", "COUPÉ", "Coupé", "St.car", "4x4", "FIREHJULSTRÆK", "4WD"),
-    *("Ja", " ja ", "NEJ", "t", "False", "måske"),
-    *("2025-03-30", "2025-03-30T02:30:00", "2025-03-30 02:30", " 2025-06-01T12:00:00.250Z "),
-    *("2025-01-01T00:30:00.9+01:00", "2025-12-31T23:30:00-0530", "2025-02-30T08:00:00Z", "2025", "now"),
+    None, "", " ", "-", "-\xa0", "nan", " NAN\t", "None", "　x ", "🚗", "Ø",
+    'a "quoted", word\\', "line\r\nbreak\r", "semi;colon|bar|",
+    "0", "-5", "+7", "1", "6", ".5", "5.", ".", "2.5", "3.5", "7.25", "7.35", "2021.0", "1.2.3",
+    "1e3", "5f", "1.0d", "1_000", "inf", "Infinity", "0x1F", "٣", "12\n", "\xa012",
+    "2147483647", "2147483648", "-2147483649", "9" * 30, "9" * 400,
+    "1.234,50 kr.", "38.900kr.", "38.900\xa0kr.", "-1 kr.", "115.000 km", "1.345 kg", "10,7",
+    "180 km/t", "441 km (WLTP)", "43 l", "14,0 kWh", "10.7 sec", "14,7 sek.", "380 liter", "A+",
+    "178 hk/230 nm",
+    "50 hk/-",
+    "0 hk/0 nm",
+    "60 HK / 44 kW / 120 Nm",
+    "1,6\xa0L 90\xa0hk n",
+    "2.0l",
+    "99999999999 hk/99999999999 nm", "9/2024",
+    "El", " e-l ", "Elektricitet", "DIESEL", "Plug-in hybrid Diesel", "Hybrid Benzin", "Brint",
+    " AUTO ", "Automatgear", "Manuelt", "COUPÉ", "Coupé", "St.car", "4x4", "FIREHJULSTRÆK", "4WD",
+    "Ja", " ja ", "NEJ", "t", "False", "måske",
+    "2025-03-30", "2025-03-30T02:30:00", "2025-03-30 02:30", " 2025-06-01T12:00:00.250Z ",
+    "2025-01-01T00:30:00.9+01:00",
+    "2025-12-31T23:30:00-0530",
+    "2025-02-30T08:00:00Z",
+    "2025",
+    "now",
 ]
 
 BROKEN_PAGES = [
@@ -57,12 +66,17 @@ def _exports(rows, columns):
         listing(row_no, row_no, **dict.fromkeys(columns, text) | overrides)
         for text in ODD_TEXTS
         for row_no in [next(row_nos)]
-        for overrides in [{"url": ad_url(row_no), "brand": "Kia", "model": "Rio", "price": "84.900 kr."}]
+        for overrides in [
+            {"url": ad_url(row_no), "brand": "Kia", "model": "Rio", "price": "84.900 kr."}
+        ]
     ]
     numbered = [row | {"external_id": str(row["row_no"])} for row in odd]
     for name in ("external_id", "url", "brand", "model", "price"):
         numbered += [listing(n, n) | {name: text} for text, n in zip(ODD_TEXTS[:20], row_nos)]
-    hot = [listing(next(row_nos), 500, price=f"{n}.000 kr.") for n in range((len(rows) + len(numbered)) // 2)]
+    hot = [
+        listing(next(row_nos), 500, price=f"{n}.000 kr.")
+        for n in range((len(rows) + len(numbered)) // 2)
+    ]
     return rows + numbered + hot
 
 
@@ -95,33 +109,57 @@ def _search_pages():
 
     known = list(KNOWN)
     odd_items = [
-        {"url": ad_url(900) + "//", "image": ["https://other.example/a", "https://img.cars.example/b"]},
+        {
+            "url": ad_url(900) + "//",
+            "image": ["https://other.example/a", "https://img.cars.example/b"],
+        },
         {"url": ad_url(901), "image": "https://img.cars.example/alone"},
         {"url": ad_url(902), "image": [None, "https://img.cars.example/c"]},
-        *({"url": ""}, {}, 903, 903, 904, 905),
+        {"url": ""}, {}, 903, 903, 904, 905,
     ]
     feeds = {
-        901: [feed_html([900, *known[:29]]), feed_html(known[:30]), feed_html(known[:30]), feed_html([906])],
+        901: [
+            feed_html([900, *known[:29]]),
+            feed_html(known[:30]),
+            feed_html(known[:30]),
+            feed_html([906]),
+        ],
         902: [feed_html(full(2000)), None, feed_html([907])],
-        903: ['<script type="application/ld+json">{"@type": "Car"}</script>' + feed_html(odd_items)],
+        903: [
+            '<script type="application/ld+json">{"@type": "Car"}</script>' + feed_html(odd_items)
+        ],
         904: [feed_html(full(3000))] * 201,
         905: [feed_html([908]).replace("]}", "]}}")],
         906: [feed_html(known[:30]), feed_html([*known[:29], 909]), feed_html([])],
     }
     media = [{"mediaType": "picture", "url": "no"}, {"mediaType": "Picture", "url": "yes"}]
-    odd_listings = [{"uri": ad_url(902) + "/", "media": media}, {"uri": ""}, {"uri": ad_url(903), "media": "x"}]
+    odd_listings = [
+        {"uri": ad_url(902) + "/", "media": media},
+        {"uri": ""},
+        {"uri": ad_url(903), "media": "x"},
+    ]
     searches = {
         0: [filter_html(full(4000))] * 99 + [filter_html(full(4030)), filter_html([4100])],
         1: [filter_html(full(880)), filter_html([904, 4000]), filter_html([4101])],
-        2: [filter_html({"facets": []}, {"listings": odd_listings, "pagination": {"totalCount": 3}})],
+        2: [
+            filter_html({"facets": []}, {"listings": odd_listings, "pagination": {"totalCount": 3}})
+        ],
         3: [filter_html([], [4102])],
         4: [filter_html([4103])],
         5: [filter_html(full(4200))],
     }
     ids = count(100_000)
     pages = [search_page(next(ids), 901, 1, feed_html([910]))]
-    pages += [search_page(next(ids), run, n, html) for run in feeds for n, html in enumerate(feeds[run], 1)]
-    pages += [search_page(next(ids), 910, n, html, c) for c in searches for n, html in enumerate(searches[c], 1)]
+    pages += [
+        search_page(next(ids), run, n, html)
+        for run in feeds
+        for n, html in enumerate(feeds[run], 1)
+    ]
+    pages += [
+        search_page(next(ids), 910, n, html, c)
+        for c in searches
+        for n, html in enumerate(searches[c], 1)
+    ]
     pages += [
         search_page(next(ids), 907, 2, feed_html([911])),
         search_page(next(ids), 908, 0, feed_html([912])),
@@ -133,28 +171,43 @@ def _search_pages():
 
 def _detail_pages():
     labels = [
-        *({"name": name, "displayValue": name} for name in (" Modelår: ", "CO2-udledning", "CO2 udledning")),
+        *(
+            {"name": name, "displayValue": name}
+            for name in (" Modelår: ", "CO2-udledning", "CO2 udledning")
+        ),
         *({"name": "FARVE", "displayValue": colour} for colour in ("Rød", "Blå")),
-        *({"displayValue": 5}, {"name": "Dæk: mønster, mm"}, {"name": "Gear", "displayValue": None}),
+        {"displayValue": 5}, {"name": "Dæk: mønster, mm"}, {"name": "Gear", "displayValue": None},
     ]
     equipment = ["ABS", {"value": "ESP"}, {"value": 5}, {"id": 1}, 7, None, ""]
     pages = [
         detail_page(200_001, 900, detail_html(900, price="1 kr.")),
-        detail_page(200_002, 900, detail_html("900", details=labels, modelInformation=labels, equipment=equipment)),
+        detail_page(
+            200_002,
+            900,
+            detail_html("900", details=labels, modelInformation=labels, equipment=equipment),
+        ),
         detail_page(200_003, 901, detail_html(900)),
         detail_page(200_004, 902, detail_html(None, make=" Kia\xa0", variant=None)),
         detail_page(200_005, 903, detail_html(500)),
         detail_page(200_006, 904, detail_html(904, price="Ring for pris")),
         detail_page(200_007, 905, detail_html(905)),
     ]
-    pages += [detail_page(200_010 + n, 905, html, run_id=901) for n, html in enumerate(reversed(BROKEN_PAGES))]
+    pages += [
+        detail_page(200_010 + n, 905, html, run_id=901)
+        for n, html in enumerate(reversed(BROKEN_PAGES))
+    ]
     return pages + [pages[1]] * 40
 
 
 def _checkpoints():
     saved = [
         (910, "links", at(0), {"completed_combos": [1], "seen_uris": None}),
-        (910, "links", at(45), {"completed_combos": [4, 4, None], "seen_uris": [ad_url(4001), None]}),
+        (
+            910,
+            "links",
+            at(45),
+            {"completed_combos": [4, 4, None], "seen_uris": [ad_url(4001), None]},
+        ),
         (910, "links", at(0), {"completed_combos": None}),
         (910, "details", at(0), {"processed_ids": []}),
         (910, "details", at(0.4), {"processed_ids": ["905"]}),
@@ -171,8 +224,14 @@ def _checkpoints():
 def _predictions(latest_run):
     rows = [
         *(prediction(latest_run, "Flat", n, 0.1, 0.1, sample_prices=[0.1] * 3) for n in range(3)),
-        *(prediction(latest_run, "Free", n, 0.0, 5.0 * n, sample_prices=[None, nan, inf]) for n in range(3)),
-        *(prediction(latest_run, "Ridge", f"odd-{p}", p, 1e9, sample_prices=[1e6, 0.0]) for p in (-9.0, nan, None)),
+        *(
+            prediction(latest_run, "Free", n, 0.0, 5.0 * n, sample_prices=[None, nan, inf])
+            for n in range(3)
+        ),
+        *(
+            prediction(latest_run, "Ridge", f"odd-{p}", p, 1e9, sample_prices=[1e6, 0.0])
+            for p in (-9.0, nan, None)
+        ),
         prediction(latest_run, "Untested", 1, 5.0, 6.0, split="train", sample_prices=[7.0, None]),
         prediction(latest_run + 1, "Diverged", 1, 5.0, inf, sample_prices=[]),
     ]
@@ -182,14 +241,30 @@ def _predictions(latest_run):
 def with_odd_rows(sample):
     """All tables of a sample folder, with the odd rows added."""
     links = [
-        {"row_no": 9000 + n, "run_id": 910, "uri": ad_url(number), "external_id": str(number), "image_url": url}
-        for n, (number, url) in enumerate([(900, None), (900, ""), (902, "x"), (905, "y"), (999, "z")] * 9)
+        {
+            "row_no": 9000 + n,
+            "run_id": 910,
+            "uri": ad_url(number),
+            "external_id": str(number),
+            "image_url": url,
+        }
+        for n, (number, url) in enumerate(
+            [(900, None), (900, ""), (902, "x"), (905, "y"), (999, "z")] * 9
+        )
     ]
     logs = [
         {"id": run, "source_name": source, "success": success, "started_at": at(0)}
-        for run, source, success in [(900, "odd", True), (901, "odd", True), (902, "odd", None), (903, "Odd", False)]
+        for run, source, success in [
+            (900, "odd", True),
+            (901, "odd", True),
+            (902, "odd", None),
+            (903, "Odd", False),
+        ]
+    ]
+    files = [
+        {"file_name": name, "size_bytes": 0, "modified_at": at(0)}
+        for name in ("501.jpg", "502.JPG", "902.jpg", "905.jpg")
     ]
-    files = [{"file_name": name, "size_bytes": 0, "modified_at": at(0)} for name in ("501.jpg", "502.JPG", "902.jpg", "905.jpg")]
     added = {
         "cars": _cars(),
         "search_pages": _search_pages(),

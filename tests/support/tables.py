@@ -78,8 +78,12 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         return exact, [f"{row[name] or 0:.6g}" for name in names if name in inexact]
 
     for found, wanted in zip(sorted(actual, key=sort_key), sorted(expected, key=sort_key)):
-        wrong = {name: (found[name], wanted[name]) for name in names if not _same(found[name], wanted[name], tolerance)}
-        assert not wrong, f"(found, expected): {wrong} in the row with {names[0]} = {found[names[0]]!r}"
+        wrong = {
+            name: (found[name], wanted[name])
+            for name in names
+            if not _same(found[name], wanted[name], tolerance)
+        }
+        assert not wrong, f"(found, expected): {wrong} where {names[0]} = {found[names[0]]!r}"
 
 
 def physical_plan(rows):

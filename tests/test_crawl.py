@@ -25,7 +25,9 @@ def csv_rows(folder):
 
 
 def json_lines(folder):
-    return [json.loads(line) for path in folder.glob("*.json") for line in path.read_text().splitlines()]
+    return [
+        json.loads(line) for path in folder.glob("*.json") for line in path.read_text().splitlines()
+    ]
 
 
 def test_plan_status(spark, tables):
@@ -35,7 +37,9 @@ def test_plan_status(spark, tables):
 
 
 def test_fetch_worklist(spark, tables):
-    assert_same_rows(crawl.crawl_fetch_worklist(spark, tables.dir), brute_force.fetch_worklist(tables))
+    assert_same_rows(
+        crawl.crawl_fetch_worklist(spark, tables.dir), brute_force.fetch_worklist(tables)
+    )
 
 
 def test_progress(spark, tables):
@@ -49,14 +53,21 @@ def test_link_phase_appends_unseen_links_once(spark, tables, output_dir):
 
     warehouse, lists = Warehouse(spark, output_dir), defaultdict(list)
     for link in sorted(tables.listing_links, key=lambda link: link["row_no"]) + expected:
-        lists[link["run_id"]].append({name: link[name] or "" for name in ("uri", "image_url", "external_id")})
+        lists[link["run_id"]].append(
+            {name: link[name] or "" for name in ("uri", "image_url", "external_id")}
+        )
     for run_id, links in lists.items():
-        written = csv_rows(local_path(warehouse.location(crawl_state.LINK_LIST)) / f"run_id={run_id}")
-        assert written == links and list(written[0]) == ["uri", "image_url", "external_id"]
+        written = csv_rows(
+            local_path(warehouse.location(crawl_state.LINK_LIST)) / f"run_id={run_id}"
+        )
+        assert written == links
+        assert list(written[0]) == ["uri", "image_url", "external_id"]
     lines = json_lines(local_path(warehouse.location(crawl_state.CHECKPOINTS["links"])))
     seen = {(line["run_id"], uri) for line in lines for uri in line["seen_uris"]}
     assert seen >= {(link["run_id"], link["uri"]) for link in expected}
-    assert all("completed_combos" in line and line["timestamp"] == JOB_TIME.isoformat() for line in lines)
+    assert all(
+        "completed_combos" in line and line["timestamp"] == JOB_TIME.isoformat() for line in lines
+    )
 
 
 def test_detail_phase_extracts_each_link_once(spark, tables, output_dir):
@@ -65,8 +76,11 @@ def test_detail_phase_extracts_each_link_once(spark, tables, output_dir):
 
     export = csv_rows(local_path(Warehouse(spark, output_dir).location(crawl_state.DETAIL_EXPORTS)))
     header = list(export[0])
-    assert header[:54] == LEADING_COLUMNS and header[54:] == sorted(header[54:])
-    as_text = [{name: str(row.get(name) or "") for name in header} for row in expected if row["extracted"]]
+    assert header[:54] == LEADING_COLUMNS
+    assert header[54:] == sorted(header[54:])
+    as_text = [
+        {name: str(row.get(name) or "") for name in header} for row in expected if row["extracted"]
+    ]
     assert_same_rows(export, as_text)
     assert crawl.crawl_extract_details(spark, tables.dir, output_dir).isEmpty()
 
@@ -87,16 +101,24 @@ def test_full_crawl_ends_the_same_after_a_stop(spark, tables, output_dir, monkey
 
 def test_a_long_checkpoint_is_cut_into_shards(spark, tmp_path):
     ids = spark.range(300).select(F.lit(7).cast("long"), F.col("id").cast("string"))
-    crawl_state.write_checkpoint({"processed_ids": ids}, str(tmp_path / "saved"), JOB_TIME, items_per_shard=50)
+    crawl_state.write_checkpoint(
+        {"processed_ids": ids}, str(tmp_path / "saved"), JOB_TIME, items_per_shard=50
+    )
     shards = [line["processed_ids"] for line in json_lines(tmp_path / "saved")]
-    assert len(shards) == 6 and max(map(len, shards)) < 100
+    assert len(shards) == 6
+    assert max(map(len, shards)) < 100
     assert sorted(int(item) for shard in shards for item in shard) == list(range(300))
 
 
 def test_labels_beyond_the_header_limit_are_kept_as_json(spark, tmp_path):
     rows = spark.sql("SELECT * FROM VALUES ('1', map('a', 'x', 'b', 'y')), ('2', map('a', 'z'))")
-    crawl_state.write_details(rows.toDF("url", "other_attributes"), str(tmp_path / "wide"), max_discovered=1)
+    crawl_state.write_details(
+        rows.toDF("url", "other_attributes"), str(tmp_path / "wide"), max_discovered=1
+    )
     assert_same_rows(
         dicts(csv_rows(tmp_path / "wide")),
-        [{"url": "1", "a": "x", "other_attributes": '{"b":"y"}'}, {"url": "2", "a": "z", "other_attributes": "{}"}],
+        [
+            {"url": "1", "a": "x", "other_attributes": '{"b":"y"}'},
+            {"url": "2", "a": "z", "other_attributes": "{}"},
+        ],
     )

@@ -18,7 +18,9 @@ from tests.support.tables import assert_same_rows
 @pytest.fixture(scope="module")
 def prepared(spark, tables):
     warehouse = Warehouse(spark, tables.dir)
-    return {name: getattr(features, name)(warehouse, 2025) for name in ("full_matrix", "basic_matrix")}
+    return {
+        name: getattr(features, name)(warehouse, 2025) for name in ("full_matrix", "basic_matrix")
+    }
 
 
 @pytest.fixture(autouse=True)
@@ -38,7 +40,9 @@ def assert_optimal(x, y, coefficients, l1, l2):
     x, y = np.asarray(x - x.mean(axis=0)), np.asarray(y - y.mean())
     slope = x.T @ (y - x @ coefficients) / len(y) - l2 * coefficients
     slack = 1e-7 * y.std() * x.std(axis=0) + 1e-9
-    distance = np.where(coefficients == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(coefficients)))
+    distance = np.where(
+        coefficients == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(coefficients))
+    )
     assert np.all(distance <= slack)
 
 
@@ -49,7 +53,9 @@ def test_full_matrix_and_its_saved_state(spark, tables, full, output_dir):
         for extreme in ("min", "max")
     }
     expected = pd.DataFrame({"center": full.center, "spread": full.spread, **extremes})
-    assert_close(features.prepare_feature_matrix(spark, tables.dir, output_dir), "feature", expected)
+    assert_close(
+        features.prepare_feature_matrix(spark, tables.dir, output_dir), "feature", expected
+    )
 
     warehouse = Warehouse(spark, output_dir)
     pipeline = package.load(spark, warehouse.location("feature_pipeline"))
@@ -60,7 +66,9 @@ def test_full_matrix_and_its_saved_state(spark, tables, full, output_dir):
 
 def test_basic_matrix(spark, tables):
     basic = matrices.basic(tables)
-    assert_close(features.basic_feature_matrix(spark, tables.dir), "id", basic.x.assign(price=basic.y))
+    assert_close(
+        features.basic_feature_matrix(spark, tables.dir), "id", basic.x.assign(price=basic.y)
+    )
 
 
 def test_a_matrix_with_gaps_is_refused(spark):
@@ -81,30 +89,51 @@ def test_least_squares(spark, tables):
 
 def test_ridge_takes_the_best_penalty_and_survives_saving(spark, tables, full, output_dir):
     scores = {
-        alpha: np.mean([full.r2(full.ridge(alpha, full.train & ~fold), fold) for fold in full.folds])
+        alpha: np.mean(
+            [full.r2(full.ridge(alpha, full.train & ~fold), fold) for fold in full.folds]
+        )
         for alpha in np.logspace(-2, 4, 50)
     }
     alpha = max(scores, key=scores.get)
-    expected = pd.DataFrame({"price": full.y, "predicted_price": full.ridge(alpha), "alpha": alpha, "cv_r2": scores[alpha]})
-    assert_close(fitting.fit_ridge_cv(spark, tables.dir, output_dir), "id", expected[full.test], 1e-6)
+    expected = pd.DataFrame(
+        {
+            "price": full.y,
+            "predicted_price": full.ridge(alpha),
+            "alpha": alpha,
+            "cv_r2": scores[alpha],
+        }
+    )
+    assert_close(
+        fitting.fit_ridge_cv(spark, tables.dir, output_dir), "id", expected[full.test], 1e-6
+    )
 
     warehouse = Warehouse(spark, output_dir)
     model = package.load(spark, warehouse.location("models/Ridge"))
-    rescored = model.predict(features.training_cars(warehouse, 2025)).select("id", "predicted_price")
+    rescored = model.predict(features.training_cars(warehouse, 2025)).select(
+        "id", "predicted_price"
+    )
     assert_close(rescored, "id", expected, 1e-6)
 
 
-@pytest.mark.parametrize("job, name", [(fitting.fit_lasso_cv, "Lasso"), (fitting.fit_elastic_net_cv, "ElasticNet")])
+@pytest.mark.parametrize(
+    "job, name", [(fitting.fit_lasso_cv, "Lasso"), (fitting.fit_elastic_net_cv, "ElasticNet")]
+)
 def test_sparse_models_reach_their_minimum(spark, tables, full, output_dir, job, name):
     result = job(spark, tables.dir, output_dir)
     model = package.load(spark, Warehouse(spark, output_dir).location(f"models/{name}"))
     x, coefficients = full.x[model.pipeline.names], np.array(model.regressor.coefficients)
     alpha, ratio = model.regressor.settings["alpha"], model.regressor.settings["l1_ratio"]
-    assert_optimal(x[full.train], full.y[full.train], coefficients, alpha * ratio, alpha * (1 - ratio))
+    assert_optimal(
+        x[full.train], full.y[full.train], coefficients, alpha * ratio, alpha * (1 - ratio)
+    )
 
     predicted = (x - x[full.train].mean()) @ coefficients + full.y[full.train].mean()
-    expected = pd.DataFrame({"price": full.y, "predicted_price": predicted, "alpha": alpha, "l1_ratio": ratio})
-    assert_close(result, "id", expected.assign(nonzero_features=np.count_nonzero(coefficients))[full.test])
+    expected = pd.DataFrame(
+        {"price": full.y, "predicted_price": predicted, "alpha": alpha, "l1_ratio": ratio}
+    )
+    assert_close(
+        result, "id", expected.assign(nonzero_features=np.count_nonzero(coefficients))[full.test]
+    )
 
 
 def test_cross_validation(spark, tables, full):
@@ -119,7 +148,9 @@ def test_lasso_selection(spark, tables):
     basic = matrices.basic(tables).standardise()
     x = basic.x.drop(columns="year")[basic.train]
     rows = fitting.lasso_feature_selection(spark, tables.dir).orderBy("importance_rank").collect()
-    coefficients = pd.Series({row.feature: row.coefficient for row in rows}).reindex(x.columns, fill_value=0)
+    coefficients = pd.Series({row.feature: row.coefficient for row in rows}).reindex(
+        x.columns, fill_value=0
+    )
     assert_optimal(x, basic.y[basic.train], coefficients.to_numpy(), l1=1, l2=0)
     shares = sorted(coefficients.abs() / coefficients.abs().sum(), reverse=True)
     assert [row.importance for row in rows] == pytest.approx(shares[: len(rows)])
@@ -137,23 +168,42 @@ def test_prediction_intervals(spark, tables):
     margin = t * (basic.y - predicted)[basic.train].std(ddof=0) * widening
     expected = pd.DataFrame(
         {"price": basic.y, "predicted_price": predicted, "leverage": distance / distance.max()}
-        | {"confidence": 100 * (1 - widening / 3), "lower_bound": predicted - margin, "upper_bound": predicted + margin}
+        | {
+            "confidence": 100 * (1 - widening / 3),
+            "lower_bound": predicted - margin,
+            "upper_bound": predicted + margin,
+        }
+    )
+    assert_close(
+        fitting.linear_prediction_intervals(spark, tables.dir),
+        "id",
+        expected.loc[tested.index],
+        1e-6,
     )
-    assert_close(fitting.linear_prediction_intervals(spark, tables.dir), "id", expected.loc[tested.index], 1e-6)
 
 
 def test_bootstrap_matches_fits_on_repeated_rows(spark, tables, full, prepared):
-    draws = prepared["full_matrix"].train.select("id", *map(intervals.resample_count, range(20))).collect()
+    draws = (
+        prepared["full_matrix"].train.select("id", *map(intervals.resample_count, range(20)))
+        .collect()
+    )
     counts = pd.DataFrame(draws).set_index(0)
     assert counts.to_numpy().mean() == pytest.approx(1, abs=0.05) == counts.to_numpy().var()
 
     samples = {}
     for sample, drawn in counts.items():
-        resample = matrices.Matrix(full.x.loc[[*drawn.index.repeat(drawn), *full.x.index[full.test]]], full.y)
+        resample = matrices.Matrix(
+            full.x.loc[[*drawn.index.repeat(drawn), *full.x.index[full.test]]], full.y
+        )
         samples[sample] = resample.ridge(1)[resample.test]
     prices = pd.DataFrame(samples).T
     expected = pd.DataFrame(
-        {"price": full.y[full.test], "sample_count": 20, "mean_price": prices.mean(), "std_price": prices.std(ddof=0)}
+        {
+            "price": full.y[full.test],
+            "sample_count": 20,
+            "mean_price": prices.mean(),
+            "std_price": prices.std(ddof=0),
+        }
         | {"lower_bound": prices.quantile(0.025), "upper_bound": prices.quantile(0.975)}
         | {"confidence": (100 - prices.std(ddof=0) / 500).clip(lower=0)}
     )
@@ -167,7 +217,9 @@ def test_solvers_cope_with_twin_constant_and_badly_scaled_features(seed):
     y = x @ random.normal(size=8) + random.normal(size=len(x))
     x = np.column_stack([x, x[:, 0], -2 * x[:, 1], x[:, 2] + x[:, 3], np.zeros(len(x))])
     x, y = x - x.mean(axis=0), y - y.mean()
-    assert solvers.minimum_norm(x.T @ x, x.T @ y) == pytest.approx(np.linalg.pinv(x, 1e-10) @ y, abs=1e-7)
+    assert solvers.minimum_norm(x.T @ x, x.T @ y) == pytest.approx(
+        np.linalg.pinv(x, 1e-10) @ y, abs=1e-7
+    )
 
     x, solution = x * 10.0 ** random.integers(-3, 6, x.shape[1]), None
     for l1, l2 in [(1.0, 0.0), (0.001, 0.0), (0.01, 0.5), (10.0, 0.0)]:

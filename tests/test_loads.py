@@ -15,7 +15,10 @@ from tests.support.tables import assert_same_rows, dicts, local_path
 
 @pytest.fixture(scope="module")
 def csv_of(spark, tables, tmp_path_factory):
-    paths = {name: str(tmp_path_factory.mktemp("csv") / name) for name in ("raw_listings", "legacy_listings")}
+    paths = {
+        name: str(tmp_path_factory.mktemp("csv") / name)
+        for name in ("raw_listings", "legacy_listings")
+    }
     for name, path in paths.items():
         write_csv(Warehouse(spark, tables.dir).read(name).repartition(2), path)
     return paths
@@ -31,14 +34,21 @@ def without_ids(cars):
     return [{name: value for name, value in car.items() if name != "id"} for car in cars]
 
 
-def test_import_inserts_the_first_valid_row_of_each_new_listing(spark, tables, csv_of, output_dir, reports):
+def test_import_inserts_the_first_valid_row_of_each_new_listing(
+    spark, tables, csv_of, output_dir, reports
+):
     expected = brute_force.inserted_cars(tables.raw_listings, tables.cars)
-    assert_same_rows(loads.import_listings_csv(spark, tables.dir, csv_of["raw_listings"], output_dir), expected)
+    assert_same_rows(
+        loads.import_listings_csv(spark, tables.dir, csv_of["raw_listings"], output_dir), expected
+    )
     counters = reports[-1].counters
     assert counters["skipped"] == sum(1 for row in tables.raw_listings if rejection(row))
-    assert counters["inserted"] == len(expected) and sum(counters.values()) == len(tables.raw_listings)
+    assert counters["inserted"] == len(expected)
+    assert sum(counters.values()) == len(tables.raw_listings)
 
-    assert loads.import_listings_csv(spark, tables.dir, csv_of["raw_listings"], output_dir).isEmpty()
+    assert (
+        loads.import_listings_csv(spark, tables.dir, csv_of["raw_listings"], output_dir).isEmpty()
+    )
     assert_same_rows(without_ids(stored_cars(spark, output_dir)), tables.cars + expected)
 
 
@@ -49,8 +59,12 @@ def test_import_fails_without_its_file(spark, tables, tmp_path):
 
 def test_import_without_a_valid_row_writes_nothing(spark, tables, tmp_path, output_dir, reports):
     (tmp_path / "export.csv").write_text("url,brand\nhttps://cars.example/ad/1,Kia\n")
-    assert loads.import_listings_csv(spark, tables.dir, str(tmp_path / "export.csv"), output_dir).isEmpty()
-    assert reports[-1].counters["skipped"] == 1 and not Path(output_dir).exists()
+    assert (
+        loads.import_listings_csv(spark, tables.dir, str(tmp_path / "export.csv"), output_dir)
+        .isEmpty()
+    )
+    assert reports[-1].counters["skipped"] == 1
+    assert not Path(output_dir).exists()
 
 
 def test_dry_run_counts(spark, tables):
@@ -58,13 +72,23 @@ def test_dry_run_counts(spark, tables):
     keys = [imported(row)["external_id"] for row in tables.raw_listings if not rejection(row)]
     new = [key for key in keys if key not in stored]
     rows, cars, inserted = len(tables.raw_listings), len(tables.cars), len(set(new))
-    expected = (rows, rows - len(keys), len(keys) - len(new), len(new) - inserted, inserted, cars, cars + inserted)
+    expected = (
+        rows,
+        rows - len(keys),
+        len(keys) - len(new),
+        len(new) - inserted,
+        inserted,
+        cars,
+        cars + inserted,
+    )
     assert tuple(loads.import_dry_run_counts(spark, tables.dir).first()) == expected
 
 
 def test_quarantine_keeps_rejected_rows_whole(spark, tables, output_dir):
     expected = [row | {"reason": rejection(row)} for row in tables.raw_listings if rejection(row)]
-    assert_same_rows(loads.quarantine_invalid_listings(spark, tables.dir, output_dir=output_dir), expected)
+    assert_same_rows(
+        loads.quarantine_invalid_listings(spark, tables.dir, output_dir=output_dir), expected
+    )
     written = spark.read.parquet(Warehouse(spark, output_dir).location("quarantined_listings"))
     assert written.columns == ["row_no", *LISTING_COLUMNS, "reason"]
     assert_same_rows(written, expected)
@@ -72,10 +96,15 @@ def test_quarantine_keeps_rejected_rows_whole(spark, tables, output_dir):
 
 def test_upsert_twice_equals_once(spark, tables, csv_of, output_dir, reports):
     expected = brute_force.upserted_cars(tables.raw_listings, tables.cars)
-    assert_same_rows(loads.upsert_listings(spark, tables.dir, csv_of["raw_listings"], output_dir), expected)
+    assert_same_rows(
+        loads.upsert_listings(spark, tables.dir, csv_of["raw_listings"], output_dir), expected
+    )
     load, verification = (report.counters for report in reports)
-    assert load["missing_price"] == sum(upserted(row)["price"] is None for row in tables.raw_listings)
-    assert load["net_change"] == len(expected) - len(tables.cars) and verification["total_cars"] == len(expected)
+    assert load["missing_price"] == sum(
+        upserted(row)["price"] is None for row in tables.raw_listings
+    )
+    assert load["net_change"] == len(expected) - len(tables.cars)
+    assert verification["total_cars"] == len(expected)
 
     once = stored_cars(spark, output_dir)
     assert_same_rows(without_ids(once), expected)
@@ -85,10 +114,14 @@ def test_upsert_twice_equals_once(spark, tables, csv_of, output_dir, reports):
 
 def test_backfill_overwrites_22_columns(spark, tables, csv_of, output_dir, reports):
     expected = brute_force.backfilled_cars(tables.raw_listings, tables.cars)
-    assert_same_rows(loads.backfill_car_fields(spark, tables.dir, csv_of["raw_listings"], output_dir), expected)
+    assert_same_rows(
+        loads.backfill_car_fields(spark, tables.dir, csv_of["raw_listings"], output_dir), expected
+    )
     assert_same_rows(stored_cars(spark, output_dir), expected)
     stored = {car["external_id"] for car in tables.cars} - {None, ""}
-    assert reports[-1].counters["not_found"] == sum(row["external_id"] not in stored for row in tables.raw_listings)
+    assert reports[-1].counters["not_found"] == sum(
+        row["external_id"] not in stored for row in tables.raw_listings
+    )
 
 
 def test_gap_filling_loses_no_value(spark, tables):
@@ -97,8 +130,13 @@ def test_gap_filling_loses_no_value(spark, tables):
 
 
 def test_bulk_load_appends_the_whole_batch(spark, tables, csv_of, output_dir, reports):
-    batch = [car | {"row_no": row_no} for row_no, car in brute_force.legacy_batch(tables.legacy_listings).values()]
-    assert_same_rows(legacy.legacy_bulk_load(spark, tables.dir, csv_of["legacy_listings"], output_dir), batch)
+    batch = [
+        car | {"row_no": row_no}
+        for row_no, car in brute_force.legacy_batch(tables.legacy_listings).values()
+    ]
+    assert_same_rows(
+        legacy.legacy_bulk_load(spark, tables.dir, csv_of["legacy_listings"], output_dir), batch
+    )
     appended = [dict.fromkeys(CARS.names) | car | brute_force.STAMPS for car in batch]
     assert_same_rows(without_ids(stored_cars(spark, output_dir)), tables.cars + appended)
     counters = reports[-1].counters
@@ -107,7 +145,9 @@ def test_bulk_load_appends_the_whole_batch(spark, tables, csv_of, output_dir, re
 
 def test_update_by_url(spark, tables, output_dir):
     expected = brute_force.updated_by_url(tables.legacy_listings, tables.cars)
-    assert_same_rows(legacy.legacy_update_by_url(spark, tables.dir, output_dir=output_dir), expected)
+    assert_same_rows(
+        legacy.legacy_update_by_url(spark, tables.dir, output_dir=output_dir), expected
+    )
     assert_same_rows(stored_cars(spark, output_dir), expected)
 
 
@@ -117,20 +157,35 @@ def test_update_of_changed_rows_writes_once(spark, tables, output_dir, no_broadc
     assert_same_rows(result, [car for car in expected if car["matched"]])
     assert_same_rows(stored_cars(spark, output_dir), expected)
 
-    assert legacy.legacy_update_changed_only(spark, tables.dir, output_dir=output_dir).where("changed").isEmpty()
+    assert (
+        legacy.legacy_update_changed_only(spark, tables.dir, output_dir=output_dir)
+        .where("changed")
+        .isEmpty()
+    )
     assert len(Warehouse(spark, tables.dir, output_dir).history()) == 1
 
 
 def test_export_comes_back_without_loss(spark, tables, output_dir):
     expected = [
-        {"source": source, "row_no": row["row_no"], "filled_fields": sum(map(bool, texts.values())), **texts}
+        {
+            "source": source,
+            "row_no": row["row_no"],
+            "filled_fields": sum(map(bool, texts.values())),
+            **texts,
+        }
         for source in ("raw", "legacy")
         for row in getattr(tables, f"{source}_listings")
         for texts in [{name: row.get(name) or None for name in LISTING_COLUMNS}]
     ]
     assert_same_rows(loads.export_listings_csv(spark, tables.dir, output_dir), expected)
-    first_file = min(local_path(Warehouse(spark, output_dir).location("listings_csv")).glob("*.csv"))
-    assert first_file.read_text(encoding="utf-8").split("\n")[0].split(",") == ["source", "row_no", *LISTING_COLUMNS]
+    first_file = min(
+        local_path(Warehouse(spark, output_dir).location("listings_csv")).glob("*.csv")
+    )
+    assert first_file.read_text(encoding="utf-8").split("\n")[0].split(",") == [
+        "source",
+        "row_no",
+        *LISTING_COLUMNS,
+    ]
 
 
 @pytest.mark.parametrize("repair", [images.repair_image_flags, quality.repair_out_of_range])

@@ -18,7 +18,9 @@ from tests.support.tables import assert_same_rows, physical_plan
 @pytest.fixture
 def skewed(spark):
     """Six partitions in which one key holds a third of the rows, and null another."""
-    return spark.range(0, 3000, 1, 6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    return spark.range(0, 3000, 1, 6).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    )
 
 
 def test_percentiles_are_exact_after_any_number_of_splits(spark):
@@ -40,17 +42,26 @@ def test_percentiles_are_exact_after_any_number_of_splits(spark):
         split_cells=16,
     )
     assert {row.name: (row.total - row.present, row["values"]) for row in found.collect()} == {
-        name: (1, pytest.approx(np.quantile(values, shares), rel=1e-14, abs=0)) for name, values in groups.items()
+        name: (1, pytest.approx(np.quantile(values, shares), rel=1e-14, abs=0))
+        for name, values in groups.items()
     }
 
 
 def test_robust_scaling_equals_filling_first(spark, no_broadcast):
     random = np.random.default_rng(2)
-    values = np.where(random.random((23, 40)) < np.linspace(0, 0.9, 40), np.nan, 500 + random.normal(size=(23, 40)))
+    values = np.where(
+        random.random((23, 40)) < np.linspace(0, 0.9, 40),
+        np.nan,
+        500 + random.normal(size=(23, 40)),
+    )
     values[0] = 500
-    rows = [([None if np.isnan(value) else value for value in row] + [None],) for row in values.tolist()]
+    rows = [
+        ([None if np.isnan(value) else value for value in row] + [None],) for row in values.tolist()
+    ]
     scaler = Scaler.robust(small_frame(spark, rows, "features array<double>"), 41)
-    lower, median, upper = np.quantile(np.where(np.isnan(values), np.nanmedian(values, 0), values), [0.25, 0.5, 0.75], 0)
+    lower, median, upper = np.quantile(
+        np.where(np.isnan(values), np.nanmedian(values, 0), values), [0.25, 0.5, 0.75], 0
+    )
     assert scaler.centers == pytest.approx([*median, 0])
     assert scaler.spreads == pytest.approx([*np.where(upper > lower, upper - lower, 1), 1])
 
@@ -64,17 +75,21 @@ def test_salting_changes_no_result(spark, skewed, no_broadcast, how):
 def test_salting_spreads_hot_and_null_keys(spark, skewed, no_broadcast):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = salted_join(skewed, spark.range(3000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+        joined = salted_join(skewed, spark.range(3000).toDF("key"), ["key"]).withColumn(
+            "task", F.spark_partition_id()
+        )
         tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert tasks[0] > 1 and tasks[None] > 1
+    assert tasks[0] > 1
+    assert tasks[None] > 1
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
     wide = LookupTable.of(spark.range(40).selectExpr("id AS key", "repeat('x', 1000000) AS text"))
     narrow = LookupTable.of(spark.range(40).toDF("key"))
-    assert narrow.is_small and not wide.is_small
+    assert narrow.is_small
+    assert not wide.is_small
     assert "_salt" in physical_plan(wide.join_to(skewed, ["key"]))
     assert "Exchange hashpartitioning" not in physical_plan(narrow.join_to(skewed, ["key"]))
 
@@ -88,16 +103,25 @@ def test_rows_per_key_are_reduced_before_the_shuffle(skewed):
 
 @pytest.mark.parametrize("keys", [[], ["group"]])
 def test_numbering_across_ranges_equals_a_window(spark, keys):
-    rows = spark.range(2000).selectExpr("id", "if(id % 10 = 0, id % 3, 1) AS group", "hash(id) AS score")
+    rows = spark.range(2000).selectExpr(
+        "id", "if(id % 10 = 0, id % 3, 1) AS group", "hash(id) AS score"
+    )
     order = [F.desc("score"), "id"]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         numbered = ranking.number_rows(rows, keys, order, "number")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert_same_rows(numbered, rows.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))))
+    assert_same_rows(
+        numbered,
+        rows.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))),
+    )
 
 
 def test_a_batch_that_does_not_fit_the_table_is_refused(spark):
-    with pytest.raises(ValueError, match="price is string in the batch and double.*doors is absent"):
-        merge.check_columns(spark.sql("SELECT '1' AS price, 'a' AS url"), CARS, ["url", "price", "doors"])
+    with pytest.raises(
+        ValueError, match="price is string in the batch and double.*doors is absent"
+    ):
+        merge.check_columns(
+            spark.sql("SELECT '1' AS price, 'a' AS url"), CARS, ["url", "price", "doors"]
+        )

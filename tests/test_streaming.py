@@ -41,40 +41,61 @@ def cars_without_ids(spark, output_dir):
 def test_import(spark, tables, output_dir, run_with_restart):
     expected = loads.inserted_cars(tables.raw_listings, tables.cars)
     rows = loads.in_order(tables.raw_listings)
-    assert_same_rows(run_with_restart(listings.stream_import_listings, "raw_listings", rows), expected)
+    assert_same_rows(
+        run_with_restart(listings.stream_import_listings, "raw_listings", rows), expected
+    )
     assert_same_rows(cars_without_ids(spark, output_dir), tables.cars + expected)
 
     batches = Warehouse(spark, tables.dir, output_dir).history()
     assert [batch["batch_id"] for batch in batches] == [0, 1]
-    assert sum(batch[name] for batch in batches for name in ("inserted", "duplicates", "skipped")) == len(rows)
+    assert (
+        sum(
+            batch[name] for batch in batches for name in ("inserted", "duplicates", "skipped")
+        ) == len(rows)
+    )
 
 
 def test_import_from_landed_csv(spark, tables, tmp_path):
     write_csv(Warehouse(spark, tables.dir).read("raw_listings"), str(tmp_path / "landing"))
-    result = listings.stream_import_listings(spark, tables.dir, str(tmp_path / "landing"), file_format="csv")
+    result = listings.stream_import_listings(
+        spark, tables.dir, str(tmp_path / "landing"), file_format="csv"
+    )
     assert_same_rows(result, loads.inserted_cars(tables.raw_listings, tables.cars))
 
 
 def test_upsert_ignores_older_captures_that_land_later(spark, tables, output_dir, run_with_restart):
     stored = {car["external_id"] for car in tables.cars}
-    expected = [car | {"was_stored": key in stored} for key, car in loads.latest_captures(tables.raw_listings).items()]
+    expected = [
+        car | {"was_stored": key in stored}
+        for key, car in loads.latest_captures(tables.raw_listings).items()
+    ]
     newest_first = loads.in_order(tables.raw_listings)[::-1]
-    result = run_with_restart(listings.stream_upsert_listings, "raw_listings", newest_first[::2] + newest_first[1::2])
+    result = run_with_restart(
+        listings.stream_upsert_listings, "raw_listings", newest_first[::2] + newest_first[1::2]
+    )
     assert_same_rows(result, expected)
-    assert_same_rows(cars_without_ids(spark, output_dir), loads.upserted_cars(tables.raw_listings, tables.cars))
+    assert_same_rows(
+        cars_without_ids(spark, output_dir), loads.upserted_cars(tables.raw_listings, tables.cars)
+    )
 
 
 def test_pages_to_cars(spark, tables, output_dir, run_with_restart):
     expected = loads.inserted_cars(map(flatten, tables.detail_pages), tables.cars, "page_id")
     rows = loads.in_order(tables.detail_pages, "page_id")
-    assert_same_rows(run_with_restart(pages.stream_detail_pages_to_cars, "detail_pages", rows), expected)
+    assert_same_rows(
+        run_with_restart(pages.stream_detail_pages_to_cars, "detail_pages", rows), expected
+    )
     assert_same_rows(cars_without_ids(spark, output_dir), tables.cars + expected)
 
 
 def test_each_link_is_emitted_once_per_run(tables, run_with_restart):
-    result = run_with_restart(pages.stream_first_seen_links, "search_pages", tables.search_pages[::-1])
+    result = run_with_restart(
+        pages.stream_first_seen_links, "search_pages", tables.search_pages[::-1]
+    )
     links = [link for page in tables.search_pages for link in links_of(page)]
-    key, sighting = itemgetter("run_id", "uri"), itemgetter("run_id", "uri", "external_id", "page_id")
+    key, sighting = (
+        itemgetter("run_id", "uri"), itemgetter("run_id", "uri", "external_id", "page_id")
+    )
     assert sorted(map(key, result)) == sorted(set(map(key, links)))
     assert set(map(sighting, result)) <= set(map(sighting, links))
 
@@ -86,13 +107,21 @@ def test_run_counters_count_a_page_once(tables, run_with_restart):
         outcome = "errors" if row["status"] != "ok" else "skipped" if rejection(row) else "valid"
         runs[page["run_id"]].append((outcome, page["fetched_at"]))
     expected = [
-        {"run_id": run_id, "pages_fetched": len(times), "first_fetch": min(times), "last_fetch": max(times)}
+        {
+            "run_id": run_id,
+            "pages_fetched": len(times),
+            "first_fetch": min(times),
+            "last_fetch": max(times),
+        }
         | {name: outcomes.count(name) for name in ("valid", "skipped", "errors")}
         for run_id, fetches in runs.items()
         for outcomes, times in [zip(*fetches)]
     ]
     shuffled_and_repeated = tables.detail_pages[::-2] + tables.detail_pages
-    assert_same_rows(run_with_restart(pages.stream_crawl_run_counters, "detail_pages", shuffled_and_repeated), expected)
+    assert_same_rows(
+        run_with_restart(pages.stream_crawl_run_counters, "detail_pages", shuffled_and_repeated),
+        expected,
+    )
 
 
 def test_scores_come_from_the_saved_model(spark, tables, output_dir, run_with_restart):
@@ -102,7 +131,15 @@ def test_scores_come_from_the_saved_model(spark, tables, output_dir, run_with_re
     for row in tables.raw_listings:
         if not rejection(row):
             car = imported(row)
-            filled = [fill if car[name] is None else car[name] for name, fill in zip(model.pipeline.names, scaler.fills)]
-            price = (np.array(filled) - scaler.centers) / scaler.spreads @ model.regressor.coefficients
-            expected.append(car | {"row_no": row["row_no"], "predicted_price": price + model.regressor.intercept})
+            filled = [
+                fill if car[name] is None else car[name]
+                for name, fill in zip(model.pipeline.names, scaler.fills)
+            ]
+            price = (
+                (np.array(filled) - scaler.centers) / scaler.spreads @ model.regressor.coefficients
+            )
+            expected.append(
+                car
+                | {"row_no": row["row_no"], "predicted_price": price + model.regressor.intercept}
+            )
     assert_same_rows(result, expected)

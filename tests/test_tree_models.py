@@ -41,13 +41,17 @@ def r2_of(rows):
 
 
 def finished_run(spark, tables, output_dir):
-    """The latest open run as it is now. Besides it, only the latest pending run may have changed."""
+    """The latest open run as it is now. Only it and the latest pending run may have changed."""
     before = sorted(tables.model_training_runs, key=itemgetter("created_at", "id"), reverse=True)
     started = next(run for run in before if run["status"] == "pending")
     finished = next(run for run in before if run["status"] in ("pending", "running"))
     after = {run["id"]: run for run in dicts(Warehouse(spark, output_dir).read(training.RUNS))}
     result = after.pop(finished["id"])
-    others = [run | {"status": "running"} if run is started else run for run in before if run is not finished]
+    others = [
+        run | {"status": "running"} if run is started else run
+        for run in before
+        if run is not finished
+    ]
     assert_same_rows(after.values(), others)
     return result
 
@@ -59,11 +63,15 @@ def finished_run(spark, tables, output_dir):
         (fitting.fit_boosted_trees, "BoostedDepthwise", SMALL_BOOSTING),
     ],
 )
-def test_trees_predict_well_repeatably_and_after_saving(spark, larger_tables, output_dir, job, name, settings):
+def test_trees_predict_well_repeatably_and_after_saving(
+    spark, larger_tables, output_dir, job, name, settings
+):
     rows = dicts(job(spark, larger_tables.dir, settings=settings))
     assert r2_of(rows) > 0.7
     predicted = np.array([row["predicted_price"] for row in rows])
-    confidence = np.clip(100 * np.exp(-np.abs(predicted - predicted.mean()) / predicted.std() / 3), 20, 95)
+    confidence = np.clip(
+        100 * np.exp(-np.abs(predicted - predicted.mean()) / predicted.std() / 3), 20, 95
+    )
     assert [row["confidence"] for row in rows] == pytest.approx(confidence)
 
     job(spark, larger_tables.dir, output_dir, settings)
@@ -76,10 +84,16 @@ def test_trees_predict_well_repeatably_and_after_saving(spark, larger_tables, ou
 def test_early_stopping_keeps_the_best_rounds(spark, larger_tables, matrix, output_dir):
     settings = {"learning_rate": 0.5, "max_depth": 3, "patience": 2}
     rows = dicts(fitting.fit_boosting_early_stop(spark, larger_tables.dir, output_dir, settings))
-    regressor = package.load(spark, Warehouse(spark, output_dir).location("models/BoostedHistogram")).regressor
-    assert r2_of(rows) > 0.7 and rows[0]["rounds_used"] == regressor.trees.getNumTrees < 500
+    regressor = (
+        package.load(spark, Warehouse(spark, output_dir).location("models/BoostedHistogram"))
+        .regressor
+    )
+    assert r2_of(rows) > 0.7
+    assert rows[0]["rounds_used"] == regressor.trees.getNumTrees < 500
 
-    held_back = regressor.predict(matrix.rows.where("held_back")).selectExpr("sqrt(avg(pow(price - predicted_price, 2)))")
+    held_back = regressor.predict(matrix.rows.where("held_back")).selectExpr(
+        "sqrt(avg(pow(price - predicted_price, 2)))"
+    )
     assert rows[0]["validation_rmse"] == pytest.approx(held_back.first()[0])
 
 
@@ -88,7 +102,8 @@ def test_patience_counts_rounds_since_the_best():
     stopping.observe([5, 4, 4, 4.5, 3])
     assert not stopping.has_stopped
     stopping.observe([3, 3.5, 3.2, 1])
-    assert stopping.has_stopped and (stopping.best_round, stopping.best_error) == (5, 3)
+    assert stopping.has_stopped
+    assert (stopping.best_round, stopping.best_error) == (5, 3)
 
 
 def test_top_importances(spark, larger_tables, matrix, monkeypatch):
@@ -96,26 +111,51 @@ def test_top_importances(spark, larger_tables, matrix, monkeypatch):
     result = pd.DataFrame(dicts(fitting.top_feature_importances(spark, larger_tables.dir)))
     assert set(result.model_name) == {"Ridge", "RandomForest"}
     for _, rows in result.groupby("model_name"):
-        assert list(rows.importance_rank) == list(range(1, 16)) and rows.importance.is_monotonic_decreasing
-        assert 0.3 < rows.importance.sum() <= 1 and len(set(rows.feature) & set(matrix.pipeline.names)) == 15
+        assert list(rows.importance_rank) == list(range(1, 16))
+        assert rows.importance.is_monotonic_decreasing
+        assert 0.3 < rows.importance.sum() <= 1
+        assert len(set(rows.feature) & set(matrix.pipeline.names)) == 15
 
 
-def test_training_isolates_a_failure_and_records_the_rest(spark, larger_tables, matrix, output_dir, monkeypatch):
+def test_training_isolates_a_failure_and_records_the_rest(
+    spark, larger_tables, matrix, output_dir, monkeypatch
+):
     monkeypatch.setitem(catalog.MAIN_MODELS, "RandomForest", Forest(**SMALL_FOREST))
     monkeypatch.setitem(catalog.MAIN_MODELS, "BoostedDepthwise", Boosting(max_depth=-1))
     names = ["Ridge", "Unknown", "BoostedDepthwise", "RandomForest", "ElasticNet"]
-    results = {row["model_name"]: row for row in dicts(training.train_price_models(spark, larger_tables.dir, output_dir, names))}
+    results = {
+        row["model_name"]: row
+        for row in dicts(training.train_price_models(spark, larger_tables.dir, output_dir, names))
+    }
     failed = results.pop("BoostedDepthwise")
-    assert (failed["status"], failed["r2"], failed["r2_rank"], failed["is_best"]) == ("failed", None, None, False)
+    assert (
+        (failed["status"], failed["r2"], failed["r2_rank"], failed["is_best"]) == (
+            "failed",
+            None,
+            None,
+            False,
+        )
+    )
     ranking = sorted(results, key=lambda name: -results[name]["r2"])
-    assert [(results[name]["r2_rank"], results[name]["is_best"]) for name in ranking] == [(1, True), (2, False), (3, False)]
+    assert (
+        [(results[name]["r2_rank"], results[name]["is_best"]) for name in ranking] == [
+            (1, True),
+            (2, False),
+            (3, False),
+        ]
+    )
 
     warehouse = Warehouse(spark, output_dir)
     registered = {row["name"]: row for row in dicts(warehouse.read("ml_models"))}
     for name, result in results.items():
         saved = package.load(spark, registered[name]["model_file_path"])
-        assert r2_of(saved.regressor.predict(matrix.test)) == pytest.approx(result["r2"]) == registered[name]["r2_score"]
-        assert result["r2"] > 0.7 and sum(json.loads(registered[name]["feature_importances"]).values()) == pytest.approx(1)
+        assert (
+            r2_of(
+                saved.regressor.predict(matrix.test)
+            ) == pytest.approx(result["r2"]) == registered[name]["r2_score"]
+        )
+        assert result["r2"] > 0.7
+        assert sum(json.loads(registered[name]["feature_importances"]).values()) == pytest.approx(1)
     compared = {row["model_id"] for row in dicts(warehouse.read("model_comparison_metrics"))}
     assert compared == {registered[name]["id"] for name in results}
     run = finished_run(spark, larger_tables, output_dir)
@@ -130,16 +170,22 @@ def test_a_failed_preparation_closes_the_run_as_failed(spark, tables, output_dir
     assert finished_run(spark, tables, output_dir)["status"] == "failed"
 
 
-def test_basic_training_keeps_a_retired_model_retired(spark, larger_tables, output_dir, monkeypatch):
+def test_basic_training_keeps_a_retired_model_retired(
+    spark, larger_tables, output_dir, monkeypatch
+):
     monkeypatch.setitem(catalog.BASIC_MODELS, "BoostedDepthwise", Boosting(**SMALL_BOOSTING))
     warehouse = Warehouse(spark, larger_tables.dir, output_dir)
     with warehouse.transaction("retire_all") as change:
         change.replace("ml_models", warehouse.read("ml_models").replace(True, False, "is_active"))
-    results = {row["model_name"]: row for row in dicts(training.train_basic_price_models(spark, output_dir, output_dir))}
+    results = {
+        row["model_name"]: row
+        for row in dicts(training.train_basic_price_models(spark, output_dir, output_dir))
+    }
 
     basic = matrices.basic(larger_tables)
     always_the_mean = (basic.y[basic.test] - basic.y[basic.train].mean()).abs().median()
-    assert set(results) == set(catalog.BASIC_MODELS) and sum(row["is_best"] for row in results.values()) == 1
+    assert set(results) == set(catalog.BASIC_MODELS)
+    assert sum(row["is_best"] for row in results.values()) == 1
     assert min(row["median_ae"] for row in results.values()) < always_the_mean
     assert all(0 < row["avg_confidence"] <= 100 for row in results.values())
     active = Warehouse(spark, output_dir).read("ml_models").where("is_active").collect()
@@ -148,47 +194,85 @@ def test_basic_training_keeps_a_retired_model_retired(spark, larger_tables, outp
 
 def test_study_saves_its_best_model_for_scoring(spark, larger_tables, output_dir):
     settings = {"RandomForest": SMALL_FOREST, "BoostedTrees": SMALL_BOOSTING}
-    ranking = dicts(study.price_model_study(spark, larger_tables.dir, output_dir=output_dir, settings=settings))
+    ranking = dicts(
+        study.price_model_study(spark, larger_tables.dir, output_dir=output_dir, settings=settings)
+    )
     expected, by_name = matrices.study(larger_tables), {row["model_name"]: row for row in ranking}
     for name, alpha in (("LeastSquares", 0), ("Ridge", 1)):
-        scores = [expected.r2(expected.ridge(alpha), rows) for rows in (expected.train, expected.test)]
+        scores = [
+            expected.r2(expected.ridge(alpha), rows) for rows in (expected.train, expected.test)
+        ]
         assert [by_name[name]["train_r2"], by_name[name]["test_r2"]] == pytest.approx(scores)
-    assert all(row["test_r2"] > 0.5 for row in ranking) and ranking[0] == max(ranking, key=lambda row: row["test_r2"])
+    assert all(row["test_r2"] > 0.5 for row in ranking)
+    assert ranking[0] == max(ranking, key=lambda row: row["test_r2"])
 
     warehouse = Warehouse(spark, output_dir)
-    metadata = json.loads((local_path(warehouse.location(study.STUDY_MODEL)) / "metadata.json").read_text())
-    assert metadata["model_name"] == ranking[0]["model_name"] and sorted(metadata["features"]) == sorted(expected.x)
+    metadata = json.loads(
+        (local_path(warehouse.location(study.STUDY_MODEL)) / "metadata.json").read_text()
+    )
+    assert metadata["model_name"] == ranking[0]["model_name"]
+    assert sorted(metadata["features"]) == sorted(expected.x)
     assert spark.read.json(warehouse.location("study_statistics_json")).count() == 27
     assert spark.read.csv(warehouse.location("study_ranking_csv"), header=True).count() == 4
-    assert study.score_cars_with_saved_model(spark, output_dir).first().model_mae == ranking[0]["test_mae"]
+    assert study.score_cars_with_saved_model(spark, output_dir).first().model_mae == ranking[0][
+        "test_mae"
+    ]
 
 
 def test_scores_follow_stored_prices(spark, larger_tables):
-    scores = pd.DataFrame(dicts(study.score_cars_with_saved_model(spark, larger_tables.dir))).set_index("id")
+    scores = (
+        pd.DataFrame(dicts(study.score_cars_with_saved_model(spark, larger_tables.dir)))
+        .set_index("id")
+    )
     prices = pd.Series({car["id"]: car["price"] for car in larger_tables.cars})
-    assert sorted(scores.index) == sorted(prices.index) and np.isfinite(scores).all(axis=None)
+    assert sorted(scores.index) == sorted(prices.index)
+    assert np.isfinite(scores).all(axis=None)
     assert scores.predicted_price.rank().corr(prices.rank()) > 0.5
-    assert list(scores.price_min) == pytest.approx(list((scores.predicted_price - scores.model_mae).clip(lower=0)), abs=0.011)
-    assert list(scores.price_max) == pytest.approx(list(scores.predicted_price + scores.model_mae), abs=0.011)
-    assert list(scores.confidence) == pytest.approx(list((100 * scores.model_r2).clip(70, 98)), abs=0.0051)
+    assert list(scores.price_min) == pytest.approx(
+        list((scores.predicted_price - scores.model_mae).clip(lower=0)), abs=0.011
+    )
+    assert list(scores.price_max) == pytest.approx(
+        list(scores.predicted_price + scores.model_mae), abs=0.011
+    )
+    assert list(scores.confidence) == pytest.approx(
+        list((100 * scores.model_r2).clip(70, 98)), abs=0.0051
+    )
 
 
 def test_trials_are_distinct_and_within_range():
     for family, ranges in tuning.SEARCH_SPACES.items():
         trials = tuning.trial_settings(family, 150)
-        assert len(set(trials)) == 150 and trials[:2] == tuning.trial_settings(family, 2)
-        assert all(min(ends) <= getattr(trial, name) <= max(ends) for trial in trials for name, ends in ranges.items())
-
-
-def test_tuning_prefers_the_better_trial_on_an_export_with_few_columns(spark, larger_tables, tmp_path, monkeypatch, reports):
-    stumps = {Forest: Forest(trees=3, max_depth=1), Boosting: Boosting(rounds=2, learning_rate=0.3, max_depth=1)}
-    monkeypatch.setattr(tuning, "trial_settings", lambda family, _: [stumps[family], replace(stumps[family], max_depth=4)])
+        assert len(set(trials)) == 150
+        assert trials[:2] == tuning.trial_settings(family, 2)
+        assert all(
+            min(ends) <= getattr(trial, name) <= max(ends)
+            for trial in trials
+            for name, ends in ranges.items()
+        )
+
+
+def test_tuning_prefers_the_better_trial_on_an_export_with_few_columns(
+    spark, larger_tables, tmp_path, monkeypatch, reports
+):
+    stumps = {
+        Forest: Forest(trees=3, max_depth=1),
+        Boosting: Boosting(rounds=2, learning_rate=0.3, max_depth=1),
+    }
+    monkeypatch.setattr(
+        tuning,
+        "trial_settings",
+        lambda family, _: [stumps[family], replace(stumps[family], max_depth=4)],
+    )
     export = Warehouse(spark, larger_tables.dir).read("legacy_listings")
-    write_csv(export.select("brand", "price", "details_first_registration", "details_power_hp_nm"), str(tmp_path / "csv"))
+    write_csv(
+        export.select("brand", "price", "details_first_registration", "details_power_hp_nm"),
+        str(tmp_path / "csv"),
+    )
 
     trials = dicts(study.tune_tree_models(spark, larger_tables.dir, str(tmp_path / "csv")))
     assert [(row["trial_no"], row["is_best"]) for row in trials] == [(1, False), (2, True)] * 2
-    assert all(row["cv_r2"] <= 1 for row in trials) and Forest(**reports[-1].counters["settings"]["RandomForest"]).max_depth == 4
+    assert all(row["cv_r2"] <= 1 for row in trials)
+    assert Forest(**reports[-1].counters["settings"]["RandomForest"]).max_depth == 4
 
 
 def test_tuning_needs_over_a_hundred_rows(spark, data_root):
