@@ -11,20 +11,13 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.features.encoding import LabelEncoder, OneHotEncoder, TargetEncoder
-from forecourt.features.pipelines import (
-    BasicPipeline,
-    CorePipeline,
-    FeatureMatrix,
-    FullPipeline,
-    Pipeline,
-)
+from forecourt.features.pipelines import BasicPipeline, CorePipeline, FullPipeline, Pipeline
 from forecourt.features.scaling import Scaler
 from forecourt.features.study import StudyEncoder, StudyPipeline
 from forecourt.models.linear import LinearModel
-from forecourt.models.training_set import Learner, Regressor, TrainingSet
+from forecourt.models.training_set import Regressor
 from forecourt.models.trees import TreeModel
 from forecourt.operators.joins import LookupTable
-from forecourt.operators.metrics import split_scores
 from forecourt.sources.files import Folder
 
 STATE_FILE = "state.json"
@@ -37,14 +30,6 @@ class PriceModel:
     regressor: Regressor
     metrics: dict[str, float | None] = field(default_factory=dict)
 
-    @classmethod
-    def train(
-        cls, name: str, learner: Learner, matrix: FeatureMatrix, data: TrainingSet | None = None
-    ) -> "PriceModel":
-        """Fit on the training rows, then score both splits. Pass ``data`` to share it."""
-        regressor = learner.fit(data or TrainingSet.of(matrix))
-        return cls(name, matrix.pipeline, regressor, split_scores(regressor.predict(matrix.rows)))
-
     def predict(self, cars: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to rows laid out like ``cars``."""
         return self.regressor.predict(self.pipeline.transform(cars))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -11,11 +12,16 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import run_together
 from forecourt.models.training_set import TrainingSet
 from forecourt.sources.scratch import checkpoint
 
 SEED = 42
 
+# Spark ML sends all trees of a fit to the tasks at every level, so a large forest grows faster as
+# several smaller fits side by side.
+TREES_PER_GROUP = 50
+
 # The trees of one boosting wave together correct at most this share of the remaining error.
 WAVE_STEP = 0.75
 WAVES_PER_CHECKPOINT = 5
@@ -31,12 +37,9 @@ class TreeModel:
     settings: dict[str, Any]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        as_vectors = rows.withColumns(
-            {"_array": F.col("features"), "features": array_to_vector(F.col("features"))}
-        )
-        return (
-            self.predict_vectors(as_vectors).withColumn("features", F.col("_array")).drop("_array")
-        )
+        array = F.col("features")
+        vectors = rows.withColumns({"_array": array, "features": array_to_vector(array)})
+        return self.predict_vectors(vectors).withColumn("features", F.col("_array")).drop("_array")
 
     def predict_vectors(self, rows: DataFrame) -> DataFrame:
         """Like ``predict``, for rows whose features are Spark ML vectors already."""
@@ -81,17 +84,20 @@ class Forest:
         return self.fit_vectors(data.vectors(), data.width)
 
     def fit_vectors(self, rows: DataFrame, width: int) -> TreeModel:
-        trees = _grow(
+        spark, firsts = rows.sparkSession, range(0, self.trees, TREES_PER_GROUP)
+        groups = run_together(spark, [partial(self._grow_group, rows, first) for first in firsts])
+        trees = [tree for group in groups for tree in group]
+        return TreeModel(0.0, _weighted_sum(spark, trees, 1 / self.trees), width, asdict(self))
+
+    def _grow_group(self, rows: DataFrame, first_tree: int) -> list[JavaObject]:
+        return _grow(
             rows,
-            numTrees=self.trees,
+            numTrees=min(TREES_PER_GROUP, self.trees - first_tree),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
-            seed=self.seed,
-        )
-        return TreeModel(
-            0.0, _weighted_sum(rows.sparkSession, trees, 1 / self.trees), width, asdict(self)
+            seed=self.seed + first_tree,
         )
 
 

@@ -21,7 +21,6 @@ PRICE_SEGMENTS = {
 }
 
 ERROR_PERCENTILES = {"median_ae": 0.5, "percentile_90_error": 0.9}
-METRICS = ["r2", "mae", "rmse", "mape", *ERROR_PERCENTILES]
 
 
 def is_scorable() -> Column:
@@ -64,18 +63,14 @@ def mean_errors() -> dict[str, Column]:
     }
 
 
-def split_scores(predicted: DataFrame) -> dict[str, float | None]:
+def split_scores(predicted: DataFrame, splits: Sequence[str]) -> dict[str, float | None]:
     """``mean_errors`` of rows with ``split`` and ``price``, named like 'test_r2'."""
     scores = mean_errors()
     scores["size"] = scores.pop("row_count")
-    scorable = predicted.where(is_finite("price")).withColumnRenamed("price", "actual_price")
+    scorable = predicted.withColumnRenamed("price", "actual_price").where(is_scorable())
     found = {row["split"]: row for row in scorable.groupBy("split").agg(*named(scores)).collect()}
     empty = {**dict.fromkeys(scores), "size": 0}
-    return {
-        f"{split}_{name}": found.get(split, empty)[name]
-        for split in ("train", "test")
-        for name in scores
-    }
+    return {f"{split}_{name}": found.get(split, empty)[name] for split in splits for name in scores}
 
 
 def segment_errors() -> dict[str, Column]:

@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import run_together
 from forecourt.functions.text import or_empty
 from forecourt.functions.urls import page_url
 from forecourt.operators import crawl, detail_pages, loading
@@ -149,10 +150,13 @@ def _collect_links(warehouse: Warehouse, saved_links: DataFrame, now: datetime)
     links = saved_links.unionByName(added, allowMissingColumns=True)
     old_rows_first = ["combo_no", "page_no", "link_no", "row_no"]
     with warehouse.transaction("crawl_collect_links") as change:
-        crawl_state.write_links(links, old_rows_first, change.new_folder(crawl_state.LINK_LIST))
-        crawl_state.write_checkpoint(
-            lists, change.new_folder(crawl_state.CHECKPOINTS["links"]), now
-        )
+        links_folder = change.new_folder(crawl_state.LINK_LIST)
+        state_folder = change.new_folder(crawl_state.CHECKPOINTS["links"])
+        writes = [
+            lambda: crawl_state.write_links(links, old_rows_first, links_folder),
+            lambda: crawl_state.write_checkpoint(lists, state_folder, now),
+        ]
+        run_together(warehouse.spark, writes)
         change.record(new_links=added.count())
     return added
 
@@ -172,14 +176,17 @@ def _extract_details(
             {"extracted": extracted, "image_url": F.when(extracted, or_empty("image_url"))}
         )
     )
-    now_processed = processed.rows.union(pending.select(*listing).distinct())
+    rows = handled.where("extracted").drop("row_no", "run_id", "uri", "extracted")
+    lists = {"processed_ids": processed.rows.union(pending.select(*listing).distinct())}
     with warehouse.transaction("crawl_extract_details") as change:
         export = change.new_folder(crawl_state.DETAIL_EXPORTS, append=True)
+        state_folder = change.new_folder(crawl_state.CHECKPOINTS["details"])
+        writes = [
+            lambda: crawl_state.write_details(rows, export),
+            lambda: crawl_state.write_checkpoint(lists, state_folder, now),
+        ]
+        run_together(warehouse.spark, writes)
         change.folders[_AWAITING_LOAD] = [*warehouse.folders(_AWAITING_LOAD), export]
-        rows = handled.where("extracted").drop("row_no", "run_id", "uri", "extracted")
-        crawl_state.write_details(rows, export)
-        folder = change.new_folder(crawl_state.CHECKPOINTS["details"])
-        crawl_state.write_checkpoint({"processed_ids": now_processed}, folder, now)
         change.count(handled, extracted=F.col("extracted"), failed_pages=~F.col("extracted"))
     return handled
 

@@ -11,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets longer methods, which halves the speed of wide projections.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The cleaning rules make thousands of Column calls; recording each call site costs seconds.

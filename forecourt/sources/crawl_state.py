@@ -27,6 +27,8 @@ DETAIL_EXPORTS = "detail_csv"
 CHECKPOINTS = {"links": "links_checkpoint", "details": "details_checkpoint"}
 
 LINK_COLUMNS = ("uri", "image_url", "external_id")
+# The run that links and checkpoints belong to when their files name none.
+UNNAMED_RUN = 0
 ITEMS_PER_SHARD = 50_000
 MAX_DISCOVERED_COLUMNS = 500
 
@@ -51,7 +53,7 @@ def read_links(warehouse: Warehouse, path: str | None = None) -> DataFrame:
         if path or not Folder(warehouse.spark, saved).exists():
             raise
         return small_frame(warehouse.spark, [], schema)
-    return conform(links, schema).fillna("", ["uri", "external_id"])
+    return conform(links, schema).fillna({"run_id": UNNAMED_RUN, "uri": "", "external_id": ""})
 
 
 def write_links(links: DataFrame, order: Sequence[str], path: str) -> None:
@@ -68,7 +70,8 @@ def read_checkpoint(warehouse: Warehouse, phase: str, initial: str | None = None
     lists = _CHECKPOINT_LISTS[phase]
     if path := warehouse.location(CHECKPOINTS[phase]) or initial:
         schema = ", ".join(["run_id bigint", *(f"{name} {kind}" for name, kind in lists.items())])
-        return warehouse.spark.read.schema(schema).json(path, mode="FAILFAST")
+        saved = warehouse.spark.read.schema(schema).json(path, mode="FAILFAST")
+        return saved.fillna({"run_id": UNNAMED_RUN})
     return latest_checkpoints(warehouse.read("crawl_checkpoints"), phase, *lists)
 
 

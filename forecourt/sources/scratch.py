@@ -5,7 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -51,10 +51,16 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def small_frame(
-    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
+    spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:
-    """A few rows of settings or summaries as a local relation, which needs no task to read."""
+    """A few rows of settings or summaries as a local relation, which needs no task to read.
+
+    A row is a sequence in the schema's order, or a mapping in which absent columns are null.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

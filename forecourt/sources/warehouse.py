@@ -119,6 +119,7 @@ class Transaction:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
+        self._output_dir = warehouse.output_dir
         self.folders: dict[str, list[str]] = {}
         self.batches: dict[str, int] = {}
         self.counters: dict[str, Any] = {}
@@ -176,7 +177,7 @@ class Transaction:
         self.record(**count_rows(rows, **conditions))
 
     def _unused_path(self, name: str) -> str:
-        return f"{self._warehouse.output_dir}/{name}/{uuid.uuid4().hex}"
+        return f"{self._output_dir}/{name}/{uuid.uuid4().hex}"
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import named
 from forecourt.models import package
 from forecourt.models.linear import LeastSquares
+from forecourt.models.training import model_output, train_and_save
 from forecourt.operators import cleaning, loading, merge
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.loading import KEY
 from forecourt.plans.features import core_matrix
-from forecourt.plans.fitting import fit_and_save
 from forecourt.settings import CURRENT_YEAR, JOB_TIME
 from forecourt.sources.warehouse import Transaction, Warehouse
 from forecourt.streaming import runner
@@ -115,9 +115,9 @@ def stream_score_listings(
     reuse it. Nothing is fitted on the stream. Returns all predictions so far.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    if not (model_dir or warehouse.location(f"models/{BASELINE}")):
-        fit_and_save(warehouse, BASELINE, LeastSquares(), core_matrix(warehouse, current_year))
-    model = package.load(spark, model_dir or warehouse.location(f"models/{BASELINE}"))
+    if not (model_dir or warehouse.location(model_output(BASELINE))):
+        train_and_save(warehouse, BASELINE, LeastSquares(), core_matrix(warehouse, current_year))
+    model = package.load(spark, model_dir or warehouse.location(model_output(BASELINE)))
 
     stream = runner.read_landing(spark, landing_dir, "raw_listings", file_format, files_per_batch)
     cars = stream.where(cleaning.rejection_reason().isNull()).select(

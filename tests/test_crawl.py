@@ -13,7 +13,8 @@ from forecourt.sources import crawl_state
 from forecourt.sources.schemas import LEADING_COLUMNS
 from forecourt.sources.warehouse import Warehouse
 from tests.brute_force import crawl as brute_force
-from tests.support.tables import assert_same_rows, dicts, local_path
+from tests.support.builders import ad_url, detail_html, detail_page
+from tests.support.tables import Tables, assert_same_rows, dicts, local_path
 
 
 def csv_rows(folder):
@@ -85,6 +86,16 @@ def test_detail_phase_extracts_each_link_once(spark, tables, output_dir):
     assert crawl.crawl_extract_details(spark, tables.dir, output_dir).isEmpty()
 
 
+def test_detail_phase_starts_from_a_single_crawlers_files(spark, tmp_path):
+    pages = [detail_page(number, number, detail_html(number)) for number in (1, 2)]
+    site = Tables.write(tmp_path / "site", detail_pages=pages)
+    links, saved = tmp_path / "links.csv", tmp_path / "saved.json"
+    links.write_text(f"uri,image_url,external_id\r\n{ad_url(1)},,1\r\n{ad_url(2)},,2\r\n")
+    saved.write_text('{"processed_ids": ["1"], "timestamp": "2025-01-01T00:00:00"}')
+    result = crawl.crawl_extract_details(spark, site.dir, None, str(links), str(saved))
+    assert [(row.row_no, row.image_filename) for row in result.collect()] == [(2, "2.jpg")]
+
+
 def test_full_crawl_ends_the_same_after_a_stop(spark, tables, output_dir, monkeypatch, reports):
     def stop(*_):
         raise KeyboardInterrupt

@@ -208,7 +208,7 @@ def test_study_saves_its_best_model_for_scoring(spark, larger_tables, output_dir
 
     warehouse = Warehouse(spark, output_dir)
     metadata = json.loads(
-        (local_path(warehouse.location(study.STUDY_MODEL)) / "metadata.json").read_text()
+        (local_path(warehouse.location("models/study")) / "metadata.json").read_text()
     )
     assert metadata["model_name"] == ranking[0]["model_name"]
     assert sorted(metadata["features"]) == sorted(expected.x)
