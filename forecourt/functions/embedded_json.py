@@ -1,5 +1,8 @@
 """JSON that sites embed in their pages."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,18 @@ _STRICT_SYNTAX = {
 }
 
 
+def nested_struct(types: Mapping[str, str]) -> str:
+    """The struct type that has the given type at each dotted path."""
+    if "" in types:
+        return types[""]
+    members = defaultdict(dict)
+    for path, kind in types.items():
+        name, _, rest = path.partition(".")
+        members[name][rest] = kind
+    fields = (f"{name} {nested_struct(inner)}" for name, inner in members.items())
+    return f"struct<{', '.join(fields)}>"
+
+
 def parse_document(text: ColumnOrName, schema: str) -> Column:
     """Parse a JSON object into the struct type ``schema``; null if it is invalid anywhere.
 

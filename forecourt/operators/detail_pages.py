@@ -1,11 +1,12 @@
 """Rows of listing text out of the JSON embedded in landed listing pages."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.embedded_json import parse_document
+from forecourt.functions.embedded_json import nested_struct, parse_document
 from forecourt.functions.labels import attribute_key
 from forecourt.functions.text import is_one_of, named, null_if, or_empty, strip
 from forecourt.functions.urls import image_file_name
@@ -31,35 +32,43 @@ TRACKED_FACTS = {
     "attr_color": "vehicle_color_name",
 }
 
-# Where a page keeps its data, and the parts of it that are read.
-_PAGE_DATA = r"(?s)var _props = (\{.*?\});"
+# Where a page keeps its data: from the opening brace to the first '};'.
+_PAGE_DATA = r"var _props = (\{[^}]*+(?:\}(?!;)[^}]*+)*+\});"
+
+# The sections of that data, as the path and type of each part that is read.
 _LABELLED_VALUES = "array<struct<name string, displayValue string>>"
-_PAGE_SCHEMA = f"""struct<
-    listing struct<
-        externalId string, canonicalUrl string, description string,
-        price struct<displayValue string>,
-        vehicle struct<
-            make string, model string, variant string, equipment array<variant>,
-            details {_LABELLED_VALUES}, modelInformation {_LABELLED_VALUES}
-        >,
-        seller struct<name string, type string, address struct<city string, zipCode string>>
-    >,
-    tracking struct<
-        gtm struct<dataLayer struct<a struct<attr struct<
-            {", ".join(f"{key} string" for key in TRACKED_FACTS.values())}
-        >>>>,
-        pulse struct<pulse struct<object struct<publicationDate string, lastUpdateDate string>>>
-    >
->"""
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed ``data`` and a ``status``; the fetched url becomes ``page_url``.
+FIELDS = {
+    "listing.externalId": "string",
+    "listing.canonicalUrl": "string",
+    "listing.description": "string",
+    "listing.price.displayValue": "string",
+    "listing.vehicle.make": "string",
+    "listing.vehicle.model": "string",
+    "listing.vehicle.variant": "string",
+    "listing.vehicle.equipment": "array<variant>",
+    "listing.seller.name": "string",
+    "listing.seller.type": "string",
+    "listing.seller.address.city": "string",
+    "listing.seller.address.zipCode": "string",
+}
+ATTRIBUTES = {
+    "listing.vehicle.details": _LABELLED_VALUES,
+    "listing.vehicle.modelInformation": _LABELLED_VALUES,
+}
+TRACKING = {
+    "tracking.pulse.pulse.object.publicationDate": "string",
+    "tracking.pulse.pulse.object.lastUpdateDate": "string",
+    **{f"tracking.gtm.dataLayer.a.attr.{key}": "string" for key in TRACKED_FACTS.values()},
+}
+
+
+def parse_pages(pages: DataFrame, sections: Mapping[str, str]) -> DataFrame:
+    """Pages with some sections of their ``data`` and a ``status``; ``url`` becomes ``page_url``.
 
     The status is 'ok', 'no_html', 'no_data' (such as a bot challenge) or 'bad_json'.
     """
     found = with_column_once(pages, "json", F.regexp_extract("html", _PAGE_DATA, 1)).drop("html")
-    parsed = with_column_once(found, "data", parse_document("json", _PAGE_SCHEMA))
+    parsed = with_column_once(found, "data", parse_document("json", nested_struct(sections)))
     status = (
         F.when(F.col("json").isNull(), "no_html")
         .when(F.col("json") == "", "no_data")
@@ -159,7 +168,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
     Labels that have no column of their own stay in the map ``other_attributes``.
     """
-    return with_attributes(parse_pages(pages)).select(
+    return with_attributes(parse_pages(pages, FIELDS | ATTRIBUTES | TRACKING)).select(
         "page_id", "page_url", "status", *_export_columns()
     )
 

@@ -57,8 +57,13 @@ class LookupTable:
         return self.byte_bound <= int(limit or DEFAULT_BROADCAST_LIMIT)
 
     def subset(self, narrow: Callable[[DataFrame], DataFrame]) -> "LookupTable":
-        """Filter, project or rename. The result is no larger, so the bound still holds."""
-        return LookupTable(narrow(self.rows), self.byte_bound)
+        """Filter, project or rename. The bound still holds, but one too large is measured anew."""
+        rows = narrow(self.rows)
+        return LookupTable(rows, self.byte_bound) if self.is_small else LookupTable.of_stored(rows)
+
+    def keys(self, names: Sequence[str]) -> "LookupTable":
+        """The key columns alone, which are often small when the whole rows are not."""
+        return self.subset(lambda rows: rows.select(*names))
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Broadcast this table if it is small, so the facts stay put; else use a salted join."""

@@ -16,10 +16,11 @@ from forecourt.functions.identity import stable_id
 from forecourt.functions.text import named, null_if
 from forecourt.functions.times import timestamp
 from forecourt.operators import cleaning, upsert_cleaning
-from forecourt.operators.joins import LookupTable
+from forecourt.operators.joins import LookupTable, total_bytes
 from forecourt.operators.merge import absent_rows, conform, upsert_rows
 from forecourt.operators.ranking import first_per_key, last_per_key
 from forecourt.sources.schemas import CARS
+from forecourt.sources.scratch import checkpoint
 
 KEY = "external_id"
 
@@ -53,9 +54,11 @@ class ListingBatch:
     @classmethod
     def of(cls, reduced: DataFrame) -> "ListingBatch":
         """Split rows grouped by key and ``rejection``, which takes only a few fixed values."""
-        table = LookupTable.of(reduced)
-        counts = Counter(dict(table.rows.groupBy("rejection").sum("copies").collect()))
-        usable = table.subset(lambda rows: rows.where("rejection IS NULL").drop("rejection"))
+        rows = checkpoint(reduced)
+        groups = rows.groupBy("rejection").agg(F.sum("copies"), total_bytes(rows)).collect()
+        counts = Counter({rejection: copies for rejection, copies, _ in groups})
+        size = sum(size for rejection, _, size in groups if rejection is None)
+        usable = LookupTable(rows.where("rejection IS NULL").drop("rejection"), size)
         return cls(usable, counts.pop(None, 0), counts)
 
 

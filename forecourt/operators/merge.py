@@ -1,7 +1,7 @@
 """Policies for merging a batch into a table: insert if absent, update and upsert.
 
 A batch has one row per key. The table may hold a key many times, and null keys match nothing.
-While the batch is small the table is scanned but never shuffled.
+As long as the batch's keys can be broadcast, the rows that it does not touch are never shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -50,12 +50,13 @@ def check_columns(batch: DataFrame, schema: StructType, names: Sequence[str]) ->
 
 def matching(batch: LookupTable, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose keys are in the batch."""
-    return lambda rows: batch.subset(lambda own: own.select(*keys)).join_to(rows, keys, "left_semi")
+    return lambda rows: batch.keys(keys).join_to(rows, keys, "left_semi")
 
 
 def rows_for(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:
-    """The table's rows that may match the batch: a small batch filters them before any shuffle."""
-    return matching(batch, keys)(table) if batch.is_small else table
+    """The table's rows that may match the batch: few keys filter them before any shuffle."""
+    wanted = batch.keys(keys)
+    return wanted.join_to(table, keys, "left_semi") if wanted.is_small else table
 
 
 def stored_keys(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:
@@ -81,8 +82,8 @@ def update_rows(
     ones. Values compare by type, and null equals null.
     """
     incoming = [f"{quoted(name)} AS {quoted('_new_' + name)}" for name in columns]
-    source = batch.subset(lambda rows: rows.selectExpr(key, "true AS matched", *incoming))
-    joined = source.join_to(table, [key]).fillna({"matched": False})
+    source = LookupTable(batch.rows.selectExpr(key, "true AS matched", *incoming), batch.byte_bound)
+    joined = _left_join(table, source, key).fillna({"matched": False})
     values = {
         name: overwrite.value.format(old=quoted(name), new=quoted("_new_" + name))
         for name in columns
@@ -108,3 +109,11 @@ def upsert_rows(
     return stored.selectExpr(*names, "if(matched, 'updated', 'kept') AS action").union(
         added.selectExpr("*", "'inserted' AS action")
     )
+
+
+def _left_join(table: DataFrame, source: LookupTable, key: str) -> DataFrame:
+    keys = source.keys([key])
+    if source.is_small or not keys.is_small:
+        return source.join_to(table, [key])
+    touched, untouched = (keys.join_to(table, [key], how) for how in ("left_semi", "left_anti"))
+    return source.join_to(touched, [key]).unionByName(untouched, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """What the landed search and listing pages contain."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,8 @@ def _pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return use_all_cores(Warehouse(spark, data_dir).read(table))
 
 
-def _readable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = detail_pages.parse_pages(_pages(spark, data_dir, "detail_pages"))
-    return parsed.where(detail_pages.is_readable())
+def _parsed(spark: SparkSession, data_dir: str, section: Mapping[str, str]) -> DataFrame:
+    return detail_pages.parse_pages(_pages(spark, data_dir, "detail_pages"), section)
 
 
 def filter_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +45,20 @@ def feed_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identity, price, equipment and seller of every listing page, or why it is unreadable."""
-    parsed = detail_pages.parse_pages(_pages(spark, data_dir, "detail_pages"))
+    parsed = _parsed(spark, data_dir, detail_pages.FIELDS)
     return parsed.select("page_id", "status", *named(detail_pages.listing_fields())).distinct()
 
 
 def detail_page_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publication dates and unit-free facts from the tracking data of every readable page."""
-    tracked = named(detail_pages.tracking_fields())
-    return _readable_pages(spark, data_dir).select("page_id", *tracked).distinct()
+    readable = _parsed(spark, data_dir, detail_pages.TRACKING).where(detail_pages.is_readable())
+    return readable.select("page_id", *named(detail_pages.tracking_fields())).distinct()
 
 
 def detail_page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled values of every readable page, one row per English column name."""
-    pages = detail_pages.with_attributes(_readable_pages(spark, data_dir))
+    readable = _parsed(spark, data_dir, detail_pages.ATTRIBUTES).where(detail_pages.is_readable())
+    pages = detail_pages.with_attributes(readable)
     once = pages.select("page_id", "attributes").dropDuplicates(["page_id"])
     return once.select("page_id", F.explode("attributes").alias("column_name", "display_value"))
 

@@ -154,6 +154,8 @@ INPUT_TABLES = {
     ),
 }
 
+_CAR_SUMMARY = (("brand model", TEXT), ("price", DOUBLE), ("mileage", INT), ("fuel_type", TEXT))
+
 # Tables that the jobs create. They are empty until first written.
 DERIVED_TABLES = {
     "model_comparison_metrics": schema(
@@ -162,8 +164,10 @@ DERIVED_TABLES = {
         ("mae rmse r2_score mape median_ae percentile_90_error", DOUBLE),
         ("mae_under_100k mae_100k_to_300k mae_300k_to_500k mae_over_500k", DOUBLE),
     ),
-    "imported_listings": schema(("external_id", TEXT), ("row_no", LONG)),
-    "imported_pages": schema(("external_id", TEXT), ("page_id", LONG)),
+    "imported_listings": schema(("external_id", TEXT), ("row_no", LONG), *_CAR_SUMMARY),
+    "imported_pages": schema(
+        ("external_id", TEXT), ("page_id", LONG), *_CAR_SUMMARY, ("listing_date", TIME)
+    ),
     "listing_captures": schema(("external_id", TEXT), ("row_no", LONG), ("was_stored", BOOLEAN)),
     "first_seen_links": schema(("run_id", LONG), ("uri external_id", TEXT), ("page_id", LONG)),
     "counted_pages": schema(("page_id run_id", LONG), ("outcome", TEXT), ("fetched_at", TIME)),

@@ -18,6 +18,7 @@ from forecourt.operators.joins import LookupTable
 from forecourt.operators.loading import KEY
 from forecourt.plans.features import core_matrix
 from forecourt.settings import CURRENT_YEAR, JOB_TIME
+from forecourt.sources.schemas import TABLES
 from forecourt.sources.warehouse import Transaction, Warehouse
 from forecourt.streaming import runner
 from forecourt.streaming.runner import FileFormat
@@ -38,7 +39,7 @@ def stream_import_listings(
 ) -> DataFrame:
     """Insert each new listing once, from its first valid row, as export files land in order.
 
-    Returns the cars that the stream has inserted, with the row that each came from.
+    Returns ``imported_listings``, the log of inserted cars with the row that each came from.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
 
@@ -47,13 +48,12 @@ def stream_import_listings(
         inserted = change.append(
             "cars", loading.new_cars(batch, warehouse.read("cars"), now, keep=["row_no"])
         )
-        change.append("imported_listings", inserted.select(KEY, "row_no"))
+        change.append("imported_listings", merge.conform(inserted, TABLES["imported_listings"]))
         change.record(**batch.insert_counters(inserted.count()))
 
     stream = runner.read_landing(spark, landing_dir, "raw_listings", file_format, files_per_batch)
     runner.commit_each_batch(stream, warehouse, "stream_import_listings", insert, follow)
-    cars = warehouse.read("cars").select(KEY, "brand", "model", "price", "mileage", "fuel_type")
-    return warehouse.read("imported_listings").join(cars, KEY)
+    return warehouse.read("imported_listings")
 
 
 def stream_upsert_listings(

@@ -53,6 +53,8 @@ BROKEN_PAGES = [
     'var _props = {"listing": {}}, {};',
     'var _props = {"unread": {"a" 1}, "listing": {"externalId": 1}};',
     "var _props = {'listing': {}};",
+    'var _props = {"listing": {"description": "bad \\x escape"}};',
+    'var _props = {"unread": [' + "{}," * 20_000 + "{}]};",
     'var _props = {"listing": {"externalId": 1, "externalId": 2, "canonicalUrl": ""}};',
     'var _props = {"listing": {"price": "on request", "seller": {"name": 7}, "vehicle": null}};',
 ]

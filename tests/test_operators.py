@@ -118,6 +118,14 @@ def test_numbering_across_ranges_equals_a_window(spark, keys):
     )
 
 
+def test_a_wide_batch_with_few_keys_shuffles_only_the_rows_it_touches(spark, skewed):
+    rows = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    table = skewed.withColumn("value", F.lit(7).cast("long"))
+    updated = merge.update_rows(table, LookupTable(rows, byte_bound=10**12), "key", ["value"])
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", physical_plan(updated))
+    assert_same_rows(updated, merge.update_rows(table, LookupTable.of(rows), "key", ["value"]))
+
+
 def test_a_batch_that_does_not_fit_the_table_is_refused(spark):
     with pytest.raises(
         ValueError, match="price is string in the batch and double.*doors is absent"
