@@ -26,10 +26,10 @@ def iso_local_time(text: ColumnOrName) -> Column:
 def iso_utc_time(text: ColumnOrName) -> Column:
     """The date or date-time converted to UTC; text without an offset is taken as UTC."""
     after_the_date = F.substr(strip(text), F.lit(11))
-    hhmm = F.zeroifnull(without(first_match(after_the_date, rf"{_OFFSET}\z"), ":").cast("int"))
-    return (
-        iso_local_time(text) - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
-    )
+    offset = without(first_match(after_the_date, rf"{_OFFSET}\z"), ":")
+    hhmm = F.zeroifnull(F.rpad(offset, len("+hhmm"), "0").cast("int"))
+    ahead_of_utc = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    return iso_local_time(text) - ahead_of_utc
 
 
 def duration_text(seconds: Column) -> Column:

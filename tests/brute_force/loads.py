@@ -38,18 +38,13 @@ def latest_captures(listings):
 
 def upserted_cars(listings, cars):
     batch, stored = latest_captures(listings), {car["external_id"] for car in cars}
-    return [
-        car | batch.get(key, {}) | {
-            "stored_id": car["id"],
-            "action": "updated" if key in batch else "kept",
-        }
-        for car in cars
-        for key in [car["external_id"]]
-    ] + [
-        car | {"stored_id": None, "action": "inserted"}
-        for key, car in batch.items()
-        if key not in stored
-    ]
+    new = [car for key, car in batch.items() if key not in stored]
+    result = [car | {"stored_id": None, "action": "inserted"} for car in new]
+    for car in cars:
+        values = batch.get(car["external_id"], {})
+        action = "updated" if values else "kept"
+        result.append(car | values | {"stored_id": car["id"], "action": action})
+    return result
 
 
 def backfilled_cars(listings, cars, only_gaps=False):

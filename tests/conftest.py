@@ -25,6 +25,7 @@ def spark(tmp_path_factory, pytestconfig):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Not UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Copenhagen",
     }

@@ -1,5 +1,7 @@
 """Feature matrices and linear models, against direct fits on the whole matrix."""
 
+from collections import Counter
+from itertools import product
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +10,8 @@ import pytest
 
 from forecourt.features.pipelines import FeatureMatrix
 from forecourt.models import intervals, package, solvers
+from forecourt.models.catalog import MAIN_MODELS
+from forecourt.models.training_set import TrainingSet
 from forecourt.plans import features, fitting, study
 from forecourt.sources.warehouse import Warehouse
 from tests.brute_force import matrices
@@ -136,6 +140,22 @@ def test_sparse_models_reach_their_minimum(spark, tables, full, output_dir, job,
     )
 
 
+@pytest.mark.parametrize("name", ["Lasso", "ElasticNet"])
+def test_sparse_models_take_the_penalty_with_the_lowest_held_out_error(full, prepared, name):
+    learner, errors = MAIN_MODELS[name], Counter()
+    for fold in full.folds:
+        rest, solution = full.train & ~fold, None
+        x, y = (np.asarray(part - part[rest].mean()) for part in (full.x, full.y))
+        gram, target = x[rest].T @ x[rest] / rest.sum(), x[rest].T @ y[rest] / rest.sum()
+        for ratio, alpha in product(learner.l1_ratios, learner.alphas):
+            solution = solvers.elastic_net(
+                gram, target, alpha * ratio, alpha * (1 - ratio), solution
+            )
+            errors[alpha, ratio] += np.mean((y[fold] - x[fold] @ solution) ** 2)
+    chosen = learner.fit(TrainingSet.of(prepared["full_matrix"])).settings
+    assert errors[chosen["alpha"], chosen["l1_ratio"]] == pytest.approx(min(errors.values()))
+
+
 def test_cross_validation(spark, tables, full):
     r2 = pd.Series([full.r2(full.ridge(1, full.train & ~fold), fold) for fold in full.folds])
     sizes = pd.Series([fold.sum() for fold in full.folds])
