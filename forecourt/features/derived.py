@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.caching import built_once
 from forecourt.functions.numbers import clip, flag, nan_as_null, plain_decimal
 from forecourt.functions.text import is_one_of
 
-Columns = dict[str, Column]
+Columns = Mapping[str, Column]
 Medians = Mapping[str, float | None]
 
 # Brand tiers and the colours that sell best, as stored.
@@ -30,6 +31,7 @@ def _age(current_year: int) -> Column:
     return clip(current_year - F.col("year").cast("long"), 0, 50).cast("int")
 
 
+@built_once
 def age_mileage_brand(current_year: int) -> Columns:
     age, mileage = _age(current_year), F.col("mileage")
     mileage_log = F.log1p(mileage)
@@ -52,6 +54,7 @@ def age_mileage_brand(current_year: int) -> Columns:
     }
 
 
+@built_once
 def category_flags() -> Columns:
     fuel, body = F.col("fuel_type"), F.col("body_type")
     conditions = {
@@ -84,6 +87,7 @@ def power(medians: Medians, current_year: int) -> Columns:
     }
 
 
+@built_once
 def new_price_and_battery() -> Columns:
     new_price = nan_as_null("new_price")
     battery, range_km = F.zeroifnull(nan_as_null("battery_capacity")), F.zeroifnull("range_km")
@@ -102,6 +106,7 @@ def depreciation_ratio() -> Column:
     return clip(F.when(new_price > 0, F.col("price") / new_price).otherwise(0.5), 0.01, 1.5)
 
 
+@built_once
 def gappy_inputs() -> Columns:
     """The inputs whose gaps are filled with their median, as numbers."""
     numbers = ("torque_nm", "engine_size", "acceleration", "top_speed", "weight")

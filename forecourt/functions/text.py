@@ -1,12 +1,13 @@
 """Trimming, missing-value markers and word lookups."""
 
 from collections.abc import Iterable, Mapping
-from functools import cache
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.caching import built_once
+
 ColumnOrName = Column | str
 
 # Unicode white space, as characters and as a regular-expression class.
@@ -33,13 +34,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
-@cache
+@built_once
 def constant(text: str) -> Column:
     """A text literal that is built once, since building any Column is a call into the JVM."""
     return F.lit(text)
 
 
-@cache
+@built_once
 def word_array(*words: str) -> Column:
     """A literal array of words, built in a single call."""
     literals = ("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in words)

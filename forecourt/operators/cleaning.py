@@ -5,12 +5,12 @@ streams apply them to every micro-batch.
 """
 
 from collections.abc import Callable, Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions import vocabulary
+from forecourt.functions.caching import built_once
 from forecourt.functions.numbers import (
     comma_decimal,
     danish_decimal,
@@ -99,13 +99,13 @@ def _price(text: str) -> Column:
     return danish_decimal(text, " kr.")
 
 
-@cache
+@built_once
 def listing_key() -> Column:
     """What identifies a listing: its number on the site, or failing that its address."""
     return F.coalesce(null_if("external_id", ""), clean_text("url"))
 
 
-@cache
+@built_once
 def rejection_reason() -> Column:
     """Why a row of listing text cannot be loaded; null when it can."""
     price = _price("price")
@@ -119,7 +119,7 @@ def rejection_reason() -> Column:
     )
 
 
-@cache
+@built_once
 def price_and_mileage() -> Columns:
     return {
         **each(_price, "price new_price"),
@@ -128,7 +128,7 @@ def price_and_mileage() -> Columns:
     }
 
 
-@cache
+@built_once
 def engine_fields() -> Columns:
     stated_power = F.nullif(digits_before(POWER_TEXT, "hk"), F.lit(0))
     litres = first_match(POWER_TEXT, rf"(?<![0-9])[0-9]++[.,][0-9]++(?={SPACE}*+[lL])")
@@ -143,7 +143,7 @@ def engine_fields() -> Columns:
     }
 
 
-@cache
+@built_once
 def body_measures() -> Columns:
     doors = whole_number("model_doors")
     towing = _stated_or("details_towing_capacity", "model_max_towing_with_brake")
@@ -158,7 +158,7 @@ def body_measures() -> Columns:
     }
 
 
-@cache
+@built_once
 def energy_fields() -> Columns:
     tank = _either_label("model_tank_capacity_l", "model_tankkapacitet")
     return {
@@ -172,7 +172,7 @@ def energy_fields() -> Columns:
     }
 
 
-@cache
+@built_once
 def descriptive_fields() -> Columns:
     city = clean_text("seller_city")
     image_path = F.concat(F.lit(IMAGE_FOLDER), clean_text("image_filename"))
@@ -188,14 +188,14 @@ def descriptive_fields() -> Columns:
     }
 
 
-@cache
+@built_once
 def fuel_and_transmission() -> Columns:
     fuel = vocabulary.fuel_type("details_fuel_type")
     gearbox = _either_label("details_geartype", "details_transmission_type")
     return {"fuel_type": fuel, "transmission": vocabulary.transmission(gearbox, fuel)}
 
 
-@cache
+@built_once
 def body_and_drive() -> Columns:
     return {
         "body_type": vocabulary.category_word("model_body_type", vocabulary.BODY_TYPES),
@@ -203,7 +203,7 @@ def body_and_drive() -> Columns:
     }
 
 
-@cache
+@built_once
 def car_columns() -> Columns:
     """All 58 cleaned columns."""
     return {
@@ -219,7 +219,7 @@ def car_columns() -> Columns:
     }
 
 
-@cache
+@built_once
 def backfill_columns() -> Columns:
     """The 22 secondary columns that a backfill rewrites.
 

@@ -1,11 +1,11 @@
 """Rows of listing text out of the JSON embedded in landed listing pages."""
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.caching import built_once
 from forecourt.functions.embedded_json import nested_struct, parse_document
 from forecourt.functions.labels import attribute_key
 from forecourt.functions.text import is_one_of, named, null_if, or_empty, strip
@@ -87,7 +87,7 @@ def _equipment_name(entry: Column) -> Column:
     return F.coalesce(F.try_variant_get(entry, "$.value", "string"), as_text)
 
 
-@cache
+@built_once
 def listing_fields() -> Columns:
     """Identity, price, equipment and seller of a parsed page; all null if it is unreadable."""
     listing = F.col("data.listing")
@@ -110,7 +110,7 @@ def listing_fields() -> Columns:
     return {name: F.when(readable, value) for name, value in fields.items()}
 
 
-@cache
+@built_once
 def tracking_fields() -> Columns:
     """Dates and unit-free facts from a parsed page's tracking data."""
     publication = F.col("data.tracking.pulse.pulse.object")
@@ -124,7 +124,7 @@ def tracking_fields() -> Columns:
     return {**fields, **{name: or_empty(fields[name]) for name in dates}}
 
 
-@cache
+@built_once
 def _attribute_entries() -> Column:
     def entries(field: str, prefix: str) -> Column:
         return F.transform(
@@ -147,7 +147,7 @@ def with_attributes(parsed: DataFrame) -> DataFrame:
     return latest_first.withColumn("attributes", F.map_from_entries(winners))
 
 
-@cache
+@built_once
 def _export_columns() -> list[Column]:
     fields = listing_fields()
     return named(

@@ -1,10 +1,9 @@
 """The bulk loader's rules for the older export, whose rows are identified by their url."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.caching import built_once
 from forecourt.functions.numbers import (
     comma_decimal,
     danish_decimal,
@@ -70,7 +69,7 @@ def _boolean(text: str) -> Column:
     return yes_no(text, ("True", "Ja", "ja"), ("False", "Nej", "nej"))
 
 
-@cache
+@built_once
 def values() -> Columns:
     return {
         **each(_price, "price new_price"),
@@ -85,7 +84,7 @@ def values() -> Columns:
     }
 
 
-@cache
+@built_once
 def categories() -> Columns:
     fuel_text = _text("details_fuel_type")
     fuel = F.coalesce(recognised_fuel(fuel_text, SINGLE_FUELS), fuel_text)
@@ -99,7 +98,7 @@ def categories() -> Columns:
     }
 
 
-@cache
+@built_once
 def car_columns() -> Columns:
     """The 54 columns of ``BATCH_COLUMNS``."""
     return {

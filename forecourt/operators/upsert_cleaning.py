@@ -1,10 +1,9 @@
 """The upsert loader's cleaning rules. They prefer unit-free numbers and keep the site's words."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.caching import built_once
 from forecourt.functions.numbers import danish_decimal, digits_before, first_match, plain_integer
 from forecourt.functions.text import or_empty, present, strip, without, yes_no
 from forecourt.functions.times import iso_local_time
@@ -33,7 +32,7 @@ def _first_text(*texts: str) -> Column:
     return F.coalesce(*map(present, texts))
 
 
-@cache
+@built_once
 def numbers() -> Columns:
     stated_mileage = without("details_mileage_km", "km", ".", ",")
     towing = danish_decimal("details_towing_capacity")
@@ -54,7 +53,7 @@ def numbers() -> Columns:
     }
 
 
-@cache
+@built_once
 def texts() -> Columns:
     emission = present("details_co2_udledning")
     address = [or_empty(present(part)) for part in ("seller_city", "seller_zipcode")]
@@ -73,7 +72,7 @@ def texts() -> Columns:
     }
 
 
-@cache
+@built_once
 def car_columns() -> Columns:
     """Every column of ``cars`` but the id and the two bookkeeping timestamps."""
     return {

@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.features.selection import IS_TEST, IS_TRAIN
 from forecourt.functions.numbers import is_finite
 from forecourt.functions.text import named
 from forecourt.operators import confidence, metrics, registry
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.metrics import PREDICTION_KEY
 from forecourt.operators.profiling import PERCENTILE_ACCURACY
+from forecourt.reporting import count_rows
 from forecourt.settings import JOB_TIME
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.scratch import checkpoint
@@ -28,7 +30,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's test error per price segment, with percentiles estimated in a single pass."""
-    tested = metrics.scorable_predictions(_predictions(spark, data_dir).where("split = 'test'"))
+    tested = metrics.scorable_predictions(_predictions(spark, data_dir).where(IS_TEST))
     error = metrics.absolute_error()
     sketch = F.percentile_approx(
         error, list(metrics.ERROR_PERCENTILES.values()), PERCENTILE_ACCURACY
@@ -165,30 +167,25 @@ def _latest_run(warehouse: Warehouse) -> DataFrame:
 
 
 def _latest_test_predictions(warehouse: Warehouse) -> DataFrame:
-    tested = metrics.scorable_predictions(_latest_run(warehouse).where("split = 'test'"))
+    tested = metrics.scorable_predictions(_latest_run(warehouse).where(IS_TEST))
     return checkpoint(tested.select("model_name", *metrics.PRICES))
 
 
 def _latest_outcome(warehouse: Warehouse) -> registry.RunOutcome:
     run = _latest_run(warehouse)
-    sizes = run.select("split", "external_id").distinct()
-    train_size, test_size = (
-        sizes.selectExpr("count_if(split = 'train')", "count_if(split = 'test')").first()
-    )
-    tested = metrics.scorable_predictions(run.where("split = 'test'"))
+    cars = run.select("split", "external_id").distinct()
+    sizes = count_rows(cars, train_size=F.expr(IS_TRAIN), test_size=F.expr(IS_TEST))
+    tested = metrics.scorable_predictions(run.where(IS_TEST))
+    scores = tested.groupBy("model_name").agg(metrics.mean_errors()["r2"].alias("r2"))
     registered = warehouse.read("ml_models").select(F.col("name").alias("model_name"), "id")
     models = (
         run.groupBy("model_name")
         .agg(F.min("scored_at").alias("scored_at"))
-        .join(
-            tested.groupBy("model_name").agg(metrics.mean_errors()["r2"].alias("r2")),
-            "model_name",
-            "left",
-        )
+        .join(scores, "model_name", "left")
         .join(registered, "model_name", "left")
     )
     names, best_id = models.selectExpr(
         "sort_array(collect_list(struct(scored_at, model_name))).model_name",
         "min_by(id, struct(-r2, model_name)) FILTER (WHERE r2 IS NOT NULL)",
     ).first()
-    return registry.RunOutcome("completed", train_size, test_size, names, best_id)
+    return registry.RunOutcome("completed", **sizes, models_trained=names, best_model_id=best_id)

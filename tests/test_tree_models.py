@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from forecourt.models import catalog, package, tuning
+from forecourt.models.training_set import TrainingSet
 from forecourt.models.trees import Boosting, EarlyStopping, Forest
 from forecourt.plans import features, fitting, study, training
 from forecourt.sources.csv_files import write_csv
@@ -106,6 +107,22 @@ def test_patience_counts_rounds_since_the_best():
     assert (stopping.best_round, stopping.best_error) == (5, 3)
 
 
+def test_a_forest_grown_in_groups_is_the_mean_of_distinct_trees(matrix, monkeypatch):
+    monkeypatch.setattr("forecourt.models.trees.TREES_PER_GROUP", 2)
+    forest = Forest(trees=5, max_depth=3).fit(TrainingSet.of(matrix)).trees
+    assert forest.treeWeights == [0.2] * 5
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 5
+
+
+def test_cross_validation_scores_only_unseen_cars(spark, larger_tables):
+    memorising = {"trees": 1, "max_depth": 14, "min_leaf_rows": 1}
+    folds = fitting.cross_validate_trees(spark, larger_tables.dir, settings=memorising).collect()
+    scores = np.array([row.r2 for row in folds])
+    assert [row.fold for row in folds] == [0, 1, 2]
+    assert np.all((scores > 0.5) & (scores < 0.9))
+    assert (folds[0].r2_mean, folds[0].r2_std) == pytest.approx((scores.mean(), scores.std()))
+
+
 def test_top_importances(spark, larger_tables, matrix, monkeypatch):
     monkeypatch.setitem(catalog.MAIN_MODELS, "RandomForest", Forest(**SMALL_FOREST))
     result = pd.DataFrame(dicts(fitting.top_feature_importances(spark, larger_tables.dir)))
