@@ -10,14 +10,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the first table that the rows come from; huge if Spark cannot tell."""
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(source.stats().sizeInBytes())
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a small scan that would leave most cores idle. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     busy_cores = scan.rdd.getNumPartitions()
     if cores < 2 * busy_cores <= 2 * cores and (files := len(scan._jdf.inputFiles())):
         # Spark cuts small files into more splits than they have row groups; the rest are empty.
-        source = scan._jdf.queryExecution().analyzed().collectLeaves().head()
-        busy_cores = max(files, int(source.stats().sizeInBytes()) // ROW_GROUP_BYTES)
+        busy_cores = max(files, source_bytes(scan) // ROW_GROUP_BYTES)
     return scan.repartition(cores) if 2 * busy_cores <= cores else scan
 
 
