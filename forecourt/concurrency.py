@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_STEPS = 6
+MAX_CONCURRENT_STEPS = 8
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

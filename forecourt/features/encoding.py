@@ -1,7 +1,7 @@
 """Categories as numbers.
 
-Brands, models and colours are open vocabularies, so their encodings stay tables that are
-joined. Only one-hot categories, which become columns, are held as lists.
+All vocabularies are open, so their encodings stay tables that are joined. Only the names of
+one-hot columns are also held as a list, since a model has a weight for each.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import is_one_of
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.ranking import number_rows
+from forecourt.sources.scratch import small_frame
 
 # A category's mean price counts as much as the overall mean once it has this many cars.
 SMOOTHING = 20
@@ -24,11 +24,10 @@ ONE_HOT_DEFAULTS = {
     "body_type": "Sedan",
     "drive_type": "Front-Wheel Drive",
 }
-MAX_ONE_HOT_COLUMNS = 4000
 
-
-class TooManyCategoriesError(ValueError):
-    """The categories would not fit a dense matrix. Standardising their words is the cure."""
+# How many of a field's columns are stored densely. From 4 up, each of the others is 1 in under a
+# quarter of the rows, so its quartiles are 0 and robust scaling leaves it as it is.
+FREQUENT_CATEGORIES = 16
 
 
 def _stacked(rows: DataFrame, fields: Mapping[str, Column], *keep: str) -> DataFrame:
@@ -93,33 +92,56 @@ class TargetEncoder:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """A 0/1 column for each category seen in training, except the first of each field."""
+    """A 0/1 column for each category seen in training, except the first of each field.
+
+    There may be any number of them. A row stores the few ``frequent`` columns as numbers, and of
+    the ``rare`` ones only the positions that are 1.
+    """
 
-    categories: Mapping[str, Sequence[str]]
+    frequent: Mapping[str, Sequence[str]]
+    rare: Mapping[str, Sequence[str]]
+    rare_positions: LookupTable
 
     @classmethod
     def fit(cls, train: DataFrame) -> "OneHotEncoder":
-        most = MAX_ONE_HOT_COLUMNS + len(ONE_HOT_DEFAULTS)
-        seen = _stacked(train, cls.values()).distinct().orderBy("category").take(most + 1)
-        if len(seen) > most:
-            raise TooManyCategoriesError(f"over {MAX_ONE_HOT_COLUMNS} one-hot columns")
-        return cls(
-            {
-                name: [row.category for row in seen if row.field == name][1:]
-                for name in ONE_HOT_DEFAULTS
-            }
+        counted = _stacked(train, cls.values()).groupBy("field", "category").count().collect()
+        frequent, rare = {}, {}
+        for name in ONE_HOT_DEFAULTS:
+            cars = {word: count for field, word, count in counted if field == name}
+            by_use = sorted(sorted(cars)[1:], key=cars.get, reverse=True)
+            frequent[name] = sorted(by_use[:FREQUENT_CATEGORIES])
+            rare[name] = sorted(by_use[FREQUENT_CATEGORIES:])
+        entries = [(field, word) for field, words in rare.items() for word in words]
+        positions = small_frame(
+            train.sparkSession,
+            [(*entry, position) for position, entry in enumerate(entries)],
+            "field string, category string, position int",
         )
+        return cls(frequent, rare, LookupTable.of_stored(positions))
 
     @property
-    def names(self) -> list[str]:
-        return [f"{field}_{word}" for field, words in self.categories.items() for word in words]
+    def frequent_names(self) -> list[str]:
+        return [f"{field}_{word}" for field, words in self.frequent.items() for word in words]
 
-    def vector(self) -> Column:
-        """All columns as one array of doubles, in the order of ``names``."""
+    @property
+    def rare_names(self) -> list[str]:
+        return [f"{field}_{word}" for field, words in self.rare.items() for word in words]
+
+    def frequent_vector(self) -> Column:
+        """The frequent columns as one array of doubles, in the order of their names."""
         values = self.values()
-        hot = [values[field] == word for field, words in self.categories.items() for word in words]
+        hot = [values[field] == word for field, words in self.frequent.items() for word in words]
         return F.array(*hot).cast("array<double>")
 
+    def with_rare_positions(self, rows: DataFrame) -> DataFrame:
+        """Add ``hot``, the positions in ``rare_names`` of the row's rare columns that are 1."""
+        names = {field: f"_{field}_position" for field, words in self.rare.items() if words}
+        for field, name in names.items():
+            category = self.values()[field]
+            rows = _look_up(rows, self.rare_positions, field, category, "position", name)
+        hot = F.array_compact(F.array(*names.values()).cast("array<int>"))
+        return rows.withColumn("hot", hot).drop(*names.values())
+
     @staticmethod
     def values() -> dict[str, Column]:
         """Each field with its default in place of null."""
@@ -159,24 +181,12 @@ class LabelEncoder:
 
 
 def with_hot_columns(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Add ``hot_columns``, the names of a row's one-hot columns that are 1, and ``column_count``.
-
-    Names need no dense matrix, so a vocabulary too large for ``OneHotEncoder`` is joined instead.
-    """
-    values = OneHotEncoder.values()
-    try:
-        encoder = OneHotEncoder.fit(train)
-        is_hot = {
-            field: is_one_of(values[field], *words) for field, words in encoder.categories.items()
-        }
-        count = len(encoder.names)
-    except TooManyCategoriesError:
-        labels = LabelEncoder.fit(train, ONE_HOT_DEFAULTS)
-        rows, count = labels.transform(rows), labels.codes.rows.where("code > 0").count()
-        is_hot = {field: F.col(name) > 0 for field, name in zip(values, labels.names)}
+    """Add ``hot_columns``, the names of a row's columns that are 1, and ``column_count``."""
+    labels = LabelEncoder.fit(train, ONE_HOT_DEFAULTS)
+    rows, count = labels.transform(rows), labels.codes.rows.where("code > 0").count()
     names = [
-        F.when(is_hot[field], F.concat(F.lit(f"{field}_"), value))
-        for field, value in values.items()
+        F.when(F.col(code) > 0, F.concat(F.lit(f"{field}_"), value))
+        for (field, value), code in zip(OneHotEncoder.values().items(), labels.names)
     ]
     return rows.withColumns(
         {"hot_columns": F.array_compact(F.array(*names)), "column_count": F.lit(count)}

@@ -1,7 +1,8 @@
 """The feature sets of the stored cars.
 
 A pipeline is fitted once. Its ``transform`` then gives any rows a ``features`` array, in the
-order of its ``names``, that depends on nothing but the row and the fitted state.
+order of its ``names``, that depends on nothing but the row and the fitted state. Rare one-hot
+columns come last among the names and are stored sparsely, as ``Layout`` describes.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from forecourt.features.scaling import Scaler, fit_medians
 from forecourt.features.selection import IS_TEST, IS_TRAIN
 from forecourt.functions.numbers import flag, is_finite
 from forecourt.functions.text import is_one_of
-from forecourt.functions.vectors import as_vector
+from forecourt.functions.vectors import Layout, as_vector
 from forecourt.operators.partitioning import use_all_cores
 from forecourt.reporting import count_rows
 from forecourt.sources.scratch import checkpoint
@@ -39,6 +40,11 @@ class FeatureMatrix:
 
     pipeline: Pipeline
     rows: DataFrame
+    rare_features: int = 0
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(len(self.pipeline.names) - self.rare_features, self.rare_features)
 
     @property
     def train(self) -> DataFrame:
@@ -49,8 +55,8 @@ class FeatureMatrix:
         return self.rows.where(IS_TEST)
 
     def columns(self) -> dict[str, Column]:
-        """Each feature as a column of its own."""
-        return {name: F.col("features")[i] for i, name in enumerate(self.pipeline.names)}
+        """Each dense feature as a column of its own."""
+        return {self.pipeline.names[i]: F.col("features")[i] for i in range(self.layout.dense)}
 
     def require_finite(self) -> None:
         """Raise, with a count per feature, if any value is null, NaN or infinite."""
@@ -106,9 +112,10 @@ class FullPipeline:
         ]
         unscaled = cls(current_year, *run_together(cars.sparkSession, steps))
         names, rows = unscaled._assemble(use_all_cores(cars))
-        rows = checkpoint(rows.select(*MATRIX_COLUMNS))
+        rows, rare = checkpoint(rows.select(*MATRIX_COLUMNS, "hot")), unscaled.one_hot.rare_names
         scaler = Scaler.robust(rows.where(IS_TRAIN), len(names))
-        return FeatureMatrix(replace(unscaled, names=names, scaler=scaler), scaler.transform(rows))
+        pipeline = replace(unscaled, names=names + rare, scaler=scaler)
+        return FeatureMatrix(pipeline, scaler.transform(rows), len(rare))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.scaler.transform(self._assemble(rows)[1])
@@ -122,9 +129,10 @@ class FullPipeline:
             **derived.new_price_and_battery(),
         }
         numbers = [*columns, *self.target_encoder.names]
-        encoded = self.target_encoder.transform(rows).withColumns(columns)
-        features = F.concat(as_vector(numbers), self.one_hot.vector())
-        return numbers + self.one_hot.names, encoded.withColumn("features", features)
+        encoded = self.one_hot.with_rare_positions(self.target_encoder.transform(rows))
+        features = F.concat(as_vector(numbers), self.one_hot.frequent_vector())
+        rows = encoded.withColumns(columns).withColumn("features", features)
+        return numbers + self.one_hot.frequent_names, rows
 
 
 @dataclass(frozen=True)

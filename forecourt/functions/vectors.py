@@ -4,10 +4,45 @@ The constants are written into the expression, element by element, so Spark comp
 straight-line code; higher-order array functions would be interpreted.
 """
 
+import json
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a matrix row is stored.
+
+    The first ``dense`` features fill the array ``features``. The ``rare`` ones after them are 0 or
+    1, and the array ``hot`` lists in order those that are 1, counting from 0.
+    """
+
+    dense: int
+    rare: int = 0
+
+    @property
+    def width(self) -> int:
+        return self.dense + self.rare
+
+    def hot(self) -> Column:
+        return F.col("hot") if self.rare else F.array().cast("array<int>")
+
+    def vector(self) -> Column:
+        """The row as a sparse Spark ML vector. SQL can only make one by parsing its fields."""
+        rare = F.transform(self.hot(), lambda position: position + self.dense)
+        fields = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.width).alias("size"),
+            F.concat(F.sequence(F.lit(0), F.lit(self.dense - 1)), rare).alias("indices"),
+            F.concat("features", F.array_repeat(F.lit(1.0), F.size(self.hot()))).alias("values"),
+        )
+        schema = StructType().add("vector", VectorUDT())
+        return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
 
 
 def _double(value: float) -> str:
@@ -27,6 +62,13 @@ def linear_combination(array: str, weights: Iterable[float], constant: float) ->
     return F.expr(f"{_double(constant)} + {_total(terms)}")
 
 
+def hot_total(weights: Sequence[float]) -> Column:
+    """The sum of the weights, one per rare feature, that the array ``hot`` selects."""
+    table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
+    hot = Layout(0, len(weights)).hot()
+    return F.aggregate(hot, F.lit(0.0), lambda total, position: total + table[position])
+
+
 def squared_distance(array: str, point: Iterable[float], scales: Iterable[float]) -> Column:
     terms = [
         f"pow(({array}[{i}] - {_double(center)}) / {_double(scale)}, 2)"

@@ -4,12 +4,16 @@ from forecourt.models.linear import ElasticNet, LeastSquares, Ridge, log_spaced
 from forecourt.models.training_set import Learner
 from forecourt.models.trees import Boosting, Forest
 
+_SAMPLED = {"row_share": 0.8, "feature_share": 0.8}
+
 MAIN_MODELS: dict[str, Learner] = {
     "Ridge": Ridge(log_spaced(0.01, 10_000, 50)),
     "Lasso": ElasticNet(log_spaced(0.1, 10_000, 50)),
     "ElasticNet": ElasticNet(log_spaced(0.1, 10_000, 30), l1_ratios=(0.1, 0.3, 0.5, 0.7, 0.9)),
     "RandomForest": Forest(trees=300, max_depth=15, min_leaf_rows=2),
-    "BoostedDepthwise": Boosting(rounds=500, learning_rate=0.03, max_depth=8, min_leaf_rows=3),
+    "BoostedDepthwise": Boosting(
+        rounds=500, learning_rate=0.03, max_depth=8, min_leaf_rows=3, **_SAMPLED
+    ),
     "BoostedHistogram": Boosting(
         rounds=500, learning_rate=0.03, max_depth=10, min_leaf_rows=20, patience=20
     ),
@@ -17,16 +21,14 @@ MAIN_MODELS: dict[str, Learner] = {
 
 # Further boosting presets that the main job trains only when they are asked for by name.
 OPTIONAL_MODELS: dict[str, Learner] = {
-    "BoostedAllFeatures": Boosting(
-        rounds=500, learning_rate=0.03, max_depth=8, min_leaf_rows=1, feature_share=1.0
-    ),
+    "BoostedAllFeatures": Boosting(rounds=500, learning_rate=0.03, max_depth=8, row_share=0.8),
     "BoostedShallow": Boosting(
         rounds=500, learning_rate=0.03, max_depth=6, min_leaf_rows=20, patience=50
     ),
 }
 
 BASIC_MODELS: dict[str, Learner] = {
-    "BoostedDepthwise": Boosting(rounds=200, learning_rate=0.05, max_depth=6, min_leaf_rows=1),
+    "BoostedDepthwise": Boosting(rounds=200, learning_rate=0.05, max_depth=6),
     "Ridge": Ridge((0.01, 0.1, 1.0, 10.0, 50.0), standardize=True),
     "Lasso": ElasticNet((0.1, 1.0, 10.0, 50.0, 100.0), standardize=True),
     "ElasticNet": ElasticNet((100.0,), l1_ratios=(0.5,), standardize=True),

@@ -32,7 +32,7 @@ def with_intervals(model: LinearModel, rows: DataFrame, level: float = 0.95) ->
 
     The interval widens with a row's distance from the center of the rows scored with it.
     """
-    measured, extent = with_leverage(model.predict(rows), model.scales)
+    measured, extent = with_leverage(model.predict(rows), model.scales, model.rare_features)
     leverage = F.col("leverage") / (extent.largest or 1.0)
     widening = F.sqrt(1 + leverage)
     t = student_t_quantile(rows.sparkSession, (1 + level) / 2, extent.rows - 1)
@@ -64,19 +64,22 @@ def bootstrap_predictions(
 
     One pass over the training rows serves all the fits.
     """
-    resamples = weighted_moments(data.rows, data.width, [resample_count(i) for i in range(samples)])
+    resamples = weighted_moments(data.rows, data.layout, [*map(resample_count, range(samples))])
     lines = [ridge_line(moments, alpha) for moments in resamples if moments.count]
     if not lines:
         raise ValueError("there are no training rows")
     intercepts, coefficients = (np.array(part) for part in zip(*lines))
+    dense, rare = np.split(coefficients.T, [data.layout.dense])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = batch["features"].flatten().to_numpy().reshape(-1, coefficients.shape[1])
-            prices = inputs @ coefficients.T + intercepts
+            inputs = batch["features"].flatten().to_numpy().reshape(-1, len(dense))
+            prices, hot = inputs @ dense + intercepts, batch["hot"]
+            np.add.at(prices, hot.value_parent_indices().to_numpy(), rare[hot.flatten().to_numpy()])
             offsets = np.arange(0, prices.size + 1, len(intercepts), dtype=np.int32)
             sampled = pa.ListArray.from_arrays(offsets, prices.ravel())
-            yield batch.drop_columns(["features"]).append_column("sample_prices", sampled)
+            yield batch.select(["id", "price"]).append_column("sample_prices", sampled)
 
     schema = "id string, price double, sample_prices array<double>"
-    return rows.select("id", "price", "features").mapInArrow(predict, schema)
+    inputs = rows.select("id", "price", "features", data.layout.hot().alias("hot"))
+    return inputs.mapInArrow(predict, schema)

@@ -1,8 +1,8 @@
-"""Linear price models, solved exactly from the moments that Spark computes in one pass."""
+"""Linear price models, solved from the moments that Spark computes in one pass."""
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -10,11 +10,17 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
-from forecourt.functions.vectors import linear_combination
+from forecourt.functions.vectors import hot_total, linear_combination
 from forecourt.models import solvers
 from forecourt.models.moments import Moments
 from forecourt.models.training_set import TrainingSet
 
+# Rare coefficients are settled when a step moves predictions by this share of the prices' spread.
+TOLERANCE = 1e-7
+
+# An intercept and one coefficient per feature.
+Line = tuple[float, np.ndarray]
+
 
 def log_spaced(low: float, high: float, count: int) -> tuple[float, ...]:
     return tuple(np.geomspace(low, high, count).tolist())
@@ -29,9 +35,13 @@ class LinearModel:
     scales: Sequence[float]
     residual_std: float
     settings: dict[str, Any]
+    rare_features: int = 0
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        price = linear_combination("features", self.coefficients, self.intercept)
+        dense = len(self.coefficients) - self.rare_features
+        price = linear_combination("features", self.coefficients[:dense], self.intercept)
+        if self.rare_features:
+            price += hot_total(self.coefficients[dense:])
         return rows.withColumn("predicted_price", price)
 
     def scaled_coefficients(self) -> list[float]:
@@ -62,36 +72,66 @@ class _Problem:
 
     def __init__(self, moments: Moments, scales: np.ndarray) -> None:
         self.moments, self.scales = moments, scales
-        self.gram = moments.covariance[:-1, :-1] / np.outer(scales, scales)
-        self.target = moments.covariance[:-1, -1] / scales
+        dense_scales, self._rare_scales = np.split(scales, [len(moments.means) - 1])
+        self.gram = moments.covariance[:-1, :-1] / np.outer(dense_scales, dense_scales)
+        self.target = moments.covariance[:-1, -1] / dense_scales
+        self._across = moments.rare_covariance[:, :-1] / dense_scales
 
     @classmethod
     def of(cls, data: TrainingSet, standardize: bool = False) -> "_Problem":
         moments = reduce(operator.add, data.fold_moments())
         if not moments.count:
             raise ValueError("there are no training rows")
-        deviations = np.sqrt(np.diag(moments.covariance)[:-1])
+        shares = moments.rare_shares
+        deviations = np.sqrt(np.append(np.diag(moments.covariance)[:-1], shares * (1 - shares)))
         return cls(moments, np.where(standardize & (deviations > 0), deviations, 1.0))
 
-    def line(self, solution: np.ndarray) -> tuple[float, np.ndarray]:
+    def line(self, solution: np.ndarray) -> Line:
         """The intercept and coefficients that a solution means for unscaled features."""
         coefficients = solution / self.scales
-        return float(self.moments.means @ np.append(-coefficients, 1.0)), coefficients
+        return -self.moments.mean_error(coefficients), coefficients
 
     def ridge(self, alpha: float) -> np.ndarray:
-        return solvers.ridge(self.gram, self.target, alpha / self.moments.count)
+        return self.solve(0.0, alpha / self.moments.count)
+
+    def elastic_net(
+        self, alpha: float, ratio: float, start: np.ndarray | None = None
+    ) -> np.ndarray:
+        return self.solve(alpha * ratio, alpha * (1 - ratio), start)
+
+    def solve(self, l1: float, l2: float, start: np.ndarray | None = None) -> np.ndarray:
+        """Descend on the rare coefficients, with the dense ones solved exactly at every step."""
+        moments, scales, shares = self.moments, self._rare_scales, self.moments.rare_shares
+        start = np.zeros(len(self.scales)) if start is None else start
+        dense, rare = np.split(start, [len(self.target)])
+
+        def slope_at(rare: np.ndarray) -> np.ndarray:
+            nonlocal dense
+            target = self.target - rare @ self._across
+            if l1:
+                dense = solvers.elastic_net(self.gram, target, l1, l2, dense)
+            else:
+                dense = solvers.ridge(self.gram, target, l2)
+            own = moments.rare_products(rare) - shares * (shares @ rare)
+            return moments.rare_covariance[:, -1] - self._across @ dense - own
+
+        curvatures = moments.rare_products(np.ones(len(rare)))
+        tolerance = TOLERANCE * math.sqrt(moments.price_variance)
+        rare = solvers.proximal_descent(
+            slope_at, curvatures, l1 * scales, l2 * scales**2, rare / scales, tolerance
+        )
+        return np.append(dense, rare * scales)
 
     def model(self, solution: np.ndarray, **settings: Any) -> LinearModel:
         intercept, coefficients = self.line(solution)
-        residual_std = math.sqrt(self.moments.mean_squared_error(intercept, coefficients))
-        return LinearModel(
-            intercept, coefficients.tolist(), self.scales.tolist(), residual_std, settings
-        )
+        spread = math.sqrt(self.moments.mean_squared_error(intercept, coefficients))
+        scales, rare = self.scales.tolist(), len(self._rare_scales)
+        return LinearModel(intercept, coefficients.tolist(), scales, spread, settings, rare)
 
 
-def ridge_line(moments: Moments, alpha: float) -> tuple[float, np.ndarray]:
-    """The intercept and coefficients of a ridge fit to the rows behind the moments."""
-    problem = _Problem(moments, np.ones(len(moments.means) - 1))
+def ridge_line(moments: Moments, alpha: float) -> Line:
+    """A ridge fit to the rows behind the moments."""
+    problem = _Problem(moments, np.ones(len(moments.means) - 1 + len(moments.rare_shares)))
     return problem.line(problem.ridge(alpha))
 
 
@@ -100,6 +140,8 @@ class LeastSquares:
     """No penalty. Among equally good models, the one with the smallest coefficients."""
 
     def fit(self, data: TrainingSet) -> LinearModel:
+        if data.layout.rare:
+            raise ValueError("rare categories need a model with a penalty")
         problem = _Problem.of(data)
         return problem.model(solvers.minimum_norm(problem.gram, problem.target))
 
@@ -122,6 +164,11 @@ class Ridge:
         alpha = self.alphas[best]
         return problem.model(problem.ridge(alpha), alpha=alpha, cv_r2=means[best])
 
+    def line(self, data: TrainingSet, part: Moments, settings: Mapping[str, Any]) -> Line:
+        """Fit a part of the data with the settings that a full fit has chosen."""
+        problem = _Problem(part, _Problem.of(data, self.standardize).scales)
+        return problem.line(problem.ridge(settings["alpha"]))
+
     def _held_out_r2(self, fold: Fold, scales: np.ndarray) -> list[float]:
         """For each alpha, the R² on a fold of the model fitted on all other folds."""
         problem = _Problem(fold.rest, scales)
@@ -150,18 +197,15 @@ class ElasticNet:
         for fold in folds_of(data) if len(candidates) > 1 else ():
             rest, solution = _Problem(fold.rest, problem.scales), None
             for index, candidate in enumerate(candidates):
-                solution = self._solve(rest, *candidate, start=solution)
+                solution = rest.elastic_net(*candidate, start=solution)
                 errors[index] += fold.held_out.mean_squared_error(*rest.line(solution))
         alpha, ratio = candidates[int(np.argmin(errors))]
-        solution = self._solve(problem, alpha, ratio)
+        solution = problem.elastic_net(alpha, ratio)
         return problem.model(
             solution, alpha=alpha, l1_ratio=ratio, nonzero_features=int(np.count_nonzero(solution))
         )
 
-    @staticmethod
-    def _solve(
-        problem: _Problem, alpha: float, ratio: float, start: np.ndarray | None = None
-    ) -> np.ndarray:
-        return solvers.elastic_net(
-            problem.gram, problem.target, alpha * ratio, alpha * (1 - ratio), start
-        )
+    def line(self, data: TrainingSet, part: Moments, settings: Mapping[str, Any]) -> Line:
+        """Fit a part of the data with the settings that a full fit has chosen."""
+        problem = _Problem(part, _Problem.of(data, self.standardize).scales)
+        return problem.line(problem.elastic_net(settings["alpha"], settings["l1_ratio"]))

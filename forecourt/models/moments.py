@@ -1,7 +1,8 @@
 """Sums of products: all that a linear model needs to know about its rows.
 
 Spark computes them in one pass. They add up across row sets, so every fold, penalty and
-held-out score of a cross-validation follows from a few small matrices, with no further pass.
+held-out score of a cross-validation follows from them with no further pass. Their size grows in
+proportion to the number of rare columns and of pairs of them that occur, not with its square.
 """
 
 from collections.abc import Iterator
@@ -12,18 +13,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from forecourt.functions.vectors import Layout
+
 # A variance below this share of the mean square is rounding noise.
 _CONSTANT_VARIANCE = 1e-13
 
+_PAIR = np.dtype([("first", int), ("second", int), ("total", float)])
+
 
 @dataclass(frozen=True)
 class Moments:
-    """The weighted sum of z·zᵀ over some rows, where z is (1, features..., price)."""
+    """Weighted sums over some rows, where z is (1, dense features..., price).
+
+    ``products`` sums z·zᵀ. ``rare_sums`` sums z over the rows of each rare column, and
+    ``rare_pairs`` counts the rows that two rare columns share.
+    """
 
     products: np.ndarray
+    rare_sums: np.ndarray
+    rare_pairs: np.ndarray
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.products + other.products)
+        pairs = np.concatenate([self.rare_pairs, other.rare_pairs])
+        return Moments(self.products + other.products, self.rare_sums + other.rare_sums, pairs)
 
     @property
     def count(self) -> float:
@@ -31,59 +43,103 @@ class Moments:
 
     @cached_property
     def means(self) -> np.ndarray:
-        """The means of the features, then of the price."""
+        """The means of the dense features, then of the price."""
         return self.products[0, 1:] / self.count
 
     @cached_property
     def covariance(self) -> np.ndarray:
-        """The population covariance of features and price; exactly 0 for a constant column."""
+        """The population covariance of dense features and price; exactly 0 for a constant."""
         mean_products = self.products[1:, 1:] / self.count
         covariance = mean_products - np.outer(self.means, self.means)
         varies = np.diag(covariance) > _CONSTANT_VARIANCE * np.diag(mean_products)
         return covariance * np.outer(varies, varies)
 
+    @cached_property
+    def rare_shares(self) -> np.ndarray:
+        return self.rare_sums[:, 0] / self.count
+
+    @cached_property
+    def rare_covariance(self) -> np.ndarray:
+        """Each rare column's covariance with the dense features and the price."""
+        covariance = self.rare_sums[:, 1:] / self.count - np.outer(self.rare_shares, self.means)
+        return covariance * (np.diag(self.covariance) > 0)
+
+    def rare_products(self, vector: np.ndarray) -> np.ndarray:
+        """A vector times the mean products of the rare columns, a matrix that is never formed."""
+        first, second, total = (self.rare_pairs[name] for name in _PAIR.names)
+        shared = np.bincount(first, total * vector[second], len(vector))
+        shared += np.bincount(second, total * vector[first], len(vector))
+        return self.rare_shares * vector + shared / self.count
+
     @property
     def price_variance(self) -> float:
         return float(self.covariance[-1, -1])
 
+    def mean_error(self, coefficients: np.ndarray) -> float:
+        """By how much these coefficients, without an intercept, overshoot the price on average."""
+        dense, rare = np.split(coefficients, [len(self.means) - 1])
+        return float(self.means @ np.append(dense, -1.0) + self.rare_shares @ rare)
+
     def mean_squared_error(self, intercept: float, coefficients: np.ndarray) -> float:
-        direction = np.append(coefficients, -1.0)
-        bias = intercept + self.means @ direction
-        return max(float(direction @ self.covariance @ direction), 0.0) + float(bias) ** 2
+        dense, rare = np.split(coefficients, [len(self.means) - 1])
+        direction = np.append(dense, -1.0)
+        variance = direction @ self.covariance @ direction - (self.rare_shares @ rare) ** 2
+        variance += rare @ (2 * self.rare_covariance @ direction + self.rare_products(rare))
+        return max(float(variance), 0.0) + (intercept + self.mean_error(coefficients)) ** 2
 
     def r2(self, intercept: float, coefficients: np.ndarray) -> float:
         error = self.mean_squared_error(intercept, coefficients)
         return 1 - error / self.price_variance if self.price_variance else float(error == 0)
 
 
-def weighted_moments(rows: DataFrame, width: int, weights: list[Column]) -> list[Moments]:
-    """The moments of ``features`` and ``price`` under each of several row weightings."""
-    sets, size = len(weights), width + 2
-    upper = np.triu_indices(size)
+def weighted_moments(rows: DataFrame, layout: Layout, weights: list[Column]) -> list[Moments]:
+    """The moments of matrix rows and their ``price`` under each of several row weightings."""
+    size, sets = layout.dense + 2, len(weights)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((sets, len(upper[0])))
+        """Cells of the products of (z, rare columns...) on and below the diagonal."""
+
+        def cells(weighting: int, *parts: np.ndarray) -> pa.RecordBatch:
+            parts = np.broadcast_arrays(weighting, *parts)
+            filled = [part[parts[-1] != 0] for part in parts]
+            return pa.record_batch(filled, ["weighting", "first", "second", "total"])
+
+        products, own = np.zeros((sets, size, size)), np.arange(size)
         for batch in batches:
-            features, price, *weightings = batch.columns
-            inputs = features.flatten().to_numpy().reshape(-1, width)
+            features, hot, price, *weightings = batch.columns
+            inputs = features.flatten().to_numpy().reshape(-1, size - 2)
             z = np.column_stack([np.ones(len(inputs)), inputs, price.to_numpy()])
-            for index, weighting in enumerate(weightings):
-                weight = weighting.to_numpy()
+            owner = hot.value_parent_indices().to_numpy()
+            position = size + hot.flatten().to_numpy().astype(int)
+            present, code = np.unique(position, return_inverse=True)
+            for index, weight in enumerate(weighting.to_numpy() for weighting in weightings):
                 weighted = z[weight > 0] * np.sqrt(weight[weight > 0, None])
-                sums[index] += (weighted.T @ weighted)[upper]
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
+                products[index] += weighted.T @ weighted
+                sums = np.zeros((len(present), size))
+                np.add.at(sums, code, z[owner] * weight[owner, None])
+                yield cells(index, present[:, None], own, sums)
+                for gap in range(1, np.bincount(owner).max(initial=0)):
+                    together = weight[owner[gap:]] * (owner[gap:] == owner[:-gap])
+                    yield cells(index, position[gap:], position[:-gap], together)
+        for index, sums in enumerate(products):
+            yield cells(index, own[:, None], own, np.tril(sums))
 
     weighted_rows = rows.select(
         "features",
+        layout.hot().alias("hot"),
         "price",
         *[weight.cast("double").alias(f"w{i}") for i, weight in enumerate(weights)],
     )
-    partials = weighted_rows.mapInArrow(partial_sums, "cell bigint, total double")
-    cells, totals = partials.groupBy("cell").sum("total").toArrow().columns
-
-    packed = np.zeros(sets * len(upper[0]))
-    packed[cells.to_numpy()] = totals.to_numpy()
-    products = np.zeros((sets, size, size))
-    products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = packed.reshape(sets, -1)
-    return [Moments(matrix) for matrix in products]
+    schema = "weighting long, first long, second long, total double"
+    partials = weighted_rows.mapInArrow(partial_sums, schema)
+    totals = partials.groupBy("weighting", "first", "second").sum("total").toArrow()
+    weighting, *parts = (column.to_numpy() for column in totals.columns)
+    return [_assemble(layout, *(part[weighting == i] for part in parts)) for i in range(sets)]
+
+
+def _assemble(layout: Layout, first: np.ndarray, second: np.ndarray, total: np.ndarray) -> Moments:
+    size = layout.dense + 2
+    sums, is_pair = np.zeros((size + layout.rare, size)), second >= size
+    sums[first[~is_pair], second[~is_pair]] = total[~is_pair]
+    pairs = np.rec.fromarrays([first - size, second - size, total], _PAIR)[is_pair]
+    return Moments(sums[:size] + np.tril(sums[:size], -1).T, sums[size:], np.asarray(pairs))

@@ -4,19 +4,19 @@ Numbers and names go into ``state.json``. Lookup tables are Parquet folders and
 ML models beside it, so neither passes through a single file, and nothing is pickled.
 """
 
-from dataclasses import dataclass, field, fields, is_dataclass
+from dataclasses import asdict, dataclass, field, fields, is_dataclass
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.features.encoding import LabelEncoder, OneHotEncoder, TargetEncoder
 from forecourt.features.pipelines import BasicPipeline, CorePipeline, FullPipeline, Pipeline
 from forecourt.features.scaling import Scaler
 from forecourt.features.study import StudyEncoder, StudyPipeline
+from forecourt.functions.vectors import Layout
 from forecourt.models.linear import LinearModel
 from forecourt.models.training_set import Regressor
-from forecourt.models.trees import TreeModel
+from forecourt.models.trees import SavedTrees, TreeModel
 from forecourt.operators.joins import LookupTable
 from forecourt.sources.files import Folder
 
@@ -46,7 +46,7 @@ class PriceModel:
 _SAVED_TYPES = {
     kind.__name__: kind
     for kind in (
-        PriceModel, LinearModel, TreeModel,
+        PriceModel, LinearModel, TreeModel, Layout,
         BasicPipeline, CorePipeline, FullPipeline, StudyPipeline,
         LabelEncoder, OneHotEncoder, Scaler, StudyEncoder, TargetEncoder,
     )
@@ -56,7 +56,7 @@ _SAVED_TYPES = {
 def save(spark: SparkSession, fitted: PriceModel | Pipeline, path: str) -> None:
     """Write a model, or a pipeline alone, to a folder that holds none yet."""
     pipeline = fitted.pipeline if isinstance(fitted, PriceModel) else fitted
-    state = {"feature_names": list(pipeline.names), **_to_state(fitted, str(path))}
+    state = {"feature_names": list(pipeline.names), **_to_state(spark, fitted, str(path))}
     Folder(spark, path).create_json(STATE_FILE, state)
 
 
@@ -65,16 +65,17 @@ def load(spark: SparkSession, path: str) -> PriceModel | Pipeline:
     return _from_state(spark, Folder(spark, path).read_json(STATE_FILE), str(path))
 
 
-def _to_state(part: Any, path: str) -> dict[str, Any]:
+def _to_state(spark: SparkSession, part: Any, path: str) -> dict[str, Any]:
     if isinstance(part, LookupTable):
         part.rows.write.parquet(path)
         return {"table": part.rows.schema.toDDL(), "bytes": part.byte_bound}
-    if isinstance(part, GBTRegressionModel):
-        part.save(path)
-        return {"trees": part.getNumTrees}
+    if isinstance(part, list) and part and isinstance(part[0], SavedTrees):
+        for number, trees in enumerate(part):
+            Folder(spark, trees.folder).copy_to(f"{path}/{number}")
+        return {"trees": [asdict(trees) | {"folder": number} for number, trees in enumerate(part)]}
     if is_dataclass(part):
         parts = {
-            item.name: _to_state(getattr(part, item.name), f"{path}/{item.name}")
+            item.name: _to_state(spark, getattr(part, item.name), f"{path}/{item.name}")
             for item in fields(part)
         }
         return {"type": type(part).__name__, "parts": parts}
@@ -85,7 +86,7 @@ def _from_state(spark: SparkSession, state: dict[str, Any], path: str) -> Any:
     if "table" in state:
         return LookupTable(spark.read.schema(state["table"]).parquet(path), state["bytes"])
     if "trees" in state:
-        return GBTRegressionModel.load(path)
+        return [SavedTrees(**own | {"folder": f"{path}/{own['folder']}"}) for own in state["trees"]]
     if "type" in state:
         parts = {
             name: _from_state(spark, part, f"{path}/{name}")

@@ -2,15 +2,18 @@
 
 import json
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forecourt.concurrency import run_together
 from forecourt.features.pipelines import FeatureMatrix
-from forecourt.models import package
+from forecourt.models import package, validation
 from forecourt.models.catalog import model_type
 from forecourt.models.package import PriceModel
-from forecourt.models.training_set import Learner, TrainingSet
+from forecourt.models.training_set import Learner, Regressor, TrainingSet
+from forecourt.models.validation import FoldScore, TreeLearner
 from forecourt.operators.metrics import split_scores
 from forecourt.sources.scratch import checkpoint
 from forecourt.sources.warehouse import Transaction, Warehouse
@@ -29,12 +32,17 @@ class Trained:
     learner: Learner
     predictions: DataFrame
     seconds: float
+    folds: Sequence[FoldScore]
 
     def save(self, change: Transaction, name: str | None = None) -> str:
         """Write the package as part of a transaction, and return its folder."""
         spark, output = self.predictions.sparkSession, model_output(name or self.model.name)
         return change.save(output, lambda path: package.save(spark, self.model, path))
 
+    def standing(self) -> tuple[float, str]:
+        """A sort key that puts the highest test R² first, and ties in name order."""
+        return -(self.model.metrics["test_r2"] or 0.0), self.model.name
+
     def description(self) -> dict[str, str | float]:
         """What the registry keeps about the model besides its metrics."""
         return {
@@ -53,19 +61,32 @@ def train(
     matrix: FeatureMatrix,
     data: TrainingSet | None = None,
     both_splits: bool = False,
+    cross_validate: bool = False,
 ) -> Trained:
     """Fit on the training rows, then predict and score the test rows or ``both_splits``.
 
-    Pass ``data`` to share its preparation between models.
+    Pass ``data`` to share its preparation between models. With ``cross_validate``, the model's
+    metrics include ``cv_r2_mean`` and ``cv_r2_std``.
     """
-    started = time.monotonic()
-    regressor = learner.fit(data or TrainingSet.of(matrix))
+    started, data = time.monotonic(), data or TrainingSet.of(matrix)
+    regressor, *folds = _fit_with_folds(learner, data) if cross_validate else [learner.fit(data)]
     seconds = time.monotonic() - started
     predicted = regressor.predict(matrix.rows if both_splits else matrix.test)
     predictions = checkpoint(predicted.select("id", "split", "price", "predicted_price"))
     scores = split_scores(predictions, ("train", "test") if both_splits else ("test",))
+    if cross_validate:
+        scores["cv_r2_mean"], scores["cv_r2_std"] = validation.summarise(folds)
     model = PriceModel(name, matrix.pipeline, regressor, scores)
-    return Trained(model, learner, predictions, seconds)
+    return Trained(model, learner, predictions, seconds, folds)
+
+
+def _fit_with_folds(learner: Learner, data: TrainingSet) -> list[Regressor | FoldScore]:
+    """The model of all training rows, followed by the scores of its settings on each fold."""
+    if isinstance(learner, TreeLearner):
+        steps = [lambda: learner.fit(data), *validation.tree_scorers(learner, data)]
+        return run_together(data.rows.sparkSession, steps)
+    regressor = learner.fit(data)
+    return [regressor, *validation.linear_scores(learner, regressor.settings, data)]
 
 
 def train_and_save(

@@ -4,57 +4,67 @@ import math
 from threading import Lock
 from typing import Any, Protocol
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.features.pipelines import FeatureMatrix
 from forecourt.features.selection import FOLDS
 from forecourt.functions.numbers import is_finite
+from forecourt.functions.vectors import Layout
 from forecourt.models.moments import Moments, weighted_moments
 from forecourt.sources.scratch import checkpoint
 
+# Spark ML's trees hold four bytes per row and feature, so this bounds a task's rows to 64 MB.
+MAX_CELLS_PER_PARTITION = 16 * 1024 * 1024
+
+
+def tree_partitions(rows: int, width: int) -> int:
+    """How many tasks grow trees on so many rows.
+
+    The work of a task falls with the number of tasks while that of merging their histograms rises
+    with it, hence the square root, until the bound on a task's memory takes over.
+    """
+    return math.ceil(max(math.sqrt(rows) / 48, rows * width / MAX_CELLS_PER_PARTITION))
+
 
 class TrainingSet:
-    """Matrix rows with ``width`` features each. Learners in several threads may share one."""
+    """Matrix rows of some layout. Learners in several threads may share one."""
 
-    def __init__(self, rows: DataFrame, width: int) -> None:
+    def __init__(self, rows: DataFrame, layout: Layout) -> None:
         self.rows = rows.where(is_finite("price"))
-        self.width = width
+        self.layout = layout
         self._moments: list[Moments] | None = None
         self._vectors: DataFrame | None = None
         self._moments_lock, self._vectors_lock = Lock(), Lock()
 
     @classmethod
     def of(cls, matrix: FeatureMatrix) -> "TrainingSet":
-        return cls(matrix.train, len(matrix.pipeline.names))
+        return cls(matrix.train, matrix.layout)
 
     def fold_moments(self) -> list[Moments]:
         """The moments of each cross-validation fold, for linear models."""
         with self._moments_lock:
             if self._moments is None:
                 in_fold = [F.col("fold") == fold for fold in range(FOLDS)]
-                self._moments = weighted_moments(self.rows, self.width, in_fold)
+                self._moments = weighted_moments(self.rows, self.layout, in_fold)
             return self._moments
 
     def vectors(self) -> DataFrame:
-        """Rows of ``id``, ``held_back``, ``label`` and vector ``features``, for tree models.
+        """Rows of ``id``, ``held_back``, ``label`` and a Spark ML ``vector``, for tree models.
 
-        Spark ML draws its samples by position, so the layout is made to depend on the ids
-        alone. The work of a task falls with the number of tasks while that of merging their
-        histograms rises with it, hence the square root.
+        Spark ML draws its samples by position, so the order is made to depend on the ids alone.
         """
         with self._vectors_lock:
             if self._vectors is None:
                 count = self.rows.count()
                 if not count:
                     raise ValueError("there are no training rows")
-                laid_out = self.rows.repartition(math.ceil(math.sqrt(count) / 32), "id")
+                laid_out = self.rows.repartition(tree_partitions(count, self.layout.width), "id")
                 vectors = laid_out.sortWithinPartitions("id").select(
                     "id",
                     "held_back",
                     F.col("price").alias("label"),
-                    array_to_vector(F.col("features")).alias("features"),
+                    self.layout.vector().alias("vector"),
                 )
                 self._vectors = checkpoint(vectors)
             return self._vectors

@@ -1,74 +1,96 @@
-"""Random forests and gradient boosting. Spark ML grows every tree over the distributed rows."""
+"""Random forests and gradient boosting, both by Spark ML over the distributed rows.
+
+Spark ML holds a fitted ensemble in one JVM and ships it whole to the tasks. So a forest is grown
+in groups, each group goes to shared storage as soon as it is fitted, and groups score one by one.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from threading import BoundedSemaphore
 from typing import Any
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+import numpy as np
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.concurrency import run_together
+from forecourt.functions.vectors import Layout
 from forecourt.models.training_set import TrainingSet
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, scratch_path
 
 SEED = 42
-
-# Spark ML sends all trees of a fit to the tasks at every level, so a large forest grows faster as
-# several smaller fits side by side.
 TREES_PER_GROUP = 50
 
-# The trees of one boosting wave together correct at most this share of the remaining error.
-WAVE_STEP = 0.75
-WAVES_PER_CHECKPOINT = 5
+# One limit for all ensembles that are being fitted or applied, however jobs are nested.
+MAX_ENSEMBLES_IN_MEMORY = 8
+_memory_slot = BoundedSemaphore(MAX_ENSEMBLES_IN_MEMORY)
+
+Ensemble = GBTRegressionModel | RandomForestRegressionModel
+
+
+@dataclass(frozen=True)
+class SavedTrees:
+    """A Spark ML ensemble in a folder, with each feature's share of the error that it removed."""
+
+    folder: str
+    is_boosted: bool
+    count: int
+    importances: Sequence[float]
+
+    @classmethod
+    def of(cls, spark: SparkSession, ensemble: Ensemble) -> "SavedTrees":
+        ensemble.save(folder := scratch_path(spark, "trees"))
+        is_boosted = isinstance(ensemble, GBTRegressionModel)
+        importances = ensemble.featureImportances.toArray().tolist()
+        return cls(folder, is_boosted, ensemble.getNumTrees, importances)
+
+    @contextmanager
+    def loaded(self) -> Iterator[Ensemble]:
+        with _memory_slot:
+            kind = GBTRegressionModel if self.is_boosted else RandomForestRegressionModel
+            yield kind.load(self.folder)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A base price plus a weighted sum of regression trees."""
+    """The mean of some ensembles, each weighted by its number of trees."""
 
-    base_price: float
-    trees: GBTRegressionModel
-    width: int
+    groups: Sequence[SavedTrees]
+    layout: Layout
     settings: dict[str, Any]
 
+    @property
+    def tree_count(self) -> int:
+        return sum(group.count for group in self.groups)
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        array = F.col("features")
-        vectors = rows.withColumns({"_array": array, "features": array_to_vector(array)})
-        return self.predict_vectors(vectors).withColumn("features", F.col("_array")).drop("_array")
+        return self.predict_vectors(rows.withColumn("vector", self.layout.vector())).drop("vector")
 
     def predict_vectors(self, rows: DataFrame) -> DataFrame:
-        """Like ``predict``, for rows whose features are Spark ML vectors already."""
-        price = F.col("prediction") + self.base_price
-        return self.trees.transform(rows).withColumn("predicted_price", price).drop("prediction")
+        """Like ``predict``, for rows that have their Spark ML ``vector`` already."""
+        rows = rows.withColumn("predicted_price", F.lit(0.0))
+        for group in self.groups:
+            total = F.col("predicted_price") + F.col("prediction") * (group.count / self.tree_count)
+            with group.loaded() as ensemble:
+                scored = ensemble.transform(rows).withColumn("predicted_price", total)
+                rows = checkpoint(scored.drop("prediction"))
+        return rows
 
     def feature_weights(self) -> list[float]:
         """Each feature's share of the squared error that splits removed."""
-        shares = self.trees.featureImportances.toArray().tolist()
-        return shares + [0.0] * (self.width - len(shares))
-
-
-def _weighted_sum(
-    spark: SparkSession, trees: Sequence[JavaObject], weight: float
-) -> GBTRegressionModel:
-    """Spark ML's weighted tree ensemble; its public constructor has no Python wrapper."""
-    gateway = spark.sparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for index, tree in enumerate(trees):
-        members[index] = tree
-    gateway.jvm.java.util.Arrays.fill(weights, float(weight))
-    return GBTRegressionModel(regression.GBTRegressionModel("price_trees", members, weights))
-
-
-def _grow(rows: DataFrame, **parameters: Any) -> list[JavaObject]:
-    """Grow several trees side by side, with one pass over the rows for each level."""
-    return list(RandomForestRegressor(**parameters).fit(rows)._java_obj.trees())
+        shares = np.zeros(self.layout.width)
+        for group in self.groups:
+            shares[: len(group.importances)] += np.multiply(group.importances, group.count)
+        return (shares / self.tree_count).tolist()
 
 
 @dataclass(frozen=True)
@@ -81,17 +103,15 @@ class Forest:
     seed: int = SEED
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        return self.fit_vectors(data.vectors(), data.width)
+        return self.fit_vectors(data.vectors(), data.layout)
 
-    def fit_vectors(self, rows: DataFrame, width: int) -> TreeModel:
-        spark, firsts = rows.sparkSession, range(0, self.trees, TREES_PER_GROUP)
-        groups = run_together(spark, [partial(self._grow_group, rows, first) for first in firsts])
-        trees = [tree for group in groups for tree in group]
-        return TreeModel(0.0, _weighted_sum(spark, trees, 1 / self.trees), width, asdict(self))
+    def fit_vectors(self, rows: DataFrame, layout: Layout) -> TreeModel:
+        steps = [partial(self._grow, rows, tree) for tree in range(0, self.trees, TREES_PER_GROUP)]
+        return TreeModel(run_together(rows.sparkSession, steps), layout, asdict(self))
 
-    def _grow_group(self, rows: DataFrame, first_tree: int) -> list[JavaObject]:
-        return _grow(
-            rows,
+    def _grow(self, rows: DataFrame, first_tree: int) -> SavedTrees:
+        learner = RandomForestRegressor(
+            featuresCol="vector",
             numTrees=min(TREES_PER_GROUP, self.trees - first_tree),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -99,124 +119,88 @@ class Forest:
             cacheNodeIds=True,
             seed=self.seed + first_tree,
         )
+        with _memory_slot:
+            return SavedTrees.of(rows.sparkSession, learner.fit(rows))
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Squared-error boosting from the mean price; each round adds one tree times the learning rate.
+    """Squared-error boosting.
 
-    Growing a tree costs a pass over the data per level, so 500 strictly sequential rounds would
-    cost thousands of passes. The rounds therefore run in waves: the trees of a wave fit the same
-    residuals, each on its own sample of rows and features, and share their passes. Set
-    ``rounds_per_wave`` to 1 to refresh the residuals after every tree.
+    The first tree fits the prices themselves. Each further round fits one tree to the residuals
+    of all trees before it, and adds it times the learning rate.
 
-    With ``patience``, the held-back rows are not trained on. Training stops once that many rounds
-    in a row have not lowered their error, and the model keeps the rounds up to the best one.
+    With ``patience``, the held-back rows are not trained on. The model ends with the best round
+    before that many rounds in a row have failed to lower their error.
     """
 
     rounds: int = 500
     learning_rate: float = 0.03
     max_depth: int = 8
-    min_leaf_rows: int = 3
-    row_share: float = 0.8
-    feature_share: float = 0.8
+    min_leaf_rows: int = 1
+    row_share: float = 1.0
+    feature_share: float = 1.0
     patience: int | None = None
-    rounds_per_wave: int | None = None
     seed: int = SEED
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        return self.fit_vectors(data.vectors(), data.width)
-
-    def fit_vectors(self, rows: DataFrame, width: int) -> TreeModel:
-        spark = rows.sparkSession
-        validates = F.col("held_back") if self.patience else F.lit(False)
-        base_price, validation_rows = rows.agg(
-            F.avg(F.when(~validates, F.col("label"))), F.count_if(validates)
-        ).first()
-        stopping = EarlyStopping(self.patience) if validation_rows else None
-        wave_size = self.rounds_per_wave or max(1, round(WAVE_STEP / self.learning_rate))
-
-        trees: list[JavaObject] = []
-        residuals = _Residuals(rows.withColumn("label", F.col("label") - base_price))
-        try:
-            while len(trees) < self.rounds and not (stopping and stopping.has_stopped):
-                size = min(wave_size, self.rounds - len(trees))
-                wave = self._grow_wave(
-                    residuals.rows.where(~validates), size, self.seed + len(trees)
-                )
-                trees += wave
-                correction = _weighted_sum(spark, wave, self.learning_rate)
-                if stopping:
-                    stopping.observe(
-                        correction.evaluateEachIteration(residuals.rows.where(validates), "squared")
-                    )
-                residuals.subtract(correction)
-        finally:
-            residuals.release()
-
-        outcome = {"rounds_per_wave": wave_size, "rounds_used": len(trees), "validation_rmse": None}
-        if stopping:
-            outcome |= {
-                "rounds_used": stopping.best_round,
-                "validation_rmse": math.sqrt(stopping.best_error),
-            }
-        kept = _weighted_sum(spark, trees[: outcome["rounds_used"]], self.learning_rate)
-        return TreeModel(base_price, kept, width, asdict(self) | outcome)
-
-    def _grow_wave(self, rows: DataFrame, size: int, seed: int) -> list[JavaObject]:
-        return _grow(
-            rows,
-            numTrees=size,
+        return self.fit_vectors(data.vectors(), data.layout)
+
+    def fit_vectors(self, rows: DataFrame, layout: Layout) -> TreeModel:
+        validates = self.patience and rows.select("held_back").distinct().count() == 2
+        with _memory_slot:
+            if validates:
+                ensemble, rmse = self._stop_early(rows)
+            else:
+                ensemble, rmse = self._boost(rows, self.rounds), None
+            trees = SavedTrees.of(rows.sparkSession, ensemble)
+        outcome = {"rounds_used": trees.count, "validation_rmse": rmse}
+        return TreeModel([trees], layout, asdict(self) | outcome)
+
+    def _boost(self, rows: DataFrame, rounds: int) -> GBTRegressionModel:
+        learner = GBTRegressor(
+            featuresCol="vector",
+            maxIter=rounds,
+            # Spark ML fits the gradient of the squared error, which is twice the residual.
+            stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            bootstrap=False,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            seed=seed,
+            seed=self.seed,
         )
-
-
-class EarlyStopping:
-    """Follows the validation error round by round."""
-
-    def __init__(self, patience: int) -> None:
-        self._patience, self._rounds = patience, 0
-        self.best_round, self.best_error = 0, math.inf
-
-    @property
-    def has_stopped(self) -> bool:
-        return self._rounds - self.best_round >= self._patience
-
-    def observe(self, errors: Sequence[float]) -> None:
-        """Take the errors after each of the next rounds, ignoring those past the stop."""
-        for error in errors:
-            if self.has_stopped:
-                return
-            self._rounds += 1
-            if error < self.best_error:
-                self.best_round, self.best_error = self._rounds, error
-
-
-class _Residuals:
-    """Rows whose ``label`` is the remaining error: cached, and checkpointed every few waves."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows
-        self._cached: list[DataFrame] = []
-        self._waves = 0
-
-    def subtract(self, correction: GBTRegressionModel) -> None:
-        remaining = F.col("label") - F.col("prediction")
-        rows = correction.transform(self.rows).withColumn("label", remaining).drop("prediction")
-        self._waves += 1
-        if self._waves % WAVES_PER_CHECKPOINT:
-            self.rows = rows.persist()
-            self._cached.append(self.rows)
-            self.release(keep=2)
-        else:
-            self.rows = checkpoint(rows)
-            self.release()
-
-    def release(self, keep: int = 0) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+        return learner.fit(rows)
+
+    def _stop_early(self, rows: DataFrame) -> tuple[Ensemble, float]:
+        """The trees up to the best round, and their error on the held-back rows.
+
+        Spark ML has no patience and cannot resume. A shorter fit grows the same first trees, so
+        a third of the rounds is tried before all of them.
+        """
+        for rounds in sorted({math.ceil(self.rounds / 3), self.rounds}):
+            ensemble = self._boost(rows.where("NOT held_back"), rounds)
+            errors = ensemble.evaluateEachIteration(rows.where("held_back"), "squared")
+            best = best_round(errors, self.patience)
+            if best + self.patience <= rounds:
+                break
+        return _first_trees(rows.sparkSession, ensemble, best), math.sqrt(errors[best - 1])
+
+
+def best_round(errors: Sequence[float], patience: int) -> int:
+    """The round, from 1, with the lowest error before ``patience`` rounds in a row bring none."""
+    best = 0
+    for index, error in enumerate(errors):
+        if index - best > patience:
+            break
+        if error < errors[best]:
+            best = index
+    return best + 1
+
+
+def _first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble:
+    """Cut a model short by its public constructor, which has no Python wrapper."""
+    model = ensemble._java_obj
+    shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        ensemble.uid, model.trees()[:count], model.treeWeights()[:count]
+    )
+    return GBTRegressionModel(shorter).setFeaturesCol("vector")

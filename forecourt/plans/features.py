@@ -24,6 +24,7 @@ from forecourt.settings import CURRENT_YEAR
 from forecourt.sources.scratch import checkpoint, small_frame
 from forecourt.sources.warehouse import Warehouse
 
+STATISTICS_JSON = "feature_statistics_json"
 DESCRIBED_INPUTS = """
     price year mileage horsepower torque_nm acceleration top_speed weight doors trunk_size
     range_km battery_capacity
@@ -174,18 +175,26 @@ def prepare_feature_matrix(
     matrix = full_matrix(warehouse, current_year)
     with warehouse.transaction("prepare_feature_matrix") as change:
         written = change.replace(
-            "feature_matrix", matrix.rows.select("id", "split", "price", "features")
+            "feature_matrix", matrix.rows.select("id", "split", "price", "features", "hot")
         )
         package.save(spark, matrix.pipeline, change.new_folder("feature_pipeline"))
 
-    cells = written.select("split", F.posexplode("features").alias("position", "value"))
-    extremes = {
-        f"{split}_{name}": extreme(F.when(F.col("split") == split, F.col("value")))
-        for split in ("train", "test")
-        for name, extreme in (("min", F.min), ("max", F.max))
-    }
-    scaler = matrix.pipeline.scaler
-    scaling = zip(itertools.count(), matrix.pipeline.names, scaler.centers, scaler.spreads)
+    layout, scaler = matrix.layout, matrix.pipeline.scaler
+    dense = written.select("split", F.posexplode("features").alias("position", "value"))
+    ones = written.select("split", F.explode("hot").alias("rare"))
+    cells = dense.union(ones.select("split", F.col("rare") + layout.dense, F.lit(1.0)))
+    sizes, extremes = dict(written.groupBy("split").count().collect()), {}
+    for split in ("train", "test"):
+        value = F.when(F.col("split") == split, F.col("value"))
+        unstored_zero = F.when(F.count(value) < sizes.get(split, 0), 0.0)
+        extremes[f"{split}_min"] = F.least(F.min(value), unstored_zero)
+        extremes[f"{split}_max"] = F.greatest(F.max(value), unstored_zero)
+    scaling = zip(
+        itertools.count(),
+        matrix.pipeline.names,
+        [*scaler.centers, *[0.0] * layout.rare],
+        [*scaler.spreads, *[1.0] * layout.rare],
+    )
     features = small_frame(
         spark, scaling, "position int, feature string, center double, spread double"
     )
@@ -207,7 +216,7 @@ def feature_statistics(
         profiling.describe(training_cars(warehouse, current_year), DESCRIBED_INPUTS)
     )
     with warehouse.transaction("feature_statistics") as change:
-        statistics.write.json(change.new_folder("feature_statistics_json"), ignoreNullFields=False)
+        statistics.write.json(change.new_folder(STATISTICS_JSON), ignoreNullFields=False)
     return statistics
 
 

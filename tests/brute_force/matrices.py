@@ -25,7 +25,8 @@ class Matrix:
         self.folds = [self.train & (self.bucket % 5 == fold) for fold in range(5)]
 
     def scale_robustly(self):
-        filled = self.x.fillna(self.x[self.train].median()).fillna(0)
+        medians = self.x[self.train].median().fillna(0)
+        filled = pd.DataFrame(np.where(self.x.isna(), medians, self.x), *self.x.axes)
         self.center = filled[self.train].median()
         self.spread = (
             (filled[self.train].quantile(0.75) - filled[self.train].quantile(0.25)).replace(0, 1)
@@ -33,6 +34,14 @@ class Matrix:
         self.x = (filled - self.center) / self.spread
         return self
 
+    def description(self):
+        extremes = {
+            f"{name}_{extreme}": self.x[rows].agg(extreme)
+            for name, rows in (("train", self.train), ("test", self.test))
+            for extreme in ("min", "max")
+        }
+        return pd.DataFrame({"center": self.center, "spread": self.spread, **extremes})
+
     def standardise(self):
         self.x = (self.x - self.x[self.train].mean()) / self.x[self.train].std(ddof=0).replace(0, 1)
         return self
@@ -70,7 +79,7 @@ def full(tables):
     )
     numbers = reduce(pd.DataFrame.join, [_frame(tables, sql) for sql in groups])
     hot = _frame(tables, features_sql.ONE_HOT_CATEGORIES).hot_columns
-    one_hot = pd.DataFrame([dict.fromkeys(names, 1.0) for names in hot], hot.index).fillna(0)
+    one_hot = pd.get_dummies(hot.explode()).groupby(level=0).max()
     features = numbers.drop(columns=["split", "depreciation_ratio"]).join(one_hot)
     return Matrix(features, _frame(tables, features_sql.TRAINING_SET_SPLIT).price).scale_robustly()
 
@@ -144,3 +153,14 @@ def assert_close(result, key, expected, tolerance=1e-7):
     assert sorted(found.index) == sorted(expected.index)
     wanted = expected.loc[found.index, found.columns].astype(float)
     pd.testing.assert_frame_equal(found, wanted, rtol=tolerance, atol=tolerance, check_names=False)
+
+
+def assert_optimal(x, y, coefficients, l1, l2):
+    """The conditions that hold only at the minimum of an elastic net's objective."""
+    x, y = np.asarray(x - x.mean(axis=0)), np.asarray(y - y.mean())
+    slope = x.T @ (y - x @ coefficients) / len(y) - l2 * coefficients
+    slack = 1e-7 * y.std() * x.std(axis=0) + 1e-9
+    distance = np.where(
+        coefficients == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(coefficients))
+    )
+    assert np.all(distance <= slack)

@@ -15,7 +15,7 @@ from forecourt.models.training_set import TrainingSet
 from forecourt.plans import features, fitting, study
 from forecourt.sources.warehouse import Warehouse
 from tests.brute_force import matrices
-from tests.brute_force.matrices import assert_close
+from tests.brute_force.matrices import assert_close, assert_optimal
 from tests.support.tables import assert_same_rows
 
 
@@ -39,27 +39,9 @@ def full(tables):
     return matrices.full(tables)
 
 
-def assert_optimal(x, y, coefficients, l1, l2):
-    """The conditions that hold only at the minimum of an elastic net's objective."""
-    x, y = np.asarray(x - x.mean(axis=0)), np.asarray(y - y.mean())
-    slope = x.T @ (y - x @ coefficients) / len(y) - l2 * coefficients
-    slack = 1e-7 * y.std() * x.std(axis=0) + 1e-9
-    distance = np.where(
-        coefficients == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(coefficients))
-    )
-    assert np.all(distance <= slack)
-
-
 def test_full_matrix_and_its_saved_state(spark, tables, full, output_dir):
-    extremes = {
-        f"{name}_{extreme}": full.x[rows].agg(extreme)
-        for name, rows in (("train", full.train), ("test", full.test))
-        for extreme in ("min", "max")
-    }
-    expected = pd.DataFrame({"center": full.center, "spread": full.spread, **extremes})
-    assert_close(
-        features.prepare_feature_matrix(spark, tables.dir, output_dir), "feature", expected
-    )
+    described = features.prepare_feature_matrix(spark, tables.dir, output_dir)
+    assert_close(described, "feature", full.description())
 
     warehouse = Warehouse(spark, output_dir)
     pipeline = package.load(spark, warehouse.location("feature_pipeline"))

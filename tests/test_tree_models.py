@@ -5,16 +5,17 @@ does not depend on the number of trees.
 """
 
 import json
-from dataclasses import replace
+from dataclasses import astuple, replace
 from operator import itemgetter
+from threading import BoundedSemaphore
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from forecourt.models import catalog, package, tuning
-from forecourt.models.training_set import TrainingSet
-from forecourt.models.trees import Boosting, EarlyStopping, Forest
+from forecourt.models.training_set import MAX_CELLS_PER_PARTITION, TrainingSet, tree_partitions
+from forecourt.models.trees import Boosting, Forest, best_round
 from forecourt.plans import features, fitting, study, training
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.warehouse import Warehouse
@@ -90,7 +91,9 @@ def test_early_stopping_keeps_the_best_rounds(spark, larger_tables, matrix, outp
         .regressor
     )
     assert r2_of(rows) > 0.7
-    assert rows[0]["rounds_used"] == regressor.trees.getNumTrees < 500
+    assert rows[0]["rounds_used"] == regressor.tree_count < 500
+    with regressor.groups[0].loaded() as ensemble:
+        assert ensemble.getNumTrees == regressor.tree_count
 
     held_back = regressor.predict(matrix.rows.where("held_back")).selectExpr(
         "sqrt(avg(pow(price - predicted_price, 2)))"
@@ -99,19 +102,104 @@ def test_early_stopping_keeps_the_best_rounds(spark, larger_tables, matrix, outp
 
 
 def test_patience_counts_rounds_since_the_best():
-    stopping = EarlyStopping(patience=3)
-    stopping.observe([5, 4, 4, 4.5, 3])
-    assert not stopping.has_stopped
-    stopping.observe([3, 3.5, 3.2, 1])
-    assert stopping.has_stopped
-    assert (stopping.best_round, stopping.best_error) == (5, 3)
+    errors = [5, 4, 4, 4.5, 3, 3, 3.5, 3.2, 1]
+    assert [best_round(errors, patience) for patience in (2, 3, 4)] == [2, 5, 9]
+
+
+def test_every_round_fits_the_residuals_of_the_rounds_before(matrix):
+    data, rate = TrainingSet.of(matrix), 0.3
+    (saved,) = Boosting(rounds=6, learning_rate=rate, max_depth=2).fit(data).groups
+    with saved.loaded() as ensemble:
+        trees = [tree.setFeaturesCol("vector") for tree in ensemble.trees]
+        assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 6
+        predicted = 0
+        for tree, share in zip(trees, [1, *[rate] * 5]):
+            cars = tree.transform(data.vectors()).select("id", "label", "prediction").toPandas()
+            cars = cars.set_index("id").sort_index()
+            predicted += share * (cars.label - predicted).groupby(cars.prediction).transform("mean")
+        found = dict(ensemble.transform(data.vectors()).select("id", "prediction").collect())
+    assert found == pytest.approx(dict(predicted))
+
+
+def test_the_catalog_holds_the_full_tree_settings():
+    def settings(learner):
+        return astuple(learner)[:-1]
+
+    # Rounds, learning rate, depth, leaf size, shares of rows and features, and patience.
+    assert settings(catalog.MAIN_MODELS["BoostedDepthwise"]) == (500, 0.03, 8, 3, 0.8, 0.8, None)
+    assert settings(catalog.MAIN_MODELS["BoostedHistogram"]) == (500, 0.03, 10, 20, 1, 1, 20)
+    assert settings(catalog.BASIC_MODELS["BoostedDepthwise"]) == (200, 0.05, 6, 1, 1, 1, None)
+    assert settings(catalog.STUDY_MODELS["BoostedTrees"]) == (300, 0.1, 10, 1, 1, 1, None)
+    assert settings(catalog.MAIN_MODELS["RandomForest"]) == (300, 15, 2)
+    assert settings(catalog.STUDY_MODELS["RandomForest"])[:2] == (250, 20)
 
 
 def test_a_forest_grown_in_groups_is_the_mean_of_distinct_trees(matrix, monkeypatch):
     monkeypatch.setattr("forecourt.models.trees.TREES_PER_GROUP", 2)
-    forest = Forest(trees=5, max_depth=3).fit(TrainingSet.of(matrix)).trees
-    assert forest.treeWeights == [0.2] * 5
-    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 5
+    monkeypatch.setattr("forecourt.models.trees._memory_slot", BoundedSemaphore(1))
+    data = TrainingSet.of(matrix)
+    forest, prices = Forest(trees=5, max_depth=3).fit(data), []
+    car = forest.predict_vectors(data.vectors()).first()
+    for group in forest.groups:
+        with group.loaded() as ensemble:
+            prices += [tree.predict(car.vector) for tree in ensemble.trees]
+    assert len(set(prices)) == 5
+    assert car.predicted_price == pytest.approx(np.mean(prices))
+
+
+@pytest.mark.parametrize("rows, width", [(10**4, 70), (10**10, 70), (10**7, 5000)])
+def test_a_tasks_share_of_the_training_rows_is_bounded(rows, width):
+    assert rows * width / tree_partitions(rows, width) <= MAX_CELLS_PER_PARTITION
+
+
+def test_a_trials_score_is_the_mean_over_three_separate_fits(matrix):
+    learner, scores = Boosting(rounds=3, learning_rate=0.3, max_depth=3), []
+    fold = "conv(left(md5(id), 8), 16, 10) % 100 % 3"
+    for number in range(3):
+        rest = TrainingSet(matrix.train.where(f"{fold} != {number}"), matrix.layout)
+        scores.append(r2_of(learner.fit(rest).predict(matrix.train.where(f"{fold} = {number}"))))
+    found = tuning.score_trials([learner], TrainingSet.of(matrix))
+    assert found[learner] == pytest.approx(np.mean(scores))
+
+
+def test_models_are_saved_with_their_cross_validated_scores(
+    spark, larger_tables, output_dir, monkeypatch, reports
+):
+    monkeypatch.setitem(catalog.MAIN_MODELS, "RandomForest", Forest(max_depth=-1))
+    stopping = Boosting(**SMALL_BOOSTING, patience=2)
+    monkeypatch.setitem(catalog.MAIN_MODELS, "BoostedHistogram", stopping)
+    names = ["Ridge", "ElasticNet", "RandomForest", "BoostedHistogram"]
+    result = training.cross_validate_price_models(spark, larger_tables.dir, output_dir, names)
+    models = dict(list(pd.DataFrame(dicts(result)).groupby("model_name")))
+    ranking = reports[-1].counters["ranking"]
+    assert reports[-1].counters["failed"] == ["RandomForest"]
+    assert list(ranking) == sorted(models, key=lambda name: -models[name].test_r2.iloc[0])
+
+    full = matrices.full(larger_tables)
+    alpha = models["Ridge"].alpha.iloc[0]
+    expected = [full.r2(full.ridge(alpha, full.train & ~fold), fold) for fold in full.folds]
+    assert list(models["Ridge"].r2) == pytest.approx(expected)
+    sizes = np.bincount(full.bucket[full.train] % 3)
+    assert list(models["BoostedHistogram"].held_out_rows) == list(sizes)
+    for name, folds in models.items():
+        saved = package.load(spark, Warehouse(spark, output_dir).location(f"models/{name}"))
+        summary = pytest.approx((folds.r2.mean(), folds.r2.std(ddof=0)))
+        assert (saved.metrics["cv_r2_mean"], saved.metrics["cv_r2_std"]) == summary
+        assert (folds.cv_r2_mean.iloc[0], folds.cv_r2_std.iloc[0]) == summary
+        assert set(folds.fit_rows + folds.held_out_rows) == {sizes.sum()}
+        assert folds.r2.mean() > 0.5
+        assert folds.l1_ratio.notna().all() == (name == "ElasticNet")
+
+
+def test_quick_mode_trains_only_trees(spark, larger_tables, monkeypatch):
+    small = {
+        "RandomForest": Forest(trees=2, max_depth=3),
+        "BoostedDepthwise": Boosting(rounds=2, max_depth=3),
+        "BoostedHistogram": Boosting(rounds=2, max_depth=3, patience=1),
+    }
+    monkeypatch.setattr(catalog, "MAIN_MODELS", catalog.MAIN_MODELS | small)
+    result = training.train_price_models(spark, larger_tables.dir, quick=True)
+    assert dict(result.select("model_name", "status").collect()) == dict.fromkeys(small, "trained")
 
 
 def test_cross_validation_scores_only_unseen_cars(spark, larger_tables):
@@ -266,6 +354,9 @@ def test_trials_are_distinct_and_within_range():
             for trial in trials
             for name, ends in ranges.items()
         )
+        for name, (low, high) in ranges.items():
+            values = [getattr(trial, name) for trial in trials[:6]]
+            assert low < values[0] < high and max(values) - min(values) > (high - low) / 2
 
 
 def test_tuning_prefers_the_better_trial_on_an_export_with_few_columns(
