@@ -12,11 +12,13 @@ from forecourt.functions.text import is_one_of, named, null_if, or_empty, strip
 from forecourt.functions.urls import image_file_name
 from forecourt.operators.cleaning import UNREADABLE, Columns, rejection_reason
 from forecourt.operators.joins import LookupTable
+from forecourt.operators.merge import matching, rows_for
 from forecourt.operators.partitioning import use_all_cores, with_column_once
 from forecourt.operators.ranking import first_per_key
 from forecourt.sources.schemas import LISTING_COLUMNS
 
 ATTRIBUTE_COLUMNS = [name for name in LISTING_COLUMNS if name.startswith(("details_", "model_"))]
+from forecourt.sources.scratch import stage
 
 # Export columns with the key of each in a page's tracking data.
 TRACKED_FACTS = {
@@ -176,15 +178,28 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 def latest_listings(pages: DataFrame, links: DataFrame) -> DataFrame:
     """The flattened latest fetch of each ``uri`` among the links, if that fetch is readable.
 
-    The fetches are chosen from two narrow columns, and only the chosen ones are parsed.
+    The fetches are chosen from two narrow columns of the linked pages, and only those are parsed.
     """
-    latest = pages.groupBy(F.col("url").alias("uri")).agg(F.max("page_id").alias("page_id"))
-    chosen = latest.join(links.select("uri").distinct(), "uri", "left_semi").select("page_id")
-    fetches = LookupTable.of(chosen).join_to(use_all_cores(pages), ["page_id"], "left_semi")
+    wanted = LookupTable.of(links.select("uri").distinct())
+    linked = rows_for(pages.select(F.col("url").alias("uri"), "page_id"), wanted, ["uri"])
+    latest = linked.groupBy("uri").agg(F.max("page_id").alias("page_id"))
+    chosen = latest.join(wanted.rows, "uri", "left_semi").select("page_id")
+    fetches = use_all_cores(pages, matching(LookupTable.of(chosen), ["page_id"]))
     listings = flatten_pages(fetches).where(is_readable()).drop("status")
     return first_per_key(listings.withColumnRenamed("page_url", "uri"), ["uri"], ["page_id"])
 
 
+def extract_links(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Stored links with ``extracted``, and where that is true, the export row of their page."""
+    listings = LookupTable.of(latest_listings(pages, links))
+    extracted = F.col("page_id").isNotNull()
+    return stage(
+        listings.join_to(links.drop("external_id"), ["uri"]).withColumns(
+            {"extracted": extracted, "image_url": F.when(extracted, or_empty("image_url"))}
+        )
+    )
+
+
 def page_rejection() -> Column:
     """Why a flattened page gives no car; null when it does."""
     return F.when(is_readable(), rejection_reason()).otherwise(UNREADABLE)

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import ColumnOrName, column, null_if, present
 from forecourt.functions.urls import base_name, image_file_name
-from forecourt.operators.joins import LookupTable, salted_join
+from forecourt.operators.joins import LookupTable, flag_members
 from forecourt.operators.merge import update_rows
 from forecourt.settings import IMAGE_FOLDER
 
 
 def flag_files(rows: DataFrame, files: DataFrame, file_name: ColumnOrName, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that tells whether the folder holds a file of that name."""
-    names = files.select(F.col("file_name").alias("_file"), F.lit(True).alias(flag))
-    joined = salted_join(rows.withColumn("_file", column(file_name)), names, ["_file"])
-    return joined.drop("_file").fillna({flag: False})
+    wanted = rows.withColumn("_file", column(file_name))
+    names = files.select(F.col("file_name").alias("_file"))
+    return flag_members(wanted, names, "_file", flag).drop("_file")
 
 
 def repair_flags(cars: DataFrame, files: DataFrame) -> DataFrame:

@@ -77,13 +77,12 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large sides that splits the facts' hot keys.
 
-    One pass over the key columns finds every key with at least ``HOT_KEY_SHARE`` of the facts;
-    the sketch returns at most 1 / ``HOT_KEY_SHARE`` candidates. Only their lookup rows are
-    replicated. A fact's salt is its input partition, which a retried task reproduces. The
-    facts are read twice, so they should be stored rather than computed.
+    Only the lookup rows of hot keys are replicated. A fact's salt is its input partition, which a
+    retried task reproduces. The facts' keys are read twice more, so they should be stored rather
+    than computed.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    hot = _hot_keys(facts.selectExpr(f"{key_hash} AS key"))
     if not hot:
         return facts.join(lookup, list(keys), how)
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
@@ -94,7 +93,26 @@ def salted_join(
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(hashes: DataFrame) -> list[int]:
+    """The repeated keys with at least ``HOT_KEY_SHARE`` of the rows.
+
+    A sketch names a bounded number of candidates, some of them wrongly, and these are counted.
+    """
+    if not (candidates := hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]):
+        return []
+    candidate = F.expr(f"if(key IN ({', '.join(f'{value}L' for value in candidates)}), key, NULL)")
+    counts = dict(hashes.groupBy(candidate.alias("key")).count().collect())
+    least = max(2, HOT_KEY_SHARE * sum(counts.values()))
+    return [key for key in candidates if counts[key] >= least]
+
+
 def flag_members(facts: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag`` that tells whether the fact's key occurs in ``members``."""
-    keys = members.select(key).distinct().withColumn(flag, F.lit(True))
-    return salted_join(facts, keys, [key]).fillna({flag: False})
+    """Add a boolean ``flag`` that tells whether the fact's key occurs in ``members``.
+
+    While the facts have few keys, these filter ``members`` in its scan and neither is shuffled.
+    """
+    wanted, keys = LookupTable.of(facts.select(key).distinct()), members.select(key)
+    if wanted.is_small:
+        keys = wanted.join_to(keys, [key], "left_semi")
+    found = LookupTable(keys.distinct().withColumn(flag, F.lit(True)), wanted.byte_bound)
+    return found.join_to(facts, [key]).fillna({flag: False})

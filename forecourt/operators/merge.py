@@ -6,6 +6,7 @@ As long as the batch's keys can be broadcast, the rows that it does not touch ar
 
 from collections.abc import Callable, Sequence
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -48,6 +49,29 @@ def check_columns(batch: DataFrame, schema: StructType, names: Sequence[str]) ->
         raise ValueError("; ".join(problems))
 
 
+def compare_schema(stored: StructType, expected: StructType) -> list[dict[str, Any]]:
+    """One record per stored or expected column, with a status: ok, wrong_type, missing or extra."""
+    actual, wanted = (
+        {field.name: field.dataType.simpleString() for field in side} for side in (stored, expected)
+    )
+
+    def status(name: str) -> str:
+        if name not in actual or name not in wanted:
+            return "missing" if name in wanted else "extra"
+        return "ok" if actual[name] == wanted[name] else "wrong_type"
+
+    return [
+        {
+            "column_name": name,
+            "column_no": number if name in actual else None,
+            "stored_type": actual.get(name),
+            "expected_type": wanted.get(name),
+            "status": status(name),
+        }
+        for number, name in enumerate(actual | wanted, start=1)
+    ]
+
+
 def matching(batch: LookupTable, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose keys are in the batch."""
     return lambda rows: batch.keys(keys).join_to(rows, keys, "left_semi")

@@ -1,5 +1,7 @@
 """Helpers that keep expensive per-row work parallel and unrepeated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,19 @@ def source_bytes(rows: DataFrame) -> int:
     return int(source.stats().sizeInBytes())
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan that would leave most cores idle. Larger scans are not shuffled."""
+def use_all_cores(
+    scan: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Spread a small scan that would leave most cores idle. Larger scans are not shuffled.
+
+    ``narrow`` filters the rows first.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     busy_cores = scan.rdd.getNumPartitions()
     if cores < 2 * busy_cores <= 2 * cores and (files := len(scan._jdf.inputFiles())):
         # Spark cuts small files into more splits than they have row groups; the rest are empty.
         busy_cores = max(files, source_bytes(scan) // ROW_GROUP_BYTES)
-    return scan.repartition(cores) if 2 * busy_cores <= cores else scan
+    return narrow(scan).repartition(cores) if 2 * busy_cores <= cores else narrow(scan)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """First, last and numbered rows, without gathering a key's rows in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,3 +73,20 @@ def number_rows(
     return ranged.join(shifts, [*keys, "_range"]).select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
     )
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], number: str, sums: Mapping[str, str], span: int = 100_000
+) -> DataFrame:
+    """Add, under each name in ``sums``, a column's total up to the row's ``number`` in its key.
+
+    One window runs within each ``span`` of numbers and one over the totals of the spans, so no
+    task holds all rows of a key.
+    """
+    spanned = rows.withColumn("_span", F.floor(F.col(number) / span))
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spanned.groupBy(*keys, "_span").agg(*named({n: F.sum(c) for n, c in sums.items()}))
+    carried = carried.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in sums})
+    within = Window.partitionBy(*keys, "_span").orderBy(number)
+    totals = {name: F.col(name) + F.sum(column).over(within) for name, column in sums.items()}
+    return spanned.join(carried, [*keys, "_span"]).select(*rows.columns, *named(totals))

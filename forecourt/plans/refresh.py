@@ -10,12 +10,17 @@ from forecourt.operators import cleaning, crawl_logs, detail_pages, feed, images
 from forecourt.operators.ranking import first_per_key, top_per_key
 from forecourt.reporting import count_rows, report
 from forecourt.settings import JOB_TIME
-from forecourt.sources.scratch import checkpoint, stage
+from forecourt.sources.scratch import checkpoint, small_frame, stage
 from forecourt.sources.warehouse import Warehouse
 
 TRIAL_CAP = 10
 RECENT_LOGS = 3
 
+_OUTCOMES = """
+    uri string, run_id long, outcome string, external_id string, price double,
+    image_downloaded boolean
+"""
+
 
 def feed_scan_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's scan of the feed stops, and why."""
@@ -48,22 +53,25 @@ def incremental_refresh(
     """Insert the listings that the feed shows as new, and close each source's open crawl log.
 
     ``max_new_listings`` limits each run to its first new links. Nothing is written in a dry
-    run, nor while ``cars`` is empty: a scan could never catch up, so a full crawl must come
-    first. The job reports failure when more pages fail than cars are inserted. Returns each new
-    link with its outcome: 'inserted', 'duplicate', 'skipped' (invalid) or 'error' (no page).
+    run. Any other run stops without a result while ``cars`` is empty: a scan could never catch
+    up, so a full crawl must come first. The job reports failure when more pages fail than cars
+    are inserted. Returns each new link with its outcome: 'inserted', 'duplicate', 'skipped'
+    (invalid) or 'error' (no page).
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     cars = warehouse.read("cars")
+    if not dry_run and cars.isEmpty():
+        report("incremental_refresh", not_written="cars is empty")
+        return small_frame(spark, [], _OUTCOMES)
     candidates = _read_new_listings(warehouse, max_new_listings)
     batch = loading.first_captures(candidates, ["run_id", "new_no"], F.col("rejection"))
     additions = loading.new_cars(batch, cars, now, keep=["uri", "has_image"])
     additions = additions.withColumn("image_downloaded", F.col("has_image")).drop("has_image")
 
-    if dry_run or cars.isEmpty():
+    if dry_run:
         outcomes = _outcomes(candidates, additions)
         counts = _count_outcomes(outcomes)
-        reason = "dry run" if dry_run else "cars is empty"
-        report("incremental_refresh", ok=_went_well(counts), not_written=reason, **counts)
+        report("incremental_refresh", ok=_went_well(counts), not_written="dry run", **counts)
         return outcomes
     with warehouse.transaction("incremental_refresh") as change:
         outcomes = _outcomes(candidates, change.append("cars", additions))

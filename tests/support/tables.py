@@ -1,6 +1,8 @@
 """Tables as lists of dicts, read and written without Spark."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -88,3 +90,17 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """A list that ends up with the rows that each stage of the ``with`` block has shuffled."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    yield counts
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds):
+            counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())

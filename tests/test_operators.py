@@ -85,6 +85,18 @@ def test_salting_spreads_hot_and_null_keys(spark, skewed, no_broadcast):
     assert tasks[None] > 1
 
 
+def test_unique_keys_are_not_salted(spark):
+    keys = spark.range(100_000).toDF("key")
+    assert "_salt" not in physical_plan(salted_join(keys, keys, ["key"]))
+
+
+def test_running_totals_carry_over_between_spans(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id AS number", "id * id AS amount")
+    totals = ranking.running_totals(rows, ["key"], "number", {"total": "amount"}, span=7)
+    whole = F.sum("amount").over(Window.partitionBy("key").orderBy("number"))
+    assert_same_rows(totals, rows.withColumn("total", whole))
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
     wide = LookupTable.of(spark.range(40).selectExpr("id AS key", "repeat('x', 1000000) AS text"))
     narrow = LookupTable.of(spark.range(40).toDF("key"))
