@@ -50,6 +50,7 @@ def numbers() -> Columns:
         "weight": _first_integer("model_weight_kg", "attr_weight_kg"),
         "towing_capacity": F.when(towing == F.rint(towing), towing.try_cast("int")),
         "doors": plain_integer("model_doors"),
+        "tank_capacity": plain_integer("model_tankkapacitet"),
     }
 
 
@@ -82,7 +83,6 @@ def car_columns() -> Columns:
         **each(present, "euro_norm periodic_tax source_url dealer_name"),
         **each(plain_integer, "year gear_count cylinders range_km energy_consumption airbags"),
         **each(plain_integer, "width length height trunk_size load_capacity max_towing_weight"),
-        "tank_capacity": _first_integer("model_tank_capacity_l", "model_tankkapacitet"),
         **numbers(),
         **texts(),
         "seats": F.lit(None).cast("int"),

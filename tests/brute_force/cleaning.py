@@ -192,7 +192,7 @@ def upserted(row):
         "battery_capacity": as_float(danish(own("battery_capacity"))),
         "top_speed": integer("top_speed", "attr_top_speed_kmh"),
         "weight": integer("weight", "attr_weight_kg"),
-        "tank_capacity": integer("tank_capacity", "model_tankkapacitet"),
+        "tank_capacity": integer("model_tankkapacitet"),
         "towing_capacity": exact_int(danish(own("towing_capacity"))),
         "transmission": own("details_geartype") or own("attr_gear_type"),
         "color": own("color") or own("attr_color"),
