@@ -1,12 +1,13 @@
 """From rows of listing text to batches that can be merged into ``cars``.
 
-Each loader reads its input once: a single aggregate picks one row per listing and gathers the
-rejected rows under a null key, so the counters come out of the same small result.
+The input is parsed once into Parquet. A single aggregate over a few narrow columns picks one row
+per listing and gathers the rejected rows under a null key, so the counters come out of the same
+small result. Only the rows that are needed in the end are then fetched whole and cleaned.
 """
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,18 +21,27 @@ from forecourt.operators.joins import LookupTable, total_bytes
 from forecourt.operators.merge import absent_rows, conform, upsert_rows
 from forecourt.operators.ranking import first_per_key, last_per_key
 from forecourt.sources.schemas import CARS
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, stage
 
 KEY = "external_id"
 
 
 @dataclass(frozen=True)
 class ListingBatch:
-    """One row per usable listing, with the number of input rows behind it in ``copies``."""
+    """One row per usable listing, with the number of input rows behind it in ``copies``.
+
+    Where the listings are only keys, their ``source_row`` points into the stored ``texts``.
+    """
 
     listings: LookupTable
     usable_rows: int
     rejected: Counter[str]
+    texts: DataFrame | None = None
+
+    def fetch(self, listings: DataFrame) -> DataFrame:
+        """The whole input rows behind some of the listings."""
+        wanted = LookupTable.of(listings.select("source_row"))
+        return wanted.join_to(self.texts, ["source_row"], "left_semi")
 
     @property
     def rejected_rows(self) -> int:
@@ -67,26 +77,34 @@ def _keyed(rows: DataFrame, key: Column, rejection: Column) -> DataFrame:
     return tagged.withColumn(KEY, F.when(F.col("rejection").isNull(), key))
 
 
-def _bookkeeping(now: datetime) -> dict[str, Column]:
-    return {"id": stable_id("car", KEY), "created_at": timestamp(now), "updated_at": timestamp(now)}
+def _choose_rows(
+    listings: DataFrame, key: Column, rejection: Column, order: Sequence[str], choose: Callable
+) -> ListingBatch:
+    texts = stage(listings.withColumn("source_row", F.monotonically_increasing_id()))
+    narrow = _keyed(texts, key, rejection).select(KEY, "rejection", "source_row", *order)
+    chosen = choose(narrow, [KEY, "rejection"], [*order, "source_row"], count_as="copies")
+    return replace(ListingBatch.of(chosen), texts=texts)
+
+
+def _bookkeeping(key: Column, now: datetime) -> dict[str, Column]:
+    return {"id": stable_id("car", key), "created_at": timestamp(now), "updated_at": timestamp(now)}
 
 
 def first_captures(
     listings: DataFrame, order: Sequence[str], rejection: Column | None = None
 ) -> ListingBatch:
-    """The first valid row of each listing, still as text. The import's rules decide validity."""
+    """Where each listing's first valid row is. The import's rules decide validity."""
     rejection = cleaning.rejection_reason() if rejection is None else rejection
-    keyed = _keyed(listings, cleaning.listing_key(), rejection)
-    return ListingBatch.of(first_per_key(keyed, [KEY, "rejection"], order, count_as="copies"))
+    return _choose_rows(listings, cleaning.listing_key(), rejection, order, first_per_key)
 
 
 def new_cars(
     batch: ListingBatch, cars: DataFrame, now: datetime, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Rows for ``cars`` from the listings that it lacks. Only these are cleaned."""
-    unknown = absent_rows(cars, batch.listings, [KEY])
-    cleaned = unknown.select(*named({**cleaning.car_columns(), **_bookkeeping(now)}), *keep)
-    return conform(cleaned, CARS, keep)
+    unknown = batch.fetch(absent_rows(cars, batch.listings, [KEY]))
+    columns = {**cleaning.car_columns(), **_bookkeeping(cleaning.listing_key(), now)}
+    return conform(unknown.select(*named(columns), *keep), CARS, keep)
 
 
 def latest_captures(listings: DataFrame, now: datetime) -> ListingBatch:
@@ -96,10 +114,11 @@ def latest_captures(listings: DataFrame, now: datetime) -> ListingBatch:
     """
     columns = upsert_cleaning.car_columns()
     missing = [F.when(columns[name].isNull(), name) for name in upsert_cleaning.REQUIRED_COLUMNS]
-    keyed = _keyed(listings, F.col(KEY), null_if(F.concat_ws(",", *missing), ""))
-    latest = last_per_key(keyed, [KEY, "rejection"], ["row_no"], count_as="copies")
-    cleaned = named({**columns, **_bookkeeping(now)})
-    return ListingBatch.of(latest.select("row_no", "rejection", "copies", *cleaned))
+    rejection = null_if(F.concat_ws(",", *missing), "")
+    batch = _choose_rows(listings, F.col(KEY), rejection, ["row_no"], last_per_key)
+    cleaned = named({**columns, **_bookkeeping(F.col(KEY), now)})
+    latest = batch.fetch(batch.listings.rows).select("row_no", *cleaned)
+    return replace(batch, listings=LookupTable.of_stored(stage(latest)), texts=None)
 
 
 def missing_required(batch: ListingBatch) -> dict[str, int]:

@@ -43,7 +43,7 @@ def import_dry_run_counts(
 ) -> DataFrame:
     """What an import would skip and insert, and the table's size afterwards. Writes nothing."""
     warehouse = Warehouse(spark, data_dir)
-    return loading.import_forecast(_export(warehouse, csv_path), warehouse.read("cars"))
+    return loading.import_forecast(read_export(warehouse, csv_path), warehouse.read("cars"))
 
 
 def quarantine_invalid_listings(
@@ -51,7 +51,7 @@ def quarantine_invalid_listings(
 ) -> DataFrame:
     """Set aside, whole and with the reason, the export rows that an import would skip."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    judged = _export(warehouse, csv_path).withColumn("reason", cleaning.rejection_reason())
+    judged = read_export(warehouse, csv_path).withColumn("reason", cleaning.rejection_reason())
     with warehouse.transaction("quarantine_invalid_listings") as change:
         rejected = change.replace("quarantined_listings", judged.dropna(subset=["reason"]))
     return rejected.select("row_no", "reason", "external_id", "url", "brand", "model", "price")
@@ -71,7 +71,7 @@ def upsert_listings(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     cars = warehouse.read("cars")
-    batch = loading.latest_captures(_export(warehouse, csv_path), now)
+    batch = loading.latest_captures(read_export(warehouse, csv_path), now)
     with warehouse.transaction("upsert_listings") as change:
         written = change.replace("cars", loading.upsert_cars(cars, batch.listings))
         before, checks = cars.count(), integrity.table_summary(written).first()
@@ -142,7 +142,7 @@ def export_listings_csv(
     )
 
 
-def _export(warehouse: Warehouse, csv_path: str | None) -> DataFrame:
+def read_export(warehouse: Warehouse, csv_path: str | None) -> DataFrame:
     """The CSV export at the path, or without one the ``raw_listings`` table."""
     if csv_path is None:
         return warehouse.read("raw_listings")
@@ -153,7 +153,7 @@ def _backfill(
     warehouse: Warehouse, csv_path: str | None, job: str, overwrite: merge.Overwrite
 ) -> DataFrame:
     cars, columns = warehouse.read("cars"), cleaning.backfill_columns()
-    batch = loading.latest_values(use_all_cores(_export(warehouse, csv_path)), columns)
+    batch = loading.latest_values(use_all_cores(read_export(warehouse, csv_path)), columns)
     updated = merge.update_rows(cars, batch.listings, loading.KEY, list(columns), overwrite)
     unknown = merge.absent_rows(cars, batch.listings, [loading.KEY])
     with warehouse.transaction(job) as change:

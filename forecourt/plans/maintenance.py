@@ -2,13 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.scratch import small_frame
 from forecourt.sources.warehouse import Warehouse
 
 
 def compact_table(
     spark: SparkSession, data_dir: str, table: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the many small files that streams and imports add to a table into evenly sized ones."""
+    """Merge the many small files that streams and imports add to a table into evenly sized ones.
+
+    Compacting ``cars`` also absorbs its pending updates.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with warehouse.transaction("compact_table") as change:
         return change.replace(table, warehouse.read(table).hint("rebalance"))
+
+
+def retention_worklist(spark: SparkSession, data_dir: str, keep_versions: int = 10) -> DataFrame:
+    """The paths that only versions before the newest ``keep_versions`` use, and that can go.
+
+    No job deletes anything. Hand this list to whatever manages the storage, once no other folder
+    or running job still builds on those versions.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    paths = Warehouse(spark, data_dir, data_dir).superseded_folders(keep_versions)
+    return small_frame(spark, zip(paths), "path string")

@@ -1,22 +1,29 @@
 """The image folder as a table."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import base_name
+from forecourt.sources.scratch import small_frame
 
 
 def list_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files as ``image_files`` rows. No file is opened; Spark skips empty ones."""
+    """The folder's files as ``image_files`` rows. No file is opened.
+
+    A scan skips empty files, so the names come from the listing that Spark made to plan it. An
+    empty file has size 0 and no ``modified_at``.
+    """
+    files = spark.read.format("binaryFile").load(str(folder))
     modified = F.convert_timezone(
         None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
     )
-    return (
-        spark.read.format("binaryFile")
-        .load(str(folder))
-        .select(
-            base_name("path").alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            modified.alias("modified_at"),
-        )
+    scanned = files.select(
+        base_name("path").alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        modified.alias("modified_at"),
     )
+    names = ([unquote(uri.rpartition("/")[2])] for uri in files.inputFiles())
+    listed = small_frame(spark, names, "file_name string")
+    return listed.join(scanned, "file_name", "left").fillna({"size_bytes": 0})

@@ -168,6 +168,18 @@ DERIVED_TABLES = {
     "imported_pages": schema(
         ("external_id", TEXT), ("page_id", LONG), *_CAR_SUMMARY, ("listing_date", TIME)
     ),
+    "imported_files": schema(("external_id source_file", TEXT)),
+    "listing_predictions": schema(
+        ("row_no", LONG), ("external_id", TEXT), ("price predicted_price", DOUBLE)
+    ),
+    "car_updates": StructType([*CARS, StructField("row_no", LONG)]),
+    "crawl_checkpoint_log": schema(
+        ("run_id", LONG),
+        ("phase", TEXT),
+        ("checkpoint_no", INT),
+        ("saved_at", TIME),
+        ("handled remaining rows_added state_added", LONG),
+    ),
     "listing_captures": schema(("external_id", TEXT), ("row_no", LONG), ("was_stored", BOOLEAN)),
     "first_seen_links": schema(("run_id", LONG), ("uri external_id", TEXT), ("page_id", LONG)),
     "counted_pages": schema(("page_id run_id", LONG), ("outcome", TEXT), ("fetched_at", TIME)),

@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Session setting that declares a ``file:`` folder to be mounted on every machine of the cluster.
+SHARED_MOUNT_SETTING = "spark.forecourt.sharedMount"
+
+_ONE_MACHINE = r"local(-cluster)?(\[.*\])?|spark://(localhost|127\.[\d.]+):\d+"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder that
-    lasts as long as the process.
+    lasts as long as the process. A cluster refuses a folder on a machine's own disk.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,6 +32,9 @@ def scratch_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="forecourt-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)
+    is_mounted = spark.conf.get(SHARED_MOUNT_SETTING, None) == "true"
+    if root.startswith("file:") and not (is_mounted or re.fullmatch(_ONE_MACHINE, context.master)):
+        raise RuntimeError(f"{root} is local; set {SHARED_MOUNT_SETTING} if all machines mount it")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -4,6 +4,9 @@ Plain Parquet cannot be updated in place, and overwriting a folder that is being
 data when a job dies. So every write goes to a new folder, and a job ends by adding one small
 JSON file, ``_versions/<n>.json``, that lists the folders of each table. Readers follow the
 newest such file. A job that stops early leaves only folders that nothing points to.
+
+Small, frequent updates of ``cars`` go to the table ``car_updates`` instead of rewriting files.
+Reading ``cars`` applies the latest update of each listing, and writing it anew absorbs them.
 """
 
 import uuid
@@ -15,12 +18,18 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forecourt.operators.joins import LookupTable
+from forecourt.operators.merge import update_rows
+from forecourt.operators.ranking import last_per_key
 from forecourt.reporting import count_rows, report
 from forecourt.sources.files import Folder
 from forecourt.sources.schemas import INPUT_TABLES, TABLES
 from forecourt.sources.scratch import scratch_path, small_frame
 
+CAR_UPDATES = "car_updates"
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed a table after this one had read it. Running again is safe."""
@@ -69,8 +78,19 @@ class Warehouse:
         Jobs may write further columns that explain a change, such as ``action``. These stay in
         the files as an audit trail and are not part of the table.
         """
+        rows = self.read_without_updates(name)
+        if name == "cars" and self.folders(CAR_UPDATES):
+            return _with_updates(rows, self.read(CAR_UPDATES))
+        return rows
+
+    def read_without_updates(self, name: str) -> DataFrame:
+        """A table's own files. They hold all its rows and keys, but maybe not the latest values."""
         return _read(self.spark, name, self.folders(name))
 
+    def stored_schema(self, name: str) -> StructType:
+        """The columns that a table's oldest files really have, whatever it is declared to have."""
+        return self.spark.read.parquet(self.folders(name)[0]).schema
+
     def last_batch(self, stream_id: str) -> int:
         """The last micro-batch that a stream has committed, or -1."""
         return self._state["batches"].get(stream_id, -1)
@@ -81,6 +101,18 @@ class Warehouse:
         newest, _ = _newest_version(versions)
         return [versions.read_json(f"{number}.json")["change"] for number in range(1, newest + 1)]
 
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The folders under ``output_dir`` that none of the newest versions uses."""
+        versions = self._versions(self.output_dir)
+        newest, _ = _newest_version(versions)
+        old, used = set(), set()
+        for number in range(1, newest + 1):
+            for paths in versions.read_json(f"{number}.json")["folders"].values():
+                (used if number > newest - keep_versions else old).update(paths)
+        parents = {path.rpartition("/")[0] for path in used}
+        unused = old - used - parents
+        return sorted(path for path in unused if path.startswith(f"{self.output_dir}/"))
+
     @contextmanager
     def transaction(self, job: str) -> Iterator["Transaction"]:
         """Publish everything written in the ``with`` block together, unless it raises."""
@@ -141,6 +173,8 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table anew. Returns the rows as written, so they are not computed again."""
+        if name == "cars":
+            self.folders[CAR_UPDATES] = []
         return self._write(rows, self.new_folder(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -154,6 +188,10 @@ class Transaction:
         file as it is.
         """
         spark, folders = self._warehouse.spark, self._warehouse.folders(name)
+        if name == "cars" and self._warehouse.folders(CAR_UPDATES):
+            # Pending updates would hide the change, so they are absorbed with it.
+            self.folders |= {name: [], CAR_UPDATES: []}
+            return self._warehouse.read(name)
         located = locate(_read(spark, name, folders).withColumn("_file", F.input_file_name()))
         touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}
         affected = touched | {path.rpartition("/")[0] for path in touched}
@@ -196,6 +234,14 @@ def _read(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     return reduce(DataFrame.union, aligned) if scans else small_frame(spark, [], schema)
 
 
+def _with_updates(cars: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cars with the values of their listing's highest ``row_no`` among the updates."""
+    latest = last_per_key(updates, ["external_id"], ["row_no"])
+    values = [name for name in cars.columns if name not in ("id", "external_id")]
+    measured = LookupTable(latest, LookupTable.of_stored(updates).byte_bound)
+    return update_rows(cars, measured, "external_id", values).select(cars.columns)
+
+
 def _plain_path(uri: str) -> str:
     """A file's URI in the spelling that Hadoop uses for paths."""
     return unquote(uri).replace(":///", ":/", 1)

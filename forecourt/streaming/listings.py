@@ -18,12 +18,14 @@ from forecourt.operators.joins import LookupTable
 from forecourt.operators.loading import KEY
 from forecourt.plans.features import core_matrix
 from forecourt.settings import CURRENT_YEAR, JOB_TIME
-from forecourt.sources.schemas import TABLES
-from forecourt.sources.warehouse import Transaction, Warehouse
+from forecourt.sources.schemas import CARS, TABLES
+from forecourt.sources.scratch import stage
+from forecourt.sources.warehouse import CAR_UPDATES, Transaction, Warehouse
 from forecourt.streaming import runner
 from forecourt.streaming.runner import FileFormat
 
 CAPTURES = "listing_captures"
+PREDICTIONS = "listing_predictions"
 BASELINE = "LeastSquares"
 
 
@@ -44,18 +46,40 @@ def stream_import_listings(
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def insert(listings: DataFrame, change: Transaction) -> None:
-        batch = loading.first_captures(listings, ["row_no"])
-        inserted = change.append(
-            "cars", loading.new_cars(batch, warehouse.read("cars"), now, keep=["row_no"])
-        )
+        inserted = _insert_new(warehouse, change, listings, now, "row_no")
         change.append("imported_listings", merge.conform(inserted, TABLES["imported_listings"]))
-        change.record(**batch.insert_counters(inserted.count()))
 
-    stream = runner.read_landing(spark, landing_dir, "raw_listings", file_format, files_per_batch)
-    runner.commit_each_batch(stream, warehouse, "stream_import_listings", insert, follow)
+    landing = runner.Landing(landing_dir, "raw_listings", file_format, files_per_batch)
+    runner.commit_each_batch(landing, warehouse, "stream_import_listings", insert, follow)
     return warehouse.read("imported_listings")
 
 
+def stream_crawler_csv(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
+    now: datetime = JOB_TIME,
+) -> DataFrame:
+    """Insert each new listing once from the crawler's own CSV files, which must land in name order.
+
+    The files may differ in their columns and line ends, and need no row numbers. Returns the cars
+    that the stream has inserted, each with the ``source_file`` of its first valid row.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+
+    def insert(listings: DataFrame, change: Transaction) -> None:
+        inserted = _insert_new(warehouse, change, listings, now, "source_file")
+        change.append("imported_files", inserted.select(KEY, "source_file"))
+
+    landing = runner.Landing(landing_dir, "raw_listings", "csv", files_per_batch)
+    runner.commit_each_batch(landing, warehouse, "stream_crawler_csv", insert, follow)
+    imported = LookupTable.of_stored(warehouse.read("imported_files"))
+    return imported.join_to(warehouse.read("cars"), [KEY], "inner")
+
+
 def stream_upsert_listings(
     spark: SparkSession,
     data_dir: str,
@@ -65,32 +89,34 @@ def stream_upsert_listings(
     files_per_batch: int | None = None,
     follow: bool = False,
     now: datetime = JOB_TIME,
+    compact_every: int = 100,
 ) -> DataFrame:
     """Keep ``cars`` at each listing's highest ``row_no`` while export files land in any order.
 
     The applied captures are committed with the table, so an older one that arrives late is
-    recognised. A batch rewrites only the files that hold its listings. Returns each listing that
-    the stream has written, as it now stands.
+    recognised. A batch only appends: new listings to ``cars`` and known ones to its update log.
+    After ``compact_every`` batches with updates, the next one absorbs the log. Returns each listing
+    that the stream has written, as it now stands.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def upsert(listings: DataFrame, change: Transaction) -> None:
         batch = loading.latest_captures(listings, now)
-        earlier = merge.rows_for(warehouse.read(CAPTURES), batch.listings, [KEY])
-        applied = earlier.groupBy(KEY).agg(F.max("row_no").alias("applied"))
-        compared = batch.listings.rows.join(applied, KEY, "left")
-        newer = LookupTable.of(compared.where("applied IS NULL OR row_no > applied"))
         change.record(input_rows=batch.input_rows, dropped_rows=batch.rejected_rows)
-        if not newer.is_empty:
-            cars = change.take_out("cars", merge.matching(newer, [KEY]))
-            stored = merge.stored_keys(cars, newer, [KEY]).withColumn("was_stored", F.lit(True))
-            change.append("cars", loading.upsert_cars(cars, newer))
-            change.append(
-                CAPTURES, newer.rows.select(KEY, "row_no").join(stored, KEY, "left").fillna(False)
-            )
-
-    stream = runner.read_landing(spark, landing_dir, "raw_listings", file_format, files_per_batch)
-    runner.commit_each_batch(stream, warehouse, "stream_upsert_listings", upsert, follow)
+        newer = stage(_newer_captures(warehouse, batch.listings))
+        change.count(newer, updated=F.col("was_stored"), inserted=~F.col("was_stored"))
+        change.append(CAPTURES, merge.conform(newer, TABLES[CAPTURES]))
+        if len(warehouse.folders(CAR_UPDATES)) >= compact_every:
+            merged = loading.upsert_cars(warehouse.read("cars"), LookupTable.of_stored(newer))
+            change.replace("cars", merged)
+            return
+        change.append("cars", merge.conform(newer.where("NOT was_stored"), CARS))
+        if change.counters["updated"]:
+            updates = newer.where("was_stored")
+            change.append(CAR_UPDATES, merge.conform(updates, TABLES[CAR_UPDATES]))
+
+    landing = runner.Landing(landing_dir, "raw_listings", file_format, files_per_batch)
+    runner.commit_each_batch(landing, warehouse, "stream_upsert_listings", upsert, follow)
     latest = warehouse.read(CAPTURES).groupBy(KEY).agg(
         F.max("row_no").alias("row_no"), F.bool_and("was_stored").alias("was_stored")
     )
@@ -119,12 +145,40 @@ def stream_score_listings(
         train_and_save(warehouse, BASELINE, LeastSquares(), core_matrix(warehouse, current_year))
     model = package.load(spark, model_dir or warehouse.location(model_output(BASELINE)))
 
-    stream = runner.read_landing(spark, landing_dir, "raw_listings", file_format, files_per_batch)
-    cars = stream.where(cleaning.rejection_reason().isNull()).select(
-        "row_no", *named(cleaning.car_columns())
+    def score(listings: DataFrame, change: Transaction) -> None:
+        valid = listings.where(cleaning.rejection_reason().isNull())
+        priced = model.predict(valid.select("row_no", *named(cleaning.car_columns())))
+        change.append(PREDICTIONS, merge.conform(priced, TABLES[PREDICTIONS]))
+
+    landing = runner.Landing(landing_dir, "raw_listings", file_format, files_per_batch)
+    runner.commit_each_batch(landing, warehouse, "stream_score_listings", score, follow)
+    return warehouse.read(PREDICTIONS)
+
+
+def _insert_new(
+    warehouse: Warehouse, change: Transaction, listings: DataFrame, now: datetime, origin: str
+) -> DataFrame:
+    """Append the listings that ``cars`` lacks. Returns them with their ``origin`` column."""
+    batch = loading.first_captures(listings, ["row_no"])
+    cars = warehouse.read_without_updates("cars")
+    inserted = change.append("cars", loading.new_cars(batch, cars, now, keep=[origin]))
+    change.record(**batch.insert_counters(inserted.count()))
+    return inserted
+
+
+def _newer_captures(warehouse: Warehouse, listings: LookupTable) -> DataFrame:
+    """The listings that no applied capture outranks, each with whether it ``was_stored``.
+
+    Only captures from the batch's lowest row on can outrank it, so the scan skips older files.
+    """
+    lowest = listings.rows.agg(F.min("row_no")).first()[0]
+    recent = warehouse.read(CAPTURES).where(F.col("row_no") >= lowest)
+    rivals = merge.rows_for(recent, listings, [KEY])
+    applied = rivals.groupBy(KEY).agg(F.max("row_no").alias("best"))
+    stored = merge.stored_keys(warehouse.read_without_updates("cars"), listings, [KEY])
+    return (
+        listings.rows.join(applied, KEY, "left")
+        .where("best IS NULL OR row_no > best")
+        .join(stored.withColumn("was_stored", F.lit(True)), KEY, "left")
+        .fillna({"was_stored": False})
     )
-    predictions = model.predict(cars).select("row_no", KEY, "price", "predicted_price")
-    path = f"{warehouse.output_dir}/listing_predictions"
-    writer = predictions.writeStream.format("parquet").option("path", path)
-    runner.run(writer, warehouse, "stream_score_listings", follow)
-    return spark.read.schema(predictions.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Streams give the batch answer, across a stop and a replayed micro-batch."""
 
+import csv
 import os
 from collections import defaultdict
 from operator import itemgetter
@@ -8,13 +9,15 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from forecourt.functions.urls import base_name
 from forecourt.models import package
 from forecourt.sources.csv_files import write_csv
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import CAR_UPDATES, Warehouse
 from forecourt.streaming import listings, pages
 from tests.brute_force import loads
 from tests.brute_force.cleaning import imported, rejection
 from tests.brute_force.pages import flatten, links_of, once
+from tests.support.builders import listing
 from tests.support.tables import assert_same_rows, dicts, write_table
 
 
@@ -63,6 +66,61 @@ def test_import_from_landed_csv(spark, tables, tmp_path):
     assert_same_rows(result, loads.inserted_cars(tables.raw_listings, tables.cars))
 
 
+def land_crawler_csv(path, rows):
+    """CRLF lines without row numbers, and only the columns that these rows fill."""
+    names = [name for name in rows[0] if name != "row_no" and any(row.get(name) for row in rows)]
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([names, *([row[name] for name in names] for row in rows)])
+
+
+def test_the_crawlers_own_files_give_the_imports_cars(spark, tables, tmp_path, output_dir):
+    rows, landing = loads.in_order(tables.raw_listings), tmp_path / "spaced landing"
+    files = {"a.csv": rows[:2], "b.csv": rows[2:150], "c.csv": rows[150:-3], "d.csv": rows[-3:]}
+    for name in ("b.csv", "a.csv"):
+        land_crawler_csv(landing / name, files[name])
+    listings.stream_crawler_csv(spark, tables.dir, str(landing), output_dir, files_per_batch=1)
+    for marker in Path(output_dir, "_streams", "stream_crawler_csv", "commits").iterdir():
+        os.remove(marker)
+    for name in ("d.csv", "c.csv"):
+        land_crawler_csv(landing / name, files[name])
+    (landing / "empty.csv").touch()
+    result = listings.stream_crawler_csv(spark, tables.dir, str(landing), output_dir)
+
+    file_of = {row["row_no"]: name for name, own in files.items() for row in own}
+    expected = [
+        car | {"source_file": file_of[car["row_no"]]}
+        for car in loads.inserted_cars(rows, tables.cars)
+    ]
+    result = result.withColumn("source_file", base_name("source_file"))
+    assert_same_rows(result.drop("id"), expected)
+    assert_same_rows(cars_without_ids(spark, output_dir), tables.cars + expected)
+    counters = itemgetter("inserted", "duplicates", "skipped")
+    batches = Warehouse(spark, tables.dir, output_dir).history()
+    assert [sum(counters(batch)) for batch in batches] == [2, 148, len(rows) - 150]
+
+
+def test_an_upsert_batch_writes_only_its_own_rows(spark, tables, tmp_path, output_dir):
+    known = next(car["external_id"] for car in tables.cars if car["external_id"])
+    captures, landing = [], tmp_path / "landing"
+    for number in range(3):
+        price = f"{number + 1}0.000 kr."
+        batch = [listing(2 * number + n, key, price=price) for n, key in enumerate((known, "new"))]
+        captures += batch
+        land_crawler_csv(landing / f"{number}.csv", batch)
+        listings.stream_upsert_listings(
+            spark, tables.dir, str(landing), output_dir, "csv", compact_every=2
+        )
+        expected = loads.upserted_cars(captures, tables.cars)
+        assert_same_rows(cars_without_ids(spark, output_dir), expected)
+        warehouse = Warehouse(spark, output_dir)
+        written = warehouse.folders("cars")[1:] + warehouse.folders(CAR_UPDATES)
+        if number < 2:
+            assert spark.read.parquet(*written).count() == len(captures)
+        else:
+            assert not written
+
+
 def test_upsert_ignores_older_captures_that_land_later(spark, tables, output_dir, run_with_restart):
     stored = {car["external_id"] for car in tables.cars}
     expected = [
