@@ -9,7 +9,7 @@ from forecourt.functions.times import duration_text
 from forecourt.functions.urls import filter_url
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.partitioning import use_all_cores
-from forecourt.operators.ranking import first_per_key, last_per_key
+from forecourt.operators.ranking import first_per_key, last_per_key, number_rows, running_totals
 from forecourt.operators.search_pages import explode_links, parse_filter_pages
 from forecourt.settings import LINKS_PER_PAGE
 from forecourt.sources.scratch import small_frame
@@ -27,6 +27,7 @@ PRICE_LIMITS = (25000, 50000, 75000, 100000, 150000, 200000, 300000, 500000, 100
 
 _PLAN = "combo_no int, year_from int, year_to int, fuel int, price_from int, price_to int"
 COMBO = ["run_id", "combo_no"]
+LISTING = ["run_id", "external_id"]
 
 
 def _combinations() -> Iterator[tuple[int, ...]]:
@@ -94,19 +95,37 @@ def unseen_links(walked: DataFrame, seen_uris: DataFrame) -> DataFrame:
     )
 
 
-def progress(checkpoints: DataFrame, links: DataFrame) -> DataFrame:
-    """Per checkpoint, the share done and the time left at the pace since the phase's first one."""
-    is_link_phase = F.col("phase") == "links"
-    done = F.when(is_link_phase, F.array_size("completed_combos")).otherwise(
+def checkpoint_totals(log: DataFrame) -> DataFrame:
+    """Logged checkpoints with the ``rows_saved`` and ``state_size`` of their phase so far."""
+    sums = {"rows_saved": "rows_added", "state_size": "state_added"}
+    return running_totals(log, ["run_id", "phase"], "checkpoint_no", sums).drop(*sums.values())
+
+
+def checkpoint_sizes(checkpoints: DataFrame) -> DataFrame:
+    """Each checkpoint with the number of searches or listings that it has ``done``."""
+    done = F.when(F.col("phase") == "links", F.array_size("completed_combos")).otherwise(
         F.array_size("processed_ids")
     )
-    steps = checkpoints.where(F.col("phase").isin("links", "details")).select(
+    return checkpoints.where(F.col("phase").isin("links", "details")).select(
         "checkpoint_id",
         "run_id",
         "phase",
         "saved_at",
         F.zeroifnull(done).cast("long").alias("done"),
     )
+
+
+def logged_sizes(log: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The same for logged checkpoints, numbered after ``checkpoints`` in the order of saving."""
+    highest = checkpoints.agg(F.max("checkpoint_id")).first()[0] or 0
+    order = [F.desc("phase"), "checkpoint_no", "run_id"]
+    logged = number_rows(checkpoint_totals(log), [], order, "number")
+    return logged.select(F.col("number") + highest, "run_id", "phase", "saved_at", "state_size")
+
+
+def progress(steps: DataFrame, links: DataFrame) -> DataFrame:
+    """From ``checkpoint_sizes``, the share done and the time left at the phase's pace so far."""
+    is_link_phase = F.col("phase") == "links"
     total = F.when(is_link_phase, COMBINATION_COUNT).otherwise(F.zeroifnull("count"))
     baselines = (
         first_per_key(steps, ["run_id", "phase"], ["saved_at", "checkpoint_id"])

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.concurrency import run_together
-from forecourt.functions.text import or_empty
 from forecourt.functions.urls import page_url
 from forecourt.operators import crawl, detail_pages, loading
 from forecourt.operators.joins import LookupTable
@@ -20,11 +19,9 @@ from forecourt.settings import JOB_TIME
 from forecourt.sources import crawl_state
 from forecourt.sources.csv_files import read_text_csv
 from forecourt.sources.schemas import LISTING_COLUMNS
-from forecourt.sources.scratch import checkpoint, stage
+from forecourt.sources.scratch import checkpoint
 from forecourt.sources.warehouse import Warehouse
 
-_AWAITING_LOAD = "detail_csv_awaiting_load"
-
 
 def crawl_plan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned searches, with how many runs completed each and how many of its pages landed."""
@@ -63,9 +60,16 @@ def crawl_fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each crawl phase had come at every checkpoint, and how long the rest would take."""
+    """How far each crawl phase had come at every checkpoint, and how long the rest would take.
+
+    The checkpoints that ``crawl_with_checkpoints`` has logged follow those that were supplied.
+    """
     warehouse = Warehouse(spark, data_dir)
-    return crawl.progress(warehouse.read("crawl_checkpoints"), warehouse.read("listing_links"))
+    supplied = warehouse.read("crawl_checkpoints")
+    sizes = crawl.checkpoint_sizes(supplied)
+    if warehouse.folders(crawl_state.CHECKPOINT_LOG):
+        sizes = sizes.union(crawl.logged_sizes(warehouse.read(crawl_state.CHECKPOINT_LOG), supplied))
+    return crawl.progress(sizes, crawl_state.read_links(warehouse))
 
 
 def crawl_collect_links(
@@ -164,29 +168,18 @@ def _collect_links(warehouse: Warehouse, saved_links: DataFrame, now: datetime)
 def _extract_details(
     warehouse: Warehouse, links: DataFrame, now: datetime, checkpoint_json: str | None = None
 ) -> DataFrame:
-    listing = ["run_id", "external_id"]
     saved = crawl_state.read_checkpoint(warehouse, "details", checkpoint_json)
     processed = LookupTable.of(crawl.members(saved, "processed_ids", "external_id"))
-    pending = checkpoint(processed.join_to(links, listing, "left_anti"))
-
-    pages = LookupTable.of(detail_pages.latest_listings(warehouse.read("detail_pages"), pending))
-    extracted = F.col("page_id").isNotNull()
-    handled = stage(
-        pages.join_to(pending.drop("external_id"), ["uri"]).withColumns(
-            {"extracted": extracted, "image_url": F.when(extracted, or_empty("image_url"))}
-        )
-    )
-    rows = handled.where("extracted").drop("row_no", "run_id", "uri", "extracted")
-    lists = {"processed_ids": processed.rows.union(pending.select(*listing).distinct())}
+    pending = checkpoint(processed.join_to(links, crawl.LISTING, "left_anti"))
+    handled = detail_pages.extract_links(warehouse.read("detail_pages"), pending)
+    lists = {"processed_ids": processed.rows.union(pending.select(*crawl.LISTING).distinct())}
     with warehouse.transaction("crawl_extract_details") as change:
-        export = change.new_folder(crawl_state.DETAIL_EXPORTS, append=True)
         state_folder = change.new_folder(crawl_state.CHECKPOINTS["details"])
         writes = [
-            lambda: crawl_state.write_details(rows, export),
+            lambda: crawl_state.add_details(warehouse, change, handled),
             lambda: crawl_state.write_checkpoint(lists, state_folder, now),
         ]
         run_together(warehouse.spark, writes)
-        change.folders[_AWAITING_LOAD] = [*warehouse.folders(_AWAITING_LOAD), export]
         change.count(handled, extracted=F.col("extracted"), failed_pages=~F.col("extracted"))
     return handled
 
@@ -196,12 +189,12 @@ def _load_details(warehouse: Warehouse, now: datetime) -> DataFrame:
         read_text_csv(warehouse.spark, folder).select(
             F.col("page_id").cast("long"), *LISTING_COLUMNS
         )
-        for folder in warehouse.folders(_AWAITING_LOAD)
+        for folder in warehouse.folders(crawl_state.AWAITING_LOAD)
     ]
     batch = loading.first_captures(reduce(DataFrame.union, exports), ["page_id"])
     cars = loading.new_cars(batch, warehouse.read("cars"), now, keep=["page_id"])
     with warehouse.transaction("full_crawl_load") as change:
         inserted = change.append("cars", cars)
-        change.folders[_AWAITING_LOAD] = []
+        change.folders[crawl_state.AWAITING_LOAD] = []
         change.record(**batch.insert_counters(inserted.count()))
     return inserted

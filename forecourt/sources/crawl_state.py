@@ -18,19 +18,20 @@ from forecourt.operators.joins import LookupTable
 from forecourt.operators.merge import conform
 from forecourt.sources.csv_files import export_order, read_numbered_csv, write_csv
 from forecourt.sources.files import Folder
-from forecourt.sources.schemas import TABLES
+from forecourt.sources.schemas import LISTING_COLUMNS, TABLES
 from forecourt.sources.scratch import small_frame
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Transaction, Warehouse
 
 LINK_LIST = "link_list_csv"
 DETAIL_EXPORTS = "detail_csv"
+AWAITING_LOAD = "detail_csv_awaiting_load"
+CHECKPOINT_LOG = "crawl_checkpoint_log"
 CHECKPOINTS = {"links": "links_checkpoint", "details": "details_checkpoint"}
 
 LINK_COLUMNS = ("uri", "image_url", "external_id")
 # The run that links and checkpoints belong to when their files name none.
 UNNAMED_RUN = 0
 ITEMS_PER_SHARD = 50_000
-MAX_DISCOVERED_COLUMNS = 500
 
 _CHECKPOINT_LISTS = {
     "links": {"completed_combos": "array<int>", "seen_uris": "array<string>"},
@@ -43,17 +44,22 @@ def read_links(warehouse: Warehouse, path: str | None = None) -> DataFrame:
 
     ``path`` names CSV files to read instead, with ``run_id`` as a column or a partition folder.
     """
-    saved, schema = warehouse.location(LINK_LIST), TABLES["listing_links"]
+    saved, schema = warehouse.folders(LINK_LIST), TABLES["listing_links"]
     if not (path or saved):
         return warehouse.read("listing_links")
-    try:
-        links = read_numbered_csv(warehouse.spark, path or saved)
-    except FileNotFoundError:
-        # A saved list without any link is a folder without files.
-        if path or not Folder(warehouse.spark, saved).exists():
-            raise
-        return small_frame(warehouse.spark, [], schema)
-    return conform(links, schema).fillna({"run_id": UNNAMED_RUN, "uri": "", "external_id": ""})
+    parts, earlier = [small_frame(warehouse.spark, [], schema)], 0
+    for folder in [path] if path else saved:
+        try:
+            links = read_numbered_csv(warehouse.spark, folder)
+        except FileNotFoundError:
+            # A saved list without any link is a folder without files.
+            if path or not Folder(warehouse.spark, folder).exists():
+                raise
+            continue
+        earlier += parts[-1].count()
+        parts.append(conform(links.withColumn("row_no", F.col("row_no") + earlier), schema))
+    defaults = {"run_id": UNNAMED_RUN, "uri": "", "external_id": ""}
+    return reduce(DataFrame.union, parts).fillna(defaults)
 
 
 def write_links(links: DataFrame, order: Sequence[str], path: str) -> None:
@@ -68,7 +74,7 @@ def read_checkpoint(warehouse: Warehouse, phase: str, initial: str | None = None
     ``initial`` names a JSON checkpoint to start from as long as no job has saved a newer one.
     """
     lists = _CHECKPOINT_LISTS[phase]
-    if path := warehouse.location(CHECKPOINTS[phase]) or initial:
+    if path := warehouse.folders(CHECKPOINTS[phase]) or initial:
         schema = ", ".join(["run_id bigint", *(f"{name} {kind}" for name, kind in lists.items())])
         saved = warehouse.spark.read.schema(schema).json(path, mode="FAILFAST")
         return saved.fillna({"run_id": UNNAMED_RUN})
@@ -97,23 +103,17 @@ def write_checkpoint(
     lines.withColumn("timestamp", F.lit(now.isoformat())).write.json(path)
 
 
-def write_details(
-    listings: DataFrame, path: str, max_discovered: int = MAX_DISCOVERED_COLUMNS
-) -> None:
-    """Write flattened pages as a wide export, with a column for every label that they use.
+def add_details(warehouse: Warehouse, change: Transaction, handled: DataFrame) -> None:
+    """Export the extracted ones among handled links, and queue that export for loading."""
+    export = change.new_folder(DETAIL_EXPORTS, append=True)
+    listings = handled.where("extracted").select("page_id", *LISTING_COLUMNS, "other_attributes")
+    write_details(listings, export)
+    change.folders[AWAITING_LOAD] = [*warehouse.folders(AWAITING_LOAD), export]
 
-    Should the pages use more unknown labels than a header can sensibly hold, the rarer ones are
-    kept as a JSON object in the column ``other_attributes``.
-    """
-    labels = listings.select(F.explode(F.map_keys("other_attributes")).alias("name"))
-    by_use = labels.groupBy("name").count().orderBy(F.desc("count"), "name")
-    names = [row.name for row in by_use.take(max_discovered + 1)]
-    discovered = names[:max_discovered]
-    other = F.col("other_attributes")
-    wide = listings.withColumns({name: other[name] for name in discovered})
-    if len(names) > len(discovered):
-        rest = F.map_filter(other, lambda name, _: ~name.isin(discovered))
-        wide = wide.withColumn("other_attributes", F.to_json(rest))
-    else:
-        wide = wide.drop("other_attributes")
+
+def write_details(listings: DataFrame, path: str) -> None:
+    """Write flattened pages as a wide export, with a column for every label that they use."""
+    labels = listings.select(F.explode(F.map_keys("other_attributes"))).distinct().collect()
+    discovered = {name: F.col("other_attributes")[name] for (name,) in labels}
+    wide = listings.withColumns(discovered).drop("other_attributes")
     write_csv(wide.selectExpr(*map(quoted, export_order(wide.columns))), path)

@@ -1,11 +1,11 @@
 """The crawls as plain loops over pages."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import takewhile
 from operator import itemgetter
 
 from tests.brute_force.cleaning import imported, rejection
-from tests.brute_force.loads import inserted_cars
+from tests.brute_force.loads import in_order, inserted_cars
 from tests.brute_force.pages import flatten, links_of, once
 
 SEARCH = (
@@ -124,6 +124,32 @@ def crawled_cars(tables):
     return inserted_cars([row for row in rows if row["status"] == "ok"], tables.cars, "page_id")
 
 
+def saved_checkpoints(tables, intervals):
+    """The checkpoints of an uninterrupted crawl. A step is its saved rows and its state entry."""
+    read, added, steps = _page_reader(tables), collected_links(tables), defaultdict(list)
+    rows_of = Counter((link["run_id"], link["combo_no"]) for link in added)
+    for run, combo, _, awaited in _walks(tables):
+        if awaited != 1:
+            steps[run, "links"].append((rows_of[run, combo], None if awaited else combo))
+    for link in _unprocessed(tables, in_order(tables.listing_links) + added):
+        steps[link["run_id"], "details"].append((read(link)["status"] == "ok", link["external_id"]))
+    for (run, phase), own in steps.items():
+        state = "completed_combos" if phase == "links" else "processed_ids"
+        given = saved(tables, run, phase, state)
+        stops = [*range(intervals[phase], len(own), intervals[phase]), len(own)]
+        for number, handled in enumerate(stops, start=1):
+            rows, entries = zip(*own[:handled])
+            yield {
+                "run_id": run,
+                "phase": phase,
+                "checkpoint_no": number,
+                "handled": handled,
+                "remaining": len(own) - handled,
+                "rows_saved": sum(rows),
+                "state_size": len({*given, *entries} - {None}),
+            }
+
+
 def progress(tables):
     link_counts = Counter(link["run_id"] for link in tables.listing_links)
     baselines, rows = {}, []

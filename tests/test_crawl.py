@@ -2,19 +2,19 @@
 
 import csv
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.plans import crawl
+from forecourt.plans import crawl, stepwise_crawl
 from forecourt.settings import JOB_TIME
 from forecourt.sources import crawl_state
 from forecourt.sources.schemas import LEADING_COLUMNS
 from forecourt.sources.warehouse import Warehouse
 from tests.brute_force import crawl as brute_force
 from tests.support.builders import ad_url, detail_html, detail_page
-from tests.support.tables import Tables, assert_same_rows, dicts, local_path
+from tests.support.tables import Tables, assert_same_rows, local_path
 
 
 def csv_rows(folder):
@@ -121,15 +121,53 @@ def test_a_long_checkpoint_is_cut_into_shards(spark, tmp_path):
     assert sorted(int(item) for shard in shards for item in shard) == list(range(300))
 
 
-def test_labels_beyond_the_header_limit_are_kept_as_json(spark, tmp_path):
-    rows = spark.sql("SELECT * FROM VALUES ('1', map('a', 'x', 'b', 'y')), ('2', map('a', 'z'))")
-    crawl_state.write_details(
-        rows.toDF("url", "other_attributes"), str(tmp_path / "wide"), max_discovered=1
-    )
-    assert_same_rows(
-        dicts(csv_rows(tmp_path / "wide")),
-        [
-            {"url": "1", "a": "x", "other_attributes": '{"b":"y"}'},
-            {"url": "2", "a": "z", "other_attributes": "{}"},
-        ],
+def test_every_label_gets_its_own_column(spark, tmp_path):
+    rows = spark.range(600).selectExpr("string(id) AS url", "map('label.' || id, 'x')")
+    crawl_state.write_details(rows.toDF("url", "other_attributes"), str(tmp_path / "wide"))
+    export = csv_rows(tmp_path / "wide")
+    assert list(export[0]) == ["url", *sorted(f"label.{number}" for number in range(600))]
+    for row in export:
+        assert [name for name in row if row[name] == "x"] == [f"label.{row['url']}"]
+
+
+def test_a_crawl_stopped_inside_each_phase_goes_on(spark, tables, output_dir, monkeypatch):
+    expected = list(brute_force.saved_checkpoints(tables, {"links": 2, "details": 7}))
+
+    def run():
+        return stepwise_crawl.crawl_with_checkpoints(spark, tables.dir, output_dir, 2, 7, 2)
+
+    def stop_at_second_commit(phase):
+        log_rows, commits = stepwise_crawl._Phases._log_rows, []
+
+        def failing(phases, steps, current):
+            commits.append(current)
+            if commits.count(phase) == 2:
+                raise KeyboardInterrupt
+            return log_rows(phases, steps, current)
+
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(stepwise_crawl._Phases, "_log_rows", failing)
+            run()
+
+    stop_at_second_commit("links")
+    stop_at_second_commit("details")
+    halfway = Warehouse(spark, output_dir, output_dir).history()[-1]["checkpoint_no"]
+    so_far = [row for row in expected if row["phase"] == "links" or row["checkpoint_no"] <= halfway]
+    links = tables.listing_links + brute_force.collected_links(tables)
+    link_counts = Counter(link["run_id"] for link in links)
+    for row in so_far:
+        total = 1500 if row["phase"] == "links" else link_counts[row["run_id"]]
+        row |= {"done": row["state_size"], "total": total}
+    supplied = max(row["checkpoint_id"] for row in tables.crawl_checkpoints)
+    progress = crawl.crawl_progress(spark, output_dir).where(F.col("checkpoint_id") > supplied)
+    assert len(so_far) < len(expected)
+    assert_same_rows(progress.select("run_id", "phase", "done", "total"), so_far)
+
+    assert_same_rows(run(), expected)
+    exports = Warehouse(spark, output_dir).folders(crawl_state.DETAIL_EXPORTS)
+    finals = [row for row in expected if row["phase"] == "details" and not row["remaining"]]
+    assert sum(len(csv_rows(local_path(folder))) for folder in exports) == sum(
+        row["rows_saved"] for row in finals
     )
+    loaded = crawl.full_crawl_load(spark, tables.dir, output_dir)
+    assert_same_rows(loaded, brute_force.crawled_cars(tables))
