@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.identity import stable_id
 from forecourt.functions.times import timestamp
@@ -19,10 +20,34 @@ from forecourt.reporting import count_rows
 from forecourt.settings import JOB_TIME
 from forecourt.sources.csv_files import read_legacy_csv
 from forecourt.sources.schemas import CARS
-from forecourt.sources.scratch import stage
+from forecourt.sources.scratch import small_frame, stage
 from forecourt.sources.warehouse import Warehouse
 
 _UPDATED_COLUMNS = [name for name in BATCH_COLUMNS if name != "url"]
+_BATCH_SCHEMA = StructType([CARS[name] for name in BATCH_COLUMNS])
+_FAULTS = ("missing", "wrong_type")
+_COLUMN_CHECKS = """
+    table_name string, column_name string, column_no int, stored_type string,
+    expected_type string, status string, loadable boolean
+"""
+
+
+def check_cars_schema(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, table_name: str = "cars"
+) -> DataFrame:
+    """Compare the columns that a stored cars table really has with those the bulk load needs.
+
+    The table is the Parquet file or folder at ``table_path``, or else ``cars``. Only its footers
+    are read. It is ``loadable`` unless a column is missing or has another type.
+    """
+    if table_path:
+        stored = spark.read.parquet(table_path).schema
+    else:
+        stored = Warehouse(spark, data_dir).stored_schema("cars")
+    columns = merge.compare_schema(stored, _BATCH_SCHEMA)
+    loadable = all(column["status"] not in _FAULTS for column in columns)
+    rows = [column | {"table_name": table_name, "loadable": loadable} for column in columns]
+    return small_frame(spark, rows, _COLUMN_CHECKS)
 
 
 def legacy_bulk_load(
@@ -34,13 +59,14 @@ def legacy_bulk_load(
 ) -> DataFrame:
     """Clean, check and repair the export, and append all of it to ``cars`` under new ids.
 
-    Integrity issues are reported but do not stop the load; a column that does not fit the
-    table's schema does. Returns the appended cars.
+    Integrity issues are reported but do not stop the load; a column that the stored table
+    lacks or holds in another type does. Returns the appended cars.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    rows = stage(_loadable_rows(warehouse, csv_path))
+    rows = _loadable_rows(warehouse, csv_path)
+    merge.check_columns(rows, warehouse.stored_schema("cars"), BATCH_COLUMNS)
+    rows = stage(rows)
     batch = integrity.repair_ranges(rows)
-    merge.check_columns(batch, CARS, BATCH_COLUMNS)
     bookkeeping = dict.fromkeys(("created_at", "updated_at"), timestamp(now))
     cars = batch.withColumns({"id": stable_id(uuid.uuid4().hex, "row_no"), **bookkeeping})
     issues = integrity.integrity_checks(rows, now.year).where("NOT passed").drop("passed")

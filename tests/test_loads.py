@@ -143,6 +143,25 @@ def test_bulk_load_appends_the_whole_batch(spark, tables, csv_of, output_dir, re
     assert counters["issues"]["doors_range"] == counters["repairs"]["doors"] > 0
 
 
+def test_a_drifted_table_is_reported_and_stops_the_bulk_load(
+    spark, tables, csv_of, tmp_path, output_dir
+):
+    sound = dicts(legacy.check_cars_schema(spark, tables.dir))
+    assert [column["status"] for column in sound].count("ok") == 54
+    assert all(column["loadable"] for column in sound)
+
+    cars, site = Warehouse(spark, tables.dir).read("cars"), str(tmp_path / "site")
+    drifted = cars.withColumn("mileage", cars.mileage.cast("string")).drop("euro_norm")
+    drifted.withColumnRenamed("dealer_name", "dealer").write.parquet(f"{site}/cars.parquet")
+    columns = {row.column_name: row[2:] for row in legacy.check_cars_schema(spark, site).collect()}
+    assert columns["mileage"] == (15, "string", "int", "wrong_type", False)
+    assert columns["euro_norm"] == (None, None, "string", "missing", False)
+    assert columns["dealer"] == (57, "string", None, "extra", False)
+    with pytest.raises(ValueError, match="mileage.*euro_norm.*dealer_name"):
+        legacy.legacy_bulk_load(spark, site, csv_of["legacy_listings"], output_dir)
+    assert not Path(output_dir).exists()
+
+
 def test_update_by_url(spark, tables, output_dir):
     expected = brute_force.updated_by_url(tables.legacy_listings, tables.cars)
     assert_same_rows(
