@@ -5,7 +5,7 @@ Each reads all of its columns in one scan rather than running a job per column.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import named, null_if, quoted
@@ -101,6 +101,40 @@ def sketch_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return _by_name(summary, names, "feature").fillna({"value_count": 0}).select(*layout)
 
 
+def drift(rows: DataFrame, described: Sequence[Row]) -> DataFrame:
+    """Per feature that ``describe`` once reported, how these rows depart from it.
+
+    Counts the values beyond its extremes, and gives the shift of the mean in its deviations.
+    """
+
+    def saved(statistic: str) -> Column:
+        return F.lit([row[statistic] for row in described]).cast("array<double>")[F.col("position")]
+
+    value, names = F.col("value"), [row.feature for row in described]
+    counts = {
+        "value_count": F.count(value),
+        "null_count": F.count_if(value.isNull()),
+        "below_min": F.count_if(value < saved("min_value")),
+        "above_max": F.count_if(value > saved("max_value")),
+    }
+    summary = (
+        numeric_cells(rows, names)
+        .groupBy("position")
+        .agg(*named(counts), F.avg(value).alias("new_mean"))
+        .withColumn("mean_shift", F.try_divide(F.col("new_mean") - saved("mean"), saved("std")))
+    )
+    return _by_name(summary, names, "feature").fillna(0, list(counts))
+
+
+def out_of_range(described: Sequence[Row]) -> Column:
+    """The names of the described features whose value in a row lies beyond their extremes."""
+
+    def is_beyond(row: Row) -> Column:
+        return (F.col(row.feature) < row.min_value) | (F.col(row.feature) > row.max_value)
+
+    return F.array_compact(F.array(*[F.when(is_beyond(row), row.feature) for row in described]))
+
+
 def _summarise(cells: DataFrame, more: Mapping[str, Column]) -> DataFrame:
     basics = {"value_count": F.count("*"), "min_value": F.min("value"), "max_value": F.max("value")}
     return cells.groupBy("position").agg(*named({**basics, **more}))
