@@ -19,9 +19,9 @@ from forecourt.reporting import captured_reports
 from forecourt.session import build_session
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that takes a session and a data folder."""
-    modules = [
+def jobs(modules: Sequence[types.ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that takes a session and a data folder; by default, the car jobs."""
+    modules = modules or [
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -56,7 +56,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {**reader, "default": default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = ()) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="forecourt", description="Used-car listing analytics on Spark."
     )
@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="number of result rows to print")
     parser.add_argument("--result-dir", help="new folder for the whole result, as Parquet")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(modules).items()):
         documentation = inspect.getdoc(job)
         summary = documentation.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=documentation)
@@ -74,9 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = ()) -> int:
     """Run one job. The exit status is 1 when the job reports a failure."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, master, show, result_dir = map(options.pop, ("job", "master", "show", "result_dir"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     with captured_reports() as reports:

@@ -68,7 +68,8 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     supplied = warehouse.read("crawl_checkpoints")
     sizes = crawl.checkpoint_sizes(supplied)
     if warehouse.folders(crawl_state.CHECKPOINT_LOG):
-        sizes = sizes.union(crawl.logged_sizes(warehouse.read(crawl_state.CHECKPOINT_LOG), supplied))
+        log = warehouse.read(crawl_state.CHECKPOINT_LOG)
+        sizes = sizes.union(crawl.logged_sizes(log, supplied))
     return crawl.progress(sizes, crawl_state.read_links(warehouse))
 
 
