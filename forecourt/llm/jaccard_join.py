@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
 from forecourt.llm.components import find_roots, with_component_ids, with_roots
-from forecourt.llm.frames import settle, with_fields
+from forecourt.llm.frames import settle, with_fields, whole_text
 from forecourt.llm.shingle_sets import Shingler, link_tile
-from forecourt.llm.workers import block_function, whole_text
+from forecourt.llm.workers import block_function
 from forecourt.operators.joins import LookupTable
 
 # A set weighs on a block as if it had this many more shingles, which bounds the sets per block.

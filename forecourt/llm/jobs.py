@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.embedding_dedup import embedding_duplicates
+from forecourt.llm.frames import whole_text
 from forecourt.llm.jaccard_join import near_duplicate_groups
 from forecourt.llm.language_id import LanguageIdentifier
 from forecourt.llm.line_dedup import drop_repeated_lines
@@ -18,7 +19,6 @@ from forecourt.llm.sharding import assign_shards
 from forecourt.llm.text_statistics import COUNTS
 from forecourt.llm.token_counts import count_tokens
 from forecourt.llm.vocabularies import tokenizer_file
-from forecourt.llm.workers import whole_text
 from forecourt.operators.partitioning import use_all_cores
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
 from forecourt.llm.arrays import GOLDEN, Ragged, number_distinct
-from forecourt.llm.frames import settle, with_fields
+from forecourt.llm.frames import settle, with_fields, whole_text
 from forecourt.llm.kneser_ney import KneserNey, suffix_hashes
 from forecourt.llm.texts import CODE_POINTS, characters, every_character, points_of
-from forecourt.llm.workers import Batches, block_function, blocks, map_batches, whole_text
+from forecourt.llm.workers import Batches, block_function, blocks, map_batches
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.ranking import top_per_key
 
@@ -129,8 +129,8 @@ class LanguageIdentifier:
 
         ``lang_pred`` is the language with the lowest cross-entropy, the first by name on a tie.
         ``score`` runs from 0 to 1 and is a half at that language's limit; below, the text is
-        ``rejected``. A null text, one without a letter, and any text when nothing was learned is
-        ``und``: rejected, with score 0 and no cross-entropy.
+        ``rejected``. A null text or one without a letter is ``und`` and rejected, with score 0 and
+        no cross-entropy. If nothing was learned, all other texts are ``und`` too, but stay.
 
         Rows are judged one by one without a shuffle, so repeated rows stay and an empty table
         stays empty. Input columns with the four names are replaced.
@@ -153,7 +153,7 @@ class LanguageIdentifier:
             "cross_entropy": pa.array(entropy, mask=best == 0),
             # The odds per symbol against a background that costs exactly the limit.
             "score": 1 / (1 + np.exp2(entropy - limits[best])),
-            "rejected": entropy > limits[best],
+            "rejected": np.where(best, entropy > limits[best], ~has_letter),
         }
 
     def _calibrated(self, texts: DataFrame, false_rejections: float) -> "LanguageIdentifier":

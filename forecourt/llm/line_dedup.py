@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
-from forecourt.llm.frames import settle
-from forecourt.llm.workers import whole_text
+from forecourt.llm.frames import settle, whole_text
 from forecourt.operators.joins import LookupTable
 
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
 from forecourt.llm.arrays import Ragged
-from forecourt.llm.frames import settle, with_fields
+from forecourt.llm.frames import settle, with_fields, whole_text
 from forecourt.llm.maxent import MaxEnt, WordClasses, average_moves, tokenize
 from forecourt.llm.texts import hash_strings
-from forecourt.llm.workers import Batches, block_function, blocks, map_batches, whole_text
+from forecourt.llm.workers import Batches, block_function, blocks, map_batches
 from forecourt.operators.joins import LookupTable
 
 # The baseline adds this to every count.

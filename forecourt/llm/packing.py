@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
 from forecourt.llm.arrays import Ragged, offsets_of
+from forecourt.llm.frames import whole_text
 from forecourt.llm.word_encoder import WordEncoder
-from forecourt.llm.workers import Batches, blocks, map_batches, whole_text
+from forecourt.llm.workers import Batches, blocks, map_batches
 from forecourt.operators.partitioning import source_bytes
 
 # How many pieces compete for a sequence at a time. Choosing one costs time in proportion.

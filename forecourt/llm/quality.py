@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
-from forecourt.llm.frames import with_fields
+from forecourt.llm.frames import with_fields, whole_text
 from forecourt.llm.monotone_trees import Boosting, FlatTrees
 from forecourt.llm.text_statistics import COUNTS, RATIOS, count_everything, ratios
-from forecourt.llm.workers import block_function, whole_text
+from forecourt.llm.workers import block_function
 
 # More of a ratio marked -1 can never raise a document's score, nor more of one marked 1 lower it.
 DIRECTIONS = {

@@ -15,10 +15,10 @@ from sentencepiece import SentencePieceProcessor
 
 from forecourt.functions.text import quoted
 from forecourt.llm.arrays import Ragged
-from forecourt.llm.frames import with_fields
+from forecourt.llm.frames import with_fields, whole_text
 from forecourt.llm.merging import MergeRules
 from forecourt.llm.texts import CODE_POINTS, Words, characters, starts_character
-from forecourt.llm.workers import block_function, whole_text
+from forecourt.llm.workers import block_function
 
 SPACE_MARK = "▁"
 

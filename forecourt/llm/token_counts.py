@@ -6,11 +6,11 @@ import regex
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import Ragged
-from forecourt.llm.frames import with_fields
+from forecourt.llm.frames import with_fields, whole_text
 from forecourt.llm.merge_transducer import MergeTransducer
 from forecourt.llm.vocabularies import ByteVocabulary
 from forecourt.llm.word_splitter import WordSplitter
-from forecourt.llm.workers import block_function, whole_text
+from forecourt.llm.workers import block_function
 
 
 class TokenCounter:

@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.text import quoted
-
 BLOCK_BYTES = 2 * 1024 * 1024
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -36,12 +34,6 @@ def prepare_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
 
 
-def whole_text(text: str | Column) -> Column:
-    """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
-    column = F.col(quoted(text)) if isinstance(text, str) else text
-    return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
-
-
 def blocks(values: pa.Array) -> Iterator[pa.Array]:
     """Slices of a batch of strings or lists that hold about ``BLOCK_BYTES`` each."""
     parts = round(values.nbytes / BLOCK_BYTES)

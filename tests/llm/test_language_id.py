@@ -74,7 +74,8 @@ def test_odd_rows(spark, identifier):
 def test_a_tie_goes_to_the_first_language_and_no_labels_to_none(spark):
     def predicted(rows):
         identifier = LanguageIdentifier.fit(documents(spark, rows, LABELLED))
-        return identifier.identify(documents(spark, [(1, "same text")])).first().lang_pred
+        row = identifier.identify(documents(spark, [(1, "same text")])).first()
+        return row.lang_pred, row.rejected
 
-    assert predicted([(1, "same text", "b"), (2, "same text", "a")]) == "a"
-    assert predicted([]) == "und"
+    assert predicted([(1, "same text", "b"), (2, "same text", "a")]) == ("a", False)
+    assert predicted([]) == ("und", False)
