@@ -26,8 +26,8 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
-    A null ``lang`` only means that the document teaches nothing. If no document is labelled, no
-    language is known and all go.
+    A null ``lang`` only means that the document teaches nothing. If no document is labelled, only
+    texts without a letter go.
     """
     return learn_languages(docs).identify(_wrapped(docs)).where("NOT rejected").select("document.*")
 
