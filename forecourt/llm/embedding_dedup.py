@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import quoted
 from forecourt.llm.cell_search import NO_CLIQUE, Router, as_matrix, verify_tile
 from forecourt.llm.components import find_roots, with_component_ids
-from forecourt.llm.frames import settle, with_fields
+from forecourt.llm.frames import settle, uniform_draw, with_fields
 from forecourt.llm.multi_index import products
 from forecourt.llm.workers import block_function
 from forecourt.operators.joins import LookupTable
@@ -118,7 +118,7 @@ def _sample(rows: DataFrame, size: int, draw: Column) -> tuple[pa.Table, np.ndar
 def _fit_router(vectors: DataFrame, cosine: float, recall: float, sample_size: int) -> Router:
     count = vectors.count()
     # Tasks offer only twice their share of the sample, instead of a whole sample each.
-    draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 60)) / (1 << 60)
+    draw = uniform_draw("vector")
     offered = vectors.select("vector").where(draw * count < 2 * sample_size)
     _, sample = _sample(offered, sample_size, draw)
     centroids = min(math.isqrt(count // VECTORS_PER_CELL), len(sample) // SAMPLE_PER_CENTROID) + 1

@@ -25,6 +25,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return extended.drop(*fields).select("*", F.col(f"{name}.*")).drop(name)
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random but follows from the values, also in a retry."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, and let Spark free the shuffles behind them."""
     settings = rows.sparkSession.conf

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
 from forecourt.llm.arrays import GOLDEN, Ragged, number_distinct
-from forecourt.llm.frames import settle, with_fields, whole_text
+from forecourt.llm.frames import settle, uniform_draw, with_fields, whole_text
 from forecourt.llm.kneser_ney import KneserNey, suffix_hashes
 from forecourt.llm.texts import CODE_POINTS, characters, every_character, points_of
 from forecourt.llm.workers import Batches, block_function, blocks, map_batches
@@ -85,9 +85,9 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the whole texts of at most ``documents_per_language`` rows per language.
 
-        The sample goes by a hash of the key. Rows without language or text teach nothing. The
-        ``max_ngrams`` most frequent n-grams are kept, which bounds what is collected and broadcast
-        however many languages there are.
+        The sample goes by a hash of key and text. Rows without language or letter teach nothing.
+        The ``max_ngrams`` most frequent n-grams are kept, which bounds what is collected and
+        broadcast however many languages there are.
 
         A language rejects above the midpoint between the usual cross-entropy of its held-back
         texts and that of the same texts written backwards. The limit is raised where it would
@@ -95,7 +95,7 @@ class LanguageIdentifier:
         """
         rows = labelled.select(
             F.col(quoted(language)).cast("string").alias("language"),
-            F.xxhash64(quoted(key)).alias("draw"),
+            uniform_draw(quoted(key), quoted(text)).alias("draw"),
             whole_text(text).alias("text"),
         ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
         sample = settle(_sample(rows, documents_per_language))
@@ -170,8 +170,7 @@ class LanguageIdentifier:
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """The rows with each language's lowest draws. No other texts are shuffled."""
-    lowest = top_per_key(rows.select("language", "draw"), ["language"], ["draw"], size, "rank")
-    last_draws = LookupTable.of(lowest.groupBy("language").agg(F.max("draw").alias("last")))
-    drawn = last_draws.join_to(rows, ["language"], "inner").where(F.col("draw") <= F.col("last"))
-    return top_per_key(drawn, ["language"], ["draw", "text"], size, "rank").drop("draw", "last")
+    """The rows with each language's lowest draws. Only about twice as many are shuffled."""
+    counted = LookupTable.of(rows.groupBy("language").count()).join_to(rows, ["language"], "inner")
+    drawn = counted.where(F.col("draw") * F.col("count") < 2 * size)
+    return top_per_key(drawn, ["language"], ["draw"], size, "rank").drop("draw", "count")
