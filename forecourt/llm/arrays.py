@@ -147,6 +147,16 @@ class IntMap:
     def __len__(self) -> int:
         return self._size
 
+    def __getstate__(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """Only the entries travel in a broadcast, not the free slots between them."""
+        used = self._keys != self._FREE
+        return self._default, self._keys[used], self._values[used]
+
+    def __setstate__(self, state: tuple[int, np.ndarray, np.ndarray]) -> None:
+        default, keys, values = state
+        self.__init__(default)
+        self.add(keys, values)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         return self._values[self._find(keys)]
 
