@@ -1,7 +1,8 @@
 """Flat NumPy layouts for the work inside a task: rows of unequal length, and integer lookups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,12 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def rejoined(cls, stretches: Iterable["Ragged"]) -> "Ragged":
+        """Whole rows again from what ``cut_at`` yields, or from what each stretch has become."""
+        values, offsets = zip(*((stretch.values, stretch.offsets) for stretch in stretches))
+        return cls(np.concatenate(values), sum(offsets))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -118,10 +125,20 @@ class Ragged:
         offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
         return Ragged(np.concatenate([self.values, other.values]), offsets)
 
-    def lagged(self, steps: int, fill: int) -> np.ndarray:
-        """The value ``steps`` places earlier in the same row, or ``fill`` where there is none."""
-        earlier = np.roll(self.values, steps)
-        earlier[ranges(self.offsets[:-1], np.minimum(self.lengths, steps))] = fill
+    def cut_at(self, positions: Iterable[int]) -> Iterator["Ragged"]:
+        """All rows once per stretch between the positions, with only the values that lie there."""
+        for start, stop in pairwise([0, *positions, len(self.values)]):
+            yield Ragged(self.values[start:stop], self.offsets.clip(start, stop) - start)
+
+    def lagged(self, steps: int, fill: int | np.ndarray) -> np.ndarray:
+        """The value ``steps`` places earlier in the same row, or ``fill`` where there is none.
+
+        ``fill`` may be a matrix of the values that came before each row.
+        """
+        earlier, lacking = np.roll(self.values, steps), np.minimum(self.lengths, steps)
+        if np.ndim(fill):
+            fill = fill[:, fill.shape[1] - steps :][np.arange(steps) < lacking[:, None]]
+        earlier[ranges(self.offsets[:-1], lacking)] = fill
         return earlier
 
     def to_binary(self) -> pa.Array:

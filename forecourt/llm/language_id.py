@@ -1,6 +1,7 @@
 """Language identification by one Kneser-Ney character model per language."""
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -13,7 +14,14 @@ from forecourt.functions.text import quoted
 from forecourt.llm.arrays import GOLDEN, Ragged, number_distinct
 from forecourt.llm.frames import settle, uniform_draw, with_fields, whole_text
 from forecourt.llm.kneser_ney import KneserNey, suffix_hashes
-from forecourt.llm.texts import CODE_POINTS, characters, every_character, points_of
+from forecourt.llm.texts import (
+    BETWEEN_CHARACTERS,
+    CODE_POINTS,
+    characters,
+    every_character,
+    points_of,
+    windows,
+)
 from forecourt.llm.workers import Batches, block_function, blocks, map_batches
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.ranking import top_per_key
@@ -36,26 +44,34 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     return symbols, is_letter
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[Ragged, np.ndarray]:
-    """Each text as codes of the n-grams that end at its symbols, and the n-gram of each code."""
-    points, _ = characters(Ragged.of_bytes(texts))
-    symbols = points.with_values(_alphabet()[0].take(points.values))
-    symbols = symbols.keep((symbols.values != SPACE) | (symbols.lagged(1, SPACE) != SPACE))
-    columns = [symbols.lagged(steps, SPACE) for steps in reversed(range(order))]
-    hashes = np.zeros(len(symbols.values), np.uint64)
-    for column in columns:
-        hashes += column
-        hashes *= GOLDEN
-    codes, examples = number_distinct(hashes)
-    return symbols.with_values(codes), np.column_stack([column[examples] for column in columns])
+def _ngrams(texts: pa.Array, order: int) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """Per window: each text as codes of the n-grams that end there, and the n-gram of each code.
+
+    A text that runs on into the next window takes its latest n-gram along as context.
+    """
+    latest = np.full((len(texts), order), SPACE, np.uint32)
+    for window in windows(texts, BETWEEN_CHARACTERS):
+        points, _ = characters(Ragged.of_bytes(window))
+        symbols = points.with_values(_alphabet()[0].take(points.values))
+        symbols = symbols.keep((symbols.values != SPACE) | (symbols.lagged(1, latest) != SPACE))
+        columns = [symbols.lagged(steps, latest) for steps in reversed(range(order))]
+        hashes = np.zeros(len(symbols.values), np.uint64)
+        for column in columns:
+            hashes += column
+            hashes *= GOLDEN
+        codes, examples = number_distinct(hashes)
+        grams = np.column_stack([column[examples] for column in columns])
+        present = symbols.lengths > 0
+        latest[present] = grams[codes[symbols.offsets[1:][present] - 1]]
+        yield symbols.with_values(codes), grams
 
 
 def _count_ngrams(batches: Batches, order: int) -> Batches:
     for batch in batches:
         languages = batch["language"].dictionary_encode()
         for index, language in enumerate(languages.dictionary):
-            for texts in blocks(batch["text"].filter(languages.indices.to_numpy() == index)):
-                codes, grams = _ngrams(texts, order)
+            own = blocks(batch["text"].filter(languages.indices.to_numpy() == index))
+            for codes, grams in (window for texts in own for window in _ngrams(texts, order)):
                 flat = Ragged(grams.ravel().astype(np.int32), order * np.arange(len(grams) + 1))
                 yield pa.record_batch(
                     [pa.repeat(language, len(grams)), flat.to_lists(), np.bincount(codes.values)],
@@ -140,13 +156,18 @@ class LanguageIdentifier:
         return with_fields(documents, judge(whole_text(text)))
 
     def _judge(self, texts: pa.Array) -> dict[str, object]:
-        codes, grams = _ngrams(texts, self.order)
-        hashes = suffix_hashes(grams)
-        bits = [codes.sums(model.bits(hashes).take(codes.values)) for model in self.models.values()]
-        bits = np.array([np.full(len(texts), np.inf), *bits])
-        has_letter = codes.sums(_alphabet()[1][grams[:, -1]].take(codes.values)) > 0
+        # Row 0 stands for "undetermined", which loses against every model.
+        bits = np.zeros((1 + len(self.models), len(texts)))
+        bits[0] = np.inf
+        lengths, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
+        for codes, grams in _ngrams(texts, self.order):
+            hashes = suffix_hashes(grams)
+            for row, model in enumerate(self.models.values(), start=1):
+                bits[row] += codes.sums(model.bits(hashes).take(codes.values))
+            has_letter |= codes.sums(_alphabet()[1][grams[:, -1]].take(codes.values)) > 0
+            lengths += codes.lengths
         best = bits.argmin(axis=0) * has_letter
-        entropy = np.where(best, bits.min(axis=0), 0) / np.maximum(codes.lengths, 1)
+        entropy = np.where(best, bits.min(axis=0), 0) / np.maximum(lengths, 1)
         limits = np.array([-np.inf, *(self.limits.get(name, np.inf) for name in self.models)])
         return {
             "lang_pred": pa.array([UNDETERMINED, *self.models]).take(best),

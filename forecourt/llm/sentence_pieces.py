@@ -17,10 +17,18 @@ from forecourt.functions.text import quoted
 from forecourt.llm.arrays import Ragged
 from forecourt.llm.frames import with_fields, whole_text
 from forecourt.llm.merging import MergeRules
-from forecourt.llm.texts import CODE_POINTS, Words, characters, starts_character
+from forecourt.llm.texts import (
+    BETWEEN_WORDS,
+    CODE_POINTS,
+    Words,
+    characters,
+    starts_character,
+    windows,
+)
 from forecourt.llm.workers import block_function
 
 SPACE_MARK = "▁"
+IDS_SPELLED_AT_ONCE = 1 << 18
 
 # A text that other model types, normalisers and white-space rules encode differently.
 _PROBE = "  Unsurprisingly, Ｗide ﬁgures\tcost  12345 \U000e0100 tokenizations "
@@ -63,6 +71,8 @@ class PieceCodec:
         self._spellings = Ragged.of_bytes(pa.array(spellings))
         if self._encode(pa.array([_PROBE])).values.tolist() != model.encode(_PROBE):
             raise ValueError(f"{model_path} is not a lossless BPE model with byte fallback")
+        if not self._separates[ord("!") : ord("~") + 1, ord(" ")].all():
+            raise ValueError(f"{model_path} has pieces that reach from one word into the next")
 
     def encode(self, texts: pa.Array) -> dict[str, object]:
         return {"ids": self._encode(texts).to_lists()}
@@ -79,7 +89,11 @@ class PieceCodec:
 
     def _encode(self, texts: pa.Array) -> Ragged:
         spaced = pc.utf8_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
-        data = Ragged.of_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        spaced = pc.if_else(pc.equal(texts, ""), texts, spaced)
+        return Ragged.rejoined(map(self._encode_window, windows(spaced, BETWEEN_WORDS)))
+
+    def _encode_window(self, spaced: pa.Array) -> Ragged:
+        data = Ragged.of_bytes(spaced)
         byte_pairs = np.roll(data.values, 1).astype(np.uint16) << 8 | data.values
         begins_word = self._separates.take(byte_pairs)
         begins_word[data.starts] = True
@@ -105,7 +119,8 @@ class PieceCodec:
             ids = ids.keep(~is_control)
         has_added_space = np.zeros(len(ids), bool)
         has_added_space[ids.lengths > 0] = self._opens_with_space[ids.values[ids.starts]]
-        spelled = ids.expand(self._spellings).to_binary()
+        stretches = ids.cut_at(range(IDS_SPELLED_AT_ONCE, len(ids.values), IDS_SPELLED_AT_ONCE))
+        spelled = Ragged.rejoined(part.expand(self._spellings) for part in stretches).to_binary()
         spelled = pc.if_else(has_added_space, pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
         try:
             return spelled.cast(pa.string())

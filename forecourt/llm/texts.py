@@ -1,5 +1,7 @@
-"""A block of texts seen as characters or as words."""
+"""A block of texts seen as characters or as words, or through windows of bounded size."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +12,26 @@ from xxhash import xxh3_64_intdigest
 from forecourt.llm.arrays import Ragged
 
 CODE_POINTS = 0x110000
+WINDOW_BYTES = 1024 * 1024
+
+# Where a window may begin: at any character, or at a blank that follows a visible ASCII sign.
+BETWEEN_CHARACTERS = re.compile(rb"[^\x80-\xbf]")
+BETWEEN_WORDS = re.compile(rb"(?<=[!-~]) ")
+
+
+def windows(texts: pa.Array, seam: re.Pattern[bytes]) -> Iterator[pa.Array]:
+    """Go through texts in stretches of about ``WINDOW_BYTES``, each of which begins at a seam.
+
+    Every window has all the rows, and those outside it are empty. So counts add up over the
+    windows, and arrays with an entry per character stay small however long a single text is.
+    """
+    data, cuts = Ragged.of_bytes(texts), [0]
+    last = len(data.values) - WINDOW_BYTES // 2
+    while found := seam.search(data.values.data, cuts[-1] + WINDOW_BYTES, max(last, 0)):
+        cuts.append(found.start())
+    if len(cuts) == 1:
+        return iter([texts])
+    return (stretch.to_binary().cast(texts.type) for stretch in data.cut_at(cuts[1:]))
 
 
 def starts_character(data: np.ndarray) -> np.ndarray:

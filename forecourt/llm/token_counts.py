@@ -1,5 +1,6 @@
 """Exact token counts from a tokenizer compiled into finite-state transducers."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from forecourt.llm.arrays import Ragged
 from forecourt.llm.frames import with_fields, whole_text
 from forecourt.llm.merge_transducer import MergeTransducer
+from forecourt.llm.texts import BETWEEN_WORDS, windows
 from forecourt.llm.vocabularies import ByteVocabulary
 from forecourt.llm.word_splitter import WordSplitter
 from forecourt.llm.workers import block_function
@@ -34,12 +36,15 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> dict[str, object]:
         passages = pc.split_pattern_regex(texts, self._special)
-        words = self._splitter.split(Ragged.of_bytes(passages.values))
-        per_word = self._transducer.count(Ragged.of_bytes(words.distinct))
-        per_passage = words.codes.sums(per_word[words.codes.values])
+        per_passage = sum(map(self._count_ordinary, windows(passages.values, BETWEEN_WORDS)))
         by_text = Ragged(per_passage, passages.offsets.to_numpy())
         return {"n_tokens": by_text.sums(per_passage) + by_text.lengths - 1}
 
+    def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
+        words = self._splitter.split(Ragged.of_bytes(texts))
+        per_word = self._transducer.count(Ragged.of_bytes(words.distinct))
+        return words.codes.sums(per_word[words.codes.values])
+
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of each whole text under a byte-level BPE tokenizer.

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from forecourt.llm.arrays import Ragged, offsets_of, ranges
-from forecourt.llm.texts import Words
+from forecourt.llm.texts import BETWEEN_WORDS, Words, windows
 from forecourt.llm.vocabularies import ByteVocabulary
 
 # Latin, Greek and Cyrillic letters that normalisation only lower-cases, one for one.
@@ -38,6 +38,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without added special tokens."""
+        return Ragged.rejoined(map(self._encode_window, windows(texts, BETWEEN_WORDS)))
+
+    def _encode_window(self, texts: pa.Array) -> Ragged:
         words = Words.split(texts)
         stems = pc.ascii_rtrim(words.distinct, string.punctuation)
         stems = pc.if_else(pc.match_substring_regex(stems, _PLAIN_WORD), stems, "")
