@@ -6,8 +6,9 @@ Each job returns a compact report. The operators themselves give the texts, ids
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.conversations import conversation_examples
 from forecourt.llm.embedding_dedup import embedding_duplicates
-from forecourt.llm.frames import whole_text
+from forecourt.llm.frames import settle, whole_text
 from forecourt.llm.jaccard_join import near_duplicate_groups
 from forecourt.llm.language_id import LanguageIdentifier
 from forecourt.llm.line_dedup import drop_repeated_lines
@@ -155,6 +156,29 @@ def packing_layout(
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def packed_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    segments: int = 16,
+    loss_tokens: int = 3584,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Instruction data in sequences of 4,096 tokens, with the ids and loss mask of each piece.
+
+    Only the assistant's turns bear loss. A conversation is cut only if it exceeds a limit alone.
+    """
+    examples = settle(conversation_examples(read_table(spark, data_dir, "conversations")))
+    pieces = pack_examples(
+        examples,
+        F.col("spans"),
+        tokenizer_file(PACKING_TOKENIZER, tokenizer_dir),
+        END_OF_DOCUMENT,
+        Limits(segments=segments, loss_tokens=loss_tokens),
+        key="example",
+    )
+    return pieces.select("example.*", "*").drop("example")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules and the trees trained on labels keep it."""
     documents = use_all_cores(read_table(spark, data_dir, "documents"))

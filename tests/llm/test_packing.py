@@ -4,11 +4,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm import jobs
+from forecourt.llm.conversations import conversation_examples
 from forecourt.llm.packing import Limits, Piece, fill_sequences, pack_examples, span
 from forecourt.llm.vocabularies import tokenizer_file
 from forecourt.llm.word_encoder import WordEncoder
@@ -97,3 +99,34 @@ def test_repeated_rows_and_an_empty_table(spark, encode):
     pieces = jobs.pack_documents(documents(spark, [(1, "twice"), (1, "twice")])).collect()
     assert ids_of(pieces) == 2 * [*encode("twice"), 2]
     assert jobs.pack_documents(documents(spark, [])).collect() == []
+
+
+def test_turns_become_examples_of_bounded_length(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    # Chat turns made up for the test.
+    turns = [(1, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in (4, 0, 3, 1, 2)]
+    turns += [(None, 0, "assistant", "again")] * 2 + [(None, None, None, None)]
+    examples = conversation_examples(documents(spark, turns, schema), max_turns=3)
+    assert dict(examples.collect()) == {
+        (1, 0): [("t0", False), ("t1", True), ("t2", False)],
+        (1, 1): [("t3", True), ("t4", False)],
+        (None, 0): [("", False), ("again", True), ("again", True)],
+    }
+    assert conversation_examples(documents(spark, [], schema)).collect() == []
+
+
+def test_the_sample_conversations_are_packed_whole(spark, data_root, encode):
+    folder, expected = data_root / "sf0.01", defaultdict(list)
+    for turn in pq.read_table(folder / "conversations.parquet").sort_by("turn").to_pylist():
+        is_answer = turn["role"] == "assistant"
+        expected[turn["conv_id"]] += [(token, is_answer) for token in encode(turn["text"])]
+    pieces = jobs.packed_conversations(spark, str(folder)).collect()
+    assert {
+        key: list(zip(ids_of(own), b"".join(piece.loss_mask for piece in own)))
+        for key, own in grouped(pieces, "conv_id", "start").items()
+    } == {key: [*tokens, (2, True)] for key, tokens in expected.items()}
+    sequences = grouped(pieces, "sequence_id", "offset").values()
+    for own in sequences:
+        assert len(own) <= 16 and len(ids_of(own)) <= 4096
+        assert sum(piece.loss_tokens for piece in own) <= 3584
+    assert len(ids_of(pieces)) > 0.95 * 4096 * (len(sequences) - 1)
