@@ -93,6 +93,12 @@ def absent_rows(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> Da
     return batch.rows.join(stored_keys(table, batch, keys), list(keys), "left_anti")
 
 
+def replace_rows(table: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows, which are read more than once, and the table's rows with other keys."""
+    others = LookupTable.of_stored(stored.select(key)).join_to(table, [key], "left_anti")
+    return conform(stored, table.schema).unionByName(others)
+
+
 def update_rows(
     table: DataFrame,
     batch: LookupTable,

@@ -106,7 +106,7 @@ def legacy_update_by_url(
 def legacy_update_changed_only(
     spark: SparkSession, data_dir: str, csv_path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare stored cars with the export by url, and rewrite only the files where some differ.
+    """Compare stored cars with the export by url, and write only those that differ.
 
     Returns each matched car with its number of differing columns and both prices.
     """
@@ -114,12 +114,10 @@ def legacy_update_changed_only(
     cars = warehouse.read("cars").withColumn("price_before", F.col("price"))
     updated = merge.update_rows(cars, _prepared_batch(warehouse, csv_path), "url", _UPDATED_COLUMNS)
     compared = stage(updated.where("matched").withColumn("changed", F.col("changed_count") > 0))
-    changes = LookupTable.of_stored(compared.where("changed"))
     with warehouse.transaction("legacy_update_changed_only") as change:
         change.count(compared, matched=True, changed=F.col("changed"), unchanged=~F.col("changed"))
-        if not changes.is_empty:
-            affected = change.take_out("cars", merge.matching(changes, ["id"]))
-            change.append("cars", merge.update_rows(affected, changes, "id", _UPDATED_COLUMNS))
+        if change.counters["changed"]:
+            change.correct_cars(compared.where("changed"))
     return compared.selectExpr(
         "id", "url", "changed", "changed_count", "price_before", "price AS price_after"
     )

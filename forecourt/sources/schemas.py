@@ -172,6 +172,7 @@ DERIVED_TABLES = {
     "listing_predictions": schema(
         ("row_no", LONG), ("external_id", TEXT), ("price predicted_price", DOUBLE)
     ),
+    "car_corrections": CARS,
     "car_updates": StructType([*CARS, StructField("row_no", LONG)]),
     "crawl_checkpoint_log": schema(
         ("run_id", LONG),

@@ -5,8 +5,9 @@ data when a job dies. So every write goes to a new folder, and a job ends by add
 JSON file, ``_versions/<n>.json``, that lists the folders of each table. Readers follow the
 newest such file. A job that stops early leaves only folders that nothing points to.
 
-Small, frequent updates of ``cars`` go to the table ``car_updates`` instead of rewriting files.
-Reading ``cars`` applies the latest update of each listing, and writing it anew absorbs them.
+Small changes of ``cars`` are written beside it instead of rewriting its files: whole cars by id in
+``car_corrections``, and a stream's captures by listing number in ``car_updates``. Reading ``cars``
+applies both in that order, and writing it anew absorbs them.
 """
 
 import uuid
@@ -14,20 +15,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.joins import LookupTable
-from forecourt.operators.merge import update_rows
+from forecourt.operators.merge import replace_rows, update_rows
 from forecourt.operators.ranking import last_per_key
 from forecourt.reporting import count_rows, report
 from forecourt.sources.files import Folder
 from forecourt.sources.schemas import INPUT_TABLES, TABLES
 from forecourt.sources.scratch import scratch_path, small_frame
 
+CAR_CORRECTIONS = "car_corrections"
 CAR_UPDATES = "car_updates"
 
 
@@ -84,8 +84,11 @@ class Warehouse:
         return rows
 
     def read_without_updates(self, name: str) -> DataFrame:
-        """A table's own files. They hold all its rows and keys, but maybe not the latest values."""
-        return _read(self.spark, name, self.folders(name))
+        """All rows and keys of a table, but not the values that a stream has logged for them."""
+        rows = _read(self.spark, name, self.folders(name))
+        if name == "cars" and self.folders(CAR_CORRECTIONS):
+            return replace_rows(rows, self.read(CAR_CORRECTIONS), "id")
+        return rows
 
     def stored_schema(self, name: str) -> StructType:
         """The columns that a table's oldest files really have, whatever it is declared to have."""
@@ -109,9 +112,7 @@ class Warehouse:
         for number in range(1, newest + 1):
             for paths in versions.read_json(f"{number}.json")["folders"].values():
                 (used if number > newest - keep_versions else old).update(paths)
-        parents = {path.rpartition("/")[0] for path in used}
-        unused = old - used - parents
-        return sorted(path for path in unused if path.startswith(f"{self.output_dir}/"))
+        return sorted(path for path in old - used if path.startswith(f"{self.output_dir}/"))
 
     @contextmanager
     def transaction(self, job: str) -> Iterator["Transaction"]:
@@ -174,37 +175,29 @@ class Transaction:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table anew. Returns the rows as written, so they are not computed again."""
         if name == "cars":
-            self.folders[CAR_UPDATES] = []
+            self.folders |= {CAR_CORRECTIONS: [], CAR_UPDATES: []}
         return self._write(rows, self.new_folder(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without touching its files. Returns the added rows as written."""
         return self._write(rows, self.new_folder(name, append=True))
 
-    def take_out(self, name: str, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Detach the table's files that hold a row kept by ``locate``, and return all their rows.
+    def correct_cars(self, corrected: DataFrame) -> None:
+        """Put stored rows in the place of the cars with their ids.
 
-        Appending a changed version of those rows completes an update that leaves every other
-        file as it is.
+        Only corrections are written as long as all their ids can be broadcast, so that reading
+        never shuffles the table. Beyond that, or if logged updates would hide them, ``cars`` is
+        written anew.
         """
-        spark, folders = self._warehouse.spark, self._warehouse.folders(name)
-        if name == "cars" and self._warehouse.folders(CAR_UPDATES):
-            # Pending updates would hide the change, so they are absorbed with it.
-            self.folders |= {name: [], CAR_UPDATES: []}
-            return self._warehouse.read(name)
-        located = locate(_read(spark, name, folders).withColumn("_file", F.input_file_name()))
-        touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}
-        affected = touched | {path.rpartition("/")[0] for path in touched}
-        opened = [folder for folder in folders if folder in affected]
-        files = set(map(_plain_path, _read(spark, name, opened).inputFiles()))
-        if not touched <= files:
-            # Nested folders, as in a partitioned table, cannot be listed file by file.
-            self.folders[name] = []
-            return _read(spark, name, folders)
-        self.folders[name] = (
-            [folder for folder in folders if folder not in affected] + sorted(files - touched)
-        )
-        return _read(spark, name, sorted(touched))
+        warehouse = self._warehouse
+        pending = replace_rows(warehouse.read(CAR_CORRECTIONS), corrected, "id")
+        if warehouse.folders(CAR_UPDATES) or not LookupTable.of_stored(pending[["id"]]).is_small:
+            self.replace("cars", replace_rows(warehouse.read("cars"), corrected, "id"))
+            return
+        self.replace(CAR_CORRECTIONS, pending)
+        # Naming these makes the commit fail if another job has changed them meanwhile.
+        for name in ("cars", CAR_UPDATES):
+            self.folders.setdefault(name, warehouse.folders(name))
 
     def record(self, **counters: Any) -> None:
         """Keep counters with the commit, and report them once it has succeeded."""
@@ -242,11 +235,6 @@ def _with_updates(cars: DataFrame, updates: DataFrame) -> DataFrame:
     return update_rows(cars, measured, "external_id", values).select(cars.columns)
 
 
-def _plain_path(uri: str) -> str:
-    """A file's URI in the spelling that Hadoop uses for paths."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def _newest_version(versions: Folder) -> tuple[int, dict[str, Any] | None]:
     """Versions have no gaps, so galloping finds the newest without listing a long history."""
     number, step = 0, 1

@@ -170,7 +170,10 @@ def test_update_by_url(spark, tables, output_dir):
     assert_same_rows(stored_cars(spark, output_dir), expected)
 
 
-def test_update_of_changed_rows_writes_once(spark, tables, output_dir, no_broadcast):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_update_of_changed_rows_writes_once(spark, tables, output_dir, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcast")
     expected = brute_force.updated_by_url(tables.legacy_listings, tables.cars)
     result = legacy.legacy_update_changed_only(spark, tables.dir, output_dir=output_dir)
     assert_same_rows(result, [car for car in expected if car["matched"]])
