@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
 from forecourt.llm.arrays import Ragged, hash_together
-from forecourt.llm.texts import Words
+from forecourt.llm.texts import BETWEEN_WORDS, Words, windows
 
 BITS_PER_SHINGLE = 4
 
@@ -20,11 +20,13 @@ class Shingler:
     width: int
 
     def sets(self, texts: pa.Array) -> Ragged:
-        words = Words.split(pc.ascii_lower(texts)).hashed()
-        windows = [words.lagged(steps, -1) for steps in range(self.width)]
-        complete = windows[-1] >= 0
+        lowered = map(pc.ascii_lower, windows(texts, BETWEEN_WORDS))
+        words, hashes = Ragged.rejoined(Words.split(window).hashed() for window in lowered), 0
+        for steps in range(self.width):
+            hashes = hash_together(hashes, earliest := words.lagged(steps, -1))
+        complete = earliest >= 0
         complete[words.offsets[1:][words.lengths > 0] - 1] = True
-        shingles = words.with_values(hash_together(0, *windows).view(np.int64)).keep(complete)
+        shingles = words.with_values(hashes.view(np.int64)).keep(complete)
         for row in range(len(shingles)):
             shingles[row].sort()
         is_new = shingles.values != np.roll(shingles.values, 1)

@@ -6,7 +6,7 @@ import pytest
 
 from forecourt.llm.kneser_ney import ALPHABET_SIZE, KneserNey, suffix_hashes
 from forecourt.llm.language_id import LanguageIdentifier
-from tests.llm.support import SYLLABLES, documents, in_order, odd_documents, prose
+from tests.llm.support import SYLLABLES, documents, edited, in_order, odd_documents, prose
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -58,6 +58,15 @@ def test_foreign_texts_get_a_learned_language_but_are_rejected(spark, identifier
         assert row.lang_pred in SYLLABLES and row.rejected and 0 <= row.score < 0.5
 
 
+def test_a_large_group_of_copies_does_not_get_clean_texts_rejected(spark):
+    chance = random.Random(3)
+    rows, copied = labelled(chance, 150, 60), prose(chance, 200)
+    copies = [(1000 + n, edited(chance, copied, n % 2), "north") for n in range(150)]
+    crowded = LanguageIdentifier.fit(documents(spark, rows + copies, LABELLED))
+    unseen = documents(spark, labelled(chance, 200, 12), LABELLED)
+    assert crowded.identify(unseen).where("rejected OR lang_pred != lang").isEmpty()
+
+
 def test_odd_rows(spark, identifier):
     rows = [*odd_documents(), (1, "12 + 3 ́")]
     result = identifier.identify(documents(spark, rows)).collect()

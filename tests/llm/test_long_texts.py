@@ -13,6 +13,7 @@ from forecourt.llm import jobs
 from forecourt.llm.kneser_ney import KneserNey
 from forecourt.llm.language_id import LanguageIdentifier, _ngrams
 from forecourt.llm.sentence_pieces import PieceCodec
+from forecourt.llm.shingle_sets import Shingler
 from forecourt.llm.texts import BETWEEN_CHARACTERS, BETWEEN_WORDS, windows
 from forecourt.llm.token_counts import TokenCounter
 from forecourt.llm.vocabularies import tokenizer_file
@@ -75,6 +76,12 @@ def test_cross_entropies(identifier, request):
     assert in_windows == list(map(pytest.approx, whole))
 
 
+def test_shingles_reach_across_windows(request):
+    whole = Shingler(5).sets(pa.array(TEXTS)).to_lists()
+    request.getfixturevalue("tiny_windows")
+    assert Shingler(5).sets(pa.array(TEXTS)).to_lists() == whole
+
+
 def test_working_arrays_do_not_grow_with_the_text(identifier, monkeypatch):
     monkeypatch.setattr("forecourt.llm.texts.WINDOW_BYTES", 10_000)
     text = pa.array([prose(random.Random(0), 1000) * 300])
