@@ -70,6 +70,9 @@ def number_rows(
     )
     last_number = F.sum("size").over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = ranges.select(*keys, "_range", (last_number - F.col("last_id")).alias("_shift"))
+    if not keys:
+        # One row per partition, so the rows need not be shuffled again to meet their shift.
+        shifts = F.broadcast(shifts)
     return ranged.join(shifts, [*keys, "_range"]).select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
     )

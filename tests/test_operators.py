@@ -130,6 +130,11 @@ def test_numbering_across_ranges_equals_a_window(spark, keys):
     )
 
 
+def test_numbering_a_whole_table_does_not_shuffle_the_sorted_rows_again(skewed, no_broadcast):
+    plan = physical_plan(ranking.number_rows(skewed, [], ["key"], "number"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_wide_batch_with_few_keys_shuffles_only_the_rows_it_touches(spark, skewed):
     rows = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
     table = skewed.withColumn("value", F.lit(7).cast("long"))
