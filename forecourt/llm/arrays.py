@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -125,10 +125,13 @@ class Ragged:
         offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
         return Ragged(np.concatenate([self.values, other.values]), offsets)
 
+    def between(self, start: int, stop: int) -> "Ragged":
+        """All rows, with only the values that lie between two positions."""
+        return Ragged(self.values[start:stop], self.offsets.clip(start, stop) - start)
+
     def cut_at(self, positions: Iterable[int]) -> Iterator["Ragged"]:
-        """All rows once per stretch between the positions, with only the values that lie there."""
-        for start, stop in pairwise([0, *positions, len(self.values)]):
-            yield Ragged(self.values[start:stop], self.offsets.clip(start, stop) - start)
+        """The stretches before, between and after the positions."""
+        return starmap(self.between, pairwise([0, *positions, len(self.values)]))
 
     def lagged(self, steps: int, fill: int | np.ndarray) -> np.ndarray:
         """The value ``steps`` places earlier in the same row, or ``fill`` where there is none.

@@ -28,6 +28,7 @@ RARE = SUBCLASSES - 1
 
 # How far back the words of each feature stand: bigram, trigram, and a bigram that skips a word.
 FEATURES = ((1,), (1, 2), (2,))
+CONTEXT_WORDS = max(map(max, FEATURES))
 
 BATCH_TOKENS = 4096
 
@@ -139,20 +140,23 @@ class MaxEnt:
 
     def _choices(self, hashes: Ragged, subclasses: np.ndarray) -> Iterator[Choices]:
         size, priors = len(self.weights), self.classes.priors
-        shift = np.uint64(64 - int(math.log2(size)))
-        features = [
-            hash_together(seed, *(hashes.lagged(steps, -1) for steps in back)) >> shift
-            for seed, back in enumerate(FEATURES)
-        ]
-        features = np.array(features).view(np.int64)
         for start in range(0, len(subclasses), BATCH_TOKENS):
             tokens = slice(start, start + BATCH_TOKENS)
-            rows, (outer, inner) = features[:, tokens], np.divmod(subclasses[tokens], FAN_OUT)
+            rows = self._feature_rows(hashes, tokens)
+            outer, inner = np.divmod(subclasses[tokens], FAN_OUT)
             first = FAN_OUT * np.arange(len(outer))
             yield Choices(tokens, rows, priors[0], first + outer)
             within = (rows + (1 + outer)) & (size - 1)
             yield Choices(tokens, within, priors.take(1 + outer, axis=0), first + inner)
 
+    def _feature_rows(self, hashes: Ragged, tokens: slice) -> np.ndarray:
+        """The weight row that each feature selects for each token of a batch."""
+        lead = min(tokens.start, CONTEXT_WORDS)
+        stretch = hashes.between(tokens.start - lead, tokens.stop)
+        earlier = {n: stretch.lagged(n, -1)[lead:] for n in range(1, CONTEXT_WORDS + 1)}
+        keys = [hash_together(seed, *map(earlier.get, back)) for seed, back in enumerate(FEATURES)]
+        return (np.array(keys) >> np.uint64(64 - math.log2(len(self.weights)))).view(np.int64)
+
 
 def average_moves(pages: Batches, rows: int) -> Batches:
     """Average the moves of many tasks, each row weighted by how often the task has used it."""

@@ -5,11 +5,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from forecourt.llm.arrays import Ragged, number_distinct
-from forecourt.llm.texts import Words, characters
+from forecourt.llm.texts import BETWEEN_CHARACTERS, Words, characters, windows
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".!?。"
-REPEAT_WINDOW = 3
+PHRASE_WORDS = 3
+PHRASES_AT_ONCE = 1 << 18
+
+CHARACTER_KINDS = {
+    "n_symbols": SYMBOLS.count,
+    "n_digits": str.isdigit,
+    "n_letters": str.isalpha,
+    "n_capitals": str.isupper,
+}
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -50,32 +58,41 @@ def ratios(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _word_counts(words: pa.Array) -> dict[str, np.ndarray]:
+    totals = sum(map(_character_counts, windows(words, BETWEEN_CHARACTERS)))
+    counts = dict(zip(CHARACTER_KINDS, totals))
+    ends_sentence = pc.is_in(pc.utf8_slice_codeunits(words, -1), pa.array(list(SENTENCE_ENDS)))
+    return counts | {
+        "word_chars": pc.utf8_length(words).to_numpy(),
+        "n_letterless_words": counts["n_letters"] == 0,
+        "n_sentences": ends_sentence.to_numpy(zero_copy_only=False),
+    }
+
+
+def _character_counts(words: pa.Array) -> np.ndarray:
+    """One row per entry of ``CHARACTER_KINDS`` and one column per word."""
     points, _ = characters(Ragged.of_bytes(words))
     codes, examples = number_distinct(points.values)
     signs = list(map(chr, points.values[examples].tolist()))
-    is_symbol, is_digit, is_letter, is_capital, ends_sentence = (
-        np.fromiter(map(test, signs), bool, len(signs))[codes]
-        for test in (SYMBOLS.count, str.isdigit, str.isalpha, str.isupper, SENTENCE_ENDS.count)
-    )
-    return {
-        "word_chars": points.lengths,
-        "n_symbols": points.sums(is_symbol),
-        "n_digits": points.sums(is_digit),
-        "n_letters": points.sums(is_letter),
-        "n_capitals": points.sums(is_capital),
-        "n_letterless_words": points.sums(is_letter) == 0,
-        "n_sentences": ends_sentence[points.offsets[1:] - 1],
-    }
+    kinds = (np.fromiter(map(test, signs), bool, len(signs)) for test in CHARACTER_KINDS.values())
+    return np.array([points.sums(is_of_kind[codes]) for is_of_kind in kinds])
 
 
 def _repeat_words(codes: Ragged) -> np.ndarray:
-    """How many words lie in a window that their text holds more than once."""
-    earlier = [codes.lagged(steps, -1) for steps in range(REPEAT_WINDOW)]
-    # A window that reaches before the start of its text is the only one of its kind there.
-    windows, _ = number_distinct(np.column_stack([codes.owners, *earlier]).astype(np.int32))
-    last_words = np.flatnonzero(np.bincount(windows)[windows] > 1)
-    covered = np.zeros(len(windows), bool)
-    covered[last_words[:, None] - np.arange(REPEAT_WINDOW)] = True
+    """How many words lie in a phrase that their text holds more than once.
+
+    Equal phrases have equal sums of codes, so those of a long text are counted in separate parts.
+    """
+    codes = codes.with_values(codes.values.astype(np.int32))
+    # A phrase that reaches before the start of its text is the only one of its kind there.
+    columns = [codes.owners.astype(np.int32), *(codes.lagged(n, -1) for n in range(PHRASE_WORDS))]
+    parts = len(codes.values) // PHRASES_AT_ONCE + 1
+    part_of, covered = sum(columns) % parts, np.zeros(len(codes.values), bool)
+    for part in range(parts):
+        ends = np.flatnonzero(part_of == part)
+        phrases, _ = number_distinct(np.column_stack([column[ends] for column in columns]))
+        repeated = ends[np.bincount(phrases)[phrases] > 1]
+        for steps in range(PHRASE_WORDS):
+            covered[repeated - steps] = True
     return codes.sums(covered)
 
 

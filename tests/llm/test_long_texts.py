@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 from forecourt.llm import jobs
 from forecourt.llm.kneser_ney import KneserNey
 from forecourt.llm.language_id import LanguageIdentifier, _ngrams
+from forecourt.llm.maxent import MaxEnt, WordClasses, tokenize
 from forecourt.llm.sentence_pieces import PieceCodec
 from forecourt.llm.shingle_sets import Shingler
+from forecourt.llm.text_statistics import count_everything
 from forecourt.llm.texts import BETWEEN_CHARACTERS, BETWEEN_WORDS, windows
 from forecourt.llm.token_counts import TokenCounter
 from forecourt.llm.vocabularies import tokenizer_file
@@ -28,6 +30,8 @@ TEXTS = [*MIXED[:30], "x ".join(MIXED), "", ". ".join(MIXED), "7 " * 40 + "a", "
 def tiny_windows(monkeypatch):
     monkeypatch.setattr("forecourt.llm.texts.WINDOW_BYTES", 5)
     monkeypatch.setattr("forecourt.llm.sentence_pieces.IDS_SPELLED_AT_ONCE", 3)
+    monkeypatch.setattr("forecourt.llm.text_statistics.PHRASES_AT_ONCE", 7)
+    monkeypatch.setattr("forecourt.llm.maxent.BATCH_TOKENS", 3)
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +86,24 @@ def test_shingles_reach_across_windows(request):
     assert Shingler(5).sets(pa.array(TEXTS)).to_lists() == whole
 
 
+def test_quality_statistics(request):
+    whole = pa.table(count_everything(pa.array(TEXTS)))
+    request.getfixturevalue("tiny_windows")
+    assert pa.table(count_everything(pa.array(TEXTS))) == whole
+    assert whole["n_repeat_words"][-2].as_py() == 40
+
+
+def test_contexts_reach_across_batches(request):
+    words = tokenize(pa.array(TEXTS))
+    classes = WordClasses(words.distinct, np.full(len(words.distinct), 0.5 / len(words.distinct)))
+    model, hashes = MaxEnt.untrained(classes, hash_bits=12), words.hashed()
+    model.weights[:] = np.random.default_rng(0).standard_normal(model.weights.shape)
+    subclasses = classes.subclass[classes.ranks(hashes.values)]
+    whole = model.context_gain(hashes, subclasses)
+    request.getfixturevalue("tiny_windows")
+    assert model.context_gain(hashes, subclasses) == pytest.approx(whole, abs=1e-5)
+
+
 def test_working_arrays_do_not_grow_with_the_text(identifier, monkeypatch):
     monkeypatch.setattr("forecourt.llm.texts.WINDOW_BYTES", 10_000)
     text = pa.array([prose(random.Random(0), 1000) * 300])
