@@ -6,6 +6,7 @@ Each job returns a compact report. The operators themselves give the texts, ids
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.byte_pairs import round_trip_pairs
 from forecourt.llm.conversations import conversation_examples
 from forecourt.llm.embedding_dedup import embedding_duplicates
 from forecourt.llm.frames import settle, whole_text
@@ -14,12 +15,14 @@ from forecourt.llm.language_id import LanguageIdentifier
 from forecourt.llm.line_dedup import drop_repeated_lines
 from forecourt.llm.lm_scoring import LanguageModel
 from forecourt.llm.packing import Limits, pack_examples, span
+from forecourt.llm.periodic_runs import find_periodic_runs
 from forecourt.llm.quality import QualityFilter
 from forecourt.llm.sentence_pieces import encode_and_decode
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.text_statistics import COUNTS
 from forecourt.llm.token_counts import count_tokens
 from forecourt.llm.vocabularies import tokenizer_file
+from forecourt.llm.whitening import Whitening, distinct_vectors
 from forecourt.operators.partitioning import use_all_cores
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -185,3 +188,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = QualityFilter.fit(documents, read_table(spark, data_dir, "labels"))
     judged = quality.judge(documents)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score")
+
+
+def byte_pair_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of its ids and of what they decode to."""
+    documents = use_all_cores(read_table(spark, data_dir, "documents"))
+    return round_trip_pairs(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Each vector's leading components at unit variance. Copies count once in the fit."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    whitening = Whitening.fit(distinct_vectors(embeddings), components)
+    return whitening.transform(embeddings).select("vec_id", "whitened")
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages that repeat back to back, and its text with one copy of each."""
+    documents = use_all_cores(read_table(spark, data_dir, "documents"))
+    return find_periodic_runs(documents).select("doc_id", "n_words", "runs", "collapsed")

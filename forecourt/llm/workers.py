@@ -3,9 +3,7 @@
 A worker's memory follows the block size, or the longest single text if that is larger.
 """
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.shipping import ship_package
+
 BLOCK_BYTES = 1024 * 1024
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -21,17 +21,10 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Size Arrow batches like blocks, unless the session has chosen a size itself.
-
-    Workers of a local session are also pointed at this package. A cluster gets it by
-    ``--py-files`` or has it installed.
-    """
+    """Size Arrow batches like blocks, unless the session has chosen a size itself."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
-        paths = environment.get("PYTHONPATH", root).split(os.pathsep)
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
+    ship_package(spark)
 
 
 def blocks(values: pa.Array) -> Iterator[pa.Array]:

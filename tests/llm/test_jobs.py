@@ -16,7 +16,7 @@ import corpus_pipeline
 from forecourt.llm import jobs, jobs_sql
 from forecourt.llm.vocabularies import tokenizer_file
 from forecourt.sources.scratch import stage
-from tests.llm.support import documents, in_order, odd_documents
+from tests.llm.support import documents, in_order, odd_documents, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -84,6 +84,30 @@ def test_sentence_piece_digests(spark, folder, texts):
     assert in_order(jobs.sentence_piece_digests(spark, folder).collect()) == in_order(expected)
 
 
+def test_byte_pair_digests(spark, folder, texts):
+    library = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
+    encoded = {key: library.encode(text, add_special_tokens=False).ids for key, text in texts.items()}
+    expected = [
+        (key, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids, False)))
+        for key, ids in encoded.items()
+    ]
+    assert in_order(jobs.byte_pair_digests(spark, folder).collect()) == in_order(expected)
+
+
+def test_whitened_embeddings_have_unit_covariance(spark, folder):
+    whitened = dict(jobs.whitened_embeddings(spark, folder).collect())
+    assert (whitened.pop(900), whitened.pop(901)) == (pytest.approx(whitened[7]), None)
+    covariance = np.cov(np.array(list(whitened.values())).T, bias=True)
+    assert covariance == pytest.approx(np.eye(16), abs=1e-10)
+
+
+def test_collapsed_texts_lose_words_only_to_runs(spark, folder, texts):
+    rows = jobs.collapsed_texts(spark, folder).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        assert (row.collapsed == " ".join(words_of(texts[row.doc_id]))) == (not row.runs)
+
+
 def test_packing_layout(spark, folder, texts):
     library = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
     ids = {key: np.array([*library.encode(text).ids, 2], "<u4") for key, text in texts.items()}
