@@ -22,7 +22,7 @@ from forecourt.functions.text import is_one_of
 from forecourt.functions.vectors import Layout, as_vector
 from forecourt.operators.partitioning import use_all_cores
 from forecourt.reporting import count_rows
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, small_frame
 
 MATRIX_COLUMNS = ("id", "split", "fold", "held_back", "price", "features")
 
@@ -54,6 +54,11 @@ class FeatureMatrix:
     def test(self) -> DataFrame:
         return self.rows.where(IS_TEST)
 
+    def feature_names(self) -> DataFrame:
+        """The ``position`` of every ``feature``."""
+        names = enumerate(self.pipeline.names)
+        return small_frame(self.rows.sparkSession, names, "position int, feature string")
+
     def columns(self) -> dict[str, Column]:
         """Each dense feature as a column of its own."""
         return {self.pipeline.names[i]: F.col("features")[i] for i in range(self.layout.dense)}

@@ -8,10 +8,8 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -32,18 +30,6 @@ class Layout:
     def hot(self) -> Column:
         return F.col("hot") if self.rare else F.array().cast("array<int>")
 
-    def vector(self) -> Column:
-        """The row as a sparse Spark ML vector. SQL can only make one by parsing its fields."""
-        rare = F.transform(self.hot(), lambda position: position + self.dense)
-        fields = F.struct(
-            F.lit(0).alias("type"),
-            F.lit(self.width).alias("size"),
-            F.concat(F.sequence(F.lit(0), F.lit(self.dense - 1)), rare).alias("indices"),
-            F.concat("features", F.array_repeat(F.lit(1.0), F.size(self.hot()))).alias("values"),
-        )
-        schema = StructType().add("vector", VectorUDT())
-        return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
-
 
 def _double(value: float) -> str:
     return f"double('{float(value)!r}')"

@@ -21,6 +21,13 @@ MAIN_MODELS: dict[str, Learner] = {
 
 # Further boosting presets that the main job trains only when they are asked for by name.
 OPTIONAL_MODELS: dict[str, Learner] = {
+    "BoostedLeafwise": Boosting(
+        rounds=500, learning_rate=0.03, max_depth=10, min_leaf_rows=20, feature_share=0.8,
+        patience=50, max_leaves=64, l1=0.1, l2=1.0,
+    ),
+    "BoostedSymmetric": Boosting(
+        rounds=500, learning_rate=0.03, max_depth=8, symmetric=True, l2=3.0
+    ),
     "BoostedAllFeatures": Boosting(rounds=500, learning_rate=0.03, max_depth=8, row_share=0.8),
     "BoostedShallow": Boosting(
         rounds=500, learning_rate=0.03, max_depth=6, min_leaf_rows=20, patience=50

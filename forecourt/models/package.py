@@ -1,10 +1,10 @@
 """A price model together with its preprocessing, saved as one self-contained folder.
 
-Numbers and names go into ``state.json``. Lookup tables are Parquet folders and trees are Spark
-ML models beside it, so neither passes through a single file, and nothing is pickled.
+Numbers and names go into ``state.json``. Lookup tables and trees are Parquet folders beside it,
+so neither passes through a single file, and nothing is pickled.
 """
 
-from dataclasses import asdict, dataclass, field, fields, is_dataclass
+from dataclasses import dataclass, field, fields, is_dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from forecourt.features.study import StudyEncoder, StudyPipeline
 from forecourt.functions.vectors import Layout
 from forecourt.models.linear import LinearModel
 from forecourt.models.training_set import Regressor
-from forecourt.models.trees import SavedTrees, TreeModel
+from forecourt.models.trees import TreeModel
 from forecourt.operators.joins import LookupTable
 from forecourt.sources.files import Folder
 
@@ -69,10 +69,6 @@ def _to_state(spark: SparkSession, part: Any, path: str) -> dict[str, Any]:
     if isinstance(part, LookupTable):
         part.rows.write.parquet(path)
         return {"table": part.rows.schema.toDDL(), "bytes": part.byte_bound}
-    if isinstance(part, list) and part and isinstance(part[0], SavedTrees):
-        for number, trees in enumerate(part):
-            Folder(spark, trees.folder).copy_to(f"{path}/{number}")
-        return {"trees": [asdict(trees) | {"folder": number} for number, trees in enumerate(part)]}
     if is_dataclass(part):
         parts = {
             item.name: _to_state(spark, getattr(part, item.name), f"{path}/{item.name}")
@@ -85,8 +81,6 @@ def _to_state(spark: SparkSession, part: Any, path: str) -> dict[str, Any]:
 def _from_state(spark: SparkSession, state: dict[str, Any], path: str) -> Any:
     if "table" in state:
         return LookupTable(spark.read.schema(state["table"]).parquet(path), state["bytes"])
-    if "trees" in state:
-        return [SavedTrees(**own | {"folder": f"{path}/{own['folder']}"}) for own in state["trees"]]
     if "type" in state:
         parts = {
             name: _from_state(spark, part, f"{path}/{name}")

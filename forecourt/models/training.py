@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from forecourt.concurrency import run_together
 from forecourt.features.pipelines import FeatureMatrix
 from forecourt.models import package, validation
 from forecourt.models.catalog import model_type
@@ -69,7 +68,7 @@ def train(
     metrics include ``cv_r2_mean`` and ``cv_r2_std``.
     """
     started, data = time.monotonic(), data or TrainingSet.of(matrix)
-    regressor, *folds = _fit_with_folds(learner, data) if cross_validate else [learner.fit(data)]
+    regressor, folds = _fit_with_folds(learner, data) if cross_validate else (learner.fit(data), [])
     seconds = time.monotonic() - started
     predicted = regressor.predict(matrix.rows if both_splits else matrix.test)
     predictions = checkpoint(predicted.select("id", "split", "price", "predicted_price"))
@@ -80,13 +79,12 @@ def train(
     return Trained(model, learner, predictions, seconds, folds)
 
 
-def _fit_with_folds(learner: Learner, data: TrainingSet) -> list[Regressor | FoldScore]:
-    """The model of all training rows, followed by the scores of its settings on each fold."""
+def _fit_with_folds(learner: Learner, data: TrainingSet) -> tuple[Regressor, list[FoldScore]]:
+    """The model of all training rows, and the scores of its settings on each fold."""
     if isinstance(learner, TreeLearner):
-        steps = [lambda: learner.fit(data), *validation.tree_scorers(learner, data)]
-        return run_together(data.rows.sparkSession, steps)
+        return validation.fit_with_tree_scores(learner, data)
     regressor = learner.fit(data)
-    return [regressor, *validation.linear_scores(learner, regressor.settings, data)]
+    return regressor, validation.linear_scores(learner, regressor.settings, data)
 
 
 def train_and_save(

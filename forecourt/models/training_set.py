@@ -1,6 +1,5 @@
 """Training rows, in the two forms that the learners need. Each form is computed once."""
 
-import math
 from threading import Lock
 from typing import Any, Protocol
 
@@ -12,19 +11,7 @@ from forecourt.features.selection import FOLDS
 from forecourt.functions.numbers import is_finite
 from forecourt.functions.vectors import Layout
 from forecourt.models.moments import Moments, weighted_moments
-from forecourt.sources.scratch import checkpoint
-
-# Spark ML's trees hold four bytes per row and feature, so this bounds a task's rows to 64 MB.
-MAX_CELLS_PER_PARTITION = 16 * 1024 * 1024
-
-
-def tree_partitions(rows: int, width: int) -> int:
-    """How many tasks grow trees on so many rows.
-
-    The work of a task falls with the number of tasks while that of merging their histograms rises
-    with it, hence the square root, until the bound on a task's memory takes over.
-    """
-    return math.ceil(max(math.sqrt(rows) / 48, rows * width / MAX_CELLS_PER_PARTITION))
+from forecourt.models.passes import BinnedRows
 
 
 class TrainingSet:
@@ -34,8 +21,8 @@ class TrainingSet:
         self.rows = rows.where(is_finite("price"))
         self.layout = layout
         self._moments: list[Moments] | None = None
-        self._vectors: DataFrame | None = None
-        self._moments_lock, self._vectors_lock = Lock(), Lock()
+        self._binned: BinnedRows | None = None
+        self._moments_lock, self._binned_lock = Lock(), Lock()
 
     @classmethod
     def of(cls, matrix: FeatureMatrix) -> "TrainingSet":
@@ -49,25 +36,12 @@ class TrainingSet:
                 self._moments = weighted_moments(self.rows, self.layout, in_fold)
             return self._moments
 
-    def vectors(self) -> DataFrame:
-        """Rows of ``id``, ``held_back``, ``label`` and a Spark ML ``vector``, for tree models.
-
-        Spark ML draws its samples by position, so the order is made to depend on the ids alone.
-        """
-        with self._vectors_lock:
-            if self._vectors is None:
-                count = self.rows.count()
-                if not count:
-                    raise ValueError("there are no training rows")
-                laid_out = self.rows.repartition(tree_partitions(count, self.layout.width), "id")
-                vectors = laid_out.sortWithinPartitions("id").select(
-                    "id",
-                    "held_back",
-                    F.col("price").alias("label"),
-                    self.layout.vector().alias("vector"),
-                )
-                self._vectors = checkpoint(vectors)
-            return self._vectors
+    def binned(self) -> BinnedRows:
+        """The rows with their features cut into bins, for tree models."""
+        with self._binned_lock:
+            if self._binned is None:
+                self._binned = BinnedRows(self.rows, self.layout)
+            return self._binned
 
 
 class Regressor(Protocol):

@@ -1,96 +1,153 @@
-"""Random forests and gradient boosting, both by Spark ML over the distributed rows.
+"""Random forests and gradient boosting for squared error, and the models that they give.
 
-Spark ML holds a fitted ensemble in one JVM and ships it whole to the tasks. So a forest is grown
-in groups, each group goes to shared storage as soon as it is fitted, and groups score one by one.
+A model's trees are a stored table with one row per tree. They are applied in groups of bounded
+size, so neither fitting nor predicting needs a whole large ensemble in memory.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from functools import partial
-from threading import BoundedSemaphore
+from dataclasses import asdict, dataclass, fields
+from functools import partial, reduce
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.concurrency import run_together
 from forecourt.functions.vectors import Layout
+from forecourt.models.binning import NO_FEATURE, Inputs
+from forecourt.models.ensembles import fit_ensembles
+from forecourt.models.growth import Recipe, Tree
+from forecourt.models.passes import Batches
 from forecourt.models.training_set import TrainingSet
-from forecourt.sources.scratch import checkpoint, scratch_path
+from forecourt.operators.joins import LookupTable
+from forecourt.shipping import ship_package
+from forecourt.sources.scratch import checkpoint
 
 SEED = 42
-TREES_PER_GROUP = 50
 
-# One limit for all ensembles that are being fitted or applied, however jobs are nested.
-MAX_ENSEMBLES_IN_MEMORY = 8
-_memory_slot = BoundedSemaphore(MAX_ENSEMBLES_IN_MEMORY)
-
-Ensemble = GBTRegressionModel | RandomForestRegressionModel
-
-
-@dataclass(frozen=True)
-class SavedTrees:
-    """A Spark ML ensemble in a folder, with each feature's share of the error that it removed."""
-
-    folder: str
-    is_boosted: bool
-    count: int
-    importances: Sequence[float]
-
-    @classmethod
-    def of(cls, spark: SparkSession, ensemble: Ensemble) -> "SavedTrees":
-        ensemble.save(folder := scratch_path(spark, "trees"))
-        is_boosted = isinstance(ensemble, GBTRegressionModel)
-        importances = ensemble.featureImportances.toArray().tolist()
-        return cls(folder, is_boosted, ensemble.getNumTrees, importances)
-
-    @contextmanager
-    def loaded(self) -> Iterator[Ensemble]:
-        with _memory_slot:
-            kind = GBTRegressionModel if self.is_boosted else RandomForestRegressionModel
-            yield kind.load(self.folder)
+# Trees are broadcast in groups of about 24 MB, at 24 bytes a node. Stored, a node has 48 bytes.
+NODES_PER_GROUP = 1 << 20
+STORED_NODE_BYTES = 48
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The mean of some ensembles, each weighted by its number of trees."""
+    """A base price plus what each tree adds. ``group_ends`` names the last tree of each group."""
 
-    groups: Sequence[SavedTrees]
+    base_price: float
+    trees: LookupTable
+    group_ends: Sequence[int]
     layout: Layout
     settings: dict[str, Any]
 
+    @classmethod
+    def of(cls, results: DataFrame, layout: Layout, learner: "Forest | Boosting") -> "TreeModel":
+        """The model in the rows that ``fit_ensembles`` has stored for one fit."""
+        listed = results.select("tree.tree_no", F.array_size("tree.lefts"), "outcome").collect()
+        outcome = next(row.outcome for row in listed if row.outcome)
+        sizes = [size for _, size, _ in sorted(row for row in listed if row.tree_no)]
+        filled = np.cumsum(sizes[: outcome.trees])
+        ends = np.flatnonzero(np.diff(filled // NODES_PER_GROUP, append=-1)) + 1
+        trees = results.select("tree.*").where(F.col("tree_no") <= outcome.trees)
+        settings = asdict(learner)
+        if isinstance(learner, Boosting):
+            error = outcome.validation_mse and math.sqrt(outcome.validation_mse)
+            settings |= {"rounds_used": outcome.trees, "validation_rmse": error}
+        table = LookupTable(trees, int(filled[-1]) * STORED_NODE_BYTES)
+        return cls(outcome.base_price, table, ends.tolist(), layout, settings)
+
     @property
     def tree_count(self) -> int:
-        return sum(group.count for group in self.groups)
+        return self.group_ends[-1]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.predict_vectors(rows.withColumn("vector", self.layout.vector())).drop("vector")
-
-    def predict_vectors(self, rows: DataFrame) -> DataFrame:
-        """Like ``predict``, for rows that have their Spark ML ``vector`` already."""
-        rows = rows.withColumn("predicted_price", F.lit(0.0))
-        for group in self.groups:
-            total = F.col("predicted_price") + F.col("prediction") * (group.count / self.tree_count)
-            with group.loaded() as ensemble:
-                scored = ensemble.transform(rows).withColumn("predicted_price", total)
-                rows = checkpoint(scored.drop("prediction"))
-        return rows
+        for before, group in self._stages(rows):
+            predicted = self._with_group(before, group)
+        return predicted
+
+    def errors_by_tree(self, rows: DataFrame) -> DataFrame:
+        """The ``rmse`` and ``r2`` on some rows of the trees up to each ``tree_no``."""
+        schema = "tree_no long, rows long, squares double"
+        parts = [
+            before.select(*self._inputs(), "price").mapInArrow(
+                partial(_squared_errors, group, self.layout), schema
+            )
+            for before, group in self._stages(rows)
+        ]
+        varies = F.min("price") < F.max("price")
+        variance = rows.agg(F.when(varies, F.var_pop("price"))).first()[0]
+        error = F.sum("squares") / F.sum("rows")
+        r2 = 1 - error / variance if variance else (error == 0).cast("double")
+        by_tree = reduce(DataFrame.union, parts).groupBy(F.expr("int(tree_no) AS tree_no"))
+        return by_tree.agg(F.sqrt(error).alias("rmse"), r2.alias("r2"))
+
+    def nodes(self) -> DataFrame:
+        """One row per tree and node. Rows up to the threshold go from node k to 2k, others to 2k+1.
+
+        A leaf has a ``leaf_value``, and any other node a feature's ``position`` and a threshold.
+        """
+        node = F.inline(F.arrays_zip("numbers", "features", "thresholds", "counts", "values", "gains"))
+        return self.trees.rows.select("tree_no", node).selectExpr(
+            "tree_no",
+            "numbers AS node_no",
+            f"nullif(features, {NO_FEATURE}) AS position",
+            f"if(features = {NO_FEATURE}, NULL, thresholds) AS threshold",
+            "counts AS row_count",
+            f"if(features = {NO_FEATURE}, `values`, NULL) AS leaf_value",
+            "gains AS gain",
+        )
 
     def feature_weights(self) -> list[float]:
-        """Each feature's share of the squared error that splits removed."""
-        shares = np.zeros(self.layout.width)
-        for group in self.groups:
-            shares[: len(group.importances)] += np.multiply(group.importances, group.count)
-        return (shares / self.tree_count).tolist()
+        """The squared error that the splits on each feature removed."""
+        gains = dict(self.nodes().groupBy("position").sum("gain").collect())
+        return [gains.get(position, 0.0) for position in range(self.layout.width)]
+
+    def _inputs(self) -> list[Column]:
+        return [F.col("features"), self.layout.hot().alias("hot"), F.col("predicted_price")]
+
+    def _stages(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Broadcast]]:
+        """Each group of trees by number, with the rows as the groups before it predict them."""
+        ship_package(spark := rows.sparkSession)
+        rows, group = rows.withColumn("predicted_price", F.lit(self.base_price)), None
+        names = [field.name for field in fields(Tree)]
+        for done, last in pairwise([0, *self.group_ends]):
+            if group:
+                rows = self._with_group(rows, group)
+                rows = rows if rows.isStreaming else checkpoint(rows)
+            stored = self.trees.rows.where(F.col("tree_no").between(done + 1, last))
+            columns = stored.select("tree_no", *names).toArrow().sort_by("tree_no").columns
+            trees = {
+                number.as_py(): Tree(*(array.values.to_numpy() for array in arrays))
+                for number, *arrays in zip(*columns)
+            }
+            yield rows, (group := spark.sparkContext.broadcast(trees))
+
+    def _with_group(self, rows: DataFrame, group: Broadcast) -> DataFrame:
+        layout = self.layout
+
+        def add_trees(features: pa.Array, hot: pa.Array, prices: pa.Array) -> pa.Array:
+            inputs = Inputs.of(features, hot, layout)
+            additions = (tree.predict(inputs) for tree in group.value.values())
+            return pa.array(sum(additions, prices.to_numpy()))
+
+        prices = F.arrow_udf(add_trees, "double")("features", layout.hot(), "predicted_price")
+        return rows.withColumn("predicted_price", prices)
+
+
+def _squared_errors(group: Broadcast, layout: Layout, batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        features, hot, predicted, prices = batch.columns
+        inputs, squares = Inputs.of(features, hot, layout), []
+        residuals = prices.to_numpy() - predicted.to_numpy()
+        for tree in group.value.values():
+            residuals -= tree.predict(inputs)
+            squares.append(residuals @ residuals)
+        rows = [len(batch)] * len(squares)
+        yield pa.record_batch({"tree_no": list(group.value), "rows": rows, "squares": squares})
 
 
 @dataclass(frozen=True)
@@ -102,33 +159,21 @@ class Forest:
     min_leaf_rows: int = 2
     seed: int = SEED
 
+    def recipe(self) -> Recipe:
+        return Recipe(**asdict(self), step=1 / max(self.trees, 1), bagged=True)
+
     def fit(self, data: TrainingSet) -> TreeModel:
-        return self.fit_vectors(data.vectors(), data.layout)
-
-    def fit_vectors(self, rows: DataFrame, layout: Layout) -> TreeModel:
-        steps = [partial(self._grow, rows, tree) for tree in range(0, self.trees, TREES_PER_GROUP)]
-        return TreeModel(run_together(rows.sparkSession, steps), layout, asdict(self))
-
-    def _grow(self, rows: DataFrame, first_tree: int) -> SavedTrees:
-        learner = RandomForestRegressor(
-            featuresCol="vector",
-            numTrees=min(TREES_PER_GROUP, self.trees - first_tree),
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=self.seed + first_tree,
-        )
-        with _memory_slot:
-            return SavedTrees.of(rows.sparkSession, learner.fit(rows))
+        return _fit_alone(self, data)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Squared-error boosting.
+    """Predictions start at the mean price, and each round adds a tree fitted to the residuals.
 
-    The first tree fits the prices themselves. Each further round fits one tree to the residuals
-    of all trees before it, and adds it times the learning rate.
+    A node of n rows whose residuals sum to G, shrunk toward zero by ``l1``, scores G² / (n + ``l2``)
+    and as a leaf adds the learning rate times G / (n + ``l2``). Each tree draws its own shares of
+    the rows and features. It splits every node that gains score; with ``max_leaves``, always the
+    leaf that gains most; or, if ``symmetric``, all nodes of a level alike.
 
     With ``patience``, the held-back rows are not trained on. The model ends with the best round
     before that many rounds in a row have failed to lower their error.
@@ -141,66 +186,20 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     patience: int | None = None
+    max_leaves: int | None = None
+    symmetric: bool = False
+    l1: float = 0.0
+    l2: float = 0.0
     seed: int = SEED
 
+    def recipe(self) -> Recipe:
+        settings = asdict(self)
+        return Recipe(settings.pop("rounds"), settings.pop("learning_rate"), **settings)
+
     def fit(self, data: TrainingSet) -> TreeModel:
-        return self.fit_vectors(data.vectors(), data.layout)
-
-    def fit_vectors(self, rows: DataFrame, layout: Layout) -> TreeModel:
-        validates = self.patience and rows.select("held_back").distinct().count() == 2
-        with _memory_slot:
-            if validates:
-                ensemble, rmse = self._stop_early(rows)
-            else:
-                ensemble, rmse = self._boost(rows, self.rounds), None
-            trees = SavedTrees.of(rows.sparkSession, ensemble)
-        outcome = {"rounds_used": trees.count, "validation_rmse": rmse}
-        return TreeModel([trees], layout, asdict(self) | outcome)
-
-    def _boost(self, rows: DataFrame, rounds: int) -> GBTRegressionModel:
-        learner = GBTRegressor(
-            featuresCol="vector",
-            maxIter=rounds,
-            # Spark ML fits the gradient of the squared error, which is twice the residual.
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-        )
-        return learner.fit(rows)
+        return _fit_alone(self, data)
 
-    def _stop_early(self, rows: DataFrame) -> tuple[Ensemble, float]:
-        """The trees up to the best round, and their error on the held-back rows.
 
-        Spark ML has no patience and cannot resume. A shorter fit grows the same first trees, so
-        a third of the rounds is tried before all of them.
-        """
-        for rounds in sorted({math.ceil(self.rounds / 3), self.rounds}):
-            ensemble = self._boost(rows.where("NOT held_back"), rounds)
-            errors = ensemble.evaluateEachIteration(rows.where("held_back"), "squared")
-            best = best_round(errors, self.patience)
-            if best + self.patience <= rounds:
-                break
-        return _first_trees(rows.sparkSession, ensemble, best), math.sqrt(errors[best - 1])
-
-
-def best_round(errors: Sequence[float], patience: int) -> int:
-    """The round, from 1, with the lowest error before ``patience`` rounds in a row bring none."""
-    best = 0
-    for index, error in enumerate(errors):
-        if index - best > patience:
-            break
-        if error < errors[best]:
-            best = index
-    return best + 1
-
-
-def _first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble:
-    """Cut a model short by its public constructor, which has no Python wrapper."""
-    model = ensemble._java_obj
-    shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        ensemble.uid, model.trees()[:count], model.treeWeights()[:count]
-    )
-    return GBTRegressionModel(shorter).setFeaturesCol("vector")
+def _fit_alone(learner: Forest | Boosting, data: TrainingSet) -> TreeModel:
+    wanted = [(learner.recipe(), None)]
+    return TreeModel.of(fit_ensembles(data.binned(), wanted), data.layout, learner)

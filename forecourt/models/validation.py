@@ -1,23 +1,19 @@
 """Cross-validation: five folds for linear models, and three for the costlier tree models."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from statistics import fmean, pstdev
 from typing import Any
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from forecourt.functions.identity import percent_bucket
+from forecourt.models.ensembles import fit_ensembles
 from forecourt.models.linear import ElasticNet, Ridge, folds_of
 from forecourt.models.training_set import TrainingSet
-from forecourt.models.trees import Boosting, Forest
-from forecourt.operators.metrics import mean_errors
+from forecourt.models.trees import Boosting, Forest, TreeModel
 
 TreeLearner = Forest | Boosting
 
-TREE_FOLDS = 3
-
 
 @dataclass(frozen=True)
 class FoldScore:
@@ -51,16 +47,35 @@ def linear_scores(
     ]
 
 
-def tree_scorers(learner: TreeLearner, data: TrainingSet) -> list[Callable[[], FoldScore]]:
-    """One step for each such fold, so that the caller can run them side by side."""
-    rows, fold_of = data.vectors(), percent_bucket("id") % TREE_FOLDS
-    folds = rows.groupBy(fold_of).agg(F.count("*"), F.min("label") < F.max("label")).collect()
-    total = sum(size for _, size, _ in folds)
-
-    def score(fold: int, size: int) -> FoldScore:
-        model = learner.fit_vectors(rows.where(fold_of != fold), data.layout)
-        scored = model.predict_vectors(rows.where(fold_of == fold))
-        r2 = scored.withColumnRenamed("label", "actual_price").agg(mean_errors()["r2"]).first()[0]
-        return FoldScore(fold, total - size, size, r2)
-
-    return [partial(score, fold, n) for fold, n, varies in sorted(folds) if varies and n < total]
+def tree_scores(learners: Sequence[TreeLearner], data: TrainingSet) -> list[list[FoldScore]]:
+    """Each learner's scores on such folds. All their fits share the passes over the rows."""
+    return _fit_folds(learners, data)[0]
+
+
+def fit_with_tree_scores(
+    learner: TreeLearner, data: TrainingSet
+) -> tuple[TreeModel, list[FoldScore]]:
+    """The model of all rows, fitted in the same passes that score its settings on the folds."""
+    (scores,), results = _fit_folds([learner], data, on_all_rows=[learner])
+    return TreeModel.of(results.where(f"fit = {len(scores)}"), data.layout, learner), scores
+
+
+def _fit_folds(
+    learners: Sequence[TreeLearner], data: TrainingSet, on_all_rows: Sequence[TreeLearner] = ()
+) -> tuple[list[list[FoldScore]], DataFrame | None]:
+    rows = data.binned()
+    folds = [fold for fold in rows.folds if fold.variance and fold.rows < rows.count]
+    wanted = [(learner.recipe(), fold.fold) for learner in learners for fold in folds]
+    wanted += [(learner.recipe(), None) for learner in on_all_rows]
+    if not wanted:
+        return [[] for _ in learners], None
+    results = fit_ensembles(rows, wanted)
+    errors = dict(results.select("fit", "outcome.held_out_mse").dropna().collect())
+    scores = [
+        [
+            FoldScore(fold.fold, rows.count - fold.rows, fold.rows, 1 - errors[fit] / fold.variance)
+            for fit, fold in enumerate(folds, start=place * len(folds))
+        ]
+        for place in range(len(learners))
+    ]
+    return scores, results

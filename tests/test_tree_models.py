@@ -7,16 +7,16 @@ does not depend on the number of trees.
 import json
 from dataclasses import astuple, replace
 from operator import itemgetter
-from threading import BoundedSemaphore
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from forecourt.models import catalog, package, tuning
-from forecourt.models.training_set import MAX_CELLS_PER_PARTITION, TrainingSet, tree_partitions
-from forecourt.models.trees import Boosting, Forest, best_round
-from forecourt.plans import features, fitting, study, training
+from forecourt.models.binning import Bins
+from forecourt.models.training_set import TrainingSet
+from forecourt.models.trees import Boosting, Forest
+from forecourt.plans import boosting, features, fitting, study, training
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.warehouse import Warehouse
 from tests.brute_force import matrices
@@ -92,8 +92,7 @@ def test_early_stopping_keeps_the_best_rounds(spark, larger_tables, matrix, outp
     )
     assert r2_of(rows) > 0.7
     assert rows[0]["rounds_used"] == regressor.tree_count < 500
-    with regressor.groups[0].loaded() as ensemble:
-        assert ensemble.getNumTrees == regressor.tree_count
+    assert regressor.trees.rows.count() == regressor.tree_count
 
     held_back = regressor.predict(matrix.rows.where("held_back")).selectExpr(
         "sqrt(avg(pow(price - predicted_price, 2)))"
@@ -101,59 +100,94 @@ def test_early_stopping_keeps_the_best_rounds(spark, larger_tables, matrix, outp
     assert rows[0]["validation_rmse"] == pytest.approx(held_back.first()[0])
 
 
-def test_patience_counts_rounds_since_the_best():
-    errors = [5, 4, 4, 4.5, 3, 3, 3.5, 3.2, 1]
-    assert [best_round(errors, patience) for patience in (2, 3, 4)] == [2, 5, 9]
+def walk(nodes, x):
+    """The number of the leaf that each row reaches in a tree, given as nodes by their numbers."""
+    reached = pd.Series(1, x.index)
+    for number, node in sorted(nodes.items()):
+        if node["feature"]:
+            reached[reached == number] = 2 * number + (x[node["feature"]] > node["threshold"])
+    return reached
 
 
-def test_every_round_fits_the_residuals_of_the_rounds_before(matrix):
-    data, rate = TrainingSet.of(matrix), 0.3
-    (saved,) = Boosting(rounds=6, learning_rate=rate, max_depth=2).fit(data).groups
-    with saved.loaded() as ensemble:
-        trees = [tree.setFeaturesCol("vector") for tree in ensemble.trees]
-        assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 6
-        predicted = 0
-        for tree, share in zip(trees, [1, *[rate] * 5]):
-            cars = tree.transform(data.vectors()).select("id", "label", "prediction").toPandas()
-            cars = cars.set_index("id").sort_index()
-            predicted += share * (cars.label - predicted).groupby(cars.prediction).transform("mean")
-        found = dict(ensemble.transform(data.vectors()).select("id", "prediction").collect())
-    assert found == pytest.approx(dict(predicted))
+def test_leafwise_trees_account_for_every_fitted_car(spark, larger_tables, output_dir, reports):
+    settings = {"rounds": 8, "learning_rate": 0.3, "max_leaves": 12}
+    rows = dicts(boosting.fit_leafwise_boosting(spark, larger_tables.dir, output_dir, settings))
+    full = matrices.full(larger_tables)
+    fitted = full.bucket >= 28
+    predicted = pd.Series(rows[0]["base_price"], full.y.index)
+    assert rows[0]["base_price"] == pytest.approx(full.y[fitted].mean())
+    for tree_no in range(1, max(row["tree_no"] for row in rows) + 1):
+        nodes = {row["node_no"]: row for row in rows if row["tree_no"] == tree_no}
+        leaves = walk(nodes, full.x)
+        assert (len(nodes), leaves.nunique()) == (23, 12)
+        for number, own in (full.y - predicted)[fitted].groupby(leaves):
+            value = 0.3 * (own.sum() - 0.1 * np.sign(own.sum())) / (len(own) + 1)
+            assert nodes[number]["leaf_value"] == pytest.approx(value, rel=1e-9)
+            assert nodes[number]["row_count"] == len(own) >= 20
+        predicted += leaves.map(lambda number: nodes[number]["leaf_value"])
+        error = ((full.y - predicted)[full.train & ~fitted] ** 2).mean() ** 0.5
+        assert nodes[1]["validation_rmse"] == pytest.approx(error)
+        assert nodes[1]["test_r2"] == pytest.approx(full.r2(predicted, full.test))
+
+    written = spark.read.parquet(Warehouse(spark, output_dir).location("predictions/BoostedLeafwise"))
+    assert written.columns == ["id", "price", "predicted_price", "confidence"]
+    assert r2_of(written) == pytest.approx(nodes[1]["test_r2"]) == reports[-1].counters["r2"]
+
+
+def test_symmetric_trees_account_for_every_training_car(spark, larger_tables):
+    settings = {"rounds": 6, "learning_rate": 0.3, "max_depth": 5}
+    result = boosting.fit_symmetric_boosting(spark, larger_tables.dir, settings=settings)
+    full, trees = matrices.full(larger_tables), result.orderBy("tree_no").collect()
+    predicted = pd.Series(full.y[full.train].mean(), full.y.index)
+    assert [len(tree.features) for tree in trees] == [5] * 6
+    for tree in trees:
+        leaves = (full.x[tree.features].to_numpy() > tree.thresholds) @ [16, 8, 4, 2, 1]
+        counts = np.bincount(leaves[full.train], minlength=32)
+        totals = np.bincount(leaves[full.train], (full.y - predicted)[full.train], 32)
+        assert tree.leaf_rows == counts.tolist()
+        assert tree.leaf_values == pytest.approx(0.3 * totals / (counts + 3), abs=1e-6)
+        predicted += np.array(tree.leaf_values)[leaves]
+        assert tree.train_rmse**2 == pytest.approx(((full.y - predicted)[full.train] ** 2).mean())
+        assert tree.test_r2 == pytest.approx(full.r2(predicted, full.test))
 
 
 def test_the_catalog_holds_the_full_tree_settings():
     def settings(learner):
-        return astuple(learner)[:-1]
+        return astuple(learner)[:-1][:7]
 
     # Rounds, learning rate, depth, leaf size, shares of rows and features, and patience.
     assert settings(catalog.MAIN_MODELS["BoostedDepthwise"]) == (500, 0.03, 8, 3, 0.8, 0.8, None)
     assert settings(catalog.MAIN_MODELS["BoostedHistogram"]) == (500, 0.03, 10, 20, 1, 1, 20)
     assert settings(catalog.BASIC_MODELS["BoostedDepthwise"]) == (200, 0.05, 6, 1, 1, 1, None)
     assert settings(catalog.STUDY_MODELS["BoostedTrees"]) == (300, 0.1, 10, 1, 1, 1, None)
+    # Then the leaf budget, symmetry and the two penalties.
+    leafwise, symmetric = map(catalog.OPTIONAL_MODELS.get, ("BoostedLeafwise", "BoostedSymmetric"))
+    assert astuple(leafwise)[:-1] == (500, 0.03, 10, 20, 1, 0.8, 50, 64, False, 0.1, 1)
+    assert astuple(symmetric)[:-1] == (500, 0.03, 8, 1, 1, 1, None, None, True, 0, 3)
     assert settings(catalog.MAIN_MODELS["RandomForest"]) == (300, 15, 2)
     assert settings(catalog.STUDY_MODELS["RandomForest"])[:2] == (250, 20)
 
 
-def test_a_forest_grown_in_groups_is_the_mean_of_distinct_trees(matrix, monkeypatch):
-    monkeypatch.setattr("forecourt.models.trees.TREES_PER_GROUP", 2)
-    monkeypatch.setattr("forecourt.models.trees._memory_slot", BoundedSemaphore(1))
-    data = TrainingSet.of(matrix)
-    forest, prices = Forest(trees=5, max_depth=3).fit(data), []
-    car = forest.predict_vectors(data.vectors()).first()
-    for group in forest.groups:
-        with group.loaded() as ensemble:
-            prices += [tree.predict(car.vector) for tree in ensemble.trees]
-    assert len(set(prices)) == 5
+def test_a_forest_applied_in_groups_is_the_mean_of_distinct_trees(matrix, monkeypatch):
+    monkeypatch.setattr("forecourt.models.trees.NODES_PER_GROUP", 31)
+    forest, prices = Forest(trees=5, max_depth=3).fit(TrainingSet.of(matrix)), []
+    car = forest.predict(matrix.test).first()
+    values = [*car.features, *(position in car.hot for position in range(matrix.layout.rare))]
+    nodes = {(node.tree_no, node.node_no): node for node in forest.nodes().collect()}
+    for tree_no in range(1, 6):
+        node = nodes[tree_no, 1]
+        while node.leaf_value is None:
+            node = nodes[tree_no, 2 * node.node_no + (values[node.position] > node.threshold)]
+        prices.append(forest.base_price + 5 * node.leaf_value)
+    assert (len(set(prices)), len(forest.group_ends) > 1) == (5, True)
     assert car.predicted_price == pytest.approx(np.mean(prices))
 
 
-@pytest.mark.parametrize("rows, width", [(10**4, 70), (10**10, 70), (10**7, 5000)])
-def test_a_tasks_share_of_the_training_rows_is_bounded(rows, width):
-    assert rows * width / tree_partitions(rows, width) <= MAX_CELLS_PER_PARTITION
-
-
-def test_a_trials_score_is_the_mean_over_three_separate_fits(matrix):
+def test_a_trials_score_is_the_mean_over_three_separate_fits(matrix, monkeypatch):
     learner, scores = Boosting(rounds=3, learning_rate=0.3, max_depth=3), []
+    # Like the features, the bins are prepared once for all folds, and know no price.
+    bins = Bins.fit(matrix.train, matrix.layout)
+    monkeypatch.setattr(Bins, "fit", lambda *_: bins)
     fold = "conv(left(md5(id), 8), 16, 10) % 100 % 3"
     for number in range(3):
         rest = TrainingSet(matrix.train.where(f"{fold} != {number}"), matrix.layout)
