@@ -29,6 +29,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Turn a mapping of names to expressions into a select list."""
     return [value.alias(name) for name, value in columns.items()]
@@ -43,8 +48,7 @@ def constant(text: str) -> Column:
 @built_once
 def word_array(*words: str) -> Column:
     """A literal array of words, built in a single call."""
-    literals = ("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in words)
-    return F.expr(f"CAST(array({', '.join(literals)}) AS array<string>)")
+    return F.expr(f"CAST(array({', '.join(map(sql_text, words))}) AS array<string>)")
 
 
 def is_one_of(text: ColumnOrName, *words: str) -> Column:

@@ -1,8 +1,9 @@
 """From rows of listing text to batches that can be merged into ``cars``.
 
-The input is parsed once into Parquet. A single aggregate over a few narrow columns picks one row
-per listing and gathers the rejected rows under a null key, so the counters come out of the same
-small result. Only the rows that are needed in the end are then fetched whole and cleaned.
+The input is parsed once into Parquet; rows that come with a unique ``source_row`` are taken to be
+stored already. A single aggregate over a few narrow columns picks one row per listing and gathers
+the rejected rows under a null key, so the counters come out of the same small result. Only the rows
+that are needed in the end are then fetched whole and cleaned.
 """
 
 from collections import Counter
@@ -18,12 +19,14 @@ from forecourt.functions.text import named, null_if
 from forecourt.functions.times import timestamp
 from forecourt.operators import cleaning, upsert_cleaning
 from forecourt.operators.joins import LookupTable, total_bytes
-from forecourt.operators.merge import absent_rows, conform, upsert_rows
+from forecourt.operators.merge import absent_rows, conform, matching, upsert_rows
+from forecourt.operators.partitioning import use_all_cores
 from forecourt.operators.ranking import first_per_key, last_per_key
 from forecourt.sources.schemas import CARS
 from forecourt.sources.scratch import checkpoint, stage
 
 KEY = "external_id"
+OUTCOMES = ("skipped", "already_stored", "repeated", "inserted")
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class ListingBatch:
     def fetch(self, listings: DataFrame) -> DataFrame:
         """The whole input rows behind some of the listings."""
         wanted = LookupTable.of(listings.select("source_row"))
-        return wanted.join_to(self.texts, ["source_row"], "left_semi")
+        return use_all_cores(self.texts, matching(wanted, ["source_row"]))
 
     @property
     def rejected_rows(self) -> int:
@@ -80,7 +83,9 @@ def _keyed(rows: DataFrame, key: Column, rejection: Column) -> DataFrame:
 def _choose_rows(
     listings: DataFrame, key: Column, rejection: Column, order: Sequence[str], choose: Callable
 ) -> ListingBatch:
-    texts = stage(listings.withColumn("source_row", F.monotonically_increasing_id()))
+    texts = listings
+    if "source_row" not in listings.columns:
+        texts = stage(listings.withColumn("source_row", F.monotonically_increasing_id()))
     narrow = _keyed(texts, key, rejection).select(KEY, "rejection", "source_row", *order)
     chosen = choose(narrow, [KEY, "rejection"], [*order, "source_row"], count_as="copies")
     return replace(ListingBatch.of(chosen), texts=texts)
@@ -107,6 +112,24 @@ def new_cars(
     return conform(unknown.select(*named(columns), *keep), CARS, keep)
 
 
+def record_outcomes(records: DataFrame, inserted: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each stored record's key and which of the ``OUTCOMES`` an import has given it.
+
+    ``inserted`` are the new cars, each with its ``source_row``. A valid record whose key is not
+    among them was stored before.
+    """
+    valid_key = F.when(cleaning.rejection_reason().isNull(), cleaning.listing_key())
+    winners = LookupTable.of_stored(inserted.selectExpr(KEY, "source_row AS winner"))
+    outcome = (
+        F.when(F.col(KEY).isNull(), "skipped")
+        .when(F.col("winner").isNull(), "already_stored")
+        .when(F.col("winner") != F.col("source_row"), "repeated")
+        .otherwise("inserted")
+    )
+    judged = winners.join_to(records.select(*keep, valid_key.alias(KEY)), [KEY])
+    return judged.select(*keep, outcome.alias("outcome"), KEY)
+
+
 def latest_captures(listings: DataFrame, now: datetime) -> ListingBatch:
     """The last complete row of each listing, cleaned by the upsert loader's rules.
 

@@ -13,9 +13,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The stored size of the first table that the rows come from; huge if Spark cannot tell."""
-    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    return int(source.stats().sizeInBytes())
+    """The stored size of all tables that the rows come from; huge if Spark cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
 def use_all_cores(

@@ -5,7 +5,6 @@ commit left. A crawl that is stopped at any point can simply be run again.
 """
 
 from datetime import datetime
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +14,11 @@ from forecourt.concurrency import run_together
 from forecourt.functions.urls import page_url
 from forecourt.operators import crawl, detail_pages, loading
 from forecourt.operators.joins import LookupTable
+from forecourt.operators.merge import conform
 from forecourt.settings import JOB_TIME
 from forecourt.sources import crawl_state
-from forecourt.sources.csv_files import read_text_csv
-from forecourt.sources.schemas import LISTING_COLUMNS
+from forecourt.sources.csv_records import read_records
+from forecourt.sources.schemas import TABLES
 from forecourt.sources.scratch import checkpoint
 from forecourt.sources.warehouse import Warehouse
 
@@ -186,16 +186,14 @@ def _extract_details(
 
 
 def _load_details(warehouse: Warehouse, now: datetime) -> DataFrame:
-    exports = [
-        read_text_csv(warehouse.spark, folder).select(
-            F.col("page_id").cast("long"), *LISTING_COLUMNS
-        )
-        for folder in warehouse.folders(crawl_state.AWAITING_LOAD)
-    ]
-    batch = loading.first_captures(reduce(DataFrame.union, exports), ["page_id"])
+    exports = read_records(warehouse.spark, warehouse.folders(crawl_state.AWAITING_LOAD))
+    page_id = F.col("page_id") if "page_id" in exports.columns else F.lit(None)
+    numbered = exports.withColumn("page_id", page_id.cast("long"))
+    listings = conform(numbered, TABLES["raw_listings"], keep=["page_id", "source_row"])
+    batch = loading.first_captures(listings, ["page_id"])
     cars = loading.new_cars(batch, warehouse.read("cars"), now, keep=["page_id"])
     with warehouse.transaction("full_crawl_load") as change:
-        inserted = change.append("cars", cars)
+        inserted = change.append("cars", cars, inserted=True)
         change.folders[crawl_state.AWAITING_LOAD] = []
-        change.record(**batch.insert_counters(inserted.count()))
+        change.record(**batch.insert_counters(change.counters["inserted"]))
     return inserted

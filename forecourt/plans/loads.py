@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, integrity, loading, merge
+from forecourt.operators import cleaning, integrity, loading, merge, price_history
 from forecourt.operators.partitioning import use_all_cores
 from forecourt.reporting import report
 from forecourt.settings import JOB_TIME
 from forecourt.sources import csv_files
+from forecourt.sources.csv_records import ORIGIN, read_records
+from forecourt.sources.schemas import TABLES
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -30,14 +32,62 @@ def import_listings_csv(
     inserted = loading.new_cars(batch, warehouse.read("cars"), now)
     with warehouse.transaction("import_listings_csv") as change:
         if batch.usable_rows:
-            inserted = change.append("cars", inserted)
-        change.record(**batch.insert_counters(inserted.count()))
+            inserted = change.append("cars", inserted, inserted=True)
+        change.record(**batch.insert_counters(change.counters.get("inserted", 0)))
     return inserted.select(
         "external_id", "url", "brand", "model", "description",
         "price", "mileage", "fuel_type", "transmission", "horsepower",
     )
 
 
+def import_crawler_folder(
+    spark: SparkSession,
+    data_dir: str,
+    csv_folder: str,
+    output_dir: str | None = None,
+    now: datetime = JOB_TIME,
+) -> DataFrame:
+    """Import a folder of the crawler's own CSV files as one batch, and account for every record.
+
+    Files may differ in their columns, and count in the order of their names. The first valid
+    record of each new listing is inserted. What became of each record is committed with the cars,
+    as ``import_outcomes``. Returns those rows, with the car's columns where one was inserted.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    records = merge.conform(read_records(spark, str(csv_folder)), TABLES["raw_listings"], ORIGIN)
+    batch = loading.first_captures(records, order=[])
+    inserted = loading.new_cars(batch, warehouse.read("cars"), now, keep=["source_row"])
+    with warehouse.transaction("import_crawler_folder") as change:
+        change.record(**dict.fromkeys(loading.OUTCOMES, 0))
+        if batch.usable_rows:
+            inserted = change.append("cars", inserted)
+        outcomes = loading.record_outcomes(records, inserted, ORIGIN)
+        if batch.usable_rows:
+            counted = {name: F.col("outcome") == name for name in loading.OUTCOMES}
+            outcomes = change.replace("import_outcomes", outcomes, **counted)
+    return outcomes.join(inserted.drop(loading.KEY), "source_row", "left")
+
+
+def listing_price_history(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the asking prices that the loads discard, as the table ``price_history``.
+
+    Each row is a period in which a listing's captures showed one price. A price that returns
+    starts a new period, and a listing's last period has no end.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    captures = price_history.price_captures(read_export(warehouse, csv_path))
+    with warehouse.transaction("listing_price_history") as change:
+        return change.replace(
+            "price_history",
+            price_history.price_periods(captures),
+            listings=F.col("period_no") == 1,
+            price_cuts=F.col("price_change") < 0,
+            price_rises=F.col("price_change") > 0,
+        )
+
+
 def import_dry_run_counts(
     spark: SparkSession, data_dir: str, csv_path: str | None = None
 ) -> DataFrame:
@@ -51,7 +101,8 @@ def quarantine_invalid_listings(
 ) -> DataFrame:
     """Set aside, whole and with the reason, the export rows that an import would skip."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    judged = read_export(warehouse, csv_path).withColumn("reason", cleaning.rejection_reason())
+    export = read_export(warehouse, csv_path).drop("source_row")
+    judged = export.withColumn("reason", cleaning.rejection_reason())
     with warehouse.transaction("quarantine_invalid_listings") as change:
         rejected = change.replace("quarantined_listings", judged.dropna(subset=["reason"]))
     return rejected.select("row_no", "reason", "external_id", "url", "brand", "model", "price")
@@ -73,16 +124,15 @@ def upsert_listings(
     cars = warehouse.read("cars")
     batch = loading.latest_captures(read_export(warehouse, csv_path), now)
     with warehouse.transaction("upsert_listings") as change:
-        written = change.replace("cars", loading.upsert_cars(cars, batch.listings))
-        before, checks = cars.count(), integrity.table_summary(written).first()
-        change.record(
-            **loading.missing_required(batch),
-            dropped_rows=batch.rejected_rows,
-            rows_before=before,
-            rows_after=checks.total_cars,
-            net_change=checks.total_cars - before,
+        written = change.replace(
+            "cars",
+            loading.upsert_cars(cars, batch.listings),
+            rows_before=F.col("action") != "inserted",
+            rows_after=True,
+            net_change=F.col("action") == "inserted",
         )
-    report("verify_cars_table", **checks.asDict())
+        change.record(**loading.missing_required(batch), dropped_rows=batch.rejected_rows)
+    report("verify_cars_table", **integrity.table_summary(written).first().asDict())
     return written.select(
         F.when(F.col("action") != "inserted", F.col("id")).alias("stored_id"),
         "external_id", "action", "brand", "model", "price", "mileage",
@@ -143,9 +193,9 @@ def export_listings_csv(
 
 
 def read_export(warehouse: Warehouse, csv_path: str | None) -> DataFrame:
-    """The CSV export at the path, or without one the ``raw_listings`` table."""
+    """The CSV export at the path, or else the ``raw_listings`` table, with a ``source_row``."""
     if csv_path is None:
-        return warehouse.read("raw_listings")
+        return warehouse.read("raw_listings").withColumn("source_row", F.col("row_no"))
     return csv_files.read_listings_csv(warehouse.spark, csv_path)
 
 
@@ -157,8 +207,9 @@ def _backfill(
     updated = merge.update_rows(cars, batch.listings, loading.KEY, list(columns), overwrite)
     unknown = merge.absent_rows(cars, batch.listings, [loading.KEY])
     with warehouse.transaction(job) as change:
-        written = change.replace("cars", updated)
-        change.count(written, updated=F.col("matched"), changed=F.col("changed_count") > 0)
+        written = change.replace(
+            "cars", updated, updated=F.col("matched"), changed=F.col("changed_count") > 0
+        )
         not_found = batch.rejected_rows + (unknown.agg(F.sum("copies")).first()[0] or 0)
         change.record(not_found=not_found, input_rows=batch.input_rows)
     return written

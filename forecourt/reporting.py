@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
@@ -34,8 +34,20 @@ def report(job: str, *, ok: bool = True, **counters: Any) -> None:
 
 def count_rows(rows: DataFrame, **conditions: Column | bool) -> dict[str, int]:
     """Count the rows that meet each named condition, all in one pass."""
-    counts = [F.count_if(F.lit(condition)).alias(name) for name, condition in conditions.items()]
-    return rows.agg(*counts).first().asDict()
+    return rows.agg(*_counts(conditions)).first().asDict()
+
+
+def counting(rows: DataFrame, **conditions: Column | bool) -> tuple[DataFrame, Observation]:
+    """Count rows while they are written, in no pass of their own. Retried tasks count once.
+
+    The observation's ``get`` holds the counts as soon as the returned rows have been written.
+    """
+    observation = Observation()
+    return rows.observe(observation, *_counts(conditions)), observation
+
+
+def _counts(conditions: dict[str, Column | bool]) -> list[Column]:
+    return [F.count_if(F.lit(condition)).alias(name) for name, condition in conditions.items()]
 
 
 class _Collector(logging.Handler):

@@ -16,10 +16,9 @@ from forecourt.functions.text import named, quoted
 from forecourt.operators.crawl import latest_checkpoints
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.merge import conform
-from forecourt.sources.csv_files import export_order, read_numbered_csv, write_csv
-from forecourt.sources.files import Folder
+from forecourt.sources.csv_files import export_order, read_numbered_csv, with_row_no, write_csv
+from forecourt.sources.csv_records import read_records
 from forecourt.sources.schemas import LISTING_COLUMNS, TABLES
-from forecourt.sources.scratch import small_frame
 from forecourt.sources.warehouse import Transaction, Warehouse
 
 LINK_LIST = "link_list_csv"
@@ -44,22 +43,20 @@ def read_links(warehouse: Warehouse, path: str | None = None) -> DataFrame:
 
     ``path`` names CSV files to read instead, with ``run_id`` as a column or a partition folder.
     """
-    saved, schema = warehouse.folders(LINK_LIST), TABLES["listing_links"]
-    if not (path or saved):
+    if path:
+        links = read_numbered_csv(warehouse.spark, path)
+    elif saved := warehouse.folders(LINK_LIST):
+        # Files lie in <saved folder>/run_id=<run>/, and the folders count in the order of saving.
+        ranks = {folder.rpartition("/")[2]: rank for rank, folder in enumerate(saved)}
+        records = read_records(
+            warehouse.spark, saved, lambda file: ranks[file.split("/")[-3]], subfolders=True
+        )
+        run = F.regexp_extract("source_file", r"/run_id=([^/]*)/[^/]*$", 1).try_cast("long")
+        links = with_row_no(records).withColumn("run_id", run)
+    else:
         return warehouse.read("listing_links")
-    parts, earlier = [small_frame(warehouse.spark, [], schema)], 0
-    for folder in [path] if path else saved:
-        try:
-            links = read_numbered_csv(warehouse.spark, folder)
-        except FileNotFoundError:
-            # A saved list without any link is a folder without files.
-            if path or not Folder(warehouse.spark, folder).exists():
-                raise
-            continue
-        earlier += parts[-1].count()
-        parts.append(conform(links.withColumn("row_no", F.col("row_no") + earlier), schema))
     defaults = {"run_id": UNNAMED_RUN, "uri": "", "external_id": ""}
-    return reduce(DataFrame.union, parts).fillna(defaults)
+    return conform(links, TABLES["listing_links"]).fillna(defaults)
 
 
 def write_links(links: DataFrame, order: Sequence[str], path: str) -> None:

@@ -1,25 +1,19 @@
 """CSV exports. Values are text, and keep their padding, quotes and line breaks.
 
-Quoted line breaks mean that a file cannot be split, so each file is read by one task. Large
-exports should be folders of many files, which is also what the writer produces.
+Exports are read by ``csv_records``: a file of any size is split among tasks, and each file of a
+folder may have its own header and line ends.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from forecourt.functions.labels import DANISH_HEADERS
-from forecourt.functions.text import null_if, quoted
-from forecourt.operators.joins import LookupTable
 from forecourt.operators.merge import conform
-from forecourt.sources.files import Folder
-from forecourt.sources.schemas import ALTERNATE_COLUMNS, LEADING_COLUMNS, TABLES, TEXT
-from forecourt.sources.scratch import stage
+from forecourt.sources.csv_records import ORIGIN, read_records
+from forecourt.sources.schemas import ALTERNATE_COLUMNS, LEADING_COLUMNS, TABLES
 
 CSV_DIALECT = {
     "header": "true",
@@ -32,8 +26,6 @@ CSV_DIALECT = {
 # A file whose header differs from the declared schema is an error, not a silent column shift.
 READ_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
-Paths = str | list[str]
-
 
 def export_order(names: Iterable[str]) -> list[str]:
     """The leading columns in their fixed order, then all others by code point."""
@@ -46,56 +38,31 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**CSV_DIALECT, emptyValue="").partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: Paths, schema: StructType | str) -> DataFrame:
-    """Read CSV files that have exactly the declared columns and end their lines with LF."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back what ``write_csv`` wrote. Each file is one task's share already."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: Paths) -> DataFrame:
-    """Read a CSV file or folder as the text columns that its header names.
-
-    Lines may end with LF or CRLF. Raises ``FileNotFoundError`` when there is no file.
-    """
-    header = _read_header(spark, path)
-    rows = read_csv(spark, path, StructType([StructField(name, TEXT) for name in header]))
-    if (last := header[-1]).endswith("\r"):
-        # Declaring CRLF as the line end would make the parser rewrite it inside quoted values.
-        value = null_if(F.regexp_replace(F.col(quoted(last)), r"\r\z", ""), "")
-        rows = rows.withColumn(last[:-1], value).drop(last)
-    return rows
+def with_row_no(records: DataFrame, rows_before: int = 0) -> DataFrame:
+    """Add ``row_no``: a record's own value of that name, or else its place after ``rows_before``."""
+    stated = F.col("row_no").cast("bigint") if "row_no" in records.columns else F.lit(None)
+    return records.withColumn("row_no", F.coalesce(stated, F.col("source_row") + rows_before))
 
 
 def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_text_csv``, with a ``row_no``.
+    """A CSV file or folder as stored text columns, with each record's ``row_no`` and ``ORIGIN``.
 
-    That is the file's own column of that name, or else the row's position, taking the files
-    in name order.
+    Raises ``FileNotFoundError`` when there is no file.
     """
-    rows = read_text_csv(spark, str(path))
-    if "row_no" in rows.columns:
-        return rows.withColumn("row_no", F.col("row_no").cast("bigint"))
-    return _with_positions(_with_source(rows), "row_no").drop("source_file")
-
-
-def read_csv_files(spark: SparkSession, paths: Sequence[str], rows_before: int = 0) -> DataFrame:
-    """Read files that each have their own header and line ends, and stack them by column name.
-
-    Adds ``source_file``. A row without a ``row_no`` gets its position after ``rows_before``.
-    """
-    by_header = defaultdict(list)
-    for path in paths:
-        folder, _, name = path.rpartition("/")
-        by_header[Folder(spark, folder).first_line(name)].append(path)
-    parts = [_with_source(read_text_csv(spark, group)) for group in by_header.values()]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    stated = F.col("row_no").cast("bigint") if "row_no" in rows.columns else F.lit(None)
-    row_no = F.coalesce(stated, F.col("_position") + rows_before)
-    return _with_positions(rows, "_position").withColumn("row_no", row_no).drop("_position")
+    records = read_records(spark, str(path))
+    if set(records.columns) == set(ORIGIN):
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
+    return with_row_no(records)
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A crawler export laid out like ``raw_listings``; absent columns are null."""
-    return conform(read_numbered_csv(spark, path), TABLES["raw_listings"])
+    """A crawler export laid out like ``raw_listings``, plus ``source_row``. Absent columns are null."""
+    return conform(read_numbered_csv(spark, path), TABLES["raw_listings"], keep=["source_row"])
 
 
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -107,32 +74,3 @@ def english_headers(rows: DataFrame) -> DataFrame:
     """Rename the Danish headers of the oldest exports to the columns of ``legacy_listings``."""
     renames = {old: ALTERNATE_COLUMNS.get(new, new) for old, new in DANISH_HEADERS.items()}
     return rows.withColumnsRenamed({old: renames[old] for old in rows.columns if old in renames})
-
-
-def _read_header(spark: SparkSession, path: Paths) -> list[str]:
-    try:
-        header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        header = []
-    if not header:
-        raise FileNotFoundError(f"no CSV file with a header at {path}")
-    return header
-
-
-def _with_source(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("source_file", F.input_file_name())
-
-
-def _with_positions(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1. One task reads a whole file, so ids are consecutive within a file.
-
-    The window runs over one row per file, a list that Spark holds in memory anyway.
-    """
-    rows = stage(rows.withColumn("_id", F.monotonically_increasing_id()))
-    files = rows.groupBy("source_file").agg(F.max("_id").alias("last"), F.count("*").alias("size"))
-    shift = F.sum("size").over(Window.orderBy("source_file")) - F.col("last")
-    shifts = LookupTable.of(files.select("source_file", shift.alias("_shift")))
-    shifted = shifts.join_to(rows, ["source_file"])
-    return shifted.withColumn(name, F.col("_id") + F.col("_shift")).drop("_id", "_shift")

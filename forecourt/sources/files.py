@@ -24,22 +24,6 @@ class Folder:
     def exists(self, name: str | None = None) -> bool:
         return self._file_system.exists(self._child(name) if name else self._path)
 
-    def copy_to(self, path: str) -> None:
-        """Copy the folder to a path that does not exist yet."""
-        target, settings = Folder(self._spark, path), self._file_system.getConf()
-        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(self._file_system, self._path, target._file_system, target._path, False, settings)
-
-    def first_line(self, name: str) -> bytes:
-        """A file's bytes before its first line feed."""
-        stream, start = self._file_system.open(self._child(name)), b""
-        try:
-            while b"\n" not in start and (more := stream.readNBytes(8192)):
-                start += more
-        finally:
-            stream.close()
-        return start.partition(b"\n")[0]
-
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open(self._child(name))
         try:

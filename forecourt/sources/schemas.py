@@ -169,6 +169,17 @@ DERIVED_TABLES = {
         ("external_id", TEXT), ("page_id", LONG), *_CAR_SUMMARY, ("listing_date", TIME)
     ),
     "imported_files": schema(("external_id source_file", TEXT)),
+    "import_outcomes": schema(
+        ("source_file", TEXT), ("record_no source_row", LONG), ("outcome external_id", TEXT)
+    ),
+    "price_history": schema(
+        ("external_id", TEXT),
+        ("period_no", INT),
+        ("price", DOUBLE),
+        ("valid_from valid_to", TIME),
+        ("captures", LONG),
+        ("price_change", DOUBLE),
+    ),
     "listing_predictions": schema(
         ("row_no", LONG), ("external_id", TEXT), ("price predicted_price", DOUBLE)
     ),

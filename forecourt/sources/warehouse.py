@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.merge import replace_rows, update_rows
 from forecourt.operators.ranking import last_per_key
-from forecourt.reporting import count_rows, report
+from forecourt.reporting import count_rows, counting, report
 from forecourt.sources.files import Folder
 from forecourt.sources.schemas import INPUT_TABLES, TABLES
 from forecourt.sources.scratch import scratch_path, small_frame
@@ -148,7 +148,10 @@ class Warehouse:
 
 
 class Transaction:
-    """The writes and counters of one job step. None is visible before the commit."""
+    """The writes and counters of one job step. None is visible before the commit.
+
+    A write takes named conditions, and records how many of its rows meet each.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
@@ -172,15 +175,15 @@ class Transaction:
         self.folders[name] = [path]
         return path
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **counted: Column | bool) -> DataFrame:
         """Write a table anew. Returns the rows as written, so they are not computed again."""
         if name == "cars":
             self.folders |= {CAR_CORRECTIONS: [], CAR_UPDATES: []}
-        return self._write(rows, self.new_folder(name))
+        return self._write(rows, self.new_folder(name), counted)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, **counted: Column | bool) -> DataFrame:
         """Add rows to a table without touching its files. Returns the added rows as written."""
-        return self._write(rows, self.new_folder(name, append=True))
+        return self._write(rows, self.new_folder(name, append=True), counted)
 
     def correct_cars(self, corrected: DataFrame) -> None:
         """Put stored rows in the place of the cars with their ids.
@@ -210,8 +213,13 @@ class Transaction:
     def _unused_path(self, name: str) -> str:
         return f"{self._output_dir}/{name}/{uuid.uuid4().hex}"
 
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.parquet(path)
+    def _write(self, rows: DataFrame, path: str, counted: dict[str, Column | bool]) -> DataFrame:
+        if counted:
+            observed, counts = counting(rows, **counted)
+            observed.write.parquet(path)
+            self.record(**counts.get)
+        else:
+            rows.write.parquet(path)
         return self._warehouse.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -161,8 +161,8 @@ def _insert_new(
     """Append the listings that ``cars`` lacks. Returns them with their ``origin`` column."""
     batch = loading.first_captures(listings, ["row_no"])
     cars = warehouse.read_without_updates("cars")
-    inserted = change.append("cars", loading.new_cars(batch, cars, now, keep=[origin]))
-    change.record(**batch.insert_counters(inserted.count()))
+    inserted = change.append("cars", loading.new_cars(batch, cars, now, [origin]), inserted=True)
+    change.record(**batch.insert_counters(change.counters["inserted"]))
     return inserted
 
 

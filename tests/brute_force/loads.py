@@ -1,5 +1,6 @@
 """The merge policies, applied row by row in file order."""
 
+from itertools import groupby
 from operator import itemgetter
 
 from forecourt.settings import JOB_TIME
@@ -97,3 +98,45 @@ def updated_by_url(listings, cars):
             | {"price_before": car["price"], "price_after": values.get("price")}
         )
     return result
+
+
+def record_outcomes(listings, cars):
+    """What an import makes of each record, in the given order."""
+    stored, inserted = {car["external_id"] for car in cars}, set()
+    for row in listings:
+        car = cleaning.imported(row)
+        key = None if cleaning.rejection(row) else car["external_id"]
+        reasons = {"skipped": key is None, "already_stored": key in stored, "repeated": key in inserted}
+        outcome = next(filter(reasons.get, reasons), "inserted")
+        inserted.add(key)
+        shown = car if outcome == "inserted" else dict.fromkeys(car)
+        yield shown | {"outcome": outcome, "external_id": key}
+
+
+def synced_cars(tables):
+    cars = upserted_cars(tables.raw_listings, updated_by_url(tables.legacy_listings, tables.cars))
+    files = {file["file_name"] for file in tables.image_files}
+    for car in backfilled_cars(tables.raw_listings, cars):
+        path = car["image_path"] or None
+        if car["image_downloaded"] and not (path and path.split("/")[-1] in files):
+            car |= {"image_downloaded": False, "image_path": path}
+        own = None if car["external_id"] is None else f"{car['external_id']}.jpg"
+        if not car["image_downloaded"] and own in files:
+            car |= {"image_downloaded": True, "image_path": f"images/{own}"}
+        yield car
+
+
+def price_periods(listings):
+    captures, periods = {}, []
+    for row in in_order(listings):
+        car = cleaning.imported(row | {"listing_date": row["last_updated"]})
+        if car["listing_date"] and not cleaning.rejection(row):
+            captures[car["external_id"], car["listing_date"]] = car["price"]
+    for (key, price), own in groupby(sorted(captures), lambda capture: (capture[0], captures[capture])):
+        times = [time for _, time in own]
+        period = {"period_no": 1, "valid_from": times[0], "valid_to": None, "price_change": None}
+        if periods and (before := periods[-1])["external_id"] == key:
+            before["valid_to"] = times[0]
+            period |= {"period_no": before["period_no"] + 1, "price_change": price - before["price"]}
+        periods.append(period | {"external_id": key, "price": price, "captures": len(times)})
+    return periods

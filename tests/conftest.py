@@ -7,7 +7,7 @@ from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
 from forecourt.reporting import captured_reports
 from forecourt.session import build_session
 from tests.support.odd_rows import with_odd_rows
-from tests.support.tables import Tables
+from tests.support.tables import Tables, session_settings
 
 
 def pytest_addoption(parser):
@@ -42,12 +42,8 @@ _NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThre
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast."""
-    before = {name: spark.conf.get(name, None) for name in _NO_BROADCAST}
-    for name, value in _NO_BROADCAST.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with session_settings(spark, _NO_BROADCAST):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Tables as lists of dicts, read and written without Spark."""
 
+import csv
 import math
 import uuid
 from contextlib import contextmanager
@@ -21,6 +22,14 @@ def write_table(path, table, rows):
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[table])), path)
 
 
+def land_crawler_csv(path, rows):
+    """CRLF lines without row numbers, and only the columns that these rows fill."""
+    names = [name for name in rows[0] if name != "row_no" and any(row.get(name) for row in rows)]
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([names, *([row[name] for name in names] for row in rows)])
+
+
 @cache
 def _read(path):
     return pq.read_table(path).to_pylist()
@@ -92,6 +101,18 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 @contextmanager
 def shuffled_rows(spark):
     """A list that ends up with the rows that each stage of the ``with`` block has shuffled."""

@@ -1,5 +1,6 @@
 """Every merge policy: its result, the whole table that it writes, and what a rerun does."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from forecourt.sources.schemas import CARS, LISTING_COLUMNS
 from forecourt.sources.warehouse import Warehouse
 from tests.brute_force import loads as brute_force
 from tests.brute_force.cleaning import imported, rejection, upserted
-from tests.support.tables import assert_same_rows, dicts, local_path
+from tests.support.builders import listing
+from tests.support.tables import Tables, assert_same_rows, dicts, land_crawler_csv, local_path
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,45 @@ def test_import_without_a_valid_row_writes_nothing(spark, tables, tmp_path, outp
     assert not Path(output_dir).exists()
 
 
+def test_a_folder_with_differing_headers_is_one_batch(spark, tables, tmp_path, output_dir, reports):
+    rows, folder = brute_force.in_order(tables.raw_listings), tmp_path / "crawls"
+    for name, own in {"c.csv": rows[150:], "a.csv": rows[:2], "b.csv": rows[2:150]}.items():
+        land_crawler_csv(folder / name, own)
+    outcomes = list(brute_force.record_outcomes(rows, tables.cars))
+    result = loads.import_crawler_folder(spark, tables.dir, str(folder), output_dir)
+    expected = [row | {"source_row": number} for number, row in enumerate(outcomes, start=1)]
+    assert_same_rows(result.select(*expected[0]), expected)
+    assert reports[-1].counters == Counter(row["outcome"] for row in outcomes)
+
+    loads.import_crawler_folder(spark, tables.dir, str(folder), output_dir)
+    assert (reports[-1].counters["inserted"], reports[-1].counters["repeated"]) == (0, 0)
+    inserted = brute_force.inserted_cars(rows, tables.cars)
+    assert_same_rows(without_ids(stored_cars(spark, output_dir)), tables.cars + inserted)
+
+
+def test_a_folder_without_a_valid_record_writes_nothing(spark, tables, tmp_path, output_dir):
+    with pytest.raises(FileNotFoundError):
+        loads.import_crawler_folder(spark, tables.dir, str(tmp_path / "crawls"), output_dir)
+    land_crawler_csv(tmp_path / "crawls" / "a.csv", [{"brand": "Kia"}])
+    result = loads.import_crawler_folder(spark, tables.dir, str(tmp_path / "crawls"), output_dir)
+    assert result.select("record_no", "outcome").collect() == [(1, "skipped")]
+    assert not Path(output_dir).exists()
+
+
+def test_price_history(spark, tables, tmp_path, output_dir):
+    # A price that returns, two rows of one moment in different zones, and a row without a time.
+    seen = [("03", 9), ("01", 9), ("02", 8), ("04T12:00Z", 7), ("04T14:00+02:00", 9), ("?", 1)]
+    rows = tables.raw_listings + [
+        listing(10**6 + n, "returning", last_updated=f" 2025-05-{time}", price=f"{price}0.000 kr.")
+        for n, (time, price) in enumerate(seen)
+    ]
+    expected = brute_force.price_periods(Tables.write(tmp_path, raw_listings=rows).raw_listings)
+    assert_same_rows(loads.listing_price_history(spark, str(tmp_path), None, output_dir), expected)
+    assert Warehouse(spark, output_dir).read("price_history").count() == len(expected)
+    own = [period for period in expected if period["external_id"] == "returning"]
+    assert [(p["captures"], p["price_change"]) for p in own] == [(1, None), (1, -1e4), (2, 1e4)]
+
+
 def test_dry_run_counts(spark, tables):
     stored = {car["external_id"] for car in tables.cars}
     keys = [imported(row)["external_id"] for row in tables.raw_listings if not rejection(row)]
