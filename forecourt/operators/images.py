@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import ColumnOrName, column, null_if, present
 from forecourt.functions.urls import base_name, image_file_name
 from forecourt.operators.joins import LookupTable, flag_members
-from forecourt.operators.merge import update_rows
+from forecourt.operators.merge import OUTCOME, update_rows
 from forecourt.settings import IMAGE_FOLDER
 
+IMAGE_COLUMNS = ("image_path", "image_downloaded")
+
 
 def flag_files(rows: DataFrame, files: DataFrame, file_name: ColumnOrName, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that tells whether the folder holds a file of that name."""
@@ -20,9 +22,18 @@ def flag_files(rows: DataFrame, files: DataFrame, file_name: ColumnOrName, flag:
 def repair_flags(cars: DataFrame, files: DataFrame) -> DataFrame:
     """Cars whose image flag and path agree with the folder, plus ``cleared`` and ``found``.
 
+    The repairs are worked out on four narrow columns, and only they are joined back to the table.
+    """
+    untouched = cars.withColumns({"cleared": F.lit(None).cast("string"), "found": F.lit(False)})
+    repairs = LookupTable.of(flag_repairs(cars, files))
+    return update_rows(untouched, repairs, "id", [*IMAGE_COLUMNS, "cleared", "found"]).drop(*OUTCOME)
+
+
+def flag_repairs(cars: DataFrame, files: DataFrame) -> DataFrame:
+    """The ids of the cars that need a repair, with their new image columns and the reasons.
+
     A set flag is cleared when there is no path or no such file. A car that is then without a
-    flag gets one if a file carries its listing number. The repairs are worked out on four
-    narrow columns, and only the repaired rows are joined back to the table.
+    flag gets one if a file carries its listing number.
     """
     narrow = cars.select("id", "external_id", "image_path", "image_downloaded")
     claimed = F.col("image_downloaded").eqNullSafe(True)
@@ -52,10 +63,7 @@ def repair_flags(cars: DataFrame, files: DataFrame) -> DataFrame:
             }
         )
     )
-    untouched = cars.withColumns({"cleared": F.lit(None).cast("string"), "found": F.lit(False)})
-    changed = ["image_path", "image_downloaded", "cleared", "found"]
-    repaired = update_rows(untouched, LookupTable.of(repairs.select("id", *changed)), "id", changed)
-    return repaired.drop("matched", "changed_count")
+    return repairs.select("id", *IMAGE_COLUMNS, "cleared", "found")
 
 
 def image_status(listings: DataFrame, files: DataFrame) -> DataFrame:
@@ -70,3 +78,18 @@ def image_status(listings: DataFrame, files: DataFrame) -> DataFrame:
     )
     checked = flag_files(numbered, files, "file_name", "on_disk")
     return checked.select(*numbered.columns, status.alias("status"))
+
+
+def file_usage(files: DataFrame, cars: DataFrame) -> DataFrame:
+    """Each file with its ``usage``, and whether it ``is_empty``.
+
+    A file is 'in_use' if a car's path names it, 'unclaimed' if only a car's listing number does,
+    and otherwise an 'orphan'.
+    """
+    files = files.select("file_name", "size_bytes")
+    for flag, name in {"named": base_name("image_path"), "own": image_file_name("external_id")}.items():
+        files = flag_members(files, cars.select(name.alias("file_name")), "file_name", flag)
+    usage = F.when(F.col("named"), "in_use").when(F.col("own"), "unclaimed").otherwise("orphan")
+    return files.select(
+        "file_name", "size_bytes", usage.alias("usage"), F.expr("size_bytes = 0 AS is_empty")
+    )

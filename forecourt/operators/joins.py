@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
+from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.partitioning import shuffle_partitions
 from forecourt.sources.scratch import checkpoint
 
@@ -18,10 +19,13 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 HOT_KEY_SHARE = 0.005
 MAX_SALTS = 1024
 
+# What any value counts for in a measured size, beside its text.
+VALUE_BYTES = 16
+
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that bounds the uncompressed size of the rows."""
-    sizes = [str(16 * len(rows.columns))]
+    sizes = [str(VALUE_BYTES * len(rows.columns))]
     for name, kind in rows.dtypes:
         if kind == "string":
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
@@ -65,10 +69,25 @@ class LookupTable:
         """The key columns alone, which are often small when the whole rows are not."""
         return self.subset(lambda rows: rows.select(*names))
 
+    def bloom_filter(self, keys: Sequence[str]) -> BloomFilter | None:
+        """A bounded stand-in for keys that are too many to broadcast, unless they are far too many."""
+        most_rows = self.byte_bound // (VALUE_BYTES * len(self.rows.columns))
+        return BloomFilter.of(self.rows, keys, most_rows)
+
+    def narrow(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All facts that match this table and few that do not, found without a shuffle."""
+        wanted = self.keys(keys)
+        if wanted.is_small:
+            return wanted.join_to(facts, keys, "left_semi")
+        sieve = wanted.bloom_filter(keys)
+        return sieve.candidates(facts) if sieve else facts
+
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Broadcast this table if it is small, so the facts stay put; else use a salted join."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
+        if facts.isStreaming:
+            return facts.join(self.rows, list(keys), how)
         return salted_join(facts, self.rows, keys, how)
 
 
@@ -109,10 +128,9 @@ def _hot_keys(hashes: DataFrame) -> list[int]:
 def flag_members(facts: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that tells whether the fact's key occurs in ``members``.
 
-    While the facts have few keys, these filter ``members`` in its scan and neither is shuffled.
+    The facts' keys filter ``members`` in its scan. While they are few, neither side is shuffled.
     """
-    wanted, keys = LookupTable.of(facts.select(key).distinct()), members.select(key)
-    if wanted.is_small:
-        keys = wanted.join_to(keys, [key], "left_semi")
+    wanted = LookupTable.of(facts.select(key).distinct())
+    keys = wanted.narrow(members.select(key), [key])
     found = LookupTable(keys.distinct().withColumn(flag, F.lit(True)), wanted.byte_bound)
     return found.join_to(facts, [key]).fillna({flag: False})

@@ -1,7 +1,8 @@
 """Policies for merging a batch into a table: insert if absent, update and upsert.
 
 A batch has one row per key. The table may hold a key many times, and null keys match nothing.
-As long as the batch's keys can be broadcast, the rows that it does not touch are never shuffled.
+The batch's keys are broadcast, as they are or as a Bloom filter, so that the rows which it does
+not touch are not shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.text import quoted
 from forecourt.operators.joins import LookupTable
+from forecourt.sources.scratch import stage
+
+# The columns that an update adds.
+OUTCOME = ("matched", "changed_count")
 
 
 class Overwrite(Enum):
@@ -78,9 +83,8 @@ def matching(batch: LookupTable, keys: Sequence[str]) -> Callable[[DataFrame], D
 
 
 def rows_for(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:
-    """The table's rows that may match the batch: few keys filter them before any shuffle."""
-    wanted = batch.keys(keys)
-    return wanted.join_to(table, keys, "left_semi") if wanted.is_small else table
+    """The table's rows that may match the batch, filtered before any shuffle."""
+    return batch.narrow(table, keys)
 
 
 def stored_keys(table: DataFrame, batch: LookupTable, keys: Sequence[str]) -> DataFrame:
@@ -111,9 +115,34 @@ def update_rows(
     Adds ``matched``, and ``changed_count``, the number of values that differ from the stored
     ones. Values compare by type, and null equals null.
     """
-    incoming = [f"{quoted(name)} AS {quoted('_new_' + name)}" for name in columns]
-    source = LookupTable(batch.rows.selectExpr(key, "true AS matched", *incoming), batch.byte_bound)
-    joined = _left_join(table, source, key).fillna({"matched": False})
+    source = LookupTable(_incoming(batch.rows, key, columns), batch.byte_bound)
+    return _overwritten(table, _left_join(table, source, key), columns, overwrite)
+
+
+def addressed(batch: LookupTable, table: DataFrame, key: str) -> DataFrame:
+    """A stored copy of the batch's row under the ``id`` of each table row that has its key.
+
+    Only the table's ids and keys are read for this.
+    """
+    owners = stage(rows_for(table.select("id", key), batch, [key]))
+    return stage(LookupTable(batch.rows.drop("id"), batch.byte_bound).join_to(owners, [key], "inner"))
+
+
+def update_by_id(table: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``update_rows``, for changes of any size. A table bucketed by id is not shuffled."""
+    joined = table.join(_incoming(changes, "id", columns).hint("merge"), "id", "left")
+    return _overwritten(table, joined, columns, Overwrite.ALWAYS)
+
+
+def _incoming(batch: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    renamed = [f"{quoted(name)} AS {quoted('_new_' + name)}" for name in columns]
+    return batch.selectExpr(key, "true AS matched", *renamed)
+
+
+def _overwritten(
+    table: DataFrame, joined: DataFrame, columns: Sequence[str], overwrite: Overwrite
+) -> DataFrame:
+    joined = joined.fillna({"matched": False})
     values = {
         name: overwrite.value.format(old=quoted(name), new=quoted("_new_" + name))
         for name in columns
@@ -142,8 +171,12 @@ def upsert_rows(
 
 
 def _left_join(table: DataFrame, source: LookupTable, key: str) -> DataFrame:
-    keys = source.keys([key])
-    if source.is_small or not keys.is_small:
+    if source.is_small:
+        return source.join_to(table, [key])
+    if (keys := source.keys([key])).is_small:
+        touched, untouched = (keys.join_to(table, [key], how) for how in ("left_semi", "left_anti"))
+    elif sieve := keys.bloom_filter([key]):
+        touched, untouched = sieve.candidates(table), sieve.strangers(table)
+    else:
         return source.join_to(table, [key])
-    touched, untouched = (keys.join_to(table, [key], how) for how in ("left_semi", "left_anti"))
     return source.join_to(touched, [key]).unionByName(untouched, allowMissingColumns=True)

@@ -21,11 +21,11 @@ def repair_image_flags(
 ) -> DataFrame:
     """Clear image flags that have no file behind them, and set those that do. Returns all cars."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    repaired = images.repair_flags(warehouse.read("cars"), _files(warehouse, image_folder))
+    repaired = images.repair_flags(warehouse.read("cars"), image_listing(warehouse, image_folder))
     with warehouse.transaction("repair_image_flags") as change:
-        written = change.replace("cars", repaired)
-        change.count(
-            written,
+        written = change.replace(
+            "cars",
+            repaired,
             cleared_flags=F.col("cleared").isNotNull(),
             missing_files=F.col("cleared") == "file_missing",
             found_images=F.col("found"),
@@ -44,7 +44,7 @@ def missing_image_worklist(
     Returns every numbered listing with the status of its image.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    files = _files(warehouse, image_folder)
+    files = image_listing(warehouse, image_folder)
     listings = checkpoint(images.image_status(warehouse.read("raw_listings"), files))
     has_status = {name: F.col("status") == name for name in ("to_fetch", "exists", "no_url")}
     with warehouse.transaction("missing_image_worklist") as change:
@@ -53,7 +53,25 @@ def missing_image_worklist(
     return listings
 
 
-def _files(warehouse: Warehouse, image_folder: str | None) -> DataFrame:
+def audit_image_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    image_folder: str | None = None,
+) -> DataFrame:
+    """Tell of every image file whether a car uses it, to find space to free and broken downloads.
+
+    The result is saved as ``image_audit``. No file is touched.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    files = images.file_usage(image_listing(warehouse, image_folder), warehouse.read("cars"))
+    counted = {name: F.col("usage") == name for name in ("in_use", "unclaimed", "orphan")}
+    with warehouse.transaction("audit_image_folder") as change:
+        return change.replace("image_audit", files, **counted, empty=F.col("is_empty"))
+
+
+def image_listing(warehouse: Warehouse, image_folder: str | None) -> DataFrame:
+    """The files that the folder holds now, or without one the ``image_files`` table."""
     if image_folder is None:
         return warehouse.read("image_files")
-    return list_images(warehouse.spark, image_folder)
+    return checkpoint(list_images(warehouse.spark, image_folder))

@@ -28,3 +28,12 @@ SELECT row_no, external_id, image_url, external_id || '.jpg' AS file_name,
             ELSE 'to_fetch' END AS status
 FROM raw_listings WHERE external_id <> ''
 """
+
+AUDIT_IMAGE_FOLDER = """
+SELECT file_name, size_bytes,
+       CASE WHEN file_name IN (SELECT string_split(image_path, '/')[-1] FROM cars) THEN 'in_use'
+            WHEN file_name IN (SELECT external_id || '.jpg' FROM cars) THEN 'unclaimed'
+            ELSE 'orphan' END AS usage,
+       size_bytes = 0 AS is_empty
+FROM image_files
+"""

@@ -87,7 +87,7 @@ def legacy_update_by_url(
 ) -> DataFrame:
     """Overwrite the cars whose url is in the export, inserting nothing. Returns all cars."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    batch = _prepared_batch(warehouse, csv_path)
+    batch = prepared_batch(warehouse, csv_path)
     updated = merge.update_rows(warehouse.read("cars"), batch, "url", _UPDATED_COLUMNS)
     with warehouse.transaction("legacy_update_by_url") as change:
         written = change.replace("cars", updated.drop("changed_count"))
@@ -112,7 +112,7 @@ def legacy_update_changed_only(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     cars = warehouse.read("cars").withColumn("price_before", F.col("price"))
-    updated = merge.update_rows(cars, _prepared_batch(warehouse, csv_path), "url", _UPDATED_COLUMNS)
+    updated = merge.update_rows(cars, prepared_batch(warehouse, csv_path), "url", _UPDATED_COLUMNS)
     compared = stage(updated.where("matched").withColumn("changed", F.col("changed_count") > 0))
     with warehouse.transaction("legacy_update_changed_only") as change:
         change.count(compared, matched=True, changed=F.col("changed"), unchanged=~F.col("changed"))
@@ -132,5 +132,6 @@ def _loadable_rows(warehouse: Warehouse, csv_path: str | None) -> DataFrame:
     return loadable_rows(use_all_cores(export))
 
 
-def _prepared_batch(warehouse: Warehouse, csv_path: str | None) -> LookupTable:
+def prepared_batch(warehouse: Warehouse, csv_path: str | None) -> LookupTable:
+    """The cleaned and repaired export, with one row per url."""
     return LookupTable.of(integrity.repair_ranges(_loadable_rows(warehouse, csv_path)))

@@ -1,29 +1,87 @@
-"""The image folder as a table."""
+"""The image folder as a table, listed on the executors.
 
-from urllib.parse import unquote
+Spark's file sources gather every name in one list before a scan, and skip empty files. This source
+does neither. Each task streams the folder's names and looks up only its own share of them, which
+is the slow part on a mounted folder. Other file systems are listed through PyArrow.
+"""
 
+import os
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from forecourt.shipping import ship_package
+from forecourt.sources.files import Folder
+from forecourt.sources.schemas import TABLES
+
+FILES_PER_BATCH = 10_000
+
+
+class FolderListing(DataSource):
+    """A folder's files. Options: ``path``, a URI, and the number of ``tasks``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "forecourt_folder"
+
+    def schema(self) -> StructType:
+        return TABLES["image_files"]
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _Lister(self.options["path"], int(self.options["tasks"]), to_arrow_schema(schema))
+
+
+@dataclass
+class _Lister(DataSourceReader):
+    folder: str
+    tasks: int
+    columns: pa.Schema
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(share) for share in range(self.tasks)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        def is_own(name: str) -> bool:
+            is_hidden = name.startswith((".", "_"))
+            return not is_hidden and zlib.crc32(os.fsencode(name)) % self.tasks == partition.value
+
+        lister = _mounted_files if self.folder.startswith("file:") else _remote_files
+        files = lister(self.folder, is_own)
+        while rows := list(islice(files, FILES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=self.columns)
+
+
+def _mounted_files(folder: str, wanted: Callable[[str], bool]) -> Iterator[tuple[str, int, int]]:
+    """Each wanted file's name, size and time in microseconds."""
+    with os.scandir(folder.removeprefix("file:")) as entries:
+        for entry in entries:
+            if wanted(entry.name) and entry.is_file():
+                facts, name = entry.stat(), os.fsencode(entry.name).decode(errors="replace")
+                yield name, facts.st_size, facts.st_mtime_ns // 1000
+
 
-from forecourt.functions.urls import base_name
-from forecourt.sources.scratch import small_frame
+def _remote_files(folder: str, wanted: Callable[[str], bool]) -> Iterator[tuple[str, int, int]]:
+    system, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    for file in system.get_file_info(fs.FileSelector(path)):
+        if wanted(file.base_name) and file.is_file:
+            yield file.base_name, file.size, file.mtime_ns // 1000
 
 
-def list_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files as ``image_files`` rows. No file is opened.
+def list_images(spark: SparkSession, folder: str, tasks: int = 8) -> DataFrame:
+    """The folder's files as ``image_files`` rows, without hidden ones. No file is opened.
 
-    A scan skips empty files, so the names come from the listing that Spark made to plan it. An
-    empty file has size 0 and no ``modified_at``.
+    The folder is listed anew whenever the rows are read. Raises ``FileNotFoundError`` without it.
     """
-    files = spark.read.format("binaryFile").load(str(folder))
-    modified = F.convert_timezone(
-        None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
-    )
-    scanned = files.select(
-        base_name("path").alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        modified.alias("modified_at"),
-    )
-    names = ([unquote(uri.rpartition("/")[2])] for uri in files.inputFiles())
-    listed = small_frame(spark, names, "file_name string")
-    return listed.join(scanned, "file_name", "left").fillna({"size_bytes": 0})
+    if not (place := Folder(spark, folder)).exists():
+        raise FileNotFoundError(f"no folder at {folder}")
+    ship_package(spark)
+    spark.dataSource.register(FolderListing)
+    return spark.read.format(FolderListing.name()).option("tasks", tasks).load(place.uri)
