@@ -1,8 +1,8 @@
 """Streams give the batch answer, across a stop and a replayed micro-batch."""
 
-import csv
 import os
 from collections import defaultdict
+from functools import partial, update_wrapper
 from operator import itemgetter
 from pathlib import Path
 
@@ -17,8 +17,8 @@ from forecourt.streaming import listings, pages
 from tests.brute_force import loads
 from tests.brute_force.cleaning import imported, rejection
 from tests.brute_force.pages import flatten, links_of, once
-from tests.support.builders import listing
-from tests.support.tables import assert_same_rows, dicts, write_table
+from tests.support.builders import feed_html, listing, search_page
+from tests.support.tables import assert_same_rows, dicts, land_crawler_csv, write_table
 
 
 @pytest.fixture
@@ -29,7 +29,9 @@ def run_with_restart(spark, tables, tmp_path, output_dir):
         landing, half = tmp_path / "landing", len(rows) // 2
         write_table(landing / "first.parquet", table, rows[:half])
         job(spark, tables.dir, str(landing), output_dir)
-        for marker in Path(output_dir, "_streams", job.__name__, "commits").iterdir():
+        commits = Path(output_dir, "_streams", job.__name__, "commits")
+        last = max(marker.name for marker in commits.glob("[0-9]"))
+        for marker in commits.glob(f"*{last}*"):
             os.remove(marker)
         write_table(landing / "second.parquet", table, rows[half:])
         return dicts(job(spark, tables.dir, str(landing), output_dir))
@@ -66,14 +68,6 @@ def test_import_from_landed_csv(spark, tables, tmp_path):
     assert_same_rows(result, loads.inserted_cars(tables.raw_listings, tables.cars))
 
 
-def land_crawler_csv(path, rows):
-    """CRLF lines without row numbers, and only the columns that these rows fill."""
-    names = [name for name in rows[0] if name != "row_no" and any(row.get(name) for row in rows)]
-    path.parent.mkdir(exist_ok=True)
-    with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([names, *([row[name] for name in names] for row in rows)])
-
-
 def test_the_crawlers_own_files_give_the_imports_cars(spark, tables, tmp_path, output_dir):
     rows, landing = loads.in_order(tables.raw_listings), tmp_path / "spaced landing"
     files = {"a.csv": rows[:2], "b.csv": rows[2:150], "c.csv": rows[150:-3], "d.csv": rows[-3:]}
@@ -201,3 +195,18 @@ def test_scores_come_from_the_saved_model(spark, tables, output_dir, run_with_re
                 | {"row_no": row["row_no"], "predicted_price": price + model.regressor.intercept}
             )
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("memory, looked_up", [("1 hour", 1), ("0 seconds", 3)])
+def test_state_screens_links_across_a_restart_until_it_forgets(
+    spark, output_dir, run_with_restart, memory, looked_up
+):
+    # The second page was fetched long before the first, and repeats two of its links.
+    shown = [search_page(4000, 1, 1, feed_html([1, 2, 2])), search_page(4, 1, 2, feed_html([2, 1, 3]))]
+    job = update_wrapper(partial(pages.stream_links_with_state, memory=memory), pages.stream_links_with_state)
+    links = run_with_restart(job, "search_pages", shown)
+    assert sorted((link["external_id"], link["page_id"]) for link in links) == [
+        ("1", 4000), ("2", 4000), ("3", 4)
+    ]
+    batches = Warehouse(spark, output_dir, output_dir).history()
+    assert [batch["looked_up"] for batch in batches if batch["looked_up"]] == [2, looked_up]
