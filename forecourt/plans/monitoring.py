@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.features.selection import eligible_cars
 from forecourt.models import package
+from forecourt.models.stages import ListingCleaner, PriceRegressor
 from forecourt.operators import loading, metrics, profiling
 from forecourt.operators.joins import LookupTable
 from forecourt.plans import features, training
@@ -77,6 +79,30 @@ def score_with_registered_models(
     return LookupTable.of(compared).join_to(rows, ["model_name"])
 
 
+def price_listings_with_pipeline(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    model: str = "Ridge",
+    now: datetime = JOB_TIME,
+) -> DataFrame:
+    """Price every valid export row with a saved Spark ML pipeline, which starts from the raw text.
+
+    The pipeline is ``pipelines/<model>``; if there is none, it is fitted on the stored cars first.
+    Any Spark application can open that folder with ``PipelineModel.load``.
+    """
+    warehouse, name = Warehouse(spark, data_dir, output_dir), f"pipelines/{model}"
+    if not warehouse.location(name):
+        fitted = PriceRegressor(modelName=model, currentYear=now.year).fit(warehouse.read("cars"))
+        with warehouse.transaction("save_price_pipeline") as change:
+            folder = change.save(name, PipelineModel([ListingCleaner(), fitted]).save)
+            change.record(pipeline_dir=folder, **fitted.price_model.metrics)
+    pipeline = PipelineModel.load(warehouse.location(name))
+    priced = pipeline.transform(read_export(warehouse, csv_path))
+    return priced.select("row_no", "external_id", "price", "predicted_price")
+
+
 def validate_new_listings(
     spark: SparkSession,
     data_dir: str,
@@ -100,7 +126,7 @@ def validate_new_listings(
     cars = stage(_new_cars(warehouse, csv_path, now))
     flagged = cars.withColumn("features", profiling.out_of_range(saved)).where("size(features) > 0")
     with warehouse.transaction("validate_new_listings") as change:
-        change.record(out_of_range=change.replace("out_of_range_listings", flagged).count())
+        change.replace("out_of_range_listings", flagged, out_of_range=True)
     return profiling.drift(cars, saved)
 
 
