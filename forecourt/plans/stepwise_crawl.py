@@ -1,12 +1,12 @@
 """The full crawl with checkpoints inside each phase, so that a stop repeats little work.
 
 A phase first commits its plan: every run's searches or links, numbered in the order in which they
-are handled. It then commits stretches of checkpoints, for all runs at once. A checkpoint adds its
+are handled. The plan already holds what each of them yields, so the landed pages are parsed once.
+The phase then commits one checkpoint after the other, for all runs at once. A checkpoint adds its
 rows and its share of the state to the files that the other crawl jobs use, and one row to the
 table ``crawl_checkpoint_log``.
 """
 
-import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -35,20 +35,18 @@ def crawl_with_checkpoints(
     output_dir: str | None = None,
     searches_per_checkpoint: int = 10,
     links_per_checkpoint: int = 50,
-    commits_per_phase: int = 3,
     now: datetime = JOB_TIME,
 ) -> DataFrame:
     """Run both crawl phases, with a checkpoint after every so many searches and links of a run.
 
-    A phase's checkpoints are saved in ``commits_per_phase`` stretches. More of them lose less work
-    to a stop, but each scans the landed pages again. An output folder holds one such crawl: a
-    rerun goes on from the last saved checkpoint, and ``crawl_progress`` shows how far it is.
+    Every checkpoint is saved when it is reached. An output folder holds one such crawl: a rerun
+    goes on after the last saved checkpoint, and ``crawl_progress`` shows how far it is.
     Returns one row per checkpoint, with the totals of its run and phase so far.
     """
-    if min(searches_per_checkpoint, links_per_checkpoint, commits_per_phase) < 1:
-        raise ValueError("the intervals and the number of commits must be at least 1")
+    if min(searches_per_checkpoint, links_per_checkpoint) < 1:
+        raise ValueError("the intervals must be at least 1")
     warehouse = Warehouse(spark, data_dir, output_dir)
-    phases = _Phases(warehouse, commits_per_phase, now)
+    phases = _Phases(warehouse, now)
     phases.run("links", searches_per_checkpoint, phases.plan_searches, phases.save_searches)
     phases.run("details", links_per_checkpoint, phases.plan_links, phases.save_links)
     return crawl.checkpoint_totals(warehouse.read(CHECKPOINT_LOG)).drop("saved_at")
@@ -58,11 +56,10 @@ def crawl_with_checkpoints(
 class _Phases:
     """A plan gives each step its ``step`` number, whether it ``adds_state``, and the run's totals.
 
-    Saving a stretch of steps returns them with the number of ``rows_saved`` by each.
+    Saving a checkpoint's steps returns them with the number of ``rows_saved`` by each.
     """
 
     warehouse: Warehouse
-    commits: int
     started_at: datetime
     started: float = field(default_factory=time.monotonic)
 
@@ -81,16 +78,17 @@ class _Phases:
         if not warehouse.location(name):
             with warehouse.transaction(f"plan_crawl_{phase}") as change:
                 number = F.expr(f"int((step - 1) div {interval} + 1)")
-                change.replace(name, plan(change).withColumn("checkpoint_no", number))
+                steps = plan(change).withColumn("checkpoint_no", number)
+                # In this order, Parquet's statistics let each checkpoint skip the others' rows.
+                change.replace(name, steps.sortWithinPartitions("checkpoint_no"))
         steps = warehouse.spark.read.parquet(warehouse.location(name))
         logged = warehouse.read(CHECKPOINT_LOG).where(F.col("phase") == phase)
         done, last = (rows.agg(F.max("checkpoint_no")).first()[0] or 0 for rows in (logged, steps))
-        stretch = math.ceil(last / self.commits) or 1
-        for first in range(done + 1, last + 1, stretch):
-            due = steps.where(F.col("checkpoint_no").between(first, first + stretch - 1))
+        for number in range(done + 1, last + 1):
+            due = steps.where(F.col("checkpoint_no") == number)
             with warehouse.transaction("crawl_with_checkpoints") as change:
                 change.append(CHECKPOINT_LOG, self._log_rows(save(change, due), phase))
-                change.record(phase=phase, checkpoint_no=min(first + stretch - 1, last), of=last)
+                change.record(phase=phase, checkpoint_no=number, of=last)
 
     def plan_searches(self, change: Transaction) -> DataFrame:
         saved = checkpoint(crawl_state.read_checkpoint(self.warehouse, "links"))
@@ -139,11 +137,12 @@ class _Phases:
         firsts = pending.groupBy(*crawl.LISTING).agg(F.min("row_no").alias("first"))
         steps = LookupTable.of(firsts).join_to(pending, crawl.LISTING)
         steps = steps.withColumn("adds_state", F.col("row_no") == F.col("first")).drop("first")
-        return _numbered(checkpoint(steps), ["row_no"], processed.rows)
+        steps = _numbered(checkpoint(steps), ["row_no"], processed.rows)
+        pages = self.warehouse.read("detail_pages")
+        return detail_pages.extract_links(pages, steps.withColumn("link_id", F.col("external_id")))
 
-    def save_links(self, change: Transaction, links: DataFrame) -> DataFrame:
-        handled = detail_pages.extract_links(self.warehouse.read("detail_pages"), links)
-        lists = {"processed_ids": links.where("adds_state").select(*crawl.LISTING)}
+    def save_links(self, change: Transaction, handled: DataFrame) -> DataFrame:
+        lists = {"processed_ids": handled.where("adds_state").select("run_id", "link_id")}
         state_folder = change.new_folder(CHECKPOINTS["details"], append=True)
         writes = [
             lambda: crawl_state.add_details(self.warehouse, change, handled),

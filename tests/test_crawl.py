@@ -134,7 +134,7 @@ def test_a_crawl_stopped_inside_each_phase_goes_on(spark, tables, output_dir, mo
     expected = list(brute_force.saved_checkpoints(tables, {"links": 2, "details": 7}))
 
     def run():
-        return stepwise_crawl.crawl_with_checkpoints(spark, tables.dir, output_dir, 2, 7, 2)
+        return stepwise_crawl.crawl_with_checkpoints(spark, tables.dir, output_dir, 2, 7)
 
     def stop_at_second_commit(phase):
         log_rows, commits = stepwise_crawl._Phases._log_rows, []
@@ -160,10 +160,15 @@ def test_a_crawl_stopped_inside_each_phase_goes_on(spark, tables, output_dir, mo
         row |= {"done": row["state_size"], "total": total}
     supplied = max(row["checkpoint_id"] for row in tables.crawl_checkpoints)
     progress = crawl.crawl_progress(spark, output_dir).where(F.col("checkpoint_id") > supplied)
-    assert len(so_far) < len(expected)
+    assert halfway == 1 and len(so_far) < len(expected)
     assert_same_rows(progress.select("run_id", "phase", "done", "total"), so_far)
 
+    monkeypatch.delattr(stepwise_crawl.detail_pages, "extract_links")
     assert_same_rows(run(), expected)
+    monkeypatch.undo()
+    commits = Warehouse(spark, output_dir, output_dir).history()
+    saved = [(commit["phase"], commit["checkpoint_no"]) for commit in commits if "phase" in commit]
+    assert sorted(saved) == sorted({(row["phase"], row["checkpoint_no"]) for row in expected})
     exports = Warehouse(spark, output_dir).folders(crawl_state.DETAIL_EXPORTS)
     finals = [row for row in expected if row["phase"] == "details" and not row["remaining"]]
     assert sum(len(csv_rows(local_path(folder))) for folder in exports) == sum(
