@@ -93,7 +93,6 @@ class LanguageIdentifier:
         labelled: DataFrame,
         order: int = 4,
         documents_per_language: int = 2000,
-        max_ngrams: int = 2_000_000,
         false_rejections: float = 0.01,
         key: str = "doc_id",
         text: str = "text",
@@ -102,8 +101,7 @@ class LanguageIdentifier:
         """Learn from the whole texts of at most ``documents_per_language`` rows per language.
 
         The sample goes by a hash of key and text. Rows without language or letter teach nothing.
-        The ``max_ngrams`` most frequent n-grams are kept, which bounds what is collected and
-        broadcast however many languages there are.
+        Every n-gram of the sample is kept, so its size bounds what is collected and broadcast.
 
         A language rejects above the midpoint between the usual cross-entropy of its held-back
         texts and that of the same texts written backwards. The limit is raised where it would
@@ -124,8 +122,6 @@ class LanguageIdentifier:
             )
             .groupBy("language", "gram")
             .agg(F.sum("count").alias("count"))
-            .orderBy(F.desc("count"), "language", "gram")
-            .limit(max_ngrams)
             .toArrow()
         )
         names = counts["language"].combine_chunks().dictionary_encode()
@@ -149,7 +145,8 @@ class LanguageIdentifier:
         no cross-entropy. If nothing was learned, all other texts are ``und`` too, but stay.
 
         Rows are judged one by one without a shuffle, so repeated rows stay and an empty table
-        stays empty. Input columns with the four names are replaced.
+        stays empty. A very long text is read whole, in windows. Input columns with the four names
+        are replaced.
         """
         fields = "lang_pred string, cross_entropy double, score double, rejected boolean"
         judge = block_function(documents.sparkSession, self._judge, fields)
