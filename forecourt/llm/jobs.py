@@ -48,10 +48,13 @@ def learn_languages(documents: DataFrame) -> LanguageIdentifier:
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack whole documents, all of whose tokens bear loss, and cut them to avoid padding."""
+    """Pack whole documents, all of whose tokens bear loss, and cut them to avoid padding.
+
+    A sequence may have as many segments as tokens, so that short documents fill it too.
+    """
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    spans = F.array(span("text"))
-    pieces = pack_examples(documents, spans, tokenizer, END_OF_DOCUMENT, Limits(), MAX_PADDING)
+    spans, limits = F.array(span("text")), Limits(segments=Limits.tokens)
+    pieces = pack_examples(documents, spans, tokenizer, END_OF_DOCUMENT, limits, MAX_PADDING)
     return pieces.select(
         "doc_id",
         "start",

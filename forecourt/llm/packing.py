@@ -96,15 +96,16 @@ class _Packer:
     max_gap: int | None
 
     def __call__(self, batches: Batches) -> Batches:
-        pool, packed = [], 0
+        pool, carried, packed = [], 0, 0
         for batch in batches:
             key_type = batch.schema.field("key").type
             for piece in self._pieces(batch):
                 pool.append(piece)
-                if len(pool) >= POOL_SIZE + self.limits.segments:
+                if len(pool) >= carried + POOL_SIZE:
                     *full, pool = fill_sequences(pool, self.limits, self.max_gap)
-                    yield _as_rows(full, packed, key_type)
-                    packed += len(full)
+                    if full:
+                        yield _as_rows(full, packed, key_type)
+                    carried, packed = len(pool), packed + len(full)
         if pool:
             yield _as_rows(fill_sequences(pool, self.limits, self.max_gap), packed, key_type)
 

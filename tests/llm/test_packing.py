@@ -95,6 +95,22 @@ def test_instruction_data_keeps_all_three_limits(spark, path, encode, max_gap):
             assert len(own) == 1
 
 
+def test_short_documents_fill_their_sequences(spark):
+    short = spark.range(0, 8000, 1, 1).selectExpr("id AS doc_id", "'a small red car' AS text")
+    pieces = jobs.pack_documents(short).selectExpr("sum(length)", "count(DISTINCT sequence_id)")
+    assert tuple(pieces.first()) == (40_000, 10)
+
+
+def test_a_union_is_packed_by_several_tasks_in_either_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("forecourt.llm.packing.MIN_BYTES_PER_TASK", 10_000)
+    for name, size in {"small": 1, "large": 1000}.items():
+        rows = spark.range(0, size, 1, 3).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+        rows.write.parquet(str(tmp_path / name))
+    small, large = (spark.read.parquet(str(tmp_path / name)) for name in ("small", "large"))
+    for mixed in (small.union(large), large.union(small)):
+        assert jobs.pack_documents(mixed).rdd.getNumPartitions() >= 3
+
+
 def test_repeated_rows_and_an_empty_table(spark, encode):
     pieces = jobs.pack_documents(documents(spark, [(1, "twice"), (1, "twice")])).collect()
     assert ids_of(pieces) == 2 * [*encode("twice"), 2]
