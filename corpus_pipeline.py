@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before has kept, and the data folder. All
-but the last return the columns that they were given. An empty table passes through all of them.
+but the last return the columns that they were given. An empty table passes through all of them,
+and each reads a very long text whole.
 """
 
 from collections.abc import Callable
@@ -14,9 +15,13 @@ from forecourt.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 from forecourt.llm.jobs import learn_languages, pack_documents, read_table
 from forecourt.llm.line_dedup import drop_repeated_lines
 from forecourt.llm.quality import QualityFilter
+from forecourt.operators.partitioning import with_column_once
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# What is left of a text that has lost most of itself is a scrap if it has fewer words than this.
+SCRAP_WORDS = 50
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole ``document``, whose columns no operator can then replace."""
@@ -27,13 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
     A null ``lang`` only means that the document teaches nothing. If no document is labelled, only
-    texts without a letter go.
+    texts without a letter go. Repeated rows stay or go together.
     """
     return learn_languages(docs).identify(_wrapped(docs)).where("NOT rejected").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that fail the rules, or that trees trained on the ``labels`` table call bad."""
+    """Drop texts that fail the rules, or that trees trained on the ``labels`` table call bad.
+
+    Null and empty texts have too few words and go. Repeated rows stay or go together.
+    """
     quality = QualityFilter.fit(docs, read_table(spark, sf_dir, "labels"))
     return quality.judge(_wrapped(docs)).where("kept").select("document.*")
 
@@ -41,22 +49,34 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring line only in its first document, and bring ``n_chars`` up to date.
 
-    No document goes; one that loses every line has an empty text.
+    A document goes if it loses over half its characters and is left with only a scrap, as copies
+    do; the next stage could no longer recognise it. Null and empty texts lose nothing and stay as
+    empty texts. Rows that share an id count as one document.
     """
     updated = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         updated = updated.withField("n_chars", length)
-    return drop_repeated_lines(_wrapped(docs)).select(updated.alias("updated")).select("updated.*")
+    is_gutted = (F.col("n_dropped") > 0) & (2 * F.length("text") < F.length("document.text"))
+    is_short = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) < SCRAP_WORDS
+    trimmed = with_column_once(drop_repeated_lines(_wrapped(docs)), "kept", F.col("text"))
+    trimmed = trimmed.withColumn("text", F.col("kept")).where(~(is_gutted & is_short))
+    return trimmed.select(updated.alias("updated")).select("updated.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. Texts without words form no group."""
+    """Keep the document with the smallest id of each group, and identical rows once.
+
+    Null texts and those without words form no group, and stay.
+    """
     return keep_one_per_group(docs, near_duplicate_groups(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end token, and a repeated row is packed each time.
+    """
     return pack_documents(docs)
 
 

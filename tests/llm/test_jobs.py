@@ -158,6 +158,8 @@ def test_each_stage_takes_out_its_own_cases(spark, folder, sample):
         1002: fresh.replace(" ", "### "),
         1003: " ".join(words[380:500]) + f"\n{footer}",
         1004: f"{fresh} and {footer}",
+        1005: f"{fresh}\n{footer}",
+        1006: f"{fresh}\n{' '.join(words[500:510])}",
     }
     rows = [tuple(row.values()) for row in sample.values()]
     rows += [(key, text, None, None, None) for key, text in [*planted.items(), *odd_documents()]]
@@ -169,8 +171,8 @@ def test_each_stage_takes_out_its_own_cases(spark, folder, sample):
     assert {name: set(planted) - set(rows) for name, rows in kept.items()} == {
         "language_id": {1001},
         "quality_rules": {1001, 1002},
-        "line_dedup": {1001, 1002},
-        "near_duplicates": {1001, 1002, 1004},
+        "line_dedup": {1001, 1002, 1005, 1006},
+        "near_duplicates": {1001, 1002, 1004, 1005, 1006},
     }
     clean = {row["doc_id"] for row in good if len(row["text"].split()) >= 50}
     assert clean <= set(kept["quality_rules"])
@@ -180,6 +182,12 @@ def test_each_stage_takes_out_its_own_cases(spark, folder, sample):
     assert {row.doc_id for row in packed.collect()} == set(kept["near_duplicates"])
 
 
+def test_the_line_stage_keeps_odd_rows_that_lose_nothing(spark, folder):
+    rows = [(1, None), (2, ""), (3, "a repeated row"), (3, "a repeated row"), (4, "A repeated row")]
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), folder)
+    assert in_order(kept.select("doc_id", "text").collect()) == [(1, ""), *rows[1:4]]
+
+
 def test_the_pipeline_on_empty_tables(spark, folder, tmp_path):
     for file in Path(folder).iterdir():
         pq.write_table(pq.read_table(file).slice(0, 0), tmp_path / file.name)
