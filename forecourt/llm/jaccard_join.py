@@ -11,13 +11,14 @@ lossless steps come first:
 
 import functools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
 from forecourt.llm.components import find_roots, with_component_ids, with_roots
 from forecourt.llm.frames import settle, with_fields, whole_text
-from forecourt.llm.shingle_sets import Shingler, link_tile
+from forecourt.llm.frequency_sketch import FrequencySketch
+from forecourt.llm.shingle_sets import Shingler, link_tile, rarest_shingles
 from forecourt.llm.workers import block_function
 from forecourt.operators.joins import LookupTable
 
@@ -129,21 +130,18 @@ def _whole_sets(rows: DataFrame, keys: DataFrame, shingler: Shingler) -> DataFra
 def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (``tile``, ``node``, ``size``) such that any two similar sets have a tile in common.
 
-    With shingles ordered by frequency, the rarest one that two similar sets share is followed in
-    each by the rest of their overlap. So a set is posted only under shingles with enough others
-    after them, in its own band of sizes and in the lower bands that a partner may lie in. Postings
-    with the same band and first set form one tile, so a group shares a few tiles, not hundreds.
+    A set picks its rarest shingles inside its own row, by a sketch of their frequencies. It is
+    posted only under these, in its own band of sizes and in the lower bands that a partner may lie
+    in. Postings with the same band and first set form one tile, so a group shares a few tiles, not
+    hundreds.
     """
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = settle(postings.groupBy("shingle").count().where("count > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    pick = functools.partial(rarest_shingles, FrequencySketch.of(sets.select("shingles")), percent)
+    picked = block_function(sets.sparkSession, pick, "rarest array<long>")(F.col("shingles"))
     bands = F.sequence(F.length(F.bin(_least_overlap(percent))), F.length(F.bin("size")))
-    rarest = settle(
-        LookupTable.of_stored(shared)
-        .join_to(postings, ["shingle"], "inner")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= _least_overlap(percent))
-        .select("shingle", F.explode(bands).alias("band"), "node", "size")
+    rarest = (
+        settle(sets.select("node", "size", picked["rarest"].alias("rarest")))
+        .withColumn("band", F.explode(bands))
+        .select(F.explode("rarest").alias("shingle"), "band", "node", "size")
     )
     firsts = rarest.groupBy("shingle", "band").agg(
         F.min("node").alias("first"), F.max("node").alias("last")
@@ -151,7 +149,8 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     named = firsts.where("first < last").select(
         "shingle", "band", F.xxhash64("first", "band").alias("tile")
     )
-    members = LookupTable.of_stored(settle(named)).join_to(rarest, ["shingle", "band"], "inner")
+    shared, keys = LookupTable.of_stored(settle(named)), ["shingle", "band"]
+    members = shared.join_to(rarest if shared.is_small else shared.narrow(rarest, keys), keys, "inner")
     return settle(members.select("tile", "node", "size").distinct())
 
 

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
 from forecourt.llm.arrays import Ragged, hash_together
+from forecourt.llm.frequency_sketch import FrequencySketch
 from forecourt.llm.texts import BETWEEN_WORDS, Words, windows
 
 BITS_PER_SHINGLE = 4
@@ -45,6 +46,19 @@ class Shingler:
         return {"size": sets.lengths, "shingles": sets.keep(inside).to_lists()}
 
 
+def rarest_shingles(sketch: FrequencySketch, percent: int, lists: pa.Array) -> dict[str, object]:
+    """Each set's rarest shingles, so many that a similar set must share one among its own rarest.
+
+    That holds for any order that all sets agree on, so a rough frequency loses no link.
+    """
+    sets = Ragged.of_lists(lists)
+    # The sets are sorted by hash, which a stable sort keeps as the order among equals.
+    order = np.argsort(sets.owners << 8 | sketch.levels_of(sets.values), kind="stable")
+    least_overlap = -(-percent * sets.lengths // 100)
+    in_prefix = np.arange(len(order)) <= np.repeat(sets.offsets[1:] - least_overlap, sets.lengths)
+    return {"rarest": sets.with_values(sets.values[order]).keep(in_prefix).to_lists()}
+
+
 def bitmap_signatures(sets: Ragged) -> np.ndarray:
     """One row of 64-bit words per set, in which each shingle flips one hashed bit.
 

@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm.components import find_roots
+from forecourt.llm.frequency_sketch import PAGE_CELLS, PAGES, FrequencySketch
 from forecourt.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
-from forecourt.llm.shingle_sets import Shingler, bitmap_signatures
+from forecourt.llm.shingle_sets import Shingler, bitmap_signatures, rarest_shingles
 from forecourt.sources.scratch import small_frame
 from tests.llm.support import (
     ascii_lower,
@@ -60,6 +61,22 @@ def test_bit_counts_never_understate_an_overlap():
         assert np.bitwise_count(bits ^ other_bits).sum() <= len(one ^ other)
 
 
+def test_the_sketch_counts_across_partitions(spark):
+    lists = spark.range(0, 64, 1, 3).selectExpr("array(-1L, shiftleft(id div 2, 40))")
+    levels = FrequencySketch.of(lists).levels_of(np.array([-1, 5 << 40, 99 << 40]))
+    assert levels.tolist() == [7 * 6, 7, 0]
+
+
+def test_similar_sets_share_a_rarest_shingle_even_under_a_wrong_sketch():
+    texts = [text for _, text in corpus()[:200]]
+    noise = FrequencySketch(np.random.default_rng(0).integers(4, size=PAGES * PAGE_CELLS, dtype="u1"))
+    picked = rarest_shingles(noise, 80, Shingler(5).sets(pa.array(texts)).to_lists())["rarest"]
+    both = zip(map(shingles, texts), map(set, picked.to_pylist()))
+    for (one, rarest), (other, others_rarest) in combinations(both, 2):
+        assert len(rarest) <= len(one) // 5 + 1
+        assert rarest & others_rarest or 100 * len(one & other) < 80 * len(one | other)
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_groups_equal_brute_force(spark, percent):
     groups = near_duplicate_groups(documents(spark, corpus()), percent)
