@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.sources.files import Folder
+
 # Session setting that declares a ``file:`` folder to be mounted on every machine of the cluster.
 SHARED_MOUNT_SETTING = "spark.forecourt.sharedMount"
 
@@ -33,13 +36,18 @@ def scratch_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="forecourt-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)
     is_mounted = spark.conf.get(SHARED_MOUNT_SETTING, None) == "true"
-    if root.startswith("file:") and not (is_mounted or re.fullmatch(_ONE_MACHINE, context.master)):
+    if not (is_mounted or re.fullmatch(_ONE_MACHINE, context.master)) and _is_local(spark, root):
         raise RuntimeError(f"{root} is local; set {SHARED_MOUNT_SETTING} if all machines mount it")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a machine's own disk. One without a scheme follows the default."""
+    return (urlparse(path).scheme or urlparse(Folder(spark, path).uri).scheme) == "file"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path under the scratch root that nothing else uses."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
