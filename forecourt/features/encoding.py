@@ -1,18 +1,19 @@
 """Categories as numbers.
 
-All vocabularies are open, so their encodings stay tables that are joined. Only the names of
-one-hot columns are also held as a list, since a model has a weight for each.
+All vocabularies are open, so their encodings stay tables that are joined.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.vectors import Layout
 from forecourt.operators.joins import LookupTable
-from forecourt.operators.ranking import number_rows
-from forecourt.sources.scratch import small_frame
+from forecourt.operators.ranking import number_rows, top_per_key
+from forecourt.sources.scratch import checkpoint
 
 # A category's mean price counts as much as the overall mean once it has this many cars.
 SMOOTHING = 20
@@ -27,7 +28,7 @@ ONE_HOT_DEFAULTS = {
 
 # How many of a field's columns are stored densely. From 4 up, each of the others is 1 in under a
 # quarter of the rows, so its quartiles are 0 and robust scaling leaves it as it is.
-FREQUENT_CATEGORIES = 16
+FREQUENT_CATEGORIES = 32
 
 
 def _stacked(rows: DataFrame, fields: Mapping[str, Column], *keep: str) -> DataFrame:
@@ -53,6 +54,11 @@ def _null_as_category(field: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), field), F.lit("missing"))
 
 
+def _word_of(field: str) -> Column:
+    """A field with its one-hot default, if it has one, in place of null."""
+    return F.coalesce(F.col(field).cast("string"), F.lit(ONE_HOT_DEFAULTS.get(field)))
+
+
 @dataclass(frozen=True)
 class TargetEncoder:
     """Encodes a category as its mean price, pulled toward the overall mean when it is rare."""
@@ -95,58 +101,66 @@ class OneHotEncoder:
     """A 0/1 column for each category seen in training, except the first of each field.
 
     There may be any number of them. A row stores the few ``frequent`` columns as numbers, and of
-    the ``rare`` ones only the positions that are 1.
+    the rare ones only the positions that are 1. The rare words are a table of ``field``,
+    ``category``, ``cars`` and ``position``, numbered in the order of the first two.
     """
 
     frequent: Mapping[str, Sequence[str]]
-    rare: Mapping[str, Sequence[str]]
-    rare_positions: LookupTable
+    rare_counts: Mapping[str, int]
+    rare_words: LookupTable | None
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "OneHotEncoder":
-        counted = _stacked(train, cls.values()).groupBy("field", "category").count().collect()
-        frequent, rare = {}, {}
-        for name in ONE_HOT_DEFAULTS:
-            cars = {word: count for field, word, count in counted if field == name}
-            by_use = sorted(sorted(cars)[1:], key=cars.get, reverse=True)
-            frequent[name] = sorted(by_use[:FREQUENT_CATEGORIES])
-            rare[name] = sorted(by_use[FREQUENT_CATEGORIES:])
-        entries = [(field, word) for field, words in rare.items() for word in words]
-        positions = small_frame(
-            train.sparkSession,
-            [(*entry, position) for position, entry in enumerate(entries)],
-            "field string, category string, position int",
-        )
-        return cls(frequent, rare, LookupTable.of_stored(positions))
+    def fit(cls, train: DataFrame, open_fields: Sequence[str] = ()) -> "OneHotEncoder":
+        """``open_fields`` are encoded as well, with a rare column for every word and none for null."""
+        words = {field: _word_of(field) for field in (*ONE_HOT_DEFAULTS, *open_fields)}
+        counted = _stacked(train, words).dropna().groupBy("field", "category")
+        counted = checkpoint(counted.agg(F.count("*").alias("cars")))
+        by_use = [F.desc("cars"), "category"]
+        commonest = top_per_key(counted, ["field"], by_use, FREQUENT_CATEGORIES + 1, "rank").collect()
+        extents = counted.groupBy("field").agg(F.min("category"), F.count("*")).collect()
+
+        frequent, rare_counts, rare = {field: [] for field in ONE_HOT_DEFAULTS}, {}, counted
+        for field, first, size in sorted(extents):
+            if field not in open_fields:
+                ranked = sorted((row.rank, row.category) for row in commonest if row.field == field)
+                others = [word for _, word in ranked if word != first]
+                frequent[field] = sorted(others[:FREQUENT_CATEGORIES])
+                is_placed = F.col("category").isin(first, *frequent[field])
+                rare = rare.where((F.col("field") != field) | ~is_placed)
+                size -= 1 + len(frequent[field])
+            if size:
+                rare_counts[field] = size
+        if not rare_counts:
+            return cls(frequent, rare_counts, None)
+        numbered = number_rows(rare, [], ["field", "category"], "number")
+        positions = numbered.selectExpr("field", "category", "cars", "int(number - 1) AS position")
+        return cls(frequent, rare_counts, LookupTable.of(positions))
 
     @property
     def frequent_names(self) -> list[str]:
         return [f"{field}_{word}" for field, words in self.frequent.items() for word in words]
 
-    @property
-    def rare_names(self) -> list[str]:
-        return [f"{field}_{word}" for field, words in self.rare.items() for word in words]
+    def layout(self, dense: int) -> Layout:
+        *starts, rare = accumulate(self.rare_counts.values(), initial=0)
+        return Layout(dense, rare, starts)
+
+    def rare_columns(self) -> DataFrame:
+        """The rare words, of which there must be some, with their column's name as ``feature``."""
+        return self.rare_words.rows.withColumn("feature", F.concat_ws("_", "field", "category"))
 
     def frequent_vector(self) -> Column:
         """The frequent columns as one array of doubles, in the order of their names."""
-        values = self.values()
-        hot = [values[field] == word for field, words in self.frequent.items() for word in words]
+        hot = [_word_of(field) == word for field, words in self.frequent.items() for word in words]
         return F.array(*hot).cast("array<double>")
 
     def with_rare_positions(self, rows: DataFrame) -> DataFrame:
-        """Add ``hot``, the positions in ``rare_names`` of the row's rare columns that are 1."""
-        names = {field: f"_{field}_position" for field, words in self.rare.items() if words}
+        """Add ``hot``, the positions of the row's rare columns that are 1."""
+        names = {field: f"_{field}_position" for field in self.rare_counts}
         for field, name in names.items():
-            category = self.values()[field]
-            rows = _look_up(rows, self.rare_positions, field, category, "position", name)
+            rows = _look_up(rows, self.rare_words, field, _word_of(field), "position", name)
         hot = F.array_compact(F.array(*names.values()).cast("array<int>"))
         return rows.withColumn("hot", hot).drop(*names.values())
 
-    @staticmethod
-    def values() -> dict[str, Column]:
-        """Each field with its default in place of null."""
-        return {field: F.coalesce(field, F.lit(word)) for field, word in ONE_HOT_DEFAULTS.items()}
-
 
 @dataclass(frozen=True)
 class LabelEncoder:
@@ -185,8 +199,8 @@ def with_hot_columns(rows: DataFrame, train: DataFrame) -> DataFrame:
     labels = LabelEncoder.fit(train, ONE_HOT_DEFAULTS)
     rows, count = labels.transform(rows), labels.codes.rows.where("code > 0").count()
     names = [
-        F.when(F.col(code) > 0, F.concat(F.lit(f"{field}_"), value))
-        for (field, value), code in zip(OneHotEncoder.values().items(), labels.names)
+        F.when(F.col(code) > 0, F.concat(F.lit(f"{field}_"), _word_of(field)))
+        for field, code in zip(ONE_HOT_DEFAULTS, labels.names)
     ]
     return rows.withColumns(
         {"hot_columns": F.array_compact(F.array(*names)), "column_count": F.lit(count)}

@@ -2,7 +2,7 @@
 
 A pipeline is fitted once. Its ``transform`` then gives any rows a ``features`` array, in the
 order of its ``names``, that depends on nothing but the row and the fitted state. Rare one-hot
-columns come last among the names and are stored sparsely, as ``Layout`` describes.
+columns are stored sparsely, as ``Layout`` describes, and their names stay in a table.
 """
 
 from collections.abc import Sequence
@@ -40,11 +40,12 @@ class FeatureMatrix:
 
     pipeline: Pipeline
     rows: DataFrame
-    rare_features: int = 0
+    one_hot: OneHotEncoder | None = None
 
     @property
     def layout(self) -> Layout:
-        return Layout(len(self.pipeline.names) - self.rare_features, self.rare_features)
+        dense = len(self.pipeline.names)
+        return self.one_hot.layout(dense) if self.one_hot else Layout(dense)
 
     @property
     def train(self) -> DataFrame:
@@ -55,9 +56,13 @@ class FeatureMatrix:
         return self.rows.where(IS_TEST)
 
     def feature_names(self) -> DataFrame:
-        """The ``position`` of every ``feature``."""
+        """The ``position`` of every ``feature``; the rare ones follow the dense ones."""
         names = enumerate(self.pipeline.names)
-        return small_frame(self.rows.sparkSession, names, "position int, feature string")
+        dense = small_frame(self.rows.sparkSession, names, "position int, feature string")
+        if not self.layout.rare:
+            return dense
+        rare = self.one_hot.rare_columns()
+        return dense.union(rare.select(F.col("position") + self.layout.dense, "feature"))
 
     def columns(self) -> dict[str, Column]:
         """Each dense feature as a column of its own."""
@@ -107,20 +112,23 @@ class FullPipeline:
     scaler: Scaler | None = None
 
     @classmethod
-    def fit(cls, cars: DataFrame, current_year: int) -> FeatureMatrix:
+    def fit(
+        cls, cars: DataFrame, current_year: int, open_fields: Sequence[str] = ()
+    ) -> FeatureMatrix:
+        """``open_fields`` names further columns whose every word gets a one-hot column."""
         train = cars.where(IS_TRAIN)
         inputs = {"horsepower": F.col("horsepower"), **derived.gappy_inputs()}
         steps = [
             lambda: fit_medians(cars, inputs),
             lambda: TargetEncoder.fit(train),
-            lambda: OneHotEncoder.fit(train),
+            lambda: OneHotEncoder.fit(train, open_fields),
         ]
         unscaled = cls(current_year, *run_together(cars.sparkSession, steps))
         names, rows = unscaled._assemble(use_all_cores(cars))
-        rows, rare = checkpoint(rows.select(*MATRIX_COLUMNS, "hot")), unscaled.one_hot.rare_names
+        rows = checkpoint(rows.select(*MATRIX_COLUMNS, "hot"))
         scaler = Scaler.robust(rows.where(IS_TRAIN), len(names))
-        pipeline = replace(unscaled, names=names + rare, scaler=scaler)
-        return FeatureMatrix(pipeline, scaler.transform(rows), len(rare))
+        pipeline = replace(unscaled, names=names, scaler=scaler)
+        return FeatureMatrix(pipeline, scaler.transform(rows), pipeline.one_hot)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.scaler.transform(self._assemble(rows)[1])

@@ -4,9 +4,9 @@ The constants are written into the expression, element by element, so Spark comp
 straight-line code; higher-order array functions would be interpreted.
 """
 
-import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,16 +17,24 @@ class Layout:
     """How a matrix row is stored.
 
     The first ``dense`` features fill the array ``features``. The ``rare`` ones after them are 0 or
-    1, and the array ``hot`` lists in order those that are 1, counting from 0.
+    1, and the array ``hot`` lists in order those that are 1, counting from 0. They form fields,
+    which begin at ``field_starts``, and a row has at most one 1 in each.
     """
 
     dense: int
     rare: int = 0
+    field_starts: Sequence[int] = field(default_factory=lambda: [0], hash=False)
 
     @property
     def width(self) -> int:
         return self.dense + self.rare
 
+    @property
+    def fields(self) -> list[range]:
+        """The positions of each field that has any."""
+        bounds = pairwise([*self.field_starts, self.rare])
+        return [range(start, stop) for start, stop in bounds if start < stop]
+
     def hot(self) -> Column:
         return F.col("hot") if self.rare else F.array().cast("array<int>")
 
@@ -48,13 +56,6 @@ def linear_combination(array: str, weights: Iterable[float], constant: float) ->
     return F.expr(f"{_double(constant)} + {_total(terms)}")
 
 
-def hot_total(weights: Sequence[float]) -> Column:
-    """The sum of the weights, one per rare feature, that the array ``hot`` selects."""
-    table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
-    hot = Layout(0, len(weights)).hot()
-    return F.aggregate(hot, F.lit(0.0), lambda total, position: total + table[position])
-
-
 def squared_distance(array: str, point: Iterable[float], scales: Iterable[float]) -> Column:
     terms = [
         f"pow(({array}[{i}] - {_double(center)}) / {_double(scale)}, 2)"

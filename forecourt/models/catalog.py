@@ -34,6 +34,12 @@ OPTIONAL_MODELS: dict[str, Learner] = {
     ),
 }
 
+# For a matrix with a column per word, where a ridge's alpha counts like so many average cars.
+WORD_EFFECT_MODELS: dict[str, Learner] = {
+    "Ridge": Ridge(log_spaced(3, 3000, 7)),
+    "Lasso": ElasticNet(log_spaced(3, 3000, 7)),
+}
+
 BASIC_MODELS: dict[str, Learner] = {
     "BoostedDepthwise": Boosting(rounds=200, learning_rate=0.05, max_depth=6),
     "Ridge": Ridge((0.01, 0.1, 1.0, 10.0, 50.0), standardize=True),

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.models.linear import LinearModel, ridge_line
-from forecourt.models.moments import weighted_moments
+from forecourt.models.linear import Fits, LinearModel, Ridge
+from forecourt.models.moments import RowSums
 from forecourt.models.training_set import TrainingSet
 from forecourt.operators.confidence import with_leverage
+from forecourt.operators.sparse_rows import with_hot_values
 
 # P(X <= k) for a Poisson variable of mean 1; more than 12 draws of one row do not occur.
 _POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
@@ -32,7 +33,7 @@ def with_intervals(model: LinearModel, rows: DataFrame, level: float = 0.95) ->
 
     The interval widens with a row's distance from the center of the rows scored with it.
     """
-    measured, extent = with_leverage(model.predict(rows), model.scales, model.rare_features)
+    measured, extent = with_leverage(model.predict(rows), model.layout, model.scales)
     leverage = F.col("leverage") / (extent.largest or 1.0)
     widening = F.sqrt(1 + leverage)
     t = student_t_quantile(rows.sparkSession, (1 + level) / 2, extent.rows - 1)
@@ -62,24 +63,32 @@ def bootstrap_predictions(
 ) -> DataFrame:
     """The ``id`` and ``price`` of each row, with ``sample_prices`` from resampled ridge models.
 
-    One pass over the training rows serves all the fits.
+    All the fits share their passes over the training rows.
     """
-    resamples = weighted_moments(data.rows, data.layout, [*map(resample_count, range(samples))])
-    lines = [ridge_line(moments, alpha) for moments in resamples if moments.count]
-    if not lines:
+    sums = RowSums.of(data.rows, data.layout, [*map(resample_count, range(samples))])
+    objectives = [
+        Ridge().objective((sample,), drawn, {"alpha": alpha})
+        for sample in sums.all_parts
+        if (drawn := sums.moments((sample,)).count)
+    ]
+    if not objectives:
         raise ValueError("there are no training rows")
-    intercepts, coefficients = (np.array(part) for part in zip(*lines))
-    dense, rare = np.split(coefficients.T, [data.layout.dense])
+    fits = Fits.solve(sums, objectives)
+    intercepts, dense = fits.lines[:, 0], fits.lines[:, 1:-1].T
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs = batch["features"].flatten().to_numpy().reshape(-1, len(dense))
-            prices, hot = inputs @ dense + intercepts, batch["hot"]
-            np.add.at(prices, hot.value_parent_indices().to_numpy(), rare[hot.flatten().to_numpy()])
+            prices, effects = inputs @ dense + intercepts, batch["effects"]
+            of_words = effects.flatten().flatten().to_numpy().reshape(-1, len(intercepts))
+            np.add.at(prices, effects.value_parent_indices().to_numpy(), of_words)
             offsets = np.arange(0, prices.size + 1, len(intercepts), dtype=np.int32)
             sampled = pa.ListArray.from_arrays(offsets, prices.ravel())
             yield batch.select(["id", "price"]).append_column("sample_prices", sampled)
 
+    if rare := fits.rare_coefficients():
+        rows = with_hot_values(rows, data.layout, rare, "effects")
+    else:
+        rows = rows.withColumn("effects", F.array().cast("array<array<double>>"))
     schema = "id string, price double, sample_prices array<double>"
-    inputs = rows.select("id", "price", "features", data.layout.hot().alias("hot"))
-    return inputs.mapInArrow(predict, schema)
+    return rows.select("id", "price", "features", "effects").mapInArrow(predict, schema)

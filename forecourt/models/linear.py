@@ -1,25 +1,29 @@
-"""Linear price models, solved from the moments that Spark computes in one pass."""
+"""Linear price models, solved from the sums that Spark computes of their rows."""
 
 import math
-import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from forecourt.functions.vectors import hot_total, linear_combination
+from forecourt.functions.vectors import Layout, linear_combination
 from forecourt.models import solvers
-from forecourt.models.moments import Moments
+from forecourt.models.moments import Moments, Parts, RowSums
+from forecourt.models.sparse_solver import solve_with_words
 from forecourt.models.training_set import TrainingSet
+from forecourt.models.word_passes import Objective, WordPasses, coefficient_lists
+from forecourt.operators.joins import VALUE_BYTES, LookupTable
+from forecourt.operators.sparse_rows import with_hot_total
+from forecourt.sources.scratch import checkpoint
 
-# Rare coefficients are settled when a step moves predictions by this share of the prices' spread.
+# Rare coefficients are settled when a turn moves predictions by this share of the prices' spread:
+# in a model, and in the fits that only serve to compare penalties.
 TOLERANCE = 1e-7
+SEARCH_TOLERANCE = 1e-4
 
-# An intercept and one coefficient per feature.
-Line = tuple[float, np.ndarray]
+Settings = Mapping[str, Any]
 
 
 def log_spaced(low: float, high: float, count: int) -> tuple[float, ...]:
@@ -28,21 +32,23 @@ def log_spaced(low: float, high: float, count: int) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Coefficients apply to the features as given; the fit saw them divided by ``scales``."""
+    """Coefficients apply to the dense features as given; the fit saw them divided by ``scales``.
+
+    ``rare`` has the ``position`` and ``coefficient`` of each rare column that the model uses.
+    """
 
     intercept: float
     coefficients: Sequence[float]
     scales: Sequence[float]
     residual_std: float
     settings: dict[str, Any]
-    rare_features: int = 0
+    layout: Layout
+    rare: LookupTable | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        dense = len(self.coefficients) - self.rare_features
-        price = linear_combination("features", self.coefficients[:dense], self.intercept)
-        if self.rare_features:
-            price += hot_total(self.coefficients[dense:])
-        return rows.withColumn("predicted_price", price)
+        price = linear_combination("features", self.coefficients, self.intercept)
+        rows = rows.withColumn("predicted_price", price)
+        return with_hot_total(rows, self.layout, self.rare, "predicted_price") if self.rare else rows
 
     def scaled_coefficients(self) -> list[float]:
         return [value * scale for value, scale in zip(self.coefficients, self.scales)]
@@ -50,100 +56,83 @@ class LinearModel:
     def feature_weights(self) -> list[float]:
         return [abs(value) for value in self.scaled_coefficients()]
 
+    def rare_weights(self) -> DataFrame | None:
+        return self.rare and self.rare.rows.selectExpr("position", "abs(coefficient) AS weight")
 
-@dataclass(frozen=True)
-class Fold:
-    number: int
-    rest: Moments
-    held_out: Moments
-
-
-def folds_of(data: TrainingSet) -> Iterator[Fold]:
-    """The folds that have rows both inside and outside."""
-    parts = data.fold_moments()
-    for number, held_out in enumerate(parts):
-        rest = reduce(operator.add, parts[:number] + parts[number + 1 :])
-        if held_out.count and rest.count:
-            yield Fold(number, rest, held_out)
+    def count_nonzero(self) -> int:
+        return int(np.count_nonzero(self.coefficients)) + (self.rare.rows.count() if self.rare else 0)
 
 
-class _Problem:
-    """The normal equations of some rows, with centered features divided by ``scales``."""
+@dataclass(frozen=True)
+class Fits:
+    """Solved objectives: a line (intercept, dense coefficients..., -1) each, and the word table."""
 
-    def __init__(self, moments: Moments, scales: np.ndarray) -> None:
-        self.moments, self.scales = moments, scales
-        dense_scales, self._rare_scales = np.split(scales, [len(moments.means) - 1])
-        self.gram = moments.covariance[:-1, :-1] / np.outer(dense_scales, dense_scales)
-        self.target = moments.covariance[:-1, -1] / dense_scales
-        self._across = moments.rare_covariance[:, :-1] / dense_scales
+    sums: RowSums
+    scales: np.ndarray
+    lines: np.ndarray
+    words: DataFrame | None
 
     @classmethod
-    def of(cls, data: TrainingSet, standardize: bool = False) -> "_Problem":
-        moments = reduce(operator.add, data.fold_moments())
-        if not moments.count:
-            raise ValueError("there are no training rows")
-        shares = moments.rare_shares
-        deviations = np.sqrt(np.append(np.diag(moments.covariance)[:-1], shares * (1 - shares)))
-        return cls(moments, np.where(standardize & (deviations > 0), deviations, 1.0))
-
-    def line(self, solution: np.ndarray) -> Line:
-        """The intercept and coefficients that a solution means for unscaled features."""
-        coefficients = solution / self.scales
-        return -self.moments.mean_error(coefficients), coefficients
-
-    def ridge(self, alpha: float) -> np.ndarray:
-        return self.solve(0.0, alpha / self.moments.count)
-
-    def elastic_net(
-        self, alpha: float, ratio: float, start: np.ndarray | None = None
-    ) -> np.ndarray:
-        return self.solve(alpha * ratio, alpha * (1 - ratio), start)
-
-    def solve(self, l1: float, l2: float, start: np.ndarray | None = None) -> np.ndarray:
-        """Descend on the rare coefficients, with the dense ones solved exactly at every step."""
-        moments, scales, shares = self.moments, self._rare_scales, self.moments.rare_shares
-        start = np.zeros(len(self.scales)) if start is None else start
-        dense, rare = np.split(start, [len(self.target)])
-
-        def slope_at(rare: np.ndarray) -> np.ndarray:
-            nonlocal dense
-            target = self.target - rare @ self._across
-            if l1:
-                dense = solvers.elastic_net(self.gram, target, l1, l2, dense)
-            else:
-                dense = solvers.ridge(self.gram, target, l2)
-            own = moments.rare_products(rare) - shares * (shares @ rare)
-            return moments.rare_covariance[:, -1] - self._across @ dense - own
-
-        curvatures = moments.rare_products(np.ones(len(rare)))
-        tolerance = TOLERANCE * math.sqrt(moments.price_variance)
-        rare = solvers.proximal_descent(
-            slope_at, curvatures, l1 * scales, l2 * scales**2, rare / scales, tolerance
-        )
-        return np.append(dense, rare * scales)
-
-    def model(self, solution: np.ndarray, **settings: Any) -> LinearModel:
-        intercept, coefficients = self.line(solution)
-        spread = math.sqrt(self.moments.mean_squared_error(intercept, coefficients))
-        scales, rare = self.scales.tolist(), len(self._rare_scales)
-        return LinearModel(intercept, coefficients.tolist(), scales, spread, settings, rare)
-
-
-def ridge_line(moments: Moments, alpha: float) -> Line:
-    """A ridge fit to the rows behind the moments."""
-    problem = _Problem(moments, np.ones(len(moments.means) - 1 + len(moments.rare_shares)))
-    return problem.line(problem.ridge(alpha))
+    def solve(
+        cls,
+        sums: RowSums,
+        objectives: Sequence[Objective],
+        standardize: bool = False,
+        tolerance: float = TOLERANCE,
+    ) -> "Fits":
+        """The dense features are solved exactly, and any rare columns by descent from there.
+
+        ``standardize`` penalises dense features as if they had unit variance. Rare columns stay
+        0 or 1, so that the penalty shrinks a word the more, the fewer rows it has.
+        """
+        deviations = np.sqrt(np.diag(sums.moments(sums.all_parts).covariance)[:-1])
+        scales = np.where(standardize & (deviations > 0), deviations, 1.0)
+        latest, points, words = {}, [], None
+        for objective in objectives:
+            covariance = sums.moments(objective.parts).covariance
+            latest[objective.parts] = dense = solvers.penalised(
+                covariance[:-1, :-1], covariance[:-1, -1], scales,
+                objective.l1, objective.l2, start=latest.get(objective.parts),
+            )
+            points.append(np.r_[0.0, dense, -1.0])
+        lines = np.array(points)
+        if sums.layout.rare:
+            lines, words = solve_with_words(sums, objectives, scales, lines, tolerance)
+        for line, objective in zip(lines, objectives):
+            line[0] -= line[1:] @ sums.moments(objective.parts).means
+        return cls(sums, scales, lines, words)
+
+    def errors(self, row_sets: Sequence[Parts]) -> np.ndarray:
+        """Each fit's mean squared error on its own set of rows."""
+        scored = list(zip(self.lines, map(self.sums.moments, row_sets), strict=True))
+        errors = np.array([moments.mean_square(line) for line, moments in scored])
+        if self.words is not None:
+            points = (np.r_[line[0] + line[1:] @ moments.means, line[1:]] for line, moments in scored)
+            passes = WordPasses(self.sums, list(map(Objective, row_sets)))
+            errors += passes.added_errors(self.words, dict(enumerate(points)))
+        return errors.clip(0)
+
+    def rare_coefficients(self) -> LookupTable | None:
+        """Per ``position`` of a rare column in use, the ``coefficients`` of all fits."""
+        if self.words is None:
+            return None
+        bound = self.sums.layout.rare * (8 * len(self.lines) + 2 * VALUE_BYTES)
+        return LookupTable(checkpoint(coefficient_lists(self.words, len(self.lines))), bound)
 
 
 @dataclass(frozen=True)
 class LeastSquares:
     """No penalty. Among equally good models, the one with the smallest coefficients."""
 
+    standardize: bool = False
+
+    def objective(self, parts: Parts, rows: float, settings: Settings) -> Objective:
+        return Objective(parts)
+
     def fit(self, data: TrainingSet) -> LinearModel:
         if data.layout.rare:
             raise ValueError("rare categories need a model with a penalty")
-        problem = _Problem.of(data)
-        return problem.model(solvers.minimum_norm(problem.gram, problem.target))
+        return _fit_all_rows(self, data, {})
 
 
 @dataclass(frozen=True)
@@ -156,23 +145,16 @@ class Ridge:
     alphas: Sequence[float] = (1.0,)
     standardize: bool = False
 
+    def objective(self, parts: Parts, rows: float, settings: Settings) -> Objective:
+        return Objective(parts, l2=settings["alpha"] / rows)
+
     def fit(self, data: TrainingSet) -> LinearModel:
-        problem = _Problem.of(data, self.standardize)
-        scores = [self._held_out_r2(fold, problem.scales) for fold in folds_of(data)]
+        candidates = [{"alpha": alpha} for alpha in self.alphas]
+        errors = held_out_errors(self, data, candidates, SEARCH_TOLERANCE)
+        scores = [list(map(fold.held_out.r2, own)) for fold, own in zip(folds_of(data), errors)]
         means = np.mean(scores, axis=0).tolist() if scores else [None]
         best = int(np.argmax(means))
-        alpha = self.alphas[best]
-        return problem.model(problem.ridge(alpha), alpha=alpha, cv_r2=means[best])
-
-    def line(self, data: TrainingSet, part: Moments, settings: Mapping[str, Any]) -> Line:
-        """Fit a part of the data with the settings that a full fit has chosen."""
-        problem = _Problem(part, _Problem.of(data, self.standardize).scales)
-        return problem.line(problem.ridge(settings["alpha"]))
-
-    def _held_out_r2(self, fold: Fold, scales: np.ndarray) -> list[float]:
-        """For each alpha, the R² on a fold of the model fitted on all other folds."""
-        problem = _Problem(fold.rest, scales)
-        return [fold.held_out.r2(*problem.line(problem.ridge(alpha))) for alpha in self.alphas]
+        return _fit_all_rows(self, data, candidates[best] | {"cv_r2": means[best]})
 
 
 @dataclass(frozen=True)
@@ -187,25 +169,69 @@ class ElasticNet:
     l1_ratios: Sequence[float] = (1.0,)
     standardize: bool = False
 
+    def objective(self, parts: Parts, rows: float, settings: Settings) -> Objective:
+        alpha, ratio = settings["alpha"], settings["l1_ratio"]
+        return Objective(parts, alpha * ratio, alpha * (1 - ratio))
+
     def fit(self, data: TrainingSet) -> LinearModel:
-        problem = _Problem.of(data, self.standardize)
         # From strong to weak penalties each solution is a close starting point for the next.
         candidates = [
-            (alpha, ratio) for ratio in self.l1_ratios for alpha in sorted(self.alphas)[::-1]
+            {"alpha": alpha, "l1_ratio": ratio}
+            for ratio in self.l1_ratios
+            for alpha in sorted(self.alphas, reverse=True)
         ]
-        errors = np.zeros(len(candidates))
-        for fold in folds_of(data) if len(candidates) > 1 else ():
-            rest, solution = _Problem(fold.rest, problem.scales), None
-            for index, candidate in enumerate(candidates):
-                solution = rest.elastic_net(*candidate, start=solution)
-                errors[index] += fold.held_out.mean_squared_error(*rest.line(solution))
-        alpha, ratio = candidates[int(np.argmin(errors))]
-        solution = problem.elastic_net(alpha, ratio)
-        return problem.model(
-            solution, alpha=alpha, l1_ratio=ratio, nonzero_features=int(np.count_nonzero(solution))
-        )
-
-    def line(self, data: TrainingSet, part: Moments, settings: Mapping[str, Any]) -> Line:
-        """Fit a part of the data with the settings that a full fit has chosen."""
-        problem = _Problem(part, _Problem.of(data, self.standardize).scales)
-        return problem.line(problem.elastic_net(settings["alpha"], settings["l1_ratio"]))
+        best = 0
+        if len(candidates) > 1:
+            best = held_out_errors(self, data, candidates, SEARCH_TOLERANCE).sum(axis=0).argmin()
+        model = _fit_all_rows(self, data, candidates[best])
+        model.settings["nonzero_features"] = model.count_nonzero()
+        return model
+
+
+LinearLearner = LeastSquares | Ridge | ElasticNet
+
+
+@dataclass(frozen=True)
+class Fold:
+    number: int
+    rest: Parts
+    fit_rows: float
+    held_out: Moments
+
+
+def folds_of(data: TrainingSet) -> list[Fold]:
+    """The folds that have rows both inside and outside."""
+    sums, folds = data.fold_sums(), []
+    for number in sums.all_parts:
+        rest = tuple(part for part in sums.all_parts if part != number)
+        folds.append(Fold(number, rest, sums.moments(rest).count, sums.moments((number,))))
+    return [fold for fold in folds if fold.fit_rows and fold.held_out.count]
+
+
+def held_out_errors(
+    learner: LinearLearner,
+    data: TrainingSet,
+    candidates: Sequence[Settings],
+    tolerance: float = TOLERANCE,
+) -> np.ndarray:
+    """By fold and candidate, the mean squared error on the fold of the fit outside it."""
+    trials = [(fold, settings) for fold in folds_of(data) for settings in candidates]
+    if not trials:
+        return np.zeros((0, len(candidates)))
+    objectives = [learner.objective(fold.rest, fold.fit_rows, settings) for fold, settings in trials]
+    fits = Fits.solve(data.fold_sums(), objectives, learner.standardize, tolerance)
+    return fits.errors([(fold.number,) for fold, _ in trials]).reshape(-1, len(candidates))
+
+
+def _fit_all_rows(learner: LinearLearner, data: TrainingSet, settings: Settings) -> LinearModel:
+    sums = data.fold_sums()
+    if not (rows := sums.moments(sums.all_parts).count):
+        raise ValueError("there are no training rows")
+    fits = Fits.solve(sums, [learner.objective(sums.all_parts, rows, settings)], learner.standardize)
+    intercept, *coefficients, _ = fits.lines[0].tolist()
+    spread = math.sqrt(fits.errors([sums.all_parts])[0])
+    if rare := fits.rare_coefficients():
+        rare = rare.subset(lambda rows: rows.selectExpr("position", "coefficients[0] AS coefficient"))
+    return LinearModel(
+        intercept, coefficients, fits.scales.tolist(), spread, dict(settings), data.layout, rare
+    )

@@ -1,41 +1,37 @@
 """Sums of products: all that a linear model needs to know about its rows.
 
-Spark computes them in one pass. They add up across row sets, so every fold, penalty and
-held-out score of a cross-validation follows from them with no further pass. Their size grows in
-proportion to the number of rare columns and of pairs of them that occur, not with its square.
+They add up across row sets, so every fold, penalty and held-out score of a cross-validation
+follows from them without another look at the rows. Throughout, z is (1, dense features..., price).
+The sums of the dense features are a small matrix. Those of the rare columns, of which there may be
+any number, stay in tables.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.functions.vectors import Layout
+from forecourt.operators.vector_sums import Batches, add_up, slices, subtotals
+from forecourt.shipping import ship_package
+from forecourt.sources.scratch import checkpoint, stage
 
 # A variance below this share of the mean square is rounding noise.
 _CONSTANT_VARIANCE = 1e-13
 
-_PAIR = np.dtype([("first", int), ("second", int), ("total", float)])
+# A set of rows, as the numbers of the weightings that add up to it.
+Parts = tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Weighted sums over some rows, where z is (1, dense features..., price).
-
-    ``products`` sums z·zᵀ. ``rare_sums`` sums z over the rows of each rare column, and
-    ``rare_pairs`` counts the rows that two rare columns share.
-    """
+    """The weighted sum of z·zᵀ over some rows."""
 
     products: np.ndarray
-    rare_sums: np.ndarray
-    rare_pairs: np.ndarray
-
-    def __add__(self, other: "Moments") -> "Moments":
-        pairs = np.concatenate([self.rare_pairs, other.rare_pairs])
-        return Moments(self.products + other.products, self.rare_sums + other.rare_sums, pairs)
 
     @property
     def count(self) -> float:
@@ -54,92 +50,101 @@ class Moments:
         varies = np.diag(covariance) > _CONSTANT_VARIANCE * np.diag(mean_products)
         return covariance * np.outer(varies, varies)
 
-    @cached_property
-    def rare_shares(self) -> np.ndarray:
-        return self.rare_sums[:, 0] / self.count
-
-    @cached_property
-    def rare_covariance(self) -> np.ndarray:
-        """Each rare column's covariance with the dense features and the price."""
-        covariance = self.rare_sums[:, 1:] / self.count - np.outer(self.rare_shares, self.means)
-        return covariance * (np.diag(self.covariance) > 0)
-
-    def rare_products(self, vector: np.ndarray) -> np.ndarray:
-        """A vector times the mean products of the rare columns, a matrix that is never formed."""
-        first, second, total = (self.rare_pairs[name] for name in _PAIR.names)
-        shared = np.bincount(first, total * vector[second], len(vector))
-        shared += np.bincount(second, total * vector[first], len(vector))
-        return self.rare_shares * vector + shared / self.count
-
     @property
     def price_variance(self) -> float:
         return float(self.covariance[-1, -1])
 
-    def mean_error(self, coefficients: np.ndarray) -> float:
-        """By how much these coefficients, without an intercept, overshoot the price on average."""
-        dense, rare = np.split(coefficients, [len(self.means) - 1])
-        return float(self.means @ np.append(dense, -1.0) + self.rare_shares @ rare)
-
-    def mean_squared_error(self, intercept: float, coefficients: np.ndarray) -> float:
-        dense, rare = np.split(coefficients, [len(self.means) - 1])
-        direction = np.append(dense, -1.0)
-        variance = direction @ self.covariance @ direction - (self.rare_shares @ rare) ** 2
-        variance += rare @ (2 * self.rare_covariance @ direction + self.rare_products(rare))
-        return max(float(variance), 0.0) + (intercept + self.mean_error(coefficients)) ** 2
-
-    def r2(self, intercept: float, coefficients: np.ndarray) -> float:
-        error = self.mean_squared_error(intercept, coefficients)
-        return 1 - error / self.price_variance if self.price_variance else float(error == 0)
-
-
-def weighted_moments(rows: DataFrame, layout: Layout, weights: list[Column]) -> list[Moments]:
-    """The moments of matrix rows and their ``price`` under each of several row weightings."""
-    size, sets = layout.dense + 2, len(weights)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cells of the products of (z, rare columns...) on and below the diagonal."""
-
-        def cells(weighting: int, *parts: np.ndarray) -> pa.RecordBatch:
-            parts = np.broadcast_arrays(weighting, *parts)
-            filled = [part[parts[-1] != 0] for part in parts]
-            return pa.record_batch(filled, ["weighting", "first", "second", "total"])
-
-        products, own = np.zeros((sets, size, size)), np.arange(size)
-        for batch in batches:
-            features, hot, price, *weightings = batch.columns
-            inputs = features.flatten().to_numpy().reshape(-1, size - 2)
-            z = np.column_stack([np.ones(len(inputs)), inputs, price.to_numpy()])
-            owner = hot.value_parent_indices().to_numpy()
-            position = size + hot.flatten().to_numpy().astype(int)
-            present, code = np.unique(position, return_inverse=True)
-            for index, weight in enumerate(weighting.to_numpy() for weighting in weightings):
-                weighted = z[weight > 0] * np.sqrt(weight[weight > 0, None])
-                products[index] += weighted.T @ weighted
-                sums = np.zeros((len(present), size))
-                np.add.at(sums, code, z[owner] * weight[owner, None])
-                yield cells(index, present[:, None], own, sums)
-                for gap in range(1, np.bincount(owner).max(initial=0)):
-                    together = weight[owner[gap:]] * (owner[gap:] == owner[:-gap])
-                    yield cells(index, position[gap:], position[:-gap], together)
-        for index, sums in enumerate(products):
-            yield cells(index, own[:, None], own, np.tril(sums))
-
-    weighted_rows = rows.select(
-        "features",
-        layout.hot().alias("hot"),
-        "price",
-        *[weight.cast("double").alias(f"w{i}") for i, weight in enumerate(weights)],
+    def mean_square(self, line: np.ndarray) -> float:
+        """The mean of (line·z)², which is the squared error of (intercept, coefficients..., -1)."""
+        return float(line[1:] @ self.covariance @ line[1:] + (line[0] + line[1:] @ self.means) ** 2)
+
+    def r2(self, mean_squared_error: float) -> float:
+        if not self.price_variance:
+            return float(mean_squared_error == 0)
+        return float(1 - mean_squared_error / self.price_variance)
+
+
+@dataclass(frozen=True)
+class RowSums:
+    """The sums of matrix rows under each of several weightings, such as folds or resamples.
+
+    With rare columns, ``words`` has each one's position as ``key``, and as ``sums`` the packed sums
+    of z over its rows, weighting after weighting. With several fields of them, ``pairs`` has the
+    ``rows`` per weighting that the word ``key`` shares with the word ``other``.
+    """
+
+    layout: Layout
+    products: np.ndarray
+    words: DataFrame | None
+    pairs: DataFrame | None
+    _known: dict[Parts, Moments] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, rows: DataFrame, layout: Layout, weights: Sequence[Column]) -> "RowSums":
+        ship_package(rows.sparkSession)
+        listed = F.array(*(weight.cast("double") for weight in weights)).alias("weights")
+        rows = rows.select("features", "price", listed, layout.hot().alias("hot"))
+        shape = len(weights), layout.dense + 2
+        return cls(
+            layout,
+            _dense_products(rows.drop("hot"), *shape),
+            _word_sums(rows, *shape) if layout.rare else None,
+            _pair_counts(rows, len(weights)) if len(layout.fields) > 1 else None,
+        )
+
+    @property
+    def all_parts(self) -> Parts:
+        return tuple(range(len(self.products)))
+
+    def moments(self, parts: Parts) -> Moments:
+        if parts not in self._known:
+            self._known[parts] = Moments(self.products[list(parts)].sum(axis=0))
+        return self._known[parts]
+
+
+def _z_and_weights(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    features, weights = (
+        batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("features", "weights")
+    )
+    return np.column_stack([np.ones(len(batch)), features, batch["price"].to_numpy()]), weights
+
+
+def _dense_products(rows: DataFrame, weightings: int, size: int) -> np.ndarray:
+    shape = weightings, size, size
+    partials = rows.mapInArrow(partial(_partial_products, shape), "cell long, total double")
+    cells, totals = partials.groupBy("cell").sum("total").toArrow().columns
+    lower = np.zeros(shape)
+    lower.flat[cells.to_numpy()] = totals.to_numpy()
+    return lower + np.tril(lower, -1).swapaxes(1, 2)
+
+
+def _partial_products(shape: tuple[int, ...], batches: Batches) -> Batches:
+    """A partition's products, as the cells on and below the diagonal that are not zero."""
+    products = np.zeros(shape)
+    for z, weights in map(_z_and_weights, filter(len, batches)):
+        for sums, weight in zip(products, weights.T):
+            weighted = z[weight > 0] * np.sqrt(weight[weight > 0, None])
+            sums += weighted.T @ weighted
+    cells = np.flatnonzero(np.tril(products))
+    yield pa.record_batch({"cell": cells, "total": products.flat[cells]})
+
+
+def _word_sums(rows: DataFrame, weightings: int, size: int) -> DataFrame:
+    partials = rows.where("size(hot) > 0").mapInArrow(_partial_word_sums, "key long, sums binary")
+    return checkpoint(add_up(partials, sums=weightings * size))
+
+
+def _partial_word_sums(batches: Batches) -> Batches:
+    for batch in slices(batches):
+        z, weights = _z_and_weights(batch)
+        weighted = (weights[:, :, None] * z[:, None, :]).reshape(len(batch), -1)
+        per_word = np.repeat(weighted, batch["hot"].value_lengths().to_numpy(), axis=0)
+        yield subtotals(batch["hot"].flatten().to_numpy(), per_word, "sums")
+
+
+def _pair_counts(rows: DataFrame, weightings: int) -> DataFrame:
+    pairs = rows.select("hot", "weights", F.explode("hot").alias("key")).select(
+        "key", F.explode(F.array_remove("hot", F.col("key"))).alias("other"), "weights"
     )
-    schema = "weighting long, first long, second long, total double"
-    partials = weighted_rows.mapInArrow(partial_sums, schema)
-    totals = partials.groupBy("weighting", "first", "second").sum("total").toArrow()
-    weighting, *parts = (column.to_numpy() for column in totals.columns)
-    return [_assemble(layout, *(part[weighting == i] for part in parts)) for i in range(sets)]
-
-
-def _assemble(layout: Layout, first: np.ndarray, second: np.ndarray, total: np.ndarray) -> Moments:
-    size = layout.dense + 2
-    sums, is_pair = np.zeros((size + layout.rare, size)), second >= size
-    sums[first[~is_pair], second[~is_pair]] = total[~is_pair]
-    pairs = np.rec.fromarrays([first - size, second - size, total], _PAIR)[is_pair]
-    return Moments(sums[:size] + np.tril(sums[:size], -1).T, sums[size:], np.asarray(pairs))
+    totals = F.array(*(F.sum(F.col("weights")[number]) for number in range(weightings)))
+    return stage(pairs.groupBy("key", "other").agg(totals.alias("rows")))

@@ -1,13 +1,14 @@
 """A price model together with its preprocessing, saved as one self-contained folder.
 
-Numbers and names go into ``state.json``. Lookup tables and trees are Parquet folders beside it,
-so neither passes through a single file, and nothing is pickled.
+The numbers and names of dense features go into ``state.json``. Vocabularies, their coefficients and
+trees are Parquet folders beside it, so none passes through a single file, and nothing is pickled.
 """
 
 from dataclasses import dataclass, field, fields, is_dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.features.encoding import LabelEncoder, OneHotEncoder, TargetEncoder
 from forecourt.features.pipelines import BasicPipeline, CorePipeline, FullPipeline, Pipeline
@@ -34,13 +35,19 @@ class PriceModel:
         """Add ``predicted_price`` to rows laid out like ``cars``."""
         return self.regressor.predict(self.pipeline.transform(cars))
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the model's total feature weight."""
-        weights = self.regressor.feature_weights()
-        total = sum(weights) or 1.0
-        return {
-            name: weight / total for name, weight in zip(self.pipeline.names, weights, strict=True)
-        }
+    def importances(self, rare_limit: int = 100) -> dict[str, float]:
+        """Each feature's share of the model's total feature weight.
+
+        All dense features are listed, and of the rare columns the ``rare_limit`` that weigh most.
+        """
+        weights = dict(zip(self.pipeline.names, self.regressor.feature_weights(), strict=True))
+        total = sum(weights.values())
+        if (rare := self.regressor.rare_weights()) is not None:
+            total += rare.agg(F.sum("weight")).first()[0] or 0.0
+            named = rare.join(self.pipeline.one_hot.rare_columns(), "position")
+            heaviest = named.select("feature", "weight").orderBy(F.desc("weight"), "feature")
+            weights.update(heaviest.take(rare_limit))
+        return {name: weight / (total or 1.0) for name, weight in weights.items()}
 
 
 _SAVED_TYPES = {

@@ -1,19 +1,14 @@
 """Minimisers of ½·bᵀGb − tᵀb plus a penalty, where G is the covariance of the features.
 
 Price features are strongly collinear (age and year, a flag and its one-hot twin) and differ in
-scale by many orders of magnitude, so the dense part of G is brought to a unit diagonal and solved
-directly. Rare one-hot columns, of which there may be any number, are solved by iteration.
+scale by many orders of magnitude, so G is brought to a unit diagonal and solved directly.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 
 # Directions in which the rescaled G is flatter than this count as exactly flat.
 _FLAT = 1e-11
 
-_MAX_ITERATIONS = 1_000_000
-
 
 def _unit_diagonal(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scale = np.sqrt(np.diag(gram))
@@ -79,27 +74,16 @@ def elastic_net(
     raise ArithmeticError("the elastic net did not converge")
 
 
-def proximal_descent(
-    slope_at: Callable[[np.ndarray], np.ndarray],
-    curvatures: np.ndarray,
-    l1: np.ndarray,
-    l2: np.ndarray,
-    start: np.ndarray,
-    tolerance: float,
+def penalised(
+    gram: np.ndarray,
+    target: np.ndarray,
+    scales: np.ndarray,
+    l1: float,
+    l2: float,
+    start: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Minimise a smooth convex function plus an elastic-net penalty, with restarted momentum.
-
-    ``slope_at`` gives the function's negative gradient, and the diagonal matrix of ``curvatures``
-    bounds its Hessian. The descent ends when a step, measured by that matrix, is within tolerance.
-    """
-    damping = np.where(curvatures > 0, curvatures + l2, np.inf)
-    solution, ahead, streak = start, start, 0
-    for _ in range(_MAX_ITERATIONS):
-        pull = curvatures * ahead + slope_at(ahead)
-        previous, solution = solution, (pull - np.clip(pull, -l1, l1)) / damping
-        step = solution - ahead
-        if curvatures @ step**2 <= tolerance**2:
-            return solution
-        streak = streak + 1 if curvatures * step @ (solution - previous) > 0 else 0
-        ahead = solution + (solution - previous) * streak / (streak + 3)
-    raise ArithmeticError("the descent did not converge")
+    """With any of these penalties, which apply to the coefficients times their ``scales``."""
+    gram, target = gram / np.outer(scales, scales), target / scales
+    if l1:
+        return elastic_net(gram, target, l1, l2, None if start is None else start * scales) / scales
+    return (ridge(gram, target, l2) if l2 else minimum_norm(gram, target)) / scales

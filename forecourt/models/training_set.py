@@ -10,7 +10,7 @@ from forecourt.features.pipelines import FeatureMatrix
 from forecourt.features.selection import FOLDS
 from forecourt.functions.numbers import is_finite
 from forecourt.functions.vectors import Layout
-from forecourt.models.moments import Moments, weighted_moments
+from forecourt.models.moments import RowSums
 from forecourt.models.passes import BinnedRows
 
 
@@ -20,21 +20,21 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, layout: Layout) -> None:
         self.rows = rows.where(is_finite("price"))
         self.layout = layout
-        self._moments: list[Moments] | None = None
+        self._sums: RowSums | None = None
         self._binned: BinnedRows | None = None
-        self._moments_lock, self._binned_lock = Lock(), Lock()
+        self._sums_lock, self._binned_lock = Lock(), Lock()
 
     @classmethod
     def of(cls, matrix: FeatureMatrix) -> "TrainingSet":
         return cls(matrix.train, matrix.layout)
 
-    def fold_moments(self) -> list[Moments]:
-        """The moments of each cross-validation fold, for linear models."""
-        with self._moments_lock:
-            if self._moments is None:
+    def fold_sums(self) -> RowSums:
+        """The sums of each cross-validation fold, for linear models."""
+        with self._sums_lock:
+            if self._sums is None:
                 in_fold = [F.col("fold") == fold for fold in range(FOLDS)]
-                self._moments = weighted_moments(self.rows, self.layout, in_fold)
-            return self._moments
+                self._sums = RowSums.of(self.rows, self.layout, in_fold)
+            return self._sums
 
     def binned(self) -> BinnedRows:
         """The rows with their features cut into bins, for tree models."""
@@ -54,7 +54,10 @@ class Regressor(Protocol):
         """Add ``predicted_price`` to rows that have ``features``."""
 
     def feature_weights(self) -> list[float]:
-        """How much each feature matters, on any non-negative scale."""
+        """How much each dense feature matters, on any non-negative scale."""
+
+    def rare_weights(self) -> DataFrame | None:
+        """The ``position`` and ``weight``, on the same scale, of any rare columns in use."""
 
 
 class Learner(Protocol):

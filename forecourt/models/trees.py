@@ -103,8 +103,17 @@ class TreeModel:
 
     def feature_weights(self) -> list[float]:
         """The squared error that the splits on each feature removed."""
-        gains = dict(self.nodes().groupBy("position").sum("gain").collect())
-        return [gains.get(position, 0.0) for position in range(self.layout.width)]
+        gains = dict(self._gains().where(F.col("position") < self.layout.dense).collect())
+        return [gains.get(position, 0.0) for position in range(self.layout.dense)]
+
+    def rare_weights(self) -> DataFrame | None:
+        if not self.layout.rare:
+            return None
+        from_first_rare = F.col("position") - self.layout.dense
+        return self._gains().withColumn("position", from_first_rare).where("position >= 0")
+
+    def _gains(self) -> DataFrame:
+        return self.nodes().groupBy("position").agg(F.sum("gain").alias("weight"))
 
     def _inputs(self) -> list[Column]:
         return [F.col("features"), self.layout.hot().alias("hot"), F.col("predicted_price")]

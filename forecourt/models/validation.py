@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from forecourt.models.ensembles import fit_ensembles
-from forecourt.models.linear import ElasticNet, Ridge, folds_of
+from forecourt.models.linear import LinearLearner, folds_of, held_out_errors
 from forecourt.models.training_set import TrainingSet
 from forecourt.models.trees import Boosting, Forest, TreeModel
 
@@ -32,17 +32,13 @@ def summarise(scores: Sequence[FoldScore]) -> tuple[float | None, float | None]:
 
 
 def linear_scores(
-    learner: Ridge | ElasticNet, settings: Mapping[str, Any], data: TrainingSet
+    learner: LinearLearner, settings: Mapping[str, Any], data: TrainingSet
 ) -> list[FoldScore]:
     """Score fixed ``settings`` on each fold that has two different prices and rows outside it."""
+    errors = held_out_errors(learner, data, [settings])[:, 0]
     return [
-        FoldScore(
-            fold.number,
-            int(fold.rest.count),
-            int(fold.held_out.count),
-            fold.held_out.r2(*learner.line(data, fold.rest, settings)),
-        )
-        for fold in folds_of(data)
+        FoldScore(fold.number, int(fold.fit_rows), int(fold.held_out.count), fold.held_out.r2(error))
+        for fold, error in zip(folds_of(data), errors, strict=True)
         if fold.held_out.price_variance
     ]
 

@@ -189,17 +189,16 @@ def prepare_feature_matrix(
         unstored_zero = F.when(F.count(value) < sizes.get(split, 0), 0.0)
         extremes[f"{split}_min"] = F.least(F.min(value), unstored_zero)
         extremes[f"{split}_max"] = F.greatest(F.max(value), unstored_zero)
-    scaling = zip(
-        itertools.count(),
-        matrix.pipeline.names,
-        [*scaler.centers, *[0.0] * layout.rare],
-        [*scaler.spreads, *[1.0] * layout.rare],
-    )
-    features = small_frame(
-        spark, scaling, "position int, feature string, center double, spread double"
+    scaling = small_frame(
+        spark,
+        zip(itertools.count(), scaler.centers, scaler.spreads),
+        "position int, center double, spread double",
     )
     return (
-        features.join(cells.groupBy("position").agg(*named(extremes)), "position", "left")
+        matrix.feature_names()
+        .join(F.broadcast(scaling), "position", "left")
+        .fillna({"center": 0.0, "spread": 1.0})
+        .join(cells.groupBy("position").agg(*named(extremes)), "position", "left")
         .drop("position")
     )
 
