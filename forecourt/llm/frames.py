@@ -1,8 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
@@ -10,6 +13,10 @@ from forecourt.sources.scratch import stage
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the value of that setting as each step that is under way has found it.
+_found_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = Lock()
+
 
 def whole_text(text: str | Column) -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -30,12 +37,25 @@ def uniform_draw(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffles of each query that is built and run in the ``with`` block.
+
+    Of steps that run side by side, the last to end gives the session its own setting back.
+    """
+    with _settings_lock:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, _found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, and let Spark free the shuffles behind them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)

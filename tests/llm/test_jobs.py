@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from contextlib import ExitStack
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from forecourt.llm import jobs, jobs_sql
+from forecourt.llm.frames import SHUFFLE_CLEANUP_SETTING, freeing_shuffles
 from forecourt.llm.vocabularies import tokenizer_file
 from forecourt.sources.scratch import stage
 from tests.llm.support import documents, in_order, odd_documents, words_of
@@ -192,3 +194,13 @@ def test_the_pipeline_on_empty_tables(spark, folder, tmp_path):
     for file in Path(folder).iterdir():
         pq.write_table(pq.read_table(file).slice(0, 0), tmp_path / file.name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_steps_side_by_side_give_the_session_its_setting_back(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with ExitStack() as first:
+        first.enter_context(freeing_shuffles(spark))
+        with freeing_shuffles(spark):
+            first.close()
+            assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
