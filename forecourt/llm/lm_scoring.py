@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
-from forecourt.llm.arrays import Ragged
-from forecourt.llm.frames import settle, with_fields, whole_text
-from forecourt.llm.maxent import MaxEnt, WordClasses, average_moves, tokenize
+from forecourt.llm.arrays import IntMap, Ragged
+from forecourt.llm.frames import freeing_shuffles, settle, whole_text, with_fields
+from forecourt.llm.maxent import PAGES, MaxEnt, WordClasses, add_pages, tokenize, word_map
 from forecourt.llm.texts import hash_strings
 from forecourt.llm.workers import Batches, block_function, blocks, map_batches
 from forecourt.operators.joins import LookupTable
@@ -20,7 +20,9 @@ from forecourt.operators.joins import LookupTable
 # The baseline adds this to every count.
 PSEUDO_COUNT = 0.1
 
-_PAGES = "page long, uses binary, moves binary"
+# A word with a smaller share of the tokens is in the subclass of rare and unknown words.
+RARE_SHARE = 1e-5
+
 _SUMS = ("n_known", "base_score", "score")
 
 
@@ -53,24 +55,23 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The part of the model that is broadcast: its weights and its frequent words."""
+    """The part of the model that is broadcast: its weights and the counts of frequent words."""
 
     maxent: MaxEnt
     unigrams: Unigrams
-    counts: np.ndarray
+    counts: IntMap
 
     def __call__(self, texts: pa.Array) -> dict[str, object]:
         """All that the frequent words decide, and each text's other words with their repeats."""
         words = tokenize(texts)
         codes, hashes = words.codes, hash_strings(words.distinct)
-        ranks = self.maxent.classes.ranks(hashes)
-        frequent = ranks < len(self.counts)
-        counts = np.append(self.counts, 1)[ranks]
+        counts = self.counts.get(hashes)
+        frequent, counts = counts > 0, counts.clip(1)
 
         def total(per_word: np.ndarray) -> np.ndarray:
             return codes.sums(per_word[codes.values])
 
-        subclasses = self.maxent.classes.subclass[ranks][codes.values]
+        subclasses = self.maxent.classes.subclasses(hashes)[codes.values]
         gain = self.maxent.context_gain(codes.with_values(hashes[codes.values]), subclasses)
         rare = codes.keep(~frequent[codes.values])
         pairs, times = np.unique(rare.owners << 32 | rare.values, return_counts=True)
@@ -98,15 +99,19 @@ class LanguageModel:
         documents: DataFrame,
         hash_bits: int = 18,
         frequent_words: int = 500_000,
-        steps: int = 2,
+        steps: int = 8,
         text: str = "text",
     ) -> "LanguageModel":
         """Count every token, then make one pass of gradient descent over all of them.
 
-        The pass has ``steps`` parts. In each, tasks descend from the shared weights on their own
-        texts, and their moves are averaged in a shuffle. Only ``2 ** hash_bits`` rows of weights
-        and the ``frequent_words`` commonest words are collected and broadcast; the counts of all
-        other words stay in a table. A null text is an empty one, and repeated rows count again.
+        A hash of each text deals it into one of ``steps`` batches. Spark sums a batch's gradient
+        and the weights take one step, so the model does not depend on the partitions. A word's
+        subclass follows from its share of the tokens, by the same rule at every size.
+
+        Only ``2 ** hash_bits`` rows of weights and the counts of the ``frequent_words`` commonest
+        words are broadcast. The other counts are looked up in a table, so from 1 / ``RARE_SHARE``
+        up, that number changes no score. A null text is an empty one, a very long text is learned
+        whole, and repeated rows count again.
         """
         texts = documents.select(whole_text(text).alias("text"))
         counted = map_batches(texts, _count_words, "word string, count long")
@@ -116,18 +121,11 @@ class LanguageModel:
         )
         unigrams = Unigrams(*totals.first())
         head = _commonest(vocabulary, frequent_words)
-        counts = head["count"].to_numpy()
-        classes = WordClasses(head["word"].combine_chunks(), unigrams.of_known(counts))
-
-        maxent = MaxEnt.untrained(classes, hash_bits)
-        average = functools.partial(average_moves, rows=len(maxent.weights))
-        partitions = texts.rdd.getNumPartitions()
-        for step in range(steps):
-            part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-            part = part.coalesce(max(1, math.ceil(partitions / steps)))
-            moves = map_batches(part, maxent.learn, _PAGES).repartition("page")
-            maxent = maxent.moved_by(map_batches(moves, average, _PAGES).toArrow())
-        return cls(_Scorer(maxent, unigrams, counts), vocabulary)
+        words, counts = head["word"].combine_chunks(), head["count"].to_numpy()
+        classed = np.count_nonzero(counts >= unigrams.tokens * max(RARE_SHARE, 1 / frequent_words))
+        classes = WordClasses(words[:classed], unigrams.of_known(counts[:classed]))
+        maxent = _descend(MaxEnt.untrained(classes, hash_bits), texts, steps)
+        return cls(_Scorer(maxent, unigrams, word_map(words, counts, default=0)), vocabulary)
 
     @property
     def train_tokens(self) -> int:
@@ -140,9 +138,10 @@ class LanguageModel:
         ``n_known`` of them occurred in training. ``score`` is the model's log10 probability of the
         whole text, and ``base_score`` that of a smoothed unigram model.
 
-        A null or empty text is only its end token. Every input row gives one result row, also
-        when keys repeat or are null. An empty table stays empty, and other columns are ignored.
-        Only words outside the broadcast vocabulary are shuffled, to look up their counts.
+        A null or empty text is only its end token, and a very long one is scored whole, with a few
+        numbers of memory per word. Every input row gives one result row, also when keys repeat or
+        are null. An empty table stays empty, and other columns are ignored. Only words outside the
+        broadcast vocabulary are shuffled, to look up their counts.
         """
         fields = (
             "n_tokens long, n_known long, base_score double, score double,"
@@ -173,6 +172,19 @@ class LanguageModel:
         )
 
 
+def _descend(maxent: MaxEnt, texts: DataFrame, steps: int) -> MaxEnt:
+    spark, doubts = texts.sparkSession, np.zeros(len(maxent.weights))
+    add = functools.partial(add_pages, rows=len(doubts))
+    # Every task sends a whole gradient, so it should have a whole partition's worth of texts.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(texts.rdd.getNumPartitions() / steps))
+    for step in range(steps):
+        with freeing_shuffles(spark):
+            batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
+            pages = map_batches(batch, maxent.gradients, PAGES).repartition("page")
+            maxent, doubts = maxent.stepped(map_batches(pages, add, PAGES).toArrow(), doubts)
+    return maxent
+
+
 def _exact_sum(values: Column) -> Column:
     """A sum in fixed point, so that equal texts score alike in whatever order rows arrive."""
     unit = float(1 << 32)

@@ -32,12 +32,14 @@ CONTEXT_WORDS = max(map(max, FEATURES))
 
 BATCH_TOKENS = 4096
 
-# A row's step is its gradient over PRIOR_PRECISION + CURVATURE * uses, as in online Newton.
-PRIOR_PRECISION = 16.0
+# A row's step is its gradient over PRIOR_PRECISION + CURVATURE * doubt, as in online Newton. Its
+# doubt is all the probability that its decisions have so far given to options that were not chosen.
+PRIOR_PRECISION = 2.0
 CURVATURE = 0.5
 
-# Updates travel in pages of this many rows, so that they can be added up in parallel.
+# Gradients travel in pages of this many rows, so that they can be added up in parallel.
 PAGE_ROWS = 1024
+PAGES = "page long, sums binary"
 
 
 def tokenize(texts: pa.Array) -> Words:
@@ -49,32 +51,36 @@ def tokenize(texts: pa.Array) -> Words:
     return Words(codes, pa.concat_arrays([words.distinct, end]))
 
 
+def word_map(words: pa.Array, values: np.ndarray, default: int) -> IntMap:
+    """From the hash of each word to the value at its place."""
+    table = IntMap(default)
+    hashes, places = np.unique(hash_strings(words), return_index=True)
+    table.add(hashes, values[places])
+    return table
+
+
 class WordClasses:
-    """The most frequent words in subclasses of about equal mass. All others share the last."""
+    """Frequent words in subclasses of about equal mass. All others share the last."""
 
     def __init__(self, words: pa.Array, probabilities: np.ndarray) -> None:
         """``words`` come most frequent first. The mass that they leave is the rare words'."""
-        self._ranks = IntMap(len(words))
-        hashes, ranks = np.unique(hash_strings(words), return_index=True)
-        self._ranks.add(hashes, ranks)
-
         mass_before, bounds = np.cumsum(np.append(0, probabilities)), [0]
         for remaining in range(RARE, 0, -1):
             done = mass_before[bounds[-1]]
             stop = np.searchsorted(mass_before, done + (mass_before[-1] - done) / remaining)
             bounds.append(min(max(stop, bounds[-1] + 1), len(words)))
         bounds[-1:] = len(words), len(words) + 1
-        self.subclass = np.repeat(np.arange(SUBCLASSES, dtype=np.int16), np.diff(bounds))
+        subclasses = np.repeat(np.arange(SUBCLASSES), np.diff(bounds))
+        self._subclasses = word_map(words, subclasses, default=RARE)
 
         rest = max(1 - mass_before[-1], np.finfo(float).eps)
-        self.masses = np.bincount(self.subclass, np.append(probabilities, rest), SUBCLASSES)
+        self.masses = np.bincount(subclasses, np.append(probabilities, rest), SUBCLASSES)
         grid = self.masses.reshape(FAN_OUT, FAN_OUT)
         # Row 0 chooses the class, and row 1 + c the subclass within class c.
         self.priors = np.vstack([grid.sum(axis=1), grid]).astype(np.float32)
 
-    def ranks(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's place by frequency. All rare words get the place after the last."""
-        return self._ranks.get(hashes)
+    def subclasses(self, hashes: np.ndarray) -> np.ndarray:
+        return self._subclasses.get(hashes).astype(np.int16)
 
 
 @dataclass(frozen=True)
@@ -115,28 +121,30 @@ class MaxEnt:
             ratio[choices.tokens] *= odds.take(choices.chosen) / totals
         return np.log10(ratio)
 
-    def learn(self, batches: Batches) -> Batches:
-        """Descend the gradient over a partition's texts, and yield how the weights have moved."""
-        weights, uses = self.weights.copy(), np.zeros(len(self.weights))
+    def gradients(self, batches: Batches) -> Batches:
+        """Pages of each row's gradient of the log-likelihood of some texts, and then its doubt."""
+        sums, doubts = np.zeros(self.weights.shape), np.zeros(len(self.weights))
         # Two weights at a time, because the cost of a scattered addition is per element.
-        pairs, lanes = weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        pairs, lanes = sums.view(complex).ravel(), np.arange(FAN_OUT // 2)
         for words in (tokenize(texts) for batch in batches for texts in blocks(batch["text"])):
             hashes, codes = hash_strings(words.distinct), words.codes
-            subclasses = self.classes.subclass[self.classes.ranks(hashes)][codes.values]
+            subclasses = self.classes.subclasses(hashes)[codes.values]
             for choices in self._choices(codes.with_values(hashes[codes.values]), subclasses):
-                gradient, totals = choices.odds(weights)
-                gradient /= -totals[:, None]
-                gradient.ravel()[choices.chosen] += 1
+                odds, totals = choices.odds(self.weights)
+                gradient = (odds / -totals[:, None]).astype(float).ravel()
+                gradient[choices.chosen] = missed = 1 + gradient[choices.chosen]
                 for rows in choices.rows:
-                    np.add.at(uses, rows, 1.0)
-                    rate = (1 / (PRIOR_PRECISION + CURVATURE * uses[rows])).astype(np.float32)
-                    steps = (gradient * rate[:, None]).view(np.complex64)
-                    np.add.at(pairs, (rows[:, None] * len(lanes) + lanes).ravel(), steps.ravel())
-        yield from _to_pages(uses, weights - self.weights)
-
-    def moved_by(self, pages: pa.Table) -> "MaxEnt":
-        _, moves = _from_pages(pages.to_batches(), len(self.weights))
-        return MaxEnt(self.classes, self.weights + moves)
+                    np.add.at(doubts, rows, missed)
+                    cells = rows[:, None] * len(lanes) + lanes
+                    np.add.at(pairs, cells.ravel(), gradient.view(complex))
+        yield from _to_pages(np.column_stack([sums, doubts]))
+
+    def stepped(self, pages: pa.Table, doubts: np.ndarray) -> tuple["MaxEnt", np.ndarray]:
+        """The model after a step along these gradients, and the doubts so far with theirs added."""
+        sums = _from_pages(pages.to_batches(), len(self.weights))
+        doubts = doubts + sums[:, -1]
+        steps = sums[:, :-1] / (PRIOR_PRECISION + CURVATURE * doubts[:, None])
+        return MaxEnt(self.classes, self.weights + steps.astype(np.float32)), doubts
 
     def _choices(self, hashes: Ragged, subclasses: np.ndarray) -> Iterator[Choices]:
         size, priors = len(self.weights), self.classes.priors
@@ -158,30 +166,19 @@ class MaxEnt:
         return (np.array(keys) >> np.uint64(64 - math.log2(len(self.weights)))).view(np.int64)
 
 
-def average_moves(pages: Batches, rows: int) -> Batches:
-    """Average the moves of many tasks, each row weighted by how often the task has used it."""
-    return _to_pages(*_from_pages(pages, rows))
+def add_pages(pages: Batches, rows: int) -> Batches:
+    """Add up the gradients of many tasks."""
+    return _to_pages(_from_pages(pages, rows))
 
 
-def _to_pages(uses: np.ndarray, moves: np.ndarray) -> Batches:
-    uses, moves = uses.reshape(-1, PAGE_ROWS), moves.reshape(-1, PAGE_ROWS * FAN_OUT)
-    if len(pages := np.flatnonzero(uses.any(axis=1))):
-        yield pa.record_batch(
-            {
-                "page": pages,
-                "uses": [uses[page].astype(np.float32).tobytes() for page in pages],
-                "moves": [moves[page].astype(np.float16).tobytes() for page in pages],
-            }
-        )
+def _to_pages(sums: np.ndarray) -> Batches:
+    sums = sums.astype(np.float32).reshape(len(sums) // PAGE_ROWS, -1)
+    if len(pages := np.flatnonzero(sums.any(axis=1))):
+        yield pa.record_batch({"page": pages, "sums": [sums[page].tobytes() for page in pages]})
 
 
-def _from_pages(batches: Batches, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    uses, moves = np.zeros(rows, np.float32), np.zeros((rows, FAN_OUT), np.float32)
+def _from_pages(batches: Batches, rows: int) -> np.ndarray:
+    sums = np.zeros((rows // PAGE_ROWS, PAGE_ROWS * (FAN_OUT + 1)))
     for page in (page for batch in batches for page in batch.to_pylist()):
-        there = slice(page["page"] * PAGE_ROWS, (page["page"] + 1) * PAGE_ROWS)
-        used = np.frombuffer(page["uses"], np.float32)
-        uses[there] += used
-        moved = np.frombuffer(page["moves"], np.float16).reshape(-1, FAN_OUT)
-        moves[there] += used[:, None] * moved
-    moves /= np.maximum(uses, 1)[:, None]
-    return uses, moves
+        sums[page["page"]] += np.frombuffer(page["sums"], np.float32)
+    return sums.reshape(rows, -1)

@@ -3,10 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from forecourt.llm.arrays import Ragged
+from forecourt.llm.arrays import Ragged, hash_together
 from forecourt.llm.lm_scoring import LanguageModel
+from forecourt.llm.maxent import CURVATURE, FAN_OUT, PRIOR_PRECISION, RARE
+from forecourt.llm.texts import hash_strings
 from tests.llm.support import ascii_lower, documents, in_order, odd_documents, prose, words_of
 
 
@@ -68,6 +71,58 @@ def test_the_subclasses_share_all_probability_after_any_context(model):
     assert (maxent.classes.masses[subclasses] * 10**gains).sum() == pytest.approx(1, rel=1e-5)
 
 
+def plain_decisions(classes, weights, text):
+    """Token by token, both softmaxes: their weight rows, their probabilities and the choice."""
+    hashes = hash_strings(pa.array([token or "" for token in tokens(text)]))
+    padded, bits = np.r_[-1, -1, hashes][:, None], len(weights).bit_length() - 1
+    for second_last, last, subclass in zip(padded, padded[1:], classes.subclasses(hashes)):
+        contexts = enumerate([(last,), (last, second_last), (second_last,)])
+        rows = [int(hash_together(seed, *words)[0]) >> 64 - bits for seed, words in contexts]
+        outer, inner = divmod(int(subclass), FAN_OUT)
+        for table, chosen in (0, outer), (1 + outer, inner):
+            voters = [(row + table) % len(weights) for row in rows]
+            odds = classes.priors[table] * np.exp(sum(weights[row].astype(float) for row in voters))
+            yield voters, odds / odds.sum(), chosen
+
+
+def test_gradient_steps_and_scores_equal_plain_loops(spark):
+    chance = random.Random(2)
+    table = documents(spark, [(key, prose(chance, 40)) for key in range(12)] + [(12, None)])
+    model = LanguageModel.fit(table, hash_bits=10, steps=2)
+    classes, unigrams = model.scorer.maxent.classes, model.scorer.unigrams
+    dealt = table.selectExpr("text", "pmod(xxhash64(coalesce(text, '')), 2) AS step").collect()
+
+    weights, doubts = np.zeros((1024, FAN_OUT)), np.zeros((1024, 1))
+    for step in range(2):
+        gradient = np.zeros_like(weights)
+        for text in (row.text for row in dealt if row.step == step):
+            for voters, probabilities, chosen in plain_decisions(classes, weights, text):
+                for row in voters:
+                    gradient[row] += np.eye(FAN_OUT)[chosen] - probabilities
+                    doubts[row] += 1 - probabilities[chosen]
+        weights += gradient / (PRIOR_PRECISION + CURVATURE * doubts)
+    assert model.scorer.maxent.weights == pytest.approx(weights, abs=1e-5)
+
+    text, counts = prose(chance, 40), Counter(word for row in dealt for word in tokens(row.text))
+    expected = sum(math.log10(p[chosen]) for _, p, chosen in plain_decisions(classes, weights, text))
+    for word in tokens(text):
+        (subclass,) = classes.subclasses(hash_strings(pa.array([word or ""])))
+        alone = unigrams.of_known(counts[word]) if counts[word] else unigrams.of_unknown
+        expected += math.log10(alone / classes.masses[subclass])
+    assert model.score(documents(spark, [(1, text)])).first().score == pytest.approx(expected, 1e-5)
+
+
+def test_scores_depend_neither_on_partitions_nor_on_the_words_that_are_broadcast(spark):
+    numbers = np.random.default_rng(0).zipf(1.05, (200, 1000))
+    table = documents(spark, enumerate(" ".join(f"w{n}" for n in text) for text in numbers))
+    alone = LanguageModel.fit(table.repartition(1), hash_bits=12, steps=3)
+    spread = LanguageModel.fit(table.repartition(64), hash_bits=12, steps=3, frequent_words=100_000)
+    assert len(spread.scorer.counts) <= 100_000 < len(alone.scorer.counts)
+    assert spread.scorer.maxent.classes.masses[RARE] > 0.1
+    first, second = (dict(m.score(table).select("doc_id", "score").collect()) for m in (alone, spread))
+    assert first == pytest.approx(second, rel=1e-7)
+
+
 def test_empty_tables(spark):
     untrained = LanguageModel.fit(documents(spark, []), hash_bits=10)
     assert untrained.score(documents(spark, [])).collect() == []
