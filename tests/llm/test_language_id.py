@@ -1,4 +1,6 @@
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -46,6 +48,38 @@ def test_the_model_is_interpolated_kneser_ney_and_sums_to_one():
     assert (2 ** -model.bits(suffix_hashes(after_context))).sum() == pytest.approx(1, rel=1e-5)
 
 
+def plain_grams(text):
+    """The four symbols up to each one, where all but letters is a single blank."""
+    symbols = "   " + re.sub(r"[\W\d_]+", " ", text.lower()).lstrip()
+    return [symbols[start : start + 4] for start in range(len(symbols) - 3)]
+
+
+def test_predictions_follow_from_the_textbook_cross_entropies(spark):
+    chance = random.Random(5)
+    rows = [(key, prose(chance, 8, lang), lang) for key, lang in enumerate([*SYLLABLES] * 4)]
+    counts = {language: Counter() for language in SYLLABLES}
+    for _, text, language in rows:
+        counts[language].update(plain_grams(text))
+    texts = ["  Skyr, 12 FJOLD!", "mariña skha\tмир", "Жива ко... que", "zzz"]
+    fitted = LanguageIdentifier.fit(documents(spark, rows, LABELLED))
+    for row in fitted.identify(documents(spark, enumerate(texts))).collect():
+        entropies = {
+            language: np.mean([-math.log2(textbook_probability(own, g)) for g in plain_grams(row.text)])
+            for language, own in counts.items()
+        }
+        assert row.lang_pred == min(entropies, key=entropies.get)
+        assert row.cross_entropy == pytest.approx(min(entropies.values()), rel=1e-5)
+
+
+def test_a_small_language_survives_beside_millions_of_ngrams(spark):
+    signs = np.random.default_rng(0).integers(0x4E00, 0x9F00, (1000, 2700), dtype="<u4")
+    rows = [(key, text.tobytes().decode("utf-32-le"), "huge") for key, text in enumerate(signs)]
+    small = (1000, prose(random.Random(0), 200), "north")
+    fitted = LanguageIdentifier.fit(documents(spark, [*rows, small], LABELLED))
+    row = fitted.identify(documents(spark, [small], LABELLED)).first()
+    assert (row.lang_pred, row.rejected) == ("north", False)
+
+
 def test_unseen_texts_are_identified_and_accepted(spark, identifier):
     rows = identifier.identify(documents(spark, labelled(random.Random(1), 200, 12), LABELLED))
     for row in rows.collect():

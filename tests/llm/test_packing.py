@@ -58,6 +58,37 @@ def test_the_dot_product_pairs_examples_that_complement_each_other():
     assert [[piece.key for piece in sequence] for sequence in sequences] == [[45, 5]] * 4
 
 
+def plain_packing(demands, limits):
+    """The dot-product heuristic, one example and one limit at a time."""
+    pressures = [sum(column) / len(demands) / limit for column, limit in zip(zip(*demands), limits)]
+
+    def alignment(example):
+        sides = zip(demands[example], room, limits, pressures)
+        return sum(pressure * need / limit * free / limit for need, free, limit, pressure in sides)
+
+    waiting, sequences = list(range(len(demands))), []
+    while waiting:
+        room, sequence = limits, []
+        while fitting := [n for n in waiting if all(map(int.__le__, demands[n], room))]:
+            sequence.append(best := max(fitting, key=alignment))
+            waiting.remove(best)
+            room = [free - need for free, need in zip(room, demands[best])]
+        sequences.append(sequence)
+    return sequences
+
+
+@pytest.mark.parametrize("limits", [(400, 4, 250), (400, 50, 400), (900, 3, 200)])
+def test_placement_equals_a_plain_packer(limits):
+    chance = random.Random(0)
+    demands = [(size, 1, chance.randint(1, size)) for size in chance.sample(range(1, 200), 80)]
+    pool = [
+        Piece(key, size, 0, np.zeros(size), np.arange(size) < loss_tokens)
+        for key, (size, _, loss_tokens) in enumerate(demands)
+    ]
+    sequences = fill_sequences(pool, Limits(*limits), None)
+    assert [[piece.key for piece in own] for own in sequences] == plain_packing(demands, limits)
+
+
 def test_documents_are_packed_whole_with_little_padding(spark, encode):
     chance = random.Random(0)
     rows = [(key, prose(chance, chance.randint(1, 300))) for key in range(1500)]

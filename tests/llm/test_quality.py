@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -89,3 +90,19 @@ def test_without_labels_the_rules_decide_at_their_exact_bounds(spark):
     assert sorted(judged.select("doc_id", "base_failed", "kept").collect()) == [
         (0, True, False), (1, False, True), (2, False, True), (3, True, False)
     ]
+
+
+def test_flat_scoring_equals_a_walk_down_each_tree():
+    chance = np.random.default_rng(4)
+    features = chance.integers(0, 12, (400, 3)).astype(float)
+    labels = features[:, 0] - features[:, 1] + chance.normal(0, 2, 400) > 0
+    trees = FlatTrees.fit(features, labels, [1, -1, 0])
+
+    def leaf_value(node, row):
+        if trees.left[node] == node:
+            return trees.value[node]
+        goes_right = row[trees.feature[node]] > trees.threshold[node]
+        return leaf_value(trees.left[node] + goes_right, row)
+
+    margins = [sum(leaf_value(root, row) for root in trees.roots) for row in features]
+    assert trees.probability(features) == pytest.approx([1 / (1 + math.exp(-m)) for m in margins])

@@ -1,9 +1,12 @@
+import math
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from forecourt.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.support import documents, in_order, odd_documents, plan_of
@@ -26,6 +29,31 @@ def test_the_permutation_holds_for_a_trillion_rows(spark):
         assert 0 <= row.position <= 10**12 and row.back == row.id
 
 
+def plain_position(number, size, seed):
+    """A six-round Feistel network with cycle walking, one number at a time."""
+
+    def mask(key, half):
+        hashed = 42
+        for part in struct.pack("<i", seed), struct.pack("<i", key), struct.pack("<q", half):
+            hashed = xxh64_intdigest(part, hashed)
+        return hashed - (hashed >> 63 << 64)
+
+    side = math.ceil(math.sqrt(size))
+    while True:
+        left, right = divmod(number, side)
+        for key in range(6):
+            left, right = right, (left + mask(key, right)) % side
+        if (number := left * side + right) < size:
+            return number
+
+
+def test_shards_and_slots_equal_a_plain_feistel_network(spark):
+    keys = sorted(key * 7919 % 1000 for key in range(290))
+    sharded = assign_shards(documents(spark, [(key, "text") for key in keys]), shards=7, seed=3)
+    expected = [(key, n, *divmod(plain_position(n, 290, seed=3), 7)) for n, key in enumerate(keys)]
+    assert sorted(sharded.select("doc_id", "row_number", "slot", "shard").collect()) == expected
+
+
 def test_shards_are_even_shuffled_and_reproducible(spark):
     rows = [(key, "same") for key in range(1000)] + odd_documents()
 
