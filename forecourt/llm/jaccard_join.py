@@ -21,10 +21,17 @@ from forecourt.llm.frequency_sketch import FrequencySketch
 from forecourt.llm.shingle_sets import Shingler, link_tile, rarest_shingles
 from forecourt.llm.workers import block_function
 from forecourt.operators.joins import LookupTable
+from forecourt.operators.partitioning import shuffle_partitions
 
 # A set weighs on a block as if it had this many more shingles, which bounds the sets per block.
 SET_OVERHEAD = 200
 
+# Where there is little work for each task, blocks shrink by up to this factor to share it evenly.
+BLOCK_SHRINKAGE = 32
+
+# The bits of a shingle's hash that give way to the band of sizes in a posting.
+BAND_BITS = 0b111111
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -133,38 +140,49 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     A set picks its rarest shingles inside its own row, by a sketch of their frequencies. It is
     posted only under these, in its own band of sizes and in the lower bands that a partner may lie
     in. Postings with the same band and first set form one tile, so a group shares a few tiles, not
-    hundreds.
+    hundreds. One aggregate names the first and last set of each posting, which is all that most
+    have. Only the postings of three or more are looked up again.
     """
     pick = functools.partial(rarest_shingles, FrequencySketch.of(sets.select("shingles")), percent)
     picked = block_function(sets.sparkSession, pick, "rarest array<long>")(F.col("shingles"))
+    rarest = settle(sets.select("node", "size", picked["rarest"].alias("rarest")))
     bands = F.sequence(F.length(F.bin(_least_overlap(percent))), F.length(F.bin("size")))
-    rarest = (
-        settle(sets.select("node", "size", picked["rarest"].alias("rarest")))
-        .withColumn("band", F.explode(bands))
-        .select(F.explode("rarest").alias("shingle"), "band", "node", "size")
+    postings = (
+        rarest.withColumn("band", F.explode(bands))
+        .withColumn("shingle", F.explode("rarest"))
+        .selectExpr(f"(shingle & ~{BAND_BITS}) | band AS posting", "node")
     )
-    firsts = rarest.groupBy("shingle", "band").agg(
-        F.min("node").alias("first"), F.max("node").alias("last")
+    ends = postings.groupBy("posting").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("sets")
     )
-    named = firsts.where("first < last").select(
-        "shingle", "band", F.xxhash64("first", "band").alias("tile")
+    tile = F.expr(f"xxhash64(first, posting & {BAND_BITS})")
+    shared = settle(ends.where("sets > 1").withColumn("tile", tile))
+    crowded = LookupTable.of_stored(shared.where("sets > 2").select("posting", "tile"))
+    members = shared.select("tile", F.explode(F.array("first", "last")).alias("node")).union(
+        _matches(crowded, postings, "posting").select("tile", "node")
     )
-    shared, keys = LookupTable.of_stored(settle(named)), ["shingle", "band"]
-    members = shared.join_to(rarest if shared.is_small else shared.narrow(rarest, keys), keys, "inner")
-    return settle(members.select("tile", "node", "size").distinct())
+    return settle(members.distinct().join(rarest.select("node", "size"), "node"))
+
+
+def _matches(lookup: LookupTable, facts: DataFrame, key: str) -> DataFrame:
+    """An inner join that shuffles at most the facts that are likely to match."""
+    return lookup.join_to(facts if lookup.is_small else lookup.narrow(facts, [key]), [key], "inner")
 
 
 def _link(sets: DataFrame, members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """The roots of all linked sets.
 
-    A tile too heavy for one task is dealt into blocks twice over, which connects the bulk of a
-    large group in linear time. Then only the sets outside the tile's largest component still have
-    to meet every block.
+    A tile that is too heavy for one task, or has more than a task's share of the work, is dealt
+    into blocks twice over, which connects the bulk of a large group in linear time. Then only the
+    sets outside the tile's largest component still have to meet every block.
     """
+    work = members.agg(F.sum(F.col("size") + SET_OVERHEAD)).first()[0] or 0
+    fair_share = max(work / shuffle_partitions(members), block_shingles / BLOCK_SHRINKAGE)
+    block_shingles = min(block_shingles, fair_share)
 
     def compare(placed: DataFrame) -> DataFrame:
-        filled = placed.select("tile", "part", "node", "root").join(sets, "node")
-        return filled.groupBy("tile", "part").applyInArrow(
+        places = LookupTable.of(placed.select(F.xxhash64("tile", "part").alias("task"), "node", "root"))
+        return _matches(places, sets, "node").groupBy("task").applyInArrow(
             lambda tile: link_tile(tile, percent), "node long, other long"
         )
 
