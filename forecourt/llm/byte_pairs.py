@@ -3,13 +3,13 @@
 A word is a doubly linked list of symbols. Its mergeable neighbours wait in a priority queue by
 rank, so a word of n bytes takes n log n steps however long it is. Only the normalising and the
 splitting into words are left to the rules in the tokenizer's file, since they depend on the
-Unicode tables that it was made with.
+Unicode tables that it was made with. Words of plain letters need no such table.
 """
 
 import re
+import string
 from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -21,20 +21,26 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.functions.text import quoted
-from forecourt.llm.arrays import Ragged
+from forecourt.llm.arrays import Ragged, offsets_of, ranges
 from forecourt.llm.frames import whole_text, with_fields
 from forecourt.llm.texts import BETWEEN_WORDS, Words, windows
 from forecourt.llm.vocabularies import BYTE_SPELLING, ByteVocabulary
 from forecourt.llm.workers import block_function
 
-# A worker remembers the ids of so many short stretches of text, in about 60 MB.
-REMEMBERED_STRETCHES = 1 << 18
+# A worker remembers the ids of so many short words, in about 75 MB, and then starts afresh.
+REMEMBERED_WORDS = 1 << 19
 LONGEST_REMEMBERED = 48
 
+# Latin, Greek and Cyrillic letters, which normalising at most lower-cases, one for one.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
+
 # The bytes that a white-space character can begin with in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_PROBE = "  Ærø's  CAFÉ,\tΟΔΟΣ Москва!\n 2025 naïvely? "
+_PROBE = "  Ærø's  CAFÉ,\tΟΔΟΣ Москва!\n 2025 naïvely? ĳſ "
+
+# What is left in the place of a symbol that has merged into its left neighbour.
+_GONE = -1
 
 
 class MergeQueue:
@@ -42,7 +48,7 @@ class MergeQueue:
 
     def __init__(self, merges: Iterable[tuple[int, int, int]]) -> None:
         self._merges = list(merges)
-        self._ranks = {merge[:2]: rank for rank, merge in enumerate(self._merges)}
+        self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(self._merges)}
 
     def apply(self, word: list[int]) -> list[int]:
         """Merge the best-ranked neighbours, the leftmost among equals, until none are left.
@@ -50,11 +56,14 @@ class MergeQueue:
         An entry is not removed when one of its symbols changes, but skipped when its turn comes.
         """
         rank_of, merges = self._ranks.get, self._merges
-        # The None lies both after the last symbol and, as place -1, before the first.
-        symbols = [*word, None]
+        # The added entry lies both after the last symbol and, as place -1, before the first.
+        symbols = [*word, _GONE]
         before, after = list(range(-1, len(word))), list(range(1, len(symbols)))
-        ranks = map(rank_of, pairwise(word))
-        queue = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
+        queue = [
+            (rank, place)
+            for place, (left, right) in enumerate(pairwise(word))
+            if (rank := rank_of(left << 32 | right)) is not None
+        ]
         heapify(queue)
         while queue:
             rank, place = heappop(queue)
@@ -62,30 +71,53 @@ class MergeQueue:
             partner = after[place]
             if symbols[place] != left or symbols[partner] != right:
                 continue
-            symbols[place], symbols[partner] = merged, None
+            symbols[place], symbols[partner] = merged, _GONE
             previous, following = before[place], after[partner]
             after[place], before[following] = following, place
-            if (rank := rank_of((symbols[previous], merged))) is not None:
+            if (rank := rank_of(symbols[previous] << 32 | merged)) is not None:
                 heappush(queue, (rank, previous))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
+            if (rank := rank_of(merged << 32 | symbols[following])) is not None:
                 heappush(queue, (rank, place))
-        return [symbol for symbol in symbols if symbol is not None]
+        return [symbol for symbol in symbols if symbol != _GONE]
+
+
+class _MergedWords(dict[bytes, bytes]):
+    """The packed ids of normalised words, which are merged when they are first asked for."""
+
+    def __init__(self, queue: MergeQueue, vocabulary: ByteVocabulary) -> None:
+        self._queue = queue
+        self._inner_ids = vocabulary.byte_ids().tolist()
+        self._last_ids = vocabulary.byte_ids(vocabulary.word_end).tolist()
+
+    def __missing__(self, word: bytes) -> bytes:
+        symbols = [self._inner_ids[byte] for byte in word]
+        if word:
+            symbols[-1] = self._last_ids[word[-1]]
+        ids = array("i", self._queue.apply(symbols)).tobytes()
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
 
 
 class PairCodec:
-    """Encodes and decodes blocks of texts. Each distinct stretch between blanks is merged once."""
+    """Encodes and decodes blocks of texts. Each distinct word is merged once."""
 
     def __init__(self, tokenizer_path: str) -> None:
         vocabulary, library = ByteVocabulary.read(tokenizer_path), Tokenizer.from_file(tokenizer_path)
         description = vocabulary.description
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._ids = ids = description["model"]["vocab"]
-        self._word_end = vocabulary.word_end
+        ids = description["model"]["vocab"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in description["model"]["merges"])
-        self._queue = MergeQueue((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        queue = MergeQueue((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        self._merged = _MergedWords(queue, vocabulary)
+        sample, *_ = self._words(" A")
+        self._lowers, self._keeps_blank = sample.islower(), sample.startswith(b" ")
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._splits_in_bulk = all(token[0] in string.punctuation for token in self._added)
 
         # A tokenizer without a decoder shows its tokens as they stand, with blanks between them.
         self._separator = b"" if description["decoder"] else b" "
@@ -96,7 +128,7 @@ class PairCodec:
         library.no_truncation()
         library.no_padding()
         expected = library.encode(_PROBE, add_special_tokens=False).ids
-        found = self._encode_window(pa.array([_PROBE]), self._encode_stretch)
+        found = self._encode_window(pa.array([_PROBE]))
         decoded = self._decode(found)[0].as_py()
         if (found.values.tolist(), decoded) != (expected, library.decode(expected, False)):
             raise ValueError(f"{tokenizer_path} does not work on the words between blanks alone")
@@ -115,27 +147,32 @@ class PairCodec:
         ids = self._encode(texts)
         return {"ids": ids.to_lists(), "decoded": self._decode(ids)}
 
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], bytes]:
-        return lru_cache(REMEMBERED_STRETCHES)(self._encode_stretch)
-
     def _encode(self, texts: pa.Array) -> Ragged:
-        parts = windows(texts, BETWEEN_WORDS)
-        return Ragged.rejoined(self._encode_window(part, self._remembered) for part in parts)
+        return Ragged.rejoined(map(self._encode_window, windows(texts, BETWEEN_WORDS)))
 
-    def _encode_window(self, texts: pa.Array, encode_short: Callable[[bytes], bytes]) -> Ragged:
+    def _encode_window(self, texts: pa.Array) -> Ragged:
         """Cut before each blank that leads a word; no token reaches across such a place."""
         data = Ragged.of_bytes(texts)
         begins = (data.values == ord(" ")) & ~_MAY_BEGIN_SPACE[np.roll(data.values, -1)]
         begins[data.offsets[1:][data.lengths > 0] - 1] = False
         begins[data.starts] = True
         stretches = Words.cut(data, begins)
-        encoded = [
-            encode_short(text) if len(text) <= LONGEST_REMEMBERED else self._encode_stretch(text)
-            for text in stretches.distinct.to_numpy(zero_copy_only=False)
-        ]
-        packed = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
-        return stretches.codes.expand(Ragged(packed.values.view(np.int32), packed.offsets // 4))
+        words, rests = (part.dictionary_encode() for part in self._split(stretches.distinct))
+        ids = _each(self._merged.__getitem__, words.dictionary)
+        ids = ids.followed_by(_each(self._encode_stretch, rests.dictionary))
+        both = np.column_stack([words.indices, rests.indices.to_numpy() + len(words.dictionary)])
+        return stretches.codes.expand(Ragged(both.ravel(), 2 * np.arange(len(both) + 1)).expand(ids))
+
+    def _split(self, stretches: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """A stretch's plain word, normalised, if only punctuation follows it; and all the rest."""
+        whole = Ragged.of_bytes(stretches)
+        words = pc.ascii_rtrim(stretches.cast(pa.large_string()), string.punctuation)
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._splits_in_bulk)
+        words = pc.if_else(is_plain, words, "")
+        left = whole.lengths - pc.binary_length(words).to_numpy()
+        rests = Ragged(whole.values[ranges(whole.offsets[1:] - left, left)], offsets_of(left))
+        words = words if self._keeps_blank else pc.ascii_ltrim(words, " ")
+        return pc.utf8_lower(words) if self._lowers else words, rests.to_binary()
 
     def _encode_stretch(self, text: bytes) -> bytes:
         ids = array("i")
@@ -144,14 +181,13 @@ class PairCodec:
                 ids.append(self._added[part])
                 continue
             for word in self._words(part):
-                ids.extend(self._queue.apply(word))
+                ids.frombytes(self._merged[word])
         return ids.tobytes()
 
-    def _words(self, text: str) -> Iterator[list[int]]:
-        """Each word with one symbol per byte."""
+    def _words(self, text: str) -> list[bytes]:
         normalized = self._normalizer.normalize_str(text) if self._normalizer else text
-        for word, _ in self._splitter.pre_tokenize_str(normalized):
-            yield [*map(self._ids.get, word[:-1]), self._ids[word[-1] + self._word_end]]
+        words = self._splitter.pre_tokenize_str(normalized)
+        return [bytes(map(_BYTE_OF.get, word)) for word, _ in words]
 
     def _decode(self, ids: Ragged) -> pa.Array:
         tokens = pa.LargeListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
@@ -165,6 +201,13 @@ class PairCodec:
 _BYTE_OF = {letter: byte for byte, letter in enumerate(BYTE_SPELLING)}
 
 
+def _each(encode: Callable[[bytes], bytes], texts: pa.Array) -> Ragged:
+    """The ids that ``encode`` packs for each text."""
+    encoded = list(map(encode, texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
+    packed = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
+    return Ragged(packed.values.view(np.int32), packed.offsets // 4)
+
+
 def _bytes_of(token: str) -> bytes:
     """The bytes that a byte-level token spells. A token in other letters stands for itself."""
     return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()

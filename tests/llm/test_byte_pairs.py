@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from forecourt.llm import jobs, texts
+from forecourt.llm import byte_pairs, jobs, texts
 from forecourt.llm.byte_pairs import MergeQueue, PairCodec, decode_pairs, encode_pairs
 from forecourt.llm.vocabularies import tokenizer_file
 from tests.llm.support import documents, in_order, odd_documents, plan_of, tricky_texts
@@ -56,6 +56,14 @@ def test_tricky_texts_give_the_librarys_ids(codec, library, monkeypatch, window_
     assert found == [by_library(library, text) for text in tricky]
 
 
+def test_every_letter_in_a_word_gives_the_librarys_ids_with_little_memory(codec, library, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_WORDS", 10)
+    worded = [f"{sign}a A{sign}{sign}, {sign}'" for sign in map(chr, range(0x500))]
+    assert codec.encode(pa.array(worded))["ids"].to_pylist() == [
+        by_library(library, text)[0] for text in worded
+    ]
+
+
 def test_any_ids_decode_as_in_the_library(codec, library):
     chance = random.Random(0)
     pool = [*range(90, 260), 49_406, 49_407, 50_256, 60_000]
