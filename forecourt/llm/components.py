@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import settle
+from forecourt.llm.frames import narrow_lookup, settle, settle_narrow
 from forecourt.operators.joins import LookupTable
 
 
@@ -32,7 +32,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     ends = links.select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
     )
-    edges = settle(ends.where("node > root").distinct())
+    edges = settle_narrow(ends.where("node > root").distinct())
     while not _is_star_forest(edges):
         lowest = _lowest_neighbours(edges).subset(lambda rows: rows.toDF("root", "lowest"))
         raised = lowest.join_to(edges, ["root"])
@@ -41,7 +41,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         # Each node keeps its lowest neighbour and hands its other lower neighbours over to it.
         handed = _lowest_neighbours(edges).join_to(edges, ["node"], "inner")
         child = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        edges = settle(handed.select(child.alias("node"), F.col("lowest").alias("root")).distinct())
+        edges = settle_narrow(handed.select(child, "lowest").toDF("node", "root").distinct())
     return edges
 
 
@@ -55,14 +55,14 @@ def with_component_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``key`` among the members whose nodes share a root."""
     rooted = settle(with_roots(members, roots))
     shared = rooted.groupBy("root").agg(F.min("key").alias("smallest"), F.count("*").alias("size"))
-    smallest = LookupTable.of(shared.where("size > 1").drop("size"))
+    smallest = narrow_lookup(shared.where("size > 1").drop("size"))
     return smallest.join_to(rooted, ["root"]).select(
         *members.columns, F.coalesce("smallest", "key").alias("component_id")
     )
 
 
 def _lowest_neighbours(edges: DataFrame) -> LookupTable:
-    return LookupTable.of(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    return narrow_lookup(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

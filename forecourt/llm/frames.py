@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
+from forecourt.operators.joins import LookupTable
+from forecourt.operators.partitioning import shuffle_partitions
 from forecourt.sources.scratch import stage
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# With more shuffle partitions per core than this, narrow rows are gathered before they are written.
+FILES_PER_CORE = 4
+
 # Per session, the value of that setting as each step that is under way has found it.
 _found_settings: dict[SparkSession, list[str]] = {}
 _settings_lock = Lock()
@@ -59,3 +64,18 @@ def settle(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, and let Spark free the shuffles behind them."""
     with freeing_shuffles(rows.sparkSession):
         return stage(rows)
+
+
+def settle_narrow(rows: DataFrame) -> DataFrame:
+    """Like ``settle``, for a few numbers per row after a shuffle whose width suits whole texts.
+
+    A file for each of its partitions would cost more to write and to open than the rows in it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_scattered = shuffle_partitions(rows) > FILES_PER_CORE * cores
+    return settle(rows.repartition(cores) if is_scattered else rows)
+
+
+def narrow_lookup(rows: DataFrame) -> LookupTable:
+    """Such rows, stored and measured so that they can be joined to facts."""
+    return LookupTable.of_stored(settle_narrow(rows))

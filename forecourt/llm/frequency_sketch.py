@@ -1,8 +1,7 @@
 """How common hashed values are, roughly, in a table of fixed size that every task can hold."""
 
-from collections.abc import Callable
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,9 @@ from forecourt.llm.workers import Batches, map_batches
 
 PAGES, PAGE_CELLS = 128, 1 << 16
 
+# A task counts about so many values at a time.
+VALUES_AT_ONCE = 1 << 22
+
 # A level is the logarithm of a count, in so many steps per doubling, and fits a byte.
 LEVELS_PER_DOUBLING = 7
 
@@ -27,8 +29,8 @@ class FrequencySketch:
 
     @classmethod
     def of(cls, lists: DataFrame) -> "FrequencySketch":
-        """Count all values of a table with one array column. A task shuffles at most one sketch."""
-        counted = map_batches(lists, partial(_count, _listed_cells), _PAGES)
+        """Count all values of a table with one array column."""
+        counted = map_batches(lists, _count, _PAGES)
         merged = map_batches(counted.repartition("page"), _merge, "page int, levels binary")
         levels = np.zeros((PAGES, PAGE_CELLS), np.uint8)
         for page, own in merged.collect():
@@ -43,32 +45,33 @@ def _cells_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 24) % (PAGES * PAGE_CELLS)
 
 
-def _listed_cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return _cells_of(Ragged.of_lists(batch[0]).values), np.uint32(1)
-
-
-def _paged_cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    cells, counts = Ragged.of_bytes(batch["cells"]), Ragged.of_bytes(batch["counts"])
-    pages = np.repeat(batch["page"].to_numpy(), cells.lengths // 2)
-    return pages * PAGE_CELLS + cells.values.view(np.uint16), counts.values.view(np.uint32)
+def _count(batches: Batches) -> Batches:
+    waiting = []
+    for batch in batches:
+        waiting.append(_cells_of(Ragged.of_lists(batch[0]).values).astype(np.uint32))
+        if sum(map(len, waiting)) >= VALUES_AT_ONCE:
+            yield _to_pages(np.concatenate(waiting))
+            waiting = []
+    if waiting:
+        yield _to_pages(np.concatenate(waiting))
 
 
-def _count(
-    cells_in: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], batches: Batches
-) -> Batches:
-    """Add up a partition, and yield the cells that are not empty page by page."""
-    counts = np.zeros(PAGES * PAGE_CELLS, np.uint32)
-    for batch in batches:
-        np.add.at(counts, *cells_in(batch))
-    for page, own in enumerate(counts.reshape(PAGES, PAGE_CELLS)):
-        if len(cells := np.flatnonzero(own != 0)):
-            packed = {"cells": [cells.astype(np.uint16).tobytes()], "counts": [own[cells].tobytes()]}
-            yield pa.record_batch({"page": pa.array([page], pa.int32()), **packed})
+def _to_pages(cells: np.ndarray) -> pa.RecordBatch:
+    """Per page, the places and counts of the cells that occur."""
+    cells, counts = np.unique(cells, return_counts=True)
+    pages, starts = np.unique(cells // PAGE_CELLS, return_index=True)
+    packed = (
+        Ragged(values, np.append(starts, len(cells))).to_binary().cast(pa.binary())
+        for values in ((cells % PAGE_CELLS).astype(np.uint16), counts.astype(np.uint32))
+    )
+    return pa.record_batch([pages.astype(np.int32), *packed], ["page", "cells", "counts"])
 
 
 def _merge(batches: Batches) -> Batches:
-    for page in _count(_paged_cells, batches):
-        cells, counts = _paged_cells(page)
-        levels = np.zeros(PAGE_CELLS, np.uint8)
-        levels[cells % PAGE_CELLS] = LEVELS_PER_DOUBLING * np.log2(counts)
-        yield pa.record_batch({"page": page["page"], "levels": [levels.tobytes()]})
+    pages = defaultdict(lambda: np.zeros(PAGE_CELLS, np.int64))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        cells = np.frombuffer(row["cells"], np.uint16)
+        pages[row["page"]][cells] += np.frombuffer(row["counts"], np.uint32)
+    for page, counts in pages.items():
+        levels = (LEVELS_PER_DOUBLING * np.log2(counts.clip(1))).clip(0, 255).astype(np.uint8)
+        yield pa.record_batch({"page": pa.array([page], pa.int32()), "levels": [levels.tobytes()]})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import quoted
 from forecourt.llm.components import find_roots, with_component_ids, with_roots
-from forecourt.llm.frames import settle, with_fields, whole_text
+from forecourt.llm.frames import narrow_lookup, settle, settle_narrow, whole_text, with_fields
 from forecourt.llm.frequency_sketch import FrequencySketch
 from forecourt.llm.shingle_sets import Shingler, link_tile, rarest_shingles
 from forecourt.llm.workers import block_function
@@ -29,6 +29,9 @@ SET_OVERHEAD = 200
 # Where there is little work for each task, blocks shrink by up to this factor to share it evenly.
 BLOCK_SHRINKAGE = 32
 
+# The anchors of a heavy tile are its first set and so many more, drawn by hash.
+DRAWN_ANCHORS = 8
+
 # The bits of a shingle's hash that give way to the band of sizes in a posting.
 BAND_BITS = 0b111111
 
@@ -50,19 +53,19 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. A null text or one without words has
     none and links with nothing. Every input row gives one result row, also when keys repeat or are
-    null; a group is named by its smallest key that is not null. An empty table stays empty, and
-    other columns are ignored.
+    null; a group is named by its smallest key that is not null. A very long text is hashed in
+    windows and compared whole. An empty table stays empty, and other columns are ignored.
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
     rows = documents.select(F.col(quoted(key)).alias("key"), whole_text(text).alias("text"))
     shingler = Shingler(shingle_words)
-    screened = settle(_screen(rows, shingler, percent))
+    screened = settle_narrow(_screen(rows, shingler, percent))
     sets = settle(_whole_sets(rows, screened.where("size IS NULL"), shingler))
 
     copies = sets.where("size > 0").groupBy("digest")
     copies = copies.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
-    represented = LookupTable.of(copies.where("copies > 1")).join_to(sets, ["digest"])
+    represented = narrow_lookup(copies.where("copies > 1")).join_to(sets, ["digest"])
     represented = represented.withColumn("node", F.coalesce("node", "row"))
     distinct_sets = represented.where("node = row AND size > 0").select("node", "size", "shingles")
 
@@ -107,20 +110,23 @@ def _screen(rows: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
     """
     in_slice = functools.partial(shingler.slice, percent=min(100, 100 - percent + 12))
     sliced = block_function(rows.sparkSession, in_slice, "size long, shingles array<long>")
-    alone = (
+    own_shingles = (
         with_fields(rows, sliced(F.col("text")))
         .select("key", "size", F.explode_outer("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("shingle").alias("n"), F.min("key").alias("key"), F.min("size").alias("size"))
         .where("n = 1")
-        .groupBy("key", "size")
-        .count()
-        .where(F.col("size") - F.col("count") < _least_overlap(percent))
-        .groupBy("key")
-        .agg(F.min("size").alias("size"))
+        .select("key", "size")
+    )
+    # A row without a size stands for a document, and one with a size for a shingle of its own.
+    both = own_shingles.unionByName(rows.select("key"), allowMissingColumns=True)
+    keys = both.groupBy("key").agg(
+        F.count_if(F.isnull("size")).alias("rows"),
+        F.count("size").alias("own"),
+        F.min("size").alias("size"),
     )
-    keys = rows.groupBy("key").count().join(alone, "key", "left")
-    return keys.select("key", F.when(F.col("count") == 1, F.col("size")).alias("size"))
+    is_alone = (F.col("rows") == 1) & (F.col("size") - F.col("own") < _least_overlap(percent))
+    return keys.select("key", F.when(is_alone, F.col("size")).alias("size"))
 
 
 def _whole_sets(rows: DataFrame, keys: DataFrame, shingler: Shingler) -> DataFrame:
@@ -156,12 +162,12 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
         F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("sets")
     )
     tile = F.expr(f"xxhash64(first, posting & {BAND_BITS})")
-    shared = settle(ends.where("sets > 1").withColumn("tile", tile))
+    shared = settle_narrow(ends.where("sets > 1").withColumn("tile", tile))
     crowded = LookupTable.of_stored(shared.where("sets > 2").select("posting", "tile"))
     members = shared.select("tile", F.explode(F.array("first", "last")).alias("node")).union(
         _matches(crowded, postings, "posting").select("tile", "node")
     )
-    return settle(members.distinct().join(rarest.select("node", "size"), "node"))
+    return settle_narrow(members.distinct().join(rarest.select("node", "size"), "node"))
 
 
 def _matches(lookup: LookupTable, facts: DataFrame, key: str) -> DataFrame:
@@ -173,8 +179,9 @@ def _link(sets: DataFrame, members: DataFrame, percent: int, block_shingles: int
     """The roots of all linked sets.
 
     A tile that is too heavy for one task, or has more than a task's share of the work, is dealt
-    into blocks twice over, which connects the bulk of a large group in linear time. Then only the
-    sets outside the tile's largest component still have to meet every block.
+    into blocks. A few of its sets join every block as anchors, which connects the bulk of a large
+    group in linear time. Then only the sets outside the tile's largest component still have to meet
+    every block.
     """
     work = members.agg(F.sum(F.col("size") + SET_OVERHEAD)).first()[0] or 0
     fair_share = max(work / shuffle_partitions(members), block_shingles / BLOCK_SHRINKAGE)
@@ -190,12 +197,16 @@ def _link(sets: DataFrame, members: DataFrame, percent: int, block_shingles: int
         weight = F.when(counted, F.col("size") + SET_OVERHEAD).otherwise(0)
         return F.ceil(F.sum(weight) / block_shingles)
 
-    def block(count: str, deal: int = 0) -> Column:
-        return F.pmod(F.xxhash64("tile", "node", F.lit(deal)), F.col(count))
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("tile", "node"), F.col(count))
 
-    weighed = members.groupBy("tile").agg(blocks_for(F.lit(True)).alias("blocks"))
-    heavy = LookupTable.of(weighed.where("blocks > 1"))
-    parts = F.array_distinct(F.array(block("blocks"), -1 - block("blocks", deal=1)))
+    drawn = (F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(DRAWN_ANCHORS))
+    weighed = members.groupBy("tile").agg(
+        blocks_for(F.lit(True)).alias("blocks"), F.array(F.min("node"), *drawn).alias("anchors")
+    )
+    heavy = narrow_lookup(weighed.where("blocks > 1"))
+    is_anchor = F.array_contains("anchors", F.col("node"))
+    parts = F.when(is_anchor, F.expr("sequence(0, blocks - 1)")).otherwise(F.array(block("blocks")))
     dealt = heavy.join_to(members, ["tile"]).withColumn("part", F.explode(parts))
     roots = find_roots(compare(dealt.withColumn("root", F.col("node"))))
     if heavy.is_empty:
@@ -204,12 +215,15 @@ def _link(sets: DataFrame, members: DataFrame, percent: int, block_shingles: int
     crowd = settle(with_roots(heavy.join_to(members, ["tile"], "left_semi"), roots))
     components = crowd.groupBy("tile", "root").count()
     cores = components.groupBy("tile").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    crowd = LookupTable.of(cores).join_to(crowd, ["tile"], "inner")
+    crowd = narrow_lookup(cores).join_to(crowd, ["tile"], "inner")
     is_stray = F.col("root") != F.col("core")
     layouts = crowd.groupBy("tile").agg(
         blocks_for(is_stray).alias("strays"), blocks_for(~is_stray).alias("cores")
     )
-    crowd = LookupTable.of(layouts.where("strays > 0")).join_to(crowd, ["tile"], "inner")
+    with_strays = narrow_lookup(layouts.where("strays > 0"))
+    if with_strays.is_empty:
+        return roots
+    crowd = with_strays.join_to(crowd, ["tile"], "inner")
     own = F.when(is_stray, block("strays")).otherwise(F.col("strays") + block("cores"))
     partners = F.col("strays") + F.when(is_stray, F.col("cores")).otherwise(0)
     paired = crowd.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

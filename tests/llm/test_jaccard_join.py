@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm.components import find_roots
+from forecourt.llm.frames import settle_narrow
 from forecourt.llm.frequency_sketch import PAGE_CELLS, PAGES, FrequencySketch
 from forecourt.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 from forecourt.llm.shingle_sets import Shingler, bitmap_signatures, rarest_shingles
@@ -20,6 +21,7 @@ from tests.llm.support import (
     smallest_reachable,
     words_of,
 )
+from tests.support.tables import session_settings
 
 
 def shingles(text):
@@ -88,6 +90,13 @@ def test_splitting_tiles_into_tiny_blocks_loses_no_link(spark, no_broadcast):
     assert in_order(groups.collect()) == brute_force(corpus())
 
 
+def test_narrow_rows_get_a_file_per_core_however_wide_the_shuffle(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        stored = settle_narrow(spark.range(1000).repartition(50, "id"))
+    assert len(stored.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert sorted(row.id for row in stored.collect()) == list(range(1000))
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b"), (1, "A b"), (1, "A b"), (2, "c"), (4, None), (5, None), (None, "d")]
     table = documents(spark, rows)
