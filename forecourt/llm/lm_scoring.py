@@ -1,6 +1,5 @@
 """Scoring documents under a maximum-entropy language model that is trained on the corpus."""
 
-import functools
 import math
 from dataclasses import dataclass
 
@@ -174,14 +173,13 @@ class LanguageModel:
 
 def _descend(maxent: MaxEnt, texts: DataFrame, steps: int) -> MaxEnt:
     spark, doubts = texts.sparkSession, np.zeros(len(maxent.weights))
-    add = functools.partial(add_pages, rows=len(doubts))
     # Every task sends a whole gradient, so it should have a whole partition's worth of texts.
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(texts.rdd.getNumPartitions() / steps))
     for step in range(steps):
         with freeing_shuffles(spark):
             batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
             pages = map_batches(batch, maxent.gradients, PAGES).repartition("page")
-            maxent, doubts = maxent.stepped(map_batches(pages, add, PAGES).toArrow(), doubts)
+            maxent, doubts = maxent.stepped(map_batches(pages, add_pages, PAGES).toArrow(), doubts)
     return maxent
 
 

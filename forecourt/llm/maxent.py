@@ -8,6 +8,7 @@ themselves. With all weights at zero the model is the unigram model.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -137,11 +138,13 @@ class MaxEnt:
                     np.add.at(doubts, rows, missed)
                     cells = rows[:, None] * len(lanes) + lanes
                     np.add.at(pairs, cells.ravel(), gradient.view(complex))
-        yield from _to_pages(np.column_stack([sums, doubts]))
+        pages = np.column_stack([sums, doubts]).reshape(-1, PAGE_ROWS, FAN_OUT + 1)
+        yield from _to_batch(dict(enumerate(pages)))
 
     def stepped(self, pages: pa.Table, doubts: np.ndarray) -> tuple["MaxEnt", np.ndarray]:
         """The model after a step along these gradients, and the doubts so far with theirs added."""
-        sums = _from_pages(pages.to_batches(), len(self.weights))
+        totals = _page_totals(pages.to_batches())
+        sums = np.vstack([totals[page] for page in range(len(doubts) // PAGE_ROWS)])
         doubts = doubts + sums[:, -1]
         steps = sums[:, :-1] / (PRIOR_PRECISION + CURVATURE * doubts[:, None])
         return MaxEnt(self.classes, self.weights + steps.astype(np.float32)), doubts
@@ -166,19 +169,18 @@ class MaxEnt:
         return (np.array(keys) >> np.uint64(64 - math.log2(len(self.weights)))).view(np.int64)
 
 
-def add_pages(pages: Batches, rows: int) -> Batches:
+def add_pages(batches: Batches) -> Batches:
     """Add up the gradients of many tasks."""
-    return _to_pages(_from_pages(pages, rows))
+    return _to_batch(_page_totals(batches))
 
 
-def _to_pages(sums: np.ndarray) -> Batches:
-    sums = sums.astype(np.float32).reshape(len(sums) // PAGE_ROWS, -1)
-    if len(pages := np.flatnonzero(sums.any(axis=1))):
-        yield pa.record_batch({"page": pages, "sums": [sums[page].tobytes() for page in pages]})
+def _to_batch(pages: dict[int, np.ndarray]) -> Batches:
+    if used := {page: sums.astype(np.float32).tobytes() for page, sums in pages.items() if sums.any()}:
+        yield pa.record_batch({"page": list(used), "sums": list(used.values())})
 
 
-def _from_pages(batches: Batches, rows: int) -> np.ndarray:
-    sums = np.zeros((rows // PAGE_ROWS, PAGE_ROWS * (FAN_OUT + 1)))
-    for page in (page for batch in batches for page in batch.to_pylist()):
-        sums[page["page"]] += np.frombuffer(page["sums"], np.float32)
-    return sums.reshape(rows, -1)
+def _page_totals(batches: Batches) -> dict[int, np.ndarray]:
+    totals = defaultdict(lambda: np.zeros((PAGE_ROWS, FAN_OUT + 1)))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        totals[row["page"]] += np.frombuffer(row["sums"], np.float32).reshape(PAGE_ROWS, -1)
+    return totals

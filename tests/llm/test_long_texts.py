@@ -98,7 +98,7 @@ def test_contexts_reach_across_batches(request):
     classes = WordClasses(words.distinct, np.full(len(words.distinct), 0.5 / len(words.distinct)))
     model, hashes = MaxEnt.untrained(classes, hash_bits=12), words.hashed()
     model.weights[:] = np.random.default_rng(0).standard_normal(model.weights.shape)
-    subclasses = classes.subclass[classes.ranks(hashes.values)]
+    subclasses = classes.subclasses(hashes.values)
     whole = model.context_gain(hashes, subclasses)
     request.getfixturevalue("tiny_windows")
     assert model.context_gain(hashes, subclasses) == pytest.approx(whole, abs=1e-5)
