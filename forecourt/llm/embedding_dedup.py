@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import quoted
 from forecourt.llm.cell_search import NO_CLIQUE, Router, as_matrix, verify_tile
 from forecourt.llm.components import find_roots, with_component_ids
-from forecourt.llm.frames import settle, uniform_draw, with_fields
+from forecourt.llm.frames import narrow_lookup, settle, settle_narrow, uniform_draw, with_fields
 from forecourt.llm.multi_index import products
 from forecourt.llm.workers import block_function
 from forecourt.operators.joins import LookupTable
@@ -20,6 +20,9 @@ from forecourt.operators.joins import LookupTable
 VECTORS_PER_CELL = 256
 SAMPLE_PER_CENTROID = 8
 
+# What tells the groups of residents and visitors in a cell apart.
+_SIDE = ["cell", "width", "resides", "clique"]
+
 
 def embedding_duplicates(
     embeddings: DataFrame,
@@ -29,6 +32,7 @@ def embedding_duplicates(
     block_size: int = 4096,
     key: str = "vec_id",
     vector: str = "embedding",
+    wave_copies: int = 3,
 ) -> DataFrame:
     """Per vector: its key, ``n_links``, ``component_id`` (smallest key within reach) and ``kept``.
 
@@ -36,7 +40,9 @@ def embedding_duplicates(
     to find links at the threshold with the given ``recall``; closer pairs are found more surely.
     A pair is linked only if its cosine, in double precision, is at least ``cosine``. Codebooks and
     recall are fitted on at most ``sample_size`` distinct vectors. A task compares about
-    ``block_size`` visitors with as many residents, however crowded a cell is.
+    ``block_size`` visitors with as many residents, however crowded a cell is. The cells are
+    searched in waves that each shuffle about ``wave_copies`` copies of the vectors, so the disk
+    that is needed does not grow with the number of visits. That number changes no result.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     nor do vectors of different lengths link. Every input row gives one result row and counts as a
@@ -45,23 +51,26 @@ def embedding_duplicates(
     """
     if not 0 < cosine < 1 or not 0 < recall <= 1:
         raise ValueError("cosine must lie between 0 and 1, and recall above 0 and at most 1")
+    if wave_copies < 1:
+        raise ValueError("a wave must hold at least one copy of the vectors")
     # Equal vectors are indexed once, under the first of their rows.
     digest = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     rows = _usable_vectors(embeddings, key, vector).withColumn("digest", digest)
     rows = settle(rows.withColumn("row", F.monotonically_increasing_id()))
     copies = rows.where("vector IS NOT NULL").groupBy("digest")
     copies = copies.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
-    rows = LookupTable.of(copies.where("copies > 1")).join_to(rows, ["digest"]).drop("digest")
+    rows = narrow_lookup(copies.where("copies > 1")).join_to(rows, ["digest"]).drop("digest")
     rows = rows.withColumn("node", F.coalesce("node", "row")).fillna({"copies": 1})
     distinct = rows.where("node = row AND vector IS NOT NULL").select("node", "copies", "vector")
 
     router = _fit_router(distinct, cosine, recall, sample_size)
     route = block_function(rows.sparkSession, router.route, "cells array<int>, clique long")
     routed = settle(with_fields(distinct, route(F.col("vector"))))
-    found = settle(_search_cells(routed, cosine, block_size).unionByName(_clique_links(routed)))
+    waves = math.ceil((router.probes + 1) / wave_copies)
+    found = _search_cells(routed, cosine, block_size, waves).unionByName(_clique_links(routed))
 
     members = with_component_ids(rows.select("key", "node", "copies"), find_roots(found))
-    totals = LookupTable.of(found.groupBy("node").agg(F.sum("links").alias("links")))
+    totals = narrow_lookup(found.groupBy("node").agg(F.sum("links").alias("links")))
     return totals.join_to(members, ["node"]).select(
         F.col("key").alias(key),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -125,11 +134,12 @@ def _fit_router(vectors: DataFrame, cosine: float, recall: float, sample_size: i
     return Router.fit(sample if len(sample) else np.eye(2), centroids, cosine, recall)
 
 
-def _search_cells(routed: DataFrame, cosine: float, block_size: int) -> DataFrame:
+def _search_cells(routed: DataFrame, cosine: float, block_size: int, waves: int) -> DataFrame:
     """Send each vector to its own cell as a resident and to all its cells as a visitor.
 
     Within a cell, both are split by clique and into blocks. Each block of residents meets each
-    block of visitors in a tile, unless they belong to the same clique.
+    block of visitors in a tile, unless they belong to the same clique. A wave takes a share of the
+    cells; its links are stored and its shuffle is freed before the next one starts.
     """
     stays = routed.select(
         "*",
@@ -137,8 +147,7 @@ def _search_cells(routed: DataFrame, cosine: float, block_size: int) -> DataFram
         F.col("cells")[0].alias("home"),
         F.posexplode(F.array_prepend("cells", F.col("cells")[0])).alias("stop", "cell"),
     ).withColumn("resides", F.col("stop") == 0)
-    side = ["cell", "width", "resides", "clique"]
-    sides = stays.groupBy(*side).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sides = stays.groupBy(*_SIDE).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     # A cell has at most two sides per clique, and the sample bounds the cliques.
     per_cell = sides.groupBy("cell", "width").agg(
         F.collect_list(F.struct("resides", "clique", "blocks")).alias("sides")
@@ -149,11 +158,17 @@ def _search_cells(routed: DataFrame, cosine: float, block_size: int) -> DataFram
         return (other["resides"] != F.col("resides")) & strangers
 
     plans = per_cell.select("*", F.inline("sides")).select(
-        *side, "blocks", F.filter("sides", meets).alias("partners")
+        *_SIDE, "blocks", F.filter("sides", meets).alias("partners")
     )
+    plans, wave = narrow_lookup(plans), F.col("cell") % waves
+    links = (settle_narrow(_compare(stays.where(wave == n), plans, cosine)) for n in range(waves))
+    return functools.reduce(DataFrame.union, links)
+
+
+def _compare(stays: DataFrame, plans: LookupTable, cosine: float) -> DataFrame:
+    """Deal residents and visitors into the tiles that are planned for them, and verify these."""
     placed = (
-        LookupTable.of(plans)
-        .join_to(stays, side, "inner")
+        plans.join_to(stays, _SIDE, "inner")
         .withColumn("partner", F.explode("partners"))
         .withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("partner.blocks") - 1)))
     )
@@ -176,5 +191,5 @@ def _clique_links(routed: DataFrame) -> DataFrame:
     cliques = members.groupBy("clique").agg(
         F.min("node").alias("other"), F.sum("copies").alias("size")
     )
-    linked = LookupTable.of(cliques).join_to(members, ["clique"], "inner")
+    linked = narrow_lookup(cliques).join_to(members, ["clique"], "inner")
     return linked.select("node", "other", (F.col("size") - F.col("copies")).alias("links"))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from forecourt.llm import embedding_dedup
 from forecourt.llm.embedding_dedup import embedding_duplicates, measure_recall
 from forecourt.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.support import documents, in_order, smallest_reachable
@@ -57,6 +58,25 @@ def test_crowded_cells_are_split_and_every_link_counts_once(spark, no_broadcast)
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_waves_share_the_visits_and_lose_no_link(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    firsts = unit_rows(chance.standard_normal((1200, 32)))
+    vectors = np.vstack([firsts, neighbours(chance, firsts, 0.999)])
+    compare, stays_per_wave = embedding_dedup._compare, []
+
+    def counting(stays, plans, cosine):
+        stays_per_wave.append(stays.count())
+        return compare(stays, plans, cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+    table = documents(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    rows = sorted(embedding_duplicates(table, wave_copies=2).collect())
+    true_links, groups = brute_force(vectors)
+    assert [row.n_links for row in rows] == true_links.tolist()
+    assert [row.component_id for row in rows] == groups.tolist()
+    assert len(stays_per_wave) > 1 and max(stays_per_wave) <= 2.5 * len(vectors)
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(useless * 2))
