@@ -107,7 +107,12 @@ def _with_fixed_ranges(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     settings = {MIN_SPLITS_SETTING: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as error:
+            # Joining a running session can leave settings in it that only take effect at a start.
+            if not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     return session
 
 

@@ -71,3 +71,9 @@ def test_an_empty_folder_has_no_records_and_a_missing_one_fails(spark, tmp_path)
     assert read(spark, tmp_path, "*") == []
     with pytest.raises(FileNotFoundError):
         read_records(spark, str(tmp_path / "absent"))
+
+
+def test_a_session_that_was_joined_with_a_start_up_setting(spark, tmp_path):
+    joined = spark.builder.config("spark.task.maxFailures", "1").getOrCreate()
+    (tmp_path / "cars.csv").write_text("brand\nFiat\n")
+    assert [row.brand for row in read_records(joined, str(tmp_path)).collect()] == ["Fiat"]
