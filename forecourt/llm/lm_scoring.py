@@ -13,7 +13,7 @@ from forecourt.llm.arrays import IntMap, Ragged
 from forecourt.llm.frames import freeing_shuffles, settle, whole_text, with_fields
 from forecourt.llm.maxent import PAGES, MaxEnt, WordClasses, add_pages, tokenize, word_map
 from forecourt.llm.texts import hash_strings
-from forecourt.llm.workers import Batches, block_function, blocks, map_batches
+from forecourt.llm.workers import Batches, block_function, blocks, map_batches, mapped_batches
 from forecourt.operators.joins import LookupTable
 
 # The baseline adds this to every count.
@@ -176,10 +176,10 @@ def _descend(maxent: MaxEnt, texts: DataFrame, steps: int) -> MaxEnt:
     # Every task sends a whole gradient, so it should have a whole partition's worth of texts.
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(texts.rdd.getNumPartitions() / steps))
     for step in range(steps):
-        with freeing_shuffles(spark):
-            batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-            pages = map_batches(batch, maxent.gradients, PAGES).repartition("page")
-            maxent, doubts = maxent.stepped(map_batches(pages, add_pages, PAGES).toArrow(), doubts)
+        batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
+        with freeing_shuffles(spark), mapped_batches(batch, maxent.gradients, PAGES) as pages:
+            gradient = pages.repartition("page").mapInArrow(add_pages, PAGES).toArrow()
+        maxent, doubts = maxent.stepped(gradient, doubts)
     return maxent
 
 

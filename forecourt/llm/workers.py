@@ -4,6 +4,7 @@ A worker's memory follows the block size, or the longest single text if that is
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -64,3 +65,19 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], fields: str
     prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(work)
     return rows.mapInArrow(lambda batches: shared.value(batches), fields)
+
+
+@contextmanager
+def mapped_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], fields: str
+) -> Iterator[DataFrame]:
+    """Like ``map_batches``, for one step of a loop: the result is valid only in the ``with`` block.
+
+    Every machine keeps a broadcast as a file, so the models of many steps would fill its disk.
+    """
+    prepare_workers(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(work)
+    try:
+        yield rows.mapInArrow(lambda batches: shared.value(batches), fields)
+    finally:
+        shared.destroy()
