@@ -22,6 +22,9 @@ PSEUDO_COUNT = 0.1
 # A word with a smaller share of the tokens is in the subclass of rare and unknown words.
 RARE_SHARE = 1e-5
 
+# With this many tokens per row of weights, a task's texts are about as large as its gradient.
+TOKENS_PER_WEIGHT_ROW = 4
+
 _SUMS = ("n_known", "base_score", "score")
 
 
@@ -123,7 +126,7 @@ class LanguageModel:
         words, counts = head["word"].combine_chunks(), head["count"].to_numpy()
         classed = np.count_nonzero(counts >= unigrams.tokens * max(RARE_SHARE, 1 / frequent_words))
         classes = WordClasses(words[:classed], unigrams.of_known(counts[:classed]))
-        maxent = _descend(MaxEnt.untrained(classes, hash_bits), texts, steps)
+        maxent = _descend(MaxEnt.untrained(classes, hash_bits), texts, unigrams.tokens, steps)
         return cls(_Scorer(maxent, unigrams, word_map(words, counts, default=0)), vocabulary)
 
     @property
@@ -171,10 +174,20 @@ class LanguageModel:
         )
 
 
-def _descend(maxent: MaxEnt, texts: DataFrame, steps: int) -> MaxEnt:
+def gradient_tasks(tokens: float, partitions: float, cores: int, weight_rows: int) -> int:
+    """How many tasks share a step's tokens, which fill that many partitions of the input.
+
+    Each partition's worth gets a task. Idle cores join in only while their texts outweigh the
+    gradients that they would send.
+    """
+    worthwhile = math.ceil(tokens / (TOKENS_PER_WEIGHT_ROW * weight_rows))
+    return max(1, min(worthwhile, max(cores, math.ceil(partitions))))
+
+
+def _descend(maxent: MaxEnt, texts: DataFrame, tokens: int, steps: int) -> MaxEnt:
     spark, doubts = texts.sparkSession, np.zeros(len(maxent.weights))
-    # Every task sends a whole gradient, so it should have a whole partition's worth of texts.
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(texts.rdd.getNumPartitions() / steps))
+    partitions, cores = texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    tasks = gradient_tasks(tokens / steps, partitions / steps, cores, len(doubts))
     for step in range(steps):
         batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
         with freeing_shuffles(spark), mapped_batches(batch, maxent.gradients, PAGES) as pages:

@@ -1,13 +1,14 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from forecourt.llm.arrays import Ragged, hash_together
-from forecourt.llm.lm_scoring import LanguageModel
+from forecourt.llm.lm_scoring import LanguageModel, gradient_tasks
 from forecourt.llm.maxent import CURVATURE, FAN_OUT, PRIOR_PRECISION, RARE
 from forecourt.llm.texts import hash_strings
 from tests.llm.support import ascii_lower, documents, in_order, odd_documents, prose, words_of
@@ -123,6 +124,24 @@ def test_scores_depend_neither_on_partitions_nor_on_the_words_that_are_broadcast
     assert first == pytest.approx(second, rel=1e-7)
 
 
+@pytest.mark.parametrize(
+    ("step_tokens", "partitions", "expected"),
+    [(0, 0, 1), (100, 64, 1), (10_000, 1, 3), (10**6, 1, 8), (10**9, 499.5, 500)],
+)
+def test_gradient_tasks_follow_the_tokens(step_tokens, partitions, expected):
+    assert gradient_tasks(step_tokens, partitions, cores=8, weight_rows=1024) == expected
+
+
+def test_the_weights_of_finished_steps_do_not_stay_on_disk(spark):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(spark.sparkContext._temp_dir).iterdir())
+
+    table = documents(spark, patterned(random.Random(3), 20))
+    before = stored_bytes()
+    model = LanguageModel.fit(table, hash_bits=16, steps=3)
+    assert stored_bytes() - before < model.scorer.maxent.weights.nbytes
+
+
 def test_empty_tables(spark):
     untrained = LanguageModel.fit(documents(spark, []), hash_bits=10)
     assert untrained.score(documents(spark, [])).collect() == []
