@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from forecourt.functions.vectors import Layout
 from forecourt.models import ensembles, growth, passes
@@ -193,3 +194,16 @@ def test_passes_over_many_partitions_grow_the_very_same_trees(spark, cars, monke
         assert set(map(repr, fit_ensembles(rows, wanted).collect())) == in_tasks
     finally:
         spark.conf.unset(TASK_CELLS_SETTING)
+
+
+def binned(spark, cars):
+    return BinnedRows(spark.createDataFrame(cars).withColumnRenamed("id_hash", "id"), LAYOUT)
+
+
+def test_each_share_of_the_fits_has_a_task_of_its_own(spark, cars):
+    def work(_, fits):
+        yield pa.record_batch({"fit": fits, "task": [TaskContext.get().taskAttemptId()] * len(fits)})
+
+    tasks = dict(binned(spark, cars).run(work, list(range(8)), "fit long, task long").collect())
+    assert sorted(tasks) == list(range(8))
+    assert len(set(tasks.values())) == spark.sparkContext.defaultParallelism
