@@ -71,3 +71,12 @@ def shuffled_by_spread_fit(spark, cars, monkeypatch, learner):
 
 def test_boosting_over_many_partitions_needs_no_shuffle(spark, cars, monkeypatch):
     assert shuffled_by_spread_fit(spark, cars, monkeypatch, MAIN_MODELS["BoostedDepthwise"]) == 0
+
+
+def test_a_large_forest_is_stored_in_small_files_of_consecutive_trees(spark, cars, monkeypatch):
+    monkeypatch.setattr("forecourt.models.ensembles.NODES_AT_ONCE", 32)
+    results = fit_ensembles(binned(spark, cars), [(Forest(trees=18, max_depth=3).recipe(), None)])
+    trees = results.selectExpr("input_file_name() AS file", "tree.tree_no").dropna().toPandas()
+    numbers = trees.groupby("file").tree_no
+    assert sorted(trees.tree_no) == list(range(1, 19))
+    assert max(numbers.max() - numbers.min()) == 1
