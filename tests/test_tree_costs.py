@@ -80,3 +80,13 @@ def test_a_large_forest_is_stored_in_small_files_of_consecutive_trees(spark, car
     numbers = trees.groupby("file").tree_no
     assert sorted(trees.tree_no) == list(range(1, 19))
     assert max(numbers.max() - numbers.min()) == 1
+
+
+def writing_tasks(spark, cars, wanted):
+    recipes = [(learner.recipe(), fold) for learner, fold in wanted]
+    files = fit_ensembles(binned(spark, cars), recipes).inputFiles()
+    return len({file.rpartition("/part-")[2].partition("-")[0] for file in files})
+
+
+def test_the_folds_of_a_forest_are_fitted_side_by_side(spark, cars):
+    assert writing_tasks(spark, cars, [(Forest(trees=2), fold) for fold in range(3)]) == 3
