@@ -90,3 +90,7 @@ def writing_tasks(spark, cars, wanted):
 
 def test_the_folds_of_a_forest_are_fitted_side_by_side(spark, cars):
     assert writing_tasks(spark, cars, [(Forest(trees=2), fold) for fold in range(3)]) == 3
+
+
+def test_a_final_model_is_fitted_beside_its_folds(spark, cars):
+    assert writing_tasks(spark, cars, [(Boosting(rounds=2), fold) for fold in (0, 1, 2, None)]) == 4
