@@ -94,3 +94,7 @@ def test_the_folds_of_a_forest_are_fitted_side_by_side(spark, cars):
 
 def test_a_final_model_is_fitted_beside_its_folds(spark, cars):
     assert writing_tasks(spark, cars, [(Boosting(rounds=2), fold) for fold in (0, 1, 2, None)]) == 4
+
+
+def test_boosting_that_stops_early_counts_only_smaller_siblings(cars, monkeypatch):
+    assert_counts_half_below_the_root(cars, monkeypatch, MAIN_MODELS["BoostedHistogram"])
