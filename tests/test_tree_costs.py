@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from forecourt.models import growth, passes
-from forecourt.models.catalog import MAIN_MODELS
+from forecourt.models.catalog import MAIN_MODELS, OPTIONAL_MODELS
 from forecourt.models.ensembles import fit_ensembles
 from forecourt.models.trees import Boosting, Forest
 from tests import test_tree_growth
@@ -98,3 +98,7 @@ def test_a_final_model_is_fitted_beside_its_folds(spark, cars):
 
 def test_boosting_that_stops_early_counts_only_smaller_siblings(cars, monkeypatch):
     assert_counts_half_below_the_root(cars, monkeypatch, MAIN_MODELS["BoostedHistogram"])
+
+
+def test_leafwise_boosting_counts_only_smaller_siblings(cars, monkeypatch):
+    assert_counts_half_below_the_root(cars, monkeypatch, OPTIONAL_MODELS["BoostedLeafwise"])
