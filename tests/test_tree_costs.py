@@ -102,3 +102,7 @@ def test_boosting_that_stops_early_counts_only_smaller_siblings(cars, monkeypatc
 
 def test_leafwise_boosting_counts_only_smaller_siblings(cars, monkeypatch):
     assert_counts_half_below_the_root(cars, monkeypatch, OPTIONAL_MODELS["BoostedLeafwise"])
+
+
+def test_symmetric_boosting_counts_only_smaller_siblings(cars, monkeypatch):
+    assert_counts_half_below_the_root(cars, monkeypatch, OPTIONAL_MODELS["BoostedSymmetric"])
