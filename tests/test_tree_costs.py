@@ -106,3 +106,8 @@ def test_leafwise_boosting_counts_only_smaller_siblings(cars, monkeypatch):
 
 def test_symmetric_boosting_counts_only_smaller_siblings(cars, monkeypatch):
     assert_counts_half_below_the_root(cars, monkeypatch, OPTIONAL_MODELS["BoostedSymmetric"])
+
+
+def test_a_stored_forest_is_grown_on_all_cores(spark, cars):
+    forest = replace(MAIN_MODELS["RandomForest"], trees=9)
+    assert writing_tasks(spark, cars, [(forest, None)]) == spark.sparkContext.defaultParallelism
