@@ -1,6 +1,7 @@
 """What growing trees costs: the rows that are counted, the shuffles and the tasks."""
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -111,3 +112,13 @@ def test_symmetric_boosting_counts_only_smaller_siblings(cars, monkeypatch):
 def test_a_stored_forest_is_grown_on_all_cores(spark, cars):
     forest = replace(MAIN_MODELS["RandomForest"], trees=9)
     assert writing_tasks(spark, cars, [(forest, None)]) == spark.sparkContext.defaultParallelism
+
+
+def test_the_gains_of_a_forest_grown_in_shares_equal_those_of_one_task(spark, cars):
+    rows, wanted = binned(spark, cars), [(Forest(trees=6, max_depth=2).recipe(), None)]
+    shared = fit_ensembles(rows, wanted)
+    with mock.patch.object(passes.BinnedRows, "independent_tasks", 1):
+        alone = fit_ensembles(rows, wanted)
+    assert len(shared.inputFiles()) > len(alone.inputFiles()) == 1
+    gains = [dict(own.select("tree.tree_no", "tree.gains").collect()) for own in (shared, alone)]
+    assert gains[0] == gains[1]
