@@ -3,11 +3,14 @@
 from dataclasses import replace
 from unittest import mock
 
+import numpy as np
 import pytest
 
+from forecourt.functions.vectors import Layout
 from forecourt.models import growth, passes
+from forecourt.models.binning import Bins, FixedPoint
 from forecourt.models.catalog import MAIN_MODELS, OPTIONAL_MODELS
-from forecourt.models.ensembles import fit_ensembles
+from forecourt.models.ensembles import fit_ensembles, grow
 from forecourt.models.trees import Boosting, Forest
 from tests import test_tree_growth
 from tests.support.tables import session_settings, shuffled_rows
@@ -122,3 +125,18 @@ def test_the_gains_of_a_forest_grown_in_shares_equal_those_of_one_task(spark, ca
     assert len(shared.inputFiles()) > len(alone.inputFiles()) == 1
     gains = [dict(own.select("tree.tree_no", "tree.gains").collect()) for own in (shared, alone)]
     assert gains[0] == gains[1]
+
+
+def test_one_hot_columns_share_bytes_and_still_split_one_by_one(cars):
+    flags = np.random.default_rng(1).integers(2, size=(len(cars), 10))
+    prices = 100.0 + 64 * flags[:, 8] + 16 * flags[:, 0] + 4 * flags[:, 5]
+    rows = cars.set_column(0, "features", [flags.astype(float).tolist()])
+    bins = Bins.of(Layout(10, rare=3), [np.array([0.5])] * 10, commonest=[0, 1] * 5)
+    block = bins.block(rows.set_column(2, "price", [prices]))
+    assert block.bins.codes.nbytes == 2 * len(cars)
+
+    target = growth.Target(0, None, False, FixedPoint.of(len(cars), 200))
+    plan = growth.TreePlan(Boosting(learning_rate=1, max_depth=3).recipe(), target, bins, 1)
+    (sapling,) = grow(passes.TaskPasses([block]), [plan])
+    assert sapling.tree().features[:7].tolist() == [8, 0, 0, 5, 5, 5, 5]
+    assert sapling.tree(on_bins=True).predict(block.bins) == pytest.approx(prices)
