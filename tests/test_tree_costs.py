@@ -140,3 +140,7 @@ def test_one_hot_columns_share_bytes_and_still_split_one_by_one(cars):
     (sapling,) = grow(passes.TaskPasses([block]), [plan])
     assert sapling.tree().features[:7].tolist() == [8, 0, 0, 5, 5, 5, 5]
     assert sapling.tree(on_bins=True).predict(block.bins) == pytest.approx(prices)
+
+
+def test_trials_of_both_families_are_fitted_side_by_side(spark, cars):
+    assert writing_tasks(spark, cars, [(Boosting(rounds=2), 0), (Forest(trees=2), 0)]) == 2
