@@ -69,20 +69,35 @@ def sync_named_cars_table(
     ]
     older, captures, backfill = run_together(spark, batches)
 
-    def updated(rows: DataFrame, batch: LookupTable, key: str, columns: Sequence[str]) -> DataFrame:
+    # Stored and new cars are addressed together, so a batch is shuffled by listing number once.
+    new_keys = stage(merge.absent_rows(cars, captures, [KEY]).select("id", KEY).distinct())
+    owners = cars.selectExpr("id", KEY, "false AS _is_new").union(new_keys.selectExpr("*", "true"))
+
+    def updated(
+        rows: DataFrame, batch: LookupTable | DataFrame, key: str, columns: Sequence[str]
+    ) -> DataFrame:
+        """Apply a small batch by its key, or addressed changes by their id."""
         overwritten = [name for name in columns if name in cars.columns and name not in ("id", key)]
-        if batch.is_small:
+        if isinstance(batch, LookupTable):
             return merge.update_rows(rows, batch, key, overwritten)
-        return merge.update_by_id(rows, merge.addressed(batch, cars, key), overwritten)
+        return merge.update_by_id(rows, batch, overwritten)
+
+    def for_stored_and_new(batch: LookupTable) -> tuple[LookupTable | DataFrame, ...]:
+        if batch.is_small:
+            return batch, batch
+        changes = merge.addressed(batch, owners, KEY, keep=["_is_new"])
+        return changes.where("NOT _is_new"), changes.where("_is_new")
 
+    older = older if older.is_small else merge.addressed(older, cars, "url")
+    (known, unknown), (stored_fill, new_fill) = map(for_stored_and_new, (captures, backfill))
     stored = updated(cars, older, "url", BATCH_COLUMNS).to(cars.schema)
-    stored = updated(stored, captures, KEY, CARS.names)
+    stored = updated(stored, known, KEY, CARS.names)
     stored = stored.withColumn("_action", F.when(F.col("matched"), "updated").otherwise("kept"))
-    stored = updated(stored.drop(*merge.OUTCOME), backfill, KEY, secondary).drop(*merge.OUTCOME)
+    stored = updated(stored.drop(*merge.OUTCOME), stored_fill, KEY, secondary).drop(*merge.OUTCOME)
 
-    added = merge.conform(merge.absent_rows(cars, captures, [KEY]), cars.schema)
-    added = merge.update_rows(added, backfill, KEY, list(secondary)).drop(*merge.OUTCOME)
-    added = stage(added.withColumn("_action", F.lit("inserted")))
+    added = captures.rows.join(new_keys, KEY, "left_semi") if captures.is_small else unknown
+    added = updated(merge.conform(added, cars.schema), new_fill, KEY, secondary)
+    added = added.drop(*merge.OUTCOME).withColumn("_action", F.lit("inserted"))
 
     narrow, counts = counting(
         stored.unionByName(added).select("id", KEY, *images.IMAGE_COLUMNS, "_action"),

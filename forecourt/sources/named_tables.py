@@ -17,7 +17,8 @@ from forecourt.functions.text import sql_text
 from forecourt.operators.partitioning import source_bytes
 from forecourt.sources.warehouse import ConcurrentChangeError
 
-BUCKET_BYTES = 1 << 30
+# Stored rows take about ten times as much memory, and a task sorts a bucket with all its changes.
+BUCKET_BYTES = 16 << 20
 MAX_BUCKETS = 100_000
 
 
@@ -38,7 +39,7 @@ class NamedTable:
     ) -> "NamedTable":
         """Store rows in a new folder under a new name, bucketed by a key that does not repeat.
 
-        By default there is a bucket per core, or per gigabyte if that makes more.
+        By default there is a bucket per core, or per 16 MB of stored rows if that makes more.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
         buckets = buckets or min(max(cores, math.ceil(source_bytes(rows) / BUCKET_BYTES)), MAX_BUCKETS)
