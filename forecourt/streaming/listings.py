@@ -17,6 +17,7 @@ from forecourt.operators import cleaning, loading, merge
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.loading import KEY
 from forecourt.plans.features import core_matrix
+from forecourt.session import short_methods
 from forecourt.settings import CURRENT_YEAR, JOB_TIME
 from forecourt.sources.schemas import CARS, TABLES
 from forecourt.sources.scratch import stage
@@ -161,7 +162,9 @@ def _insert_new(
     """Append the listings that ``cars`` lacks. Returns them with their ``origin`` column."""
     batch = loading.first_captures(listings, ["row_no"])
     cars = warehouse.read_without_updates("cars")
-    inserted = change.append("cars", loading.new_cars(batch, cars, now, [origin]), inserted=True)
+    added = loading.new_cars(batch, cars, now, [origin])
+    with short_methods(added.sparkSession):
+        inserted = change.append("cars", added, inserted=True)
     change.record(**batch.insert_counters(change.counters["inserted"]))
     return inserted
 
