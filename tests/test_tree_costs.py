@@ -9,7 +9,7 @@ import pytest
 from forecourt.functions.vectors import Layout
 from forecourt.models import growth, passes
 from forecourt.models.binning import Bins, FixedPoint
-from forecourt.models.catalog import MAIN_MODELS, OPTIONAL_MODELS
+from forecourt.models.catalog import BASIC_MODELS, MAIN_MODELS, OPTIONAL_MODELS
 from forecourt.models.ensembles import fit_ensembles, grow
 from forecourt.models.trees import Boosting, Forest
 from tests import test_tree_growth
@@ -144,3 +144,7 @@ def test_one_hot_columns_share_bytes_and_still_split_one_by_one(cars):
 
 def test_trials_of_both_families_are_fitted_side_by_side(spark, cars):
     assert writing_tasks(spark, cars, [(Boosting(rounds=2), 0), (Forest(trees=2), 0)]) == 2
+
+
+def test_the_basic_boosted_model_needs_no_shuffle_either(spark, cars, monkeypatch):
+    assert shuffled_by_spread_fit(spark, cars, monkeypatch, BASIC_MODELS["BoostedDepthwise"]) == 0
