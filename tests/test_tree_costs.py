@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from forecourt.functions.vectors import Layout
-from forecourt.models import growth, passes
+from forecourt.models import growth, histograms, passes
 from forecourt.models.binning import Bins, FixedPoint
 from forecourt.models.catalog import BASIC_MODELS, MAIN_MODELS, OPTIONAL_MODELS
 from forecourt.models.ensembles import fit_ensembles, grow
@@ -18,6 +18,9 @@ from tests.test_tree_growth import BINS, binned, fit
 
 cars = test_tree_growth.cars
 
+# Into so many blocks ``fit`` cuts the cars.
+BLOCKS = 3
+
 
 def assert_counts_half_below_the_root(cars, monkeypatch, learner):
     counted, answer = [], passes.TaskPasses.answer
@@ -148,3 +151,38 @@ def test_trials_of_both_families_are_fitted_side_by_side(spark, cars):
 
 def test_the_basic_boosted_model_needs_no_shuffle_either(spark, cars, monkeypatch):
     assert shuffled_by_spread_fit(spark, cars, monkeypatch, BASIC_MODELS["BoostedDepthwise"]) == 0
+
+
+def test_a_forest_draws_and_routes_its_rows_once_per_tree(cars):
+    with mock.patch.object(
+        growth.TreePlan, "weights", autospec=True, side_effect=growth.TreePlan.weights
+    ) as draws:
+        fit(cars, (Forest(trees=2, max_depth=6), None))
+    assert draws.call_count == 2 * BLOCKS
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        Forest(trees=3, max_depth=7),
+        Boosting(rounds=3, max_depth=6, row_share=0.8, feature_share=0.8),
+        Boosting(rounds=3, max_depth=6, max_leaves=9),
+        Boosting(rounds=3, max_depth=6, symmetric=True),
+    ],
+    ids=["forest", "depthwise", "leafwise", "symmetric"],
+)
+def test_trees_do_not_depend_on_what_a_task_remembers_or_adds_at_once(cars, monkeypatch, learner):
+    expected = fit(cars, (learner, None))[:2]
+    monkeypatch.setattr(growth, "REMEMBERED_ROWS", 0)
+    monkeypatch.setattr(histograms, "ROWS_PER_TALLY", 37)
+    np.testing.assert_equal(fit(cars, (learner, None))[:2], expected)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_tallies_of_the_heaviest_rows_add_up_exactly(sign):
+    rows, weight = histograms.ROWS_PER_TALLY, len(growth.POISSON_STEPS)
+    residuals = sign * ((1 << 41) - np.random.default_rng(2).integers(1 << 20, size=rows))
+    ((_, amounts),) = histograms.tallies(np.full(rows, weight, np.uint8), residuals)
+    found = histograms.Histogram.of_tallies(amounts.cumsum()[-1:])
+    assert found.counts.tolist() == [weight * rows]
+    assert found.totals.tolist() == [weight * sum(residuals.tolist())]
