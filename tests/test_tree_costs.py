@@ -186,3 +186,15 @@ def test_tallies_of_the_heaviest_rows_add_up_exactly(sign):
     found = histograms.Histogram.of_tallies(amounts.cumsum()[-1:])
     assert found.counts.tolist() == [weight * rows]
     assert found.totals.tolist() == [weight * sum(residuals.tolist())]
+
+
+def test_a_folds_forest_is_shared_among_tasks_and_scores_as_in_one(spark, cars):
+    rows, forest = binned(spark, cars), Forest(trees=33, max_depth=3).recipe()
+    wanted = [(forest, 0), (forest, 2)]
+    with mock.patch.object(rows, "run", wraps=rows.run) as run:
+        shared = fit_ensembles(rows, wanted).collect()
+    assert len(run.call_args.args[1]) == 2 * spark.sparkContext.defaultParallelism
+    with mock.patch.object(passes.BinnedRows, "independent_tasks", 1):
+        alone = fit_ensembles(rows, wanted).collect()
+    assert sorted(shared) == sorted(alone)
+    assert len(shared) == 2 and all(row.outcome.held_out_mse > 0 for row in shared)
