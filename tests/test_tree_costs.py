@@ -198,3 +198,12 @@ def test_a_folds_forest_is_shared_among_tasks_and_scores_as_in_one(spark, cars):
         alone = fit_ensembles(rows, wanted).collect()
     assert sorted(shared) == sorted(alone)
     assert len(shared) == 2 and all(row.outcome.held_out_mse > 0 for row in shared)
+
+
+def test_boosting_adds_each_rows_count_and_residual_in_one_go(cars):
+    learner = replace(MAIN_MODELS["BoostedDepthwise"], rounds=1, max_depth=1)
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        fit(cars, (replace(learner, feature_share=1.0), None))
+    rows = [len(call.args[1]) for call in add.at.call_args_list if len(call.args[1]) > 60]
+    # Once per lane, once for the rare words and once for the node's totals.
+    assert len(rows) == BLOCKS * (len(BINS.lanes) + 2)
