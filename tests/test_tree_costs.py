@@ -207,3 +207,17 @@ def test_boosting_adds_each_rows_count_and_residual_in_one_go(cars):
     rows = [len(call.args[1]) for call in add.at.call_args_list if len(call.args[1]) > 60]
     # Once per lane, once for the rare words and once for the node's totals.
     assert len(rows) == BLOCKS * (len(BINS.lanes) + 2)
+
+
+def test_more_trials_than_cores_are_taken_up_as_cores_get_free(spark, cars):
+    trials = [(Boosting(rounds=rounds), fold) for rounds in (1, 2) for fold in range(3)]
+    assert writing_tasks(spark, cars, trials) == 6 > spark.sparkContext.defaultParallelism
+
+
+def test_a_trial_of_a_forest_predicts_only_its_held_out_rows(cars):
+    blocks = []
+    fit(cars, (Forest(trees=3, max_depth=3), 1))[2].update(blocks.append)
+    for block in blocks:
+        (added,) = block.additions.values()
+        assert ((added != 0) == (block.folds == 1)).all()
+    assert len(blocks) == BLOCKS
