@@ -64,7 +64,7 @@ def score_with_registered_models(
             logger.warning("could not load %s from %s (%s)", name, path, type(error).__name__)
             unloadable.append(name)
         else:
-            prices = model.predict(cars)
+            prices = model.predict(cars, keep=("external_id", "price"))
             priced.append(prices.select(F.lit(name), "external_id", "price", "predicted_price"))
     report("score_with_registered_models", ok=len(priced) > 1, unloadable=unloadable)
 

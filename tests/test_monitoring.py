@@ -1,12 +1,15 @@
 """New listings against saved statistics and registered models."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from forecourt.models import catalog, package
+from forecourt.models import catalog, package, trees
+from forecourt.models.training_set import TrainingSet
 from forecourt.models.trees import Forest
-from forecourt.plans import features_sql, monitoring
+from forecourt.plans import features, features_sql, monitoring
 from forecourt.sources.warehouse import Warehouse
 from tests.brute_force.loads import inserted_cars
 from tests.support.tables import Tables, assert_same_rows, dicts
@@ -76,3 +79,15 @@ def test_registered_models_price_new_cars(
         model = package.load(spark, registry[name]["model_file_path"])
         alone = model.predict(Warehouse(spark, one_unpriced.dir).read("cars")).first()
         assert alone.predicted_price == pytest.approx(rows.predicted_price[min(eligible)])
+
+
+def test_a_forest_stores_only_the_wanted_columns_between_its_groups(spark, tables, monkeypatch):
+    monkeypatch.setattr(trees, "NODES_PER_GROUP", 1)
+    warehouse = Warehouse(spark, tables.dir)
+    matrix, cars = features.core_matrix(warehouse, 2025), features.training_cars(warehouse, 2025)
+    forest = Forest(trees=2, max_depth=2).fit(TrainingSet.of(matrix))
+    model = package.PriceModel("RandomForest", matrix.pipeline, forest)
+    with mock.patch.object(trees, "checkpoint", wraps=trees.checkpoint) as stored:
+        priced = model.predict(cars, keep=["id"])
+    assert set(stored.call_args.args[0].columns) <= {"id", "features", "hot", "predicted_price"}
+    assert_same_rows(priced, model.predict(cars).select("id", "predicted_price"), tolerance=0)
