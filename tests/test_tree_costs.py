@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from forecourt.functions.vectors import Layout
-from forecourt.models import growth, histograms, passes
+from forecourt.models import ensembles, growth, histograms, passes
 from forecourt.models.binning import Bins, FixedPoint
 from forecourt.models.catalog import BASIC_MODELS, MAIN_MODELS, OPTIONAL_MODELS
 from forecourt.models.ensembles import fit_ensembles, grow
@@ -221,3 +221,19 @@ def test_a_trial_of_a_forest_predicts_only_its_held_out_rows(cars):
         (added,) = block.additions.values()
         assert ((added != 0) == (block.folds == 1)).all()
     assert len(blocks) == BLOCKS
+
+
+def test_a_final_forest_and_its_folds_are_all_dealt_among_tasks(spark, cars):
+    rows, forest = binned(spark, cars), Forest(trees=17, max_depth=2).recipe()
+    wanted = [(forest, fold) for fold in (0, 1, 2, None)]
+    with mock.patch.object(rows, "run", wraps=rows.run) as run:
+        shared = set(map(repr, fit_ensembles(rows, wanted).collect()))
+    assert [own.number for own in run.call_args.args[1]] == [0, 0, 1, 1, 2, 2, 3, 3]
+    with session_settings(spark, {passes.TASK_CELLS_SETTING: "1"}):
+        assert set(map(repr, fit_ensembles(rows, wanted).collect())) == shared
+
+
+def test_a_round_measures_no_error_on_the_fitted_rows(cars):
+    with mock.patch.object(ensembles._Run, "record") as record:
+        fit(cars, (Boosting(rounds=1, max_depth=1, patience=1), 1))
+    assert record.call_args.args[0][:, 0].tolist() == [0, 27, 133]
