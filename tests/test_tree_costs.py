@@ -237,3 +237,12 @@ def test_a_round_measures_no_error_on_the_fitted_rows(cars):
     with mock.patch.object(ensembles._Run, "record") as record:
         fit(cars, (Boosting(rounds=1, max_depth=1, patience=1), 1))
     assert record.call_args.args[0][:, 0].tolist() == [0, 27, 133]
+
+
+def test_stopping_early_costs_no_job_of_its_own_per_round(cars, monkeypatch):
+    learner = Boosting(rounds=30, learning_rate=0.8, max_depth=2, min_leaf_rows=25, patience=3)
+    *expected, _ = fit(cars, (learner, None))
+    monkeypatch.setattr(passes.TaskPasses, "are_jobs", passes.ClusterPasses.are_jobs)
+    trees, outcomes, held = fit(cars, (learner, None))
+    np.testing.assert_equal([trees, outcomes], expected)
+    assert held.count == 2 + 2 * len(trees) < 2 * 30
