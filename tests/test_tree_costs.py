@@ -246,3 +246,17 @@ def test_stopping_early_costs_no_job_of_its_own_per_round(cars, monkeypatch):
     trees, outcomes, held = fit(cars, (learner, None))
     np.testing.assert_equal([trees, outcomes], expected)
     assert held.count == 2 + 2 * len(trees) < 2 * 30
+
+
+def assert_routed_by_whole_columns(cars, monkeypatch, learner):
+    monkeypatch.setattr(growth, "REMEMBERED_ROWS", 0)
+    with mock.patch.object(growth.Tree, "descend", side_effect=AssertionError):
+        trees, _, held = fit(cars, (replace(learner, rounds=2), None))
+    added = []
+    held.update(lambda block: added.extend(block.additions.values()))
+    row_by_row = sum(test_tree_growth.predictions(cars, tree) for tree in trees)
+    assert np.concatenate(added).tolist() == row_by_row.tolist()
+
+
+def test_a_leafwise_tree_routes_its_rows_by_whole_columns(cars, monkeypatch):
+    assert_routed_by_whole_columns(cars, monkeypatch, OPTIONAL_MODELS["BoostedLeafwise"])
