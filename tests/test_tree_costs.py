@@ -1,5 +1,6 @@
 """What growing trees costs: the rows that are counted, the shuffles and the tasks."""
 
+import pickle
 from dataclasses import replace
 from unittest import mock
 
@@ -260,3 +261,15 @@ def assert_routed_by_whole_columns(cars, monkeypatch, learner):
 
 def test_a_leafwise_tree_routes_its_rows_by_whole_columns(cars, monkeypatch):
     assert_routed_by_whole_columns(cars, monkeypatch, OPTIONAL_MODELS["BoostedLeafwise"])
+
+
+def test_a_symmetric_tree_routes_its_rows_by_one_column_a_level(cars, monkeypatch):
+    monkeypatch.setattr(growth, "SPLITS_BY_COLUMN", 0)
+    assert_routed_by_whole_columns(cars, monkeypatch, OPTIONAL_MODELS["BoostedSymmetric"])
+
+
+def test_a_worker_unpacks_the_bins_of_all_passes_once():
+    first, second = (pickle.loads(pickle.dumps(BINS)) for _ in range(2))
+    assert first is second
+    assert first.candidate_count == BINS.candidate_count
+    np.testing.assert_equal(first.cuts, BINS.cuts)
