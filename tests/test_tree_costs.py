@@ -273,3 +273,12 @@ def test_a_worker_unpacks_the_bins_of_all_passes_once():
     assert first is second
     assert first.candidate_count == BINS.candidate_count
     np.testing.assert_equal(first.cuts, BINS.cuts)
+
+
+def test_all_passes_that_grow_a_basic_boosted_tree_route_by_whole_columns(cars, monkeypatch):
+    monkeypatch.setattr(growth, "REMEMBERED_ROWS", 0)
+    target = growth.Target(0, None, False, FixedPoint.of(len(cars), 500))
+    plan = growth.TreePlan(BASIC_MODELS["BoostedDepthwise"].recipe(), target, BINS, 1)
+    with mock.patch.object(growth.Tree, "descend", side_effect=AssertionError):
+        (sapling,) = grow(passes.TaskPasses([BINS.block(cars)]), [plan])
+    assert sapling.tree().depth == 6
