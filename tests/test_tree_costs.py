@@ -282,3 +282,76 @@ def test_all_passes_that_grow_a_basic_boosted_tree_route_by_whole_columns(cars,
     with mock.patch.object(growth.Tree, "descend", side_effect=AssertionError):
         (sapling,) = grow(passes.TaskPasses([BINS.block(cars)]), [plan])
     assert sapling.tree().depth == 6
+
+
+def test_a_basic_boosted_tree_takes_fewer_jobs_than_it_has_levels(cars, monkeypatch):
+    learner = replace(BASIC_MODELS["BoostedDepthwise"], rounds=20)
+    *expected, level_by_level = fit(cars, (learner, None))
+    monkeypatch.setattr(passes.TaskPasses, "are_jobs", passes.ClusterPasses.are_jobs)
+    *found, held = fit(cars, (learner, None))
+    np.testing.assert_equal(found, expected)
+    assert level_by_level.count == 1 + 6 * 20
+    assert held.count < 5 * 20
+
+
+@pytest.mark.parametrize("kept_nodes", [0, 1, 2, 64])
+@pytest.mark.parametrize(
+    "shape",
+    [
+        {},
+        {"min_leaf_rows": 70},
+        {"patience": 4},
+        {"max_leaves": 9, "l1": 5.0, "l2": 1.0},
+        {"symmetric": True, "l2": 3.0},
+    ],
+    ids=str,
+)
+def test_a_wrong_draft_changes_no_tree(cars, monkeypatch, shape, kept_nodes):
+    # Whole steps make each tree hard to foresee from the one before it.
+    learners = [Boosting(rounds=12, learning_rate=1, max_depth=depth, **shape) for depth in (3, 5)]
+    wanted = [(learner, fold) for learner in learners for fold in (None, 1)]
+    expected = fit(cars, *wanted)[:2]
+    monkeypatch.setattr(passes.TaskPasses, "are_jobs", passes.ClusterPasses.are_jobs)
+    monkeypatch.setattr(growth, "KEPT_ENTRIES", kept_nodes * BINS.candidate_count)
+    np.testing.assert_equal(fit(cars, *wanted)[:2], expected)
+
+
+@pytest.mark.parametrize("collected", [passes.COLLECTED_ENTRIES, 0], ids=["collected", "shuffled"])
+def test_drafted_trees_over_many_blocks_equal_those_of_one_task(spark, cars, monkeypatch, collected):
+    learner = replace(BASIC_MODELS["BoostedDepthwise"], rounds=3)
+    rows, wanted = binned(spark, cars), [(learner.recipe(), None)]
+    expected = set(map(repr, fit_ensembles(rows, wanted).collect()))
+    limits = {"BLOCK_CELLS": 20, "STREAMED_ROWS": 10, "COLLECTED_ENTRIES": collected}
+    for name, value in limits.items():
+        monkeypatch.setattr(passes, name, value)
+    settings = {passes.TASK_CELLS_SETTING: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    with session_settings(spark, settings):
+        assert set(map(repr, fit_ensembles(rows, wanted).collect())) == expected
+
+
+def test_many_rows_are_added_up_for_several_lanes_at_once(cars):
+    many = cars.take(np.arange(12 * len(cars)) % len(cars))
+    target = growth.Target(0, None, False, FixedPoint.of(len(many), 500))
+    plan = growth.TreePlan(Boosting(max_depth=1).recipe(), target, BINS, 1)
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        grow(passes.TaskPasses([BINS.block(many)]), [plan])
+    # Once for all lanes, once for the rare words and once for the node's totals.
+    assert [len(call.args[1]) for call in add.at.call_args_list] == [len(many)] * 3
+
+
+def test_joint_lanes_grow_the_same_trees(cars, monkeypatch):
+    learner = Boosting(rounds=5, max_depth=6, feature_share=0.8)
+    expected = fit(cars, (learner, None))[:2]
+    monkeypatch.setattr(growth, "ROWS_FOR_JOINT_LANES", 0)
+    monkeypatch.setattr(growth, "ROWS_PER_JOINT_CELL", 1)
+    np.testing.assert_equal(fit(cars, (learner, None))[:2], expected)
+
+
+def test_a_histogram_travels_in_few_bytes_and_without_loss():
+    keys = np.arange(0, 6000, 3)
+    usual = histograms.Histogram(keys, keys % 200 + 1, (keys - 3000) * 10**7)
+    totals = np.array([-(2**63), -(2**31), -1, 0, 2**31, 2**63 - 1])
+    extreme = histograms.Histogram(np.arange(6) << 40, np.arange(1, 7) << 33, totals)
+    for histogram in (usual, extreme, histograms.Histogram(*np.empty((3, 0), np.int64))):
+        np.testing.assert_equal(vars(pickle.loads(pickle.dumps(histogram))), vars(histogram))
+    assert len(pickle.dumps(usual)) < 8 * len(keys)
